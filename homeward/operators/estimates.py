@@ -7,9 +7,17 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from homeward.operators.edges import bare, both_ways, links, nodes
+from homeward.operators.edges import bare, links, nodes
 from homeward.operators.propagation import Network, Rule, propagate
-from homeward.operators.search import DISTANCE, WITH_ROUTE, round_trip_distances, single_node, start_labels
+from homeward.operators.search import (
+    DISTANCE,
+    WITH_ROUTE,
+    in_each_direction,
+    round_trip_distances,
+    single_node,
+    start_labels,
+    two_way_network,
+)
 from homeward.runtime.lineage import pin, store
 from homeward.runtime.skew import KeySpread
 
@@ -90,19 +98,16 @@ def approx_betweenness(edges: DataFrame, pivots: int = PIVOTS, seed: int = 0) ->
     everyone = store(nodes(bare(edges)))
     node_count = everyone.count()
     chosen = sample_nodes(everyone, pivots, seed)
-    seeds = start_labels(chosen).selectExpr(
-        "*", "explode(array(false, true)) AS outward", "0D AS draw", "1D AS route_count"
-    )
+    seeds = in_each_direction(start_labels(chosen)).selectExpr("*", "0D AS draw", "1D AS route_count")
     # The least of exponential draws picks each tied offer in proportion to the routes behind it.
     uniform = f"(pmod(xxhash64({seed}, target, src, dst), 1000000007) + 1) / 1000000008D"
     rule = replace(
         WITH_ROUTE,
         detail={"draw": f"-ln({uniform}) / route_count", **WITH_ROUTE.detail},
         summed={"route_count": "route_count"},
-        keys=("target", "outward"),
-        allow="outward = flipped",
+        keys=("target", "flipped"),
     )
-    with Network(both_ways(store(links(bare(edges)))), searches=pivots) as network:
+    with two_way_network(store(links(bare(edges))), searches=pivots) as network:
         routes = propagate(network, seeds, rule)
     credit = (
         routes.selectExpr("size(path) - 1 AS hops", "posexplode(path) AS (step, node)")

@@ -16,8 +16,8 @@ What keeps this fast on a large network:
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
-from contextlib import AbstractContextManager, contextmanager
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, closing
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Window
@@ -25,13 +25,14 @@ from pyspark.sql import functions as F
 
 from homeward.errors import NegativeCycleError, NotConvergedError
 from homeward.functions.weights import has_both_ends, is_finite
-from homeward.runtime.lineage import RollingCheckpoint, counting, defer
+from homeward.runtime.lineage import LoopCheckpoints, counting, defer
 from homeward.runtime.settings import overriding, partitions_for
 from homeward.runtime.skew import KeySpread
 
 ROUNDS_PER_PASS = 6
-SPARSE_MIN_LABELS = 200_000
-SPARSE_MAX_ACTIVE_SHARE = 0.1
+# Labels are put to rest when there are at least this many, and at most this share of them is active.
+MIN_RESTING_LABELS = 200_000
+MAX_ACTIVE_SHARE = 0.2
 
 # A label only ever gets cheaper, so a route that visits a node twice has gone round a negative cycle.
 LOOPED = "active AND size(array_distinct(path)) < size(path)"
@@ -81,13 +82,14 @@ class Network:
     """Edges laid out for many joins on ``dst``. Use it in a ``with`` block, which frees the cache.
 
     All columns are kept for rules to use, and of rows that differ only in ``weight`` the lightest.
-    A null end or a weight that is not finite fails the search. ``searches`` is how many labels a node
-    is expected to hold; it affects only the number of partitions.
+    A null end or a weight that is not finite fails the search. A label crosses only the edges that agree
+    with it in the ``matching`` columns. ``searches`` is how many labels are expected to cross an edge;
+    it affects only the number of partitions.
     """
 
-    def __init__(self, edges: DataFrame, searches: int = 1):
+    def __init__(self, edges: DataFrame, searches: int = 1, matching: Sequence[str] = ()):
         self.spark = edges.sparkSession
-        self._spread = KeySpread.measure(edges, ["dst"])
+        self._spread = KeySpread.measure(edges, ["dst", *matching])
         self._partitions = partitions_for(self.spark, self._spread.rows * searches)
         keys = self._spread.join_keys
         placed = self._spread.scatter(_checked(edges)).repartition(self._partitions, *keys)
@@ -130,11 +132,10 @@ class Network:
 
 @dataclass(frozen=True)
 class Progress:
-    """The labels after a pass, with the number of rounds so far and counts of the labels."""
+    """The labels after a pass, the rounds so far, and how many labels are active or have gone in a circle."""
 
     labels: DataFrame
     rounds: int
-    size: int
     active: int
     looped: int
 
@@ -170,55 +171,102 @@ def passes(
     Seeds without an ``active`` column are all active. The labels of a pass can be read until the
     next pass has been taken.
     """
-    labels = seeds if "active" in seeds.columns else seeds.withColumn("active", F.lit(True))
-    with network.fixed_layout():
-        labels = defer(labels.select(*rule.columns).repartition(*rule.identity))
-    progress = Progress(labels, rounds=0, size=0, active=0, looped=0)
-    looped = LOOPED if "path" in rule.detail else "false"
-    checkpoint = RollingCheckpoint()
-    while True:
-        rounds = rounds_per_pass if max_rounds is None else min(rounds_per_pass, max_rounds - progress.rounds)
-        layout = network.fixed_layout(progress.size if rule.keys else 0)
-        with layout, _plan_pass(network, progress, rule, rounds) as planned:
-            labels, counts = counting(planned, size="true", active="active", looped=looped)
-            progress = Progress(checkpoint.replace(labels), progress.rounds + rounds, **counts.get)
-        yield progress
-        if not progress.active or progress.rounds == max_rounds:
-            return
-
-
-@contextmanager
-def _plan_pass(network: Network, start: Progress, rule: Rule, rounds: int) -> Iterator[DataFrame]:
-    """The plan of ``rounds`` rounds, to be run inside the ``with`` block."""
-    sparse = start.size >= SPARSE_MIN_LABELS and start.active <= SPARSE_MAX_ACTIVE_SHARE * start.size
-    if not sparse or rule.best_keys:
-        labels = start.labels
-        for done in range(rounds):
-            labels = _round(network, defer(labels) if done else labels, rule)
-        yield labels
-        return
-
-    # The bulk of the labels stays where it is. Changes are only checked against its costs.
-    held = _held(start.labels, rule)
-    costs = held.dropna(subset=list(rule.cost)).select(*rule.identity, F.struct(*rule.cost).alias("to_beat"))
-    costs = costs.sortWithinPartitions(*rule.identity).persist()
-    try:
-        improves = F.col("to_beat").isNull() | (F.struct(*rule.cost) < F.col("to_beat"))
-        changed = start.labels.where("active")
-        for _ in range(rounds):
-            compared = _round(network, changed, rule).join(costs, rule.identity, "left")
-            changed = defer(compared.where(improves).drop("to_beat"))
-        yield held.join(changed, rule.identity, "left_anti").unionByName(changed)
-    finally:
-        costs.unpersist()
-
-
-def _round(network: Network, labels: DataFrame, rule: Rule) -> DataFrame:
-    crossings = network.entering(labels.where("active"))
+    with closing(_Labels(network, seeds, rule)) as labels:
+        done, finished = 0, False
+        while not finished:
+            rounds = rounds_per_pass if max_rounds is None else min(rounds_per_pass, max_rounds - done)
+            labels.run(rounds)
+            done += rounds
+            finished = not labels.active or done == max_rounds
+            if finished:
+                labels.gather()
+            yield Progress(labels.all(), done, labels.active, labels.looped)
+
+
+class _Labels:
+    """The labels of a running search, in two parts.
+
+    The *moving* labels go through the shuffle of every round. When few of them still change, they are
+    put to *rest* in their checkpoint, and the search goes on with the active ones alone. A moving label
+    then counts only while it is cheaper than the resting one.
+    """
+
+    def __init__(self, network: Network, seeds: DataFrame, rule: Rule):
+        self._network, self._rule = network, rule
+        self._checkpoints = LoopCheckpoints()
+        if "active" not in seeds.columns:
+            seeds = seeds.withColumn("active", F.lit(True))
+        with network.fixed_layout():
+            self._moving = defer(seeds.select(*rule.columns).repartition(*rule.identity))
+        self._resting: DataFrame | None = None
+        self._resting_costs: DataFrame | None = None
+        self._moving_count = self._resting_count = self.active = self.looped = 0
+
+    def all(self) -> DataFrame:
+        if self._resting is None:
+            return self._moving
+        unchanged = _held(self._resting, self._rule).join(self._moving, self._rule.identity, "left_anti")
+        return unchanged.unionByName(self._moving)
+
+    def run(self, rounds: int) -> None:
+        """Run some rounds as one job."""
+        worth_resting = self._moving_count >= max(MIN_RESTING_LABELS, self._resting_count / 2)
+        if worth_resting and self.active <= MAX_ACTIVE_SHARE * self._moving_count and not self._rule.best_keys:
+            self._rest()
+        with self._layout():
+            labels = self._moving
+            for done in range(rounds):
+                labels = defer(labels) if done else labels
+                labels = _round(self._network, labels, self._improving(labels.where("active")), self._rule)
+            looped = LOOPED if "path" in self._rule.detail else "false"
+            labels, observed = counting(self._improving(labels), moving="true", active="active", looped=looped)
+            self._moving = self._checkpoints.pin(labels, keeping=self._resting)
+        counts = observed.get
+        self._moving_count, self.active, self.looped = counts["moving"], counts["active"], counts["looped"]
+
+    def gather(self) -> None:
+        """Make one checkpoint of both parts."""
+        if self._resting is not None:
+            with self._layout():
+                self._moving = self._checkpoints.pin(self.all())
+            self.close()
+            self._resting = self._resting_costs = None
+
+    def close(self) -> None:
+        if self._resting_costs is not None:
+            self._resting_costs.unpersist()
+
+    def _rest(self) -> None:
+        self.gather()
+        self._resting, self._moving = self._moving, self._moving.where("active")
+        self._resting_count = max(self._resting_count, self._moving_count)
+        identity, cost = self._rule.identity, list(self._rule.cost)
+        settled = _held(self._resting.where("NOT active"), self._rule).dropna(subset=cost)
+        costs = settled.select(*identity, F.struct(*cost).alias("to_beat"))
+        with self._layout():
+            self._resting_costs = costs.sortWithinPartitions(*identity).persist()
+
+    def _improving(self, labels: DataFrame) -> DataFrame:
+        if self._resting_costs is None:
+            return labels
+        compared = labels.join(self._resting_costs, self._rule.identity, "left")
+        return compared.where(f"to_beat IS NULL OR struct({', '.join(self._rule.cost)}) < to_beat").drop("to_beat")
+
+    def _layout(self) -> AbstractContextManager[None]:
+        # A single search keeps the partitions of the edges. Many searches may need more than that.
+        return self._network.fixed_layout(max(self._moving_count, self._resting_count) if self._rule.keys else 0)
+
+
+def _round(network: Network, labels: DataFrame, frontier: DataFrame, rule: Rule) -> DataFrame:
+    crossings = network.entering(frontier)
     if rule.allow:
         crossings = crossings.where(rule.allow)
     offered = [f"{offer} AS {name}" for name, offer in rule.values.items()]
     offers = crossings.selectExpr("src AS node", *rule.keys, *offered, "true AS active")
+    if rule.summed:
+        sums = [F.sum(name).alias(name) for name in rule.summed]
+        tied = offers.groupBy(*rule.identity, *rule.cost).agg(F.min(F.struct(*rule.detail, "active")).alias("first"), *sums)
+        offers = tied.select("*", "first.*").select(*rule.columns)
     best = _choose(_held(labels, rule).union(offers), rule)
     if rule.best_keys:
         place = F.row_number().over(Window.partitionBy("node").orderBy(*rule.cost, *rule.keys))
@@ -240,11 +288,6 @@ def _choose(contenders: DataFrame, rule: Rule) -> DataFrame:
         return contenders.groupBy(*rule.identity).agg(
             F.expr(f"min({cost}) AS {cost}"), F.expr(f"NOT (min({cost}) <=> {held}) AS active")
         )
-    if rule.summed:
-        detail = [F.min(F.struct(*rule.detail)).alias("detail")] if rule.detail else []
-        sums = [F.sum(name).alias(name) for name in rule.summed]
-        tied = contenders.groupBy(*rule.identity, *rule.cost, "active").agg(*detail, *sums)
-        contenders = tied.select("*", *[f"detail.{name}" for name in rule.detail])
     ranking = ", ".join([*rule.cost, "active", *rule.detail, *rule.summed])
     return (
         contenders.groupBy(*rule.identity)

@@ -37,6 +37,15 @@ def start_labels(targets: DataFrame) -> DataFrame:
     )
 
 
+def two_way_network(edges: DataFrame, searches: int = 1) -> Network:
+    """A network for rules with the key ``flipped``: true follows routes out of a seed, false routes into it."""
+    return Network(both_ways(edges), searches, matching=["flipped"])
+
+
+def in_each_direction(seeds: DataFrame) -> DataFrame:
+    return seeds.selectExpr("*", "explode(array(false, true)) AS flipped")
+
+
 def settle(network: Network, seeds: DataFrame, rule: Rule, max_rounds: int | None = None) -> DataFrame:
     """Propagate distances to the end, making sure that a negative cycle cannot keep the loop going.
 
@@ -70,13 +79,11 @@ def search_each(edges: DataFrame, targets: DataFrame, rule: Rule = DISTANCE) ->
 
 def search_both_ways(edges: DataFrame, targets: DataFrame) -> DataFrame:
     """``(node, target, outbound, inbound)``: distances from and to each target, null without a route."""
-    seeds = start_labels(targets).withColumn("outward", F.explode(F.array(F.lit(False), F.lit(True))))
-    rule = replace(DISTANCE, keys=("target", "outward"), allow="outward = flipped")
-    with Network(both_ways(bare(edges)), searches=targets.count()) as network:
-        labels = settle(network, seeds, rule)
+    with two_way_network(bare(edges), searches=targets.count()) as network:
+        labels = settle(network, in_each_direction(start_labels(targets)), replace(DISTANCE, keys=("target", "flipped")))
     return labels.groupBy("node", "target").agg(
-        F.min(F.when(F.col("outward"), F.col("dist"))).alias("outbound"),
-        F.min(F.when(~F.col("outward"), F.col("dist"))).alias("inbound"),
+        F.min(F.when(F.col("flipped"), F.col("dist"))).alias("outbound"),
+        F.min(F.when(~F.col("flipped"), F.col("dist"))).alias("inbound"),
     )
 
 

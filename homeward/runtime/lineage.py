@@ -51,20 +51,22 @@ def counting(rows: DataFrame, **conditions: str) -> tuple[DataFrame, Observation
     return rows.observe(counts, *metrics), counts
 
 
-class RollingCheckpoint:
-    """The checkpoints of one loop. Writing a new one removes the one that it wrote before."""
+class LoopCheckpoints:
+    """The checkpoints that one loop has written, so that it can remove those it has outgrown."""
 
     def __init__(self) -> None:
-        self._latest: DataFrame | None = None
-
-    def replace(self, rows: DataFrame) -> DataFrame:
-        superseded, self._latest = self._latest, pin(rows)
-        if superseded is not None:
-            spark = superseded.sparkSession
-            written = superseded._jdf.logicalPlan().rdd().getCheckpointFile().get()
-            path = spark._jvm.org.apache.hadoop.fs.Path(written)
-            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
-        return self._latest
+        self._written: list[DataFrame] = []
+
+    def pin(self, rows: DataFrame, keeping: DataFrame | None = None) -> DataFrame:
+        """Checkpoint ``rows``, then remove this loop's earlier checkpoints except ``keeping``."""
+        pinned = pin(rows)
+        for earlier in self._written:
+            if earlier is not keeping:
+                spark = earlier.sparkSession
+                path = spark._jvm.org.apache.hadoop.fs.Path(earlier._jdf.logicalPlan().rdd().getCheckpointFile().get())
+                path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        self._written = [pinned, *(earlier for earlier in self._written if earlier is keeping)]
+        return pinned
 
 
 def literal_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
