@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from homeward.runtime.settings import hot_key_rows
 
 SHARD = "_shard"
-SAMPLED_ROWS_PER_SHARD = 100
+# A key that is just hot shows about this often in the sample, and is split into this many shards.
+SIGHTINGS = 100
+MIN_SHARDS = 16
 MAX_HOT_KEYS = 2_000
 MAX_SHARDS = 100_000
 
@@ -37,7 +39,7 @@ class KeySpread:
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str]) -> KeySpread:
         limit = hot_key_rows(rows.sparkSession)
-        fraction = min(1.0, SAMPLED_ROWS_PER_SHARD / limit)
+        fraction = min(1.0, SIGHTINGS / limit)
         largest = (
             rows.select(F.xxhash64(*keys).alias("key"))
             .sample(fraction, seed=0)
@@ -49,7 +51,7 @@ class KeySpread:
         )
         sizes = {key: size for key, size in largest}
         total = sizes.pop(None, 0)
-        shards = {key: min(MAX_SHARDS, math.ceil(4 * size / limit)) for key, size in sizes.items()}
+        shards = {key: min(MAX_SHARDS, math.ceil(MIN_SHARDS * size / limit)) for key, size in sizes.items()}
         return cls(tuple(keys), round(total), shards)
 
     @property

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import heapq
 import math
-from collections import defaultdict
+from collections import defaultdict, deque
 
 from tests.networks import Edges
 
+Entering = dict[int, list[tuple[int, float]]]
+
 
 def nodes_of(edges: Edges) -> set[int]:
     return {node for src, dst, _ in edges for node in (src, dst)}
@@ -19,6 +22,13 @@ def lightest(edges: Edges) -> dict[tuple[int, int], float]:
     return weights
 
 
+def entering(edges: Edges) -> Entering:
+    by_dst = defaultdict(list)
+    for (src, dst), weight in lightest(edges).items():
+        by_dst[dst].append((src, weight))
+    return by_dst
+
+
 def length_of(path: list[int], edges: Edges) -> float:
     weights = lightest(edges)
     return sum(weights[step] for step in zip(path, path[1:]))
@@ -26,14 +36,12 @@ def length_of(path: list[int], edges: Edges) -> float:
 
 def loop_free_routes(edges: Edges, target: int) -> dict[int, list[tuple[float, list[int]]]]:
     """Every node's loop-free routes to the target, ordered by weight, then hops, then node ids."""
-    entering = defaultdict(list)
-    for (src, dst), weight in lightest(edges).items():
-        entering[dst].append((src, weight))
+    by_dst = entering(edges)
     routes, stack = defaultdict(list), [(0.0, [target])]
     while stack:
         dist, path = stack.pop()
         routes[path[0]].append((dist, path))
-        stack += [(dist + weight, [src, *path]) for src, weight in entering[path[0]] if src not in path]
+        stack += [(dist + weight, [src, *path]) for src, weight in by_dst[path[0]] if src not in path]
     return {node: sorted(found, key=lambda r: (r[0], len(r[1]), r[1])) for node, found in routes.items()}
 
 
@@ -47,46 +55,78 @@ def tied_best(routes: list[tuple[float, list[int]]]) -> list[list[int]]:
 
 
 def distances(edges: Edges, target: int) -> dict[int, float]:
-    """Distances by going over all edges until none helps."""
-    known, changed = {target: 0.0}, True
-    while changed:
-        changed = False
-        for src, dst, weight in edges:
-            if dst in known and known[dst] + weight < known.get(src, math.inf):
-                known[src], changed = known[dst] + weight, True
-    return known
+    return _relaxed(entering(edges), target)
 
 
 def hop_distances(edges: Edges, target: int) -> dict[int, float]:
     return distances([(src, dst, 1.0) for src, dst, _ in edges], target)
 
 
+def first_routes(edges: Edges, origin: int, target: int, count: int) -> list[tuple[float, list[int]]]:
+    """The first loop-free routes, by always extending the most promising start of a route."""
+    leaving, remaining = entering([(dst, src, weight) for src, dst, weight in edges]), distances(edges, target)
+    found, starts = [], [(0.0, 0, [origin], 0.0)]
+    while starts and len(found) < count:
+        _, hops, path, dist = heapq.heappop(starts)
+        if path[-1] == target:
+            found.append((dist, path))
+            continue
+        for node, weight in leaving[path[-1]]:
+            if node in remaining and node not in path:
+                heapq.heappush(starts, (dist + weight + remaining[node], hops + 1, [*path, node], dist + weight))
+    return found
+
+
+def reach_count(by_dst: Entering, node: int, max_hops: int) -> int:
+    seen = fresh = {node}
+    for _ in range(max_hops):
+        fresh = {src for dst in fresh for src, _ in by_dst[dst]} - seen
+        seen = seen | fresh
+    return len(seen)
+
+
 def strong_components(edges: Edges) -> dict[int, set[int]]:
     """Each node's component."""
-    turned = [(dst, src, weight) for src, dst, weight in edges]
+    ahead = entering([(src, dst, 0.0) for src, dst, _ in edges])
+    behind = entering([(dst, src, 0.0) for src, dst, _ in edges])
     components: dict[int, set[int]] = {}
     for node in nodes_of(edges):
         if node not in components:
-            members = hop_distances(edges, node).keys() & hop_distances(turned, node).keys()
+            members = _relaxed(ahead, node).keys() & _relaxed(behind, node).keys()
             components.update(dict.fromkeys(members, members))
+            for member in members:
+                ahead[member] = behind[member] = []
     return components
 
 
+def named(components: dict[int, set[int]]) -> list[tuple[int, int, int]]:
+    """``(node, smallest node, size)`` for each node of each component."""
+    rows = {}
+    for node in sorted(components):
+        if node not in rows:
+            rows |= {member: (member, node, len(components[node])) for member in components[node]}
+    return sorted(rows.values())
+
+
 def has_negative_cycle(edges: Edges) -> bool:
     level = dict.fromkeys(nodes_of(edges), 0.0)
-    for _ in level:
+    for _ in range(len(level) + 1):
+        if all(level[src] <= level[dst] + weight for src, dst, weight in edges):
+            return False
         for src, dst, weight in edges:
             level[src] = min(level[src], level[dst] + weight)
-    return any(level[dst] + weight < level[src] for src, dst, weight in edges)
+    return True
 
 
 def faulty_nodes(edges: Edges) -> list[tuple[int, int]]:
     """``(node, component)`` for the strong components that hold a negative cycle."""
-    faulty = []
-    for name, members in strong_components(edges).items():
-        if name == min(members) and has_negative_cycle([e for e in edges if {e[0], e[1]} <= members]):
-            faulty += [(node, name) for node in members]
-    return sorted(faulty)
+    component = {node: name for node, name, _ in named(strong_components(edges))}
+    inner = defaultdict(list)
+    for src, dst, weight in edges:
+        if component[src] == component[dst]:
+            inner[component[src]].append((src, dst, weight))
+    faulty = {name for name, within in inner.items() if has_negative_cycle(within)}
+    return [(node, name) for node, name in component.items() if name in faulty]
 
 
 def unavoidable(edges: Edges, target: int) -> list[tuple[int, int, int]]:
@@ -97,4 +137,33 @@ def unavoidable(edges: Edges, target: int) -> list[tuple[int, int, int]]:
         still = hop_distances([edge for edge in edges if closed not in edge[:2]], target)
         for node in reaching - still.keys() - {closed}:
             needs[node].add(closed)
-    return sorted((node, max(needs[node], key=lambda n: len(needs[n])), len(needs[node])) for node in reaching)
+    return _gateways(needs, target)
+
+
+def unavoidable_by_intersection(edges: Edges, target: int) -> list[tuple[int, int, int]]:
+    """The same for larger networks: a node needs what all of its ways onward need."""
+    by_dst, needs, queue = entering(edges), {target: set()}, deque([target])
+    while queue:
+        dst = queue.popleft()
+        onward = needs[dst] | {dst}
+        for src, _ in by_dst[dst]:
+            if src not in needs or not needs[src] <= onward:
+                needs[src] = needs.get(src, onward) & onward
+                queue.append(src)
+    return _gateways(needs, target)
+
+
+def _gateways(needs: dict[int, set[int]], target: int) -> list[tuple[int, int, int]]:
+    others = sorted(needs.keys() - {target})
+    return [(node, max(needs[node], key=lambda n: len(needs[n])), len(needs[node])) for node in others]
+
+
+def _relaxed(by_dst: Entering, target: int) -> dict[int, float]:
+    known, queue = {target: 0.0}, deque([target])
+    while queue:
+        dst = queue.popleft()
+        for src, weight in by_dst[dst]:
+            if known[dst] + weight < known.get(src, math.inf):
+                known[src] = known[dst] + weight
+                queue.append(src)
+    return known

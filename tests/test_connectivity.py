@@ -14,21 +14,19 @@ def several_networks(count: int, **shape):
     return [(100 * n + src, 100 * n + dst, weight) for n in range(count) for src, dst, weight in random_network(n, **shape)]
 
 
-def named(components):
-    return sorted((node, min(members), len(members)) for node, members in components.items())
-
-
 def test_weak_components_span_long_chains(spark, salted):
     chain = [(node, node + 1, 1.0) if node % 3 else (node + 1, node, 1.0) for node in range(1000, 1400)]
     edges = several_networks(4, edges=9) + chain + parse("-5 -5 1")
     undirected = edges + [(dst, src, weight) for src, dst, weight in edges]
-    assert rows_of(weak_components(edge_table(spark, edges))) == named(brute_force.strong_components(undirected))
+    expected = brute_force.named(brute_force.strong_components(undirected))
+    assert rows_of(weak_components(edge_table(spark, edges))) == expected
 
 
 def test_strong_components_equal_mutual_reachability(spark, salted):
     linked_pairs = [edge for n in range(2000, 2012, 2) for edge in ((n, n + 1, 1.0), (n + 1, n, 1.0), (n, n + 2, 1.0))]
     edges = several_networks(8, edges=22) + linked_pairs + parse("-5 -5 1")
-    assert rows_of(strong_components(edge_table(spark, edges))) == named(brute_force.strong_components(edges))
+    expected = brute_force.named(brute_force.strong_components(edges))
+    assert rows_of(strong_components(edge_table(spark, edges))) == expected
 
 
 def test_only_components_with_a_negative_cycle_are_faulty(spark, salted):
