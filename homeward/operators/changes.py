@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from homeward.operators.averages import summarise_lengths
 from homeward.operators.edges import bare, finite_edges, lightest_edges
-from homeward.operators.propagation import Network, Rule, propagate
-from homeward.operators.search import WITH_NEXT_HOP, settle
+from homeward.operators.propagation import Network, propagate
+from homeward.operators.rules import Rule
+from homeward.operators.search import WITH_NEXT_HOP
 from homeward.runtime.lineage import pin, store
 from homeward.runtime.skew import lookup
 
@@ -96,4 +97,4 @@ def repair_distances(distances: DataFrame, edges: DataFrame) -> DataFrame:
     with Network(tree.drop("dist")) as network:
         in_doubt = propagate(network, broken, Rule(cost={"in_doubt": "in_doubt"}))
     with Network(edges) as network:
-        return settle(network, pin(distances.join(in_doubt, "node", "left_anti")), WITH_NEXT_HOP)
+        return propagate(network, pin(distances.join(in_doubt, "node", "left_anti")), WITH_NEXT_HOP)

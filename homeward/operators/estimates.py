@@ -8,16 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from homeward.operators.edges import bare, links, nodes
-from homeward.operators.propagation import Network, Rule, propagate
-from homeward.operators.search import (
-    DISTANCE,
-    WITH_ROUTE,
-    in_each_direction,
-    round_trip_distances,
-    single_node,
-    start_labels,
-    two_way_network,
-)
+from homeward.operators.propagation import Network, propagate
+from homeward.operators.rules import Rule
+from homeward.operators.search import DISTANCE, WITH_ROUTE, single_node, start_labels
+from homeward.operators.side_by_side import in_each_direction, round_trip_distances, two_way_network
 from homeward.runtime.lineage import pin, store
 from homeward.runtime.skew import KeySpread
 

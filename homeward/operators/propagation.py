@@ -1,30 +1,28 @@
 """The loop behind every search: pass labels backwards along edges until none improves.
 
-A *label* is a row that says what a node knows, such as its distance and route to the target. In
-each round the nodes whose label has just changed (``active``) make an offer to the start of every
-edge that enters them, and each node keeps the best of its label and its offers. That is one join
-and one aggregation. After ``k`` rounds a label describes the best route of at most ``k`` edges
-(Bellman, "On a Routing Problem", 1958).
+A round is one join and one aggregation, as laid down by a :class:`~homeward.operators.rules.Rule`. After
+``k`` rounds a label describes the best route of at most ``k`` edges (Bellman, "On a Routing Problem", 1958).
 
 What keeps this fast on a large network:
 
 * Edges are shuffled, sorted and cached once. Only labels move afterwards.
 * The edges into a hub are dealt over many tasks, and offers are reduced before they are shuffled.
 * Several rounds run as one job, a *pass*, which ends in one reliable checkpoint.
-* Once few labels still change, only those are shuffled.
+* Once few labels still change, only those are shuffled and written.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager, closing
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from homeward.errors import NegativeCycleError, NotConvergedError
 from homeward.functions.weights import has_both_ends, is_finite
+from homeward.operators.rules import Rule
 from homeward.runtime.lineage import LoopCheckpoints, counting, defer
 from homeward.runtime.settings import overriding, partitions_for
 from homeward.runtime.skew import KeySpread
@@ -38,61 +36,21 @@ MAX_ACTIVE_SHARE = 0.2
 LOOPED = "active AND size(array_distinct(path)) < size(path)"
 
 
-@dataclass(frozen=True)
-class Rule:
-    """What a label holds and what it offers across an edge.
-
-    Each mapping goes from a label column to the SQL expression of its offer, over the columns of the
-    label and of the edge. The node that offers is the edge's ``dst``; the one that receives is ``src``.
-
-    Attributes:
-        cost: Compared in order. An offer replaces a label only if it is strictly lower, so among
-            equal costs the route with the fewest edges wins. A null cost means "not reached".
-        detail: Carried along with the cost. The lowest decides between equal offers.
-        summed: Added up over the equal offers that win.
-        keys: Columns that tell apart independent searches running side by side.
-        allow: A SQL condition that an offer must meet to be made at all.
-        defend: The cost that a label sets against offers, where that is not the one it won with.
-        best_keys: If set, each node keeps only this many of its cheapest searches.
-    """
-
-    cost: Mapping[str, str]
-    detail: Mapping[str, str] = field(default_factory=dict)
-    summed: Mapping[str, str] = field(default_factory=dict)
-    keys: tuple[str, ...] = ()
-    allow: str | None = None
-    defend: Mapping[str, str] = field(default_factory=dict)
-    best_keys: int | None = None
-
-    @property
-    def identity(self) -> list[str]:
-        """The columns that identify a label."""
-        return ["node", *self.keys]
-
-    @property
-    def values(self) -> dict[str, str]:
-        return {**self.cost, **self.detail, **self.summed}
-
-    @property
-    def columns(self) -> list[str]:
-        return [*self.identity, *self.values, "active"]
-
-
 class Network:
     """Edges laid out for many joins on ``dst``. Use it in a ``with`` block, which frees the cache.
 
-    All columns are kept for rules to use, and of rows that differ only in ``weight`` the lightest.
-    A null end or a weight that is not finite fails the search. A label crosses only the edges that agree
-    with it in the ``matching`` columns. ``searches`` is how many labels are expected to cross an edge;
-    it affects only the number of partitions.
+    All columns are kept for rules to use, and of rows that differ only in ``weight`` the lightest. A null
+    end or a weight that is not finite fails the search, and so does a negative one unless ``signed`` is
+    set. A label crosses only the edges that agree with it in the ``matching`` columns. ``searches`` is how
+    many labels are expected to cross an edge; it affects only the number of partitions.
     """
 
-    def __init__(self, edges: DataFrame, searches: int = 1, matching: Sequence[str] = ()):
+    def __init__(self, edges: DataFrame, searches: int = 1, matching: Sequence[str] = (), signed: bool = False):
         self.spark = edges.sparkSession
         self._spread = KeySpread.measure(edges, ["dst", *matching])
         self._partitions = partitions_for(self.spark, self._spread.rows * searches)
         keys = self._spread.join_keys
-        placed = self._spread.scatter(_checked(edges)).repartition(self._partitions, *keys)
+        placed = self._spread.scatter(_checked(edges, signed)).repartition(self._partitions, *keys)
         if "weight" in placed.columns:
             reduced = placed.groupBy(*placed.drop("weight").columns).agg(F.min("weight").alias("weight"))
         else:
@@ -171,6 +129,8 @@ def passes(
     Seeds without an ``active`` column are all active. The labels of a pass can be read until the
     next pass has been taken.
     """
+    if rounds_per_pass < 1 or (max_rounds or 0) < 0:
+        raise ValueError("a pass needs at least one round, and the number of rounds cannot be negative")
     with closing(_Labels(network, seeds, rule)) as labels:
         done, finished = 0, False
         while not finished:
@@ -203,22 +163,21 @@ class _Labels:
         self._moving_count = self._resting_count = self.active = self.looped = 0
 
     def all(self) -> DataFrame:
-        if self._resting is None:
-            return self._moving
-        unchanged = _held(self._resting, self._rule).join(self._moving, self._rule.identity, "left_anti")
-        return unchanged.unionByName(self._moving)
+        return self._moving if self._resting is None else self._rule.overlay(self._resting, self._moving)
 
     def run(self, rounds: int) -> None:
         """Run some rounds as one job."""
+        rule = self._rule
         worth_resting = self._moving_count >= max(MIN_RESTING_LABELS, self._resting_count / 2)
-        if worth_resting and self.active <= MAX_ACTIVE_SHARE * self._moving_count and not self._rule.best_keys:
+        if worth_resting and self.active <= MAX_ACTIVE_SHARE * self._moving_count and not rule.best_keys:
             self._rest()
         with self._layout():
             labels = self._moving
             for done in range(rounds):
                 labels = defer(labels) if done else labels
-                labels = _round(self._network, labels, self._improving(labels.where("active")), self._rule)
-            looped = LOOPED if "path" in self._rule.detail else "false"
+                frontier = self._improving(labels.where("active"))
+                labels = rule.choose(labels, rule.offers(self._network.entering(frontier)))
+            looped = LOOPED if "path" in rule.detail else "false"
             labels, observed = counting(self._improving(labels), moving="true", active="active", looped=looped)
             self._moving = self._checkpoints.pin(labels, keeping=self._resting)
         counts = observed.get
@@ -240,64 +199,23 @@ class _Labels:
         self.gather()
         self._resting, self._moving = self._moving, self._moving.where("active")
         self._resting_count = max(self._resting_count, self._moving_count)
-        identity, cost = self._rule.identity, list(self._rule.cost)
-        settled = _held(self._resting.where("NOT active"), self._rule).dropna(subset=cost)
-        costs = settled.select(*identity, F.struct(*cost).alias("to_beat"))
+        costs = self._rule.old_costs(self._resting.where("NOT active"))
         with self._layout():
-            self._resting_costs = costs.sortWithinPartitions(*identity).persist()
+            self._resting_costs = costs.sortWithinPartitions(*self._rule.identity).persist()
 
     def _improving(self, labels: DataFrame) -> DataFrame:
-        if self._resting_costs is None:
-            return labels
-        compared = labels.join(self._resting_costs, self._rule.identity, "left")
-        return compared.where(f"to_beat IS NULL OR struct({', '.join(self._rule.cost)}) < to_beat").drop("to_beat")
+        return labels if self._resting_costs is None else self._rule.cheaper(labels, self._resting_costs)
 
     def _layout(self) -> AbstractContextManager[None]:
         # A single search keeps the partitions of the edges. Many searches may need more than that.
         return self._network.fixed_layout(max(self._moving_count, self._resting_count) if self._rule.keys else 0)
 
 
-def _round(network: Network, labels: DataFrame, frontier: DataFrame, rule: Rule) -> DataFrame:
-    crossings = network.entering(frontier)
-    if rule.allow:
-        crossings = crossings.where(rule.allow)
-    offered = [f"{offer} AS {name}" for name, offer in rule.values.items()]
-    offers = crossings.selectExpr("src AS node", *rule.keys, *offered, "true AS active")
-    if rule.summed:
-        sums = [F.sum(name).alias(name) for name in rule.summed]
-        tied = offers.groupBy(*rule.identity, *rule.cost).agg(F.min(F.struct(*rule.detail, "active")).alias("first"), *sums)
-        offers = tied.select("*", "first.*").select(*rule.columns)
-    best = _choose(_held(labels, rule).union(offers), rule)
-    if rule.best_keys:
-        place = F.row_number().over(Window.partitionBy("node").orderBy(*rule.cost, *rule.keys))
-        best = best.withColumn("place", place).where(f"place <= {rule.best_keys}").drop("place")
-    return best
-
-
-def _held(labels: DataFrame, rule: Rule) -> DataFrame:
-    values = [f"{rule.defend.get(name, name)} AS {name}" for name in rule.values]
-    return labels.selectExpr(*rule.identity, *values, "false AS active")
-
-
-def _choose(contenders: DataFrame, rule: Rule) -> DataFrame:
-    """Keep each label's cheapest contender. Offers are active and the label is not, so it wins ties."""
-    cost, *further_costs = rule.cost
-    if not (further_costs or rule.detail or rule.summed):
-        # Plain numbers aggregate in a hash table; the structs below need a sort.
-        held = f"min(IF(active, NULL, {cost}))"
-        return contenders.groupBy(*rule.identity).agg(
-            F.expr(f"min({cost}) AS {cost}"), F.expr(f"NOT (min({cost}) <=> {held}) AS active")
-        )
-    ranking = ", ".join([*rule.cost, "active", *rule.detail, *rule.summed])
-    return (
-        contenders.groupBy(*rule.identity)
-        .agg(F.expr(f"min(IF({cost} IS NULL, NULL, struct({ranking}))) AS best"))
-        .selectExpr(*rule.identity, *[f"best.{name}" for name in rule.values], "best.active IS TRUE AS active")
-    )
-
-
-def _checked(edges: DataFrame) -> DataFrame:
+def _checked(edges: DataFrame, signed: bool) -> DataFrame:
     """Fail on unusable rows. As a filter, the check could be moved ahead of the caller's own filters."""
-    usable = has_both_ends() & is_finite(F.col("weight")) if "weight" in edges.columns else has_both_ends()
+    weight = F.col("weight") if "weight" in edges.columns else F.lit(0.0)
+    src = F.col("src")
+    if not signed:
+        src = F.when(weight >= 0, src).otherwise(F.raise_error("this search needs weights of at least zero"))
     refusal = F.raise_error("an edge has a null end or a weight that is not finite")
-    return edges.withColumn("src", F.when(usable, F.col("src")).otherwise(refusal))
+    return edges.withColumn("src", F.when(has_both_ends() & is_finite(weight), src).otherwise(refusal))

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from homeward.functions.routes import second_node
 from homeward.operators.edges import bare, links, with_ends
-from homeward.operators.propagation import Network, Rule, propagate
+from homeward.operators.propagation import Network, propagate
+from homeward.operators.rules import Rule
 from homeward.operators.search import WITH_HOPS, WITH_ROUTE, search, single_node, start_labels
 from homeward.runtime.lineage import pin, store
 from homeward.runtime.skew import KeySpread

@@ -6,8 +6,6 @@ all versions are searched in the same rounds.
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,7 +13,8 @@ from homeward.functions.clock import monday_number
 from homeward.operators.changes import latest_revisions, revisions
 from homeward.operators.edges import bare, road_edges
 from homeward.operators.propagation import Network
-from homeward.operators.search import DISTANCE, settle, start_labels
+from homeward.operators.search import start_labels
+from homeward.operators.side_by_side import distances_by
 from homeward.runtime.lineage import literal_table, pin, store
 from homeward.runtime.skew import lookup
 
@@ -27,10 +26,13 @@ def versioned_distances(edges: DataFrame, versions: DataFrame, target: int) -> D
 
     An edge exists from version ``since`` up to, but not in, version ``until``. Null leaves that side open.
     """
-    exists = "(since IS NULL OR since <= version) AND (until IS NULL OR version < until)"
+
+    def exists_in(version: str) -> str:
+        return f"(since IS NULL OR since <= {version}) AND (until IS NULL OR {version} < until)"
+
     seeds = start_labels(versions.withColumn("node", F.lit(target).cast("long")))
-    with Network(edges.select("src", "dst", "weight", "since", "until"), searches=versions.count()) as network:
-        return settle(network, seeds, replace(DISTANCE, keys=("version",), allow=exists))
+    with Network(edges.select("src", "dst", "weight", "since", "until")) as network:
+        return distances_by("version", network, seeds, allow=exists_in)
 
 
 def weekly_distance_history(edges: DataFrame, changes: DataFrame, target: int) -> DataFrame:

@@ -14,8 +14,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homeward.operators.edges import bare, both_ways, reverse_edges
-from homeward.operators.propagation import Network, Rule, advance, passes, propagate
+from homeward.operators.edges import bare, reverse_edges
+from homeward.operators.propagation import Network, advance, passes, propagate
+from homeward.operators.rules import Rule
 from homeward.runtime.lineage import literal_table, pin
 
 DISTANCE = Rule(cost={"dist": "dist + weight"})
@@ -37,54 +38,16 @@ def start_labels(targets: DataFrame) -> DataFrame:
     )
 
 
-def two_way_network(edges: DataFrame, searches: int = 1) -> Network:
-    """A network for rules with the key ``flipped``: true follows routes out of a seed, false routes into it."""
-    return Network(both_ways(edges), searches, matching=["flipped"])
-
-
-def in_each_direction(seeds: DataFrame) -> DataFrame:
-    return seeds.selectExpr("*", "explode(array(false, true)) AS flipped")
-
-
-def settle(network: Network, seeds: DataFrame, rule: Rule, max_rounds: int | None = None) -> DataFrame:
-    """Propagate distances to the end, making sure that a negative cycle cannot keep the loop going.
-
-    A cycle shows in the routes. A search without routes that runs suspiciously long over negative
-    weights therefore starts to record them.
-    """
-    if "path" in rule.detail or (max_rounds is not None and max_rounds <= ROUNDS_BEFORE_CYCLE_CHECK):
-        return propagate(network, seeds, rule, max_rounds)
-    *_, progress = passes(network, seeds, rule, ROUNDS_BEFORE_CYCLE_CHECK)
-    if not progress.active:
-        return progress.labels.drop("active")
-    labels = progress.labels
-    if not network.edges.where("weight < 0").isEmpty():
-        labels = labels.withColumn("path", F.array("node"))
-        rule = replace(rule, detail={**rule.detail, **WITH_ROUTE.detail})
-    rounds_left = None if max_rounds is None else max_rounds - progress.rounds
-    return propagate(network, labels, rule, rounds_left).drop("path")
-
-
 def search(edges: DataFrame, target: int, rule: Rule, max_rounds: int | None = None) -> DataFrame:
     """The final label under ``rule`` of every node that reaches ``target``."""
-    with Network(bare(edges)) as network:
-        return settle(network, start_labels(single_node(edges.sparkSession, target)), rule, max_rounds)
+    with Network(bare(edges), signed=True) as network:
+        return _settle(network, start_labels(single_node(edges.sparkSession, target)), rule, max_rounds)
 
 
 def search_each(edges: DataFrame, targets: DataFrame, rule: Rule = DISTANCE) -> DataFrame:
     """One search per ``node`` of ``targets``, all in the same rounds, told apart by ``target``."""
-    with Network(bare(edges), searches=rule.best_keys or targets.count()) as network:
-        return settle(network, start_labels(targets), replace(rule, keys=("target", *rule.keys)))
-
-
-def search_both_ways(edges: DataFrame, targets: DataFrame) -> DataFrame:
-    """``(node, target, outbound, inbound)``: distances from and to each target, null without a route."""
-    with two_way_network(bare(edges), searches=targets.count()) as network:
-        labels = settle(network, in_each_direction(start_labels(targets)), replace(DISTANCE, keys=("target", "flipped")))
-    return labels.groupBy("node", "target").agg(
-        F.min(F.when(F.col("flipped"), F.col("dist"))).alias("outbound"),
-        F.min(F.when(~F.col("flipped"), F.col("dist"))).alias("inbound"),
-    )
+    with Network(bare(edges), searches=rule.best_keys or targets.count(), signed=True) as network:
+        return _settle(network, start_labels(targets), replace(rule, keys=("target", *rule.keys)))
 
 
 def shortest_distances(edges: DataFrame, target: int, max_rounds: int | None = None) -> DataFrame:
@@ -104,22 +67,16 @@ def paths_from_source(edges: DataFrame, source: int) -> DataFrame:
 
 def hop_limited_paths(edges: DataFrame, target: int, max_hops: int) -> DataFrame:
     """``(node, dist, path, active)`` over routes of at most ``max_hops`` edges; active if all are used."""
-    with Network(bare(edges)) as network:
+    with Network(bare(edges), signed=True) as network:
         return advance(network, start_labels(single_node(edges.sparkSession, target)), WITH_ROUTE, max_hops)
 
 
-def round_trip_distances(edges: DataFrame, target: int) -> DataFrame:
-    """``(node, outbound, inbound, round_trip)`` for every node with a route from or to the target."""
-    distances = search_both_ways(edges, single_node(edges.sparkSession, target))
-    return distances.selectExpr("node", "outbound", "inbound", "outbound + inbound AS round_trip")
-
-
 def fewest_hops(edges: DataFrame, target: int) -> DataFrame:
     """``(node, hops, route_length, excess)``: the best route of fewest edges, and what it costs extra."""
     seed = start_labels(single_node(edges.sparkSession, target))
     with Network(bare(edges)) as network:
         direct = propagate(network, seed, Rule(cost={"hops": "hops + 1", **DISTANCE.cost}))
-        shortest = settle(network, seed, DISTANCE)
+        shortest = propagate(network, seed, DISTANCE)
     both = direct.withColumnRenamed("dist", "route_length").join(shortest, "node")
     return both.selectExpr("node", "hops", "route_length", "route_length - dist AS excess")
 
@@ -138,4 +95,23 @@ def extend_distances(distances: DataFrame, edges: DataFrame, added: DataFrame) -
     heads = added.select(F.col("dst").alias("node"), F.lit(True).alias("active")).distinct()
     seeds = pin(distances.join(heads, "node", "left").fillna({"active": False}))
     with Network(bare(edges)) as network:
-        return settle(network, seeds, DISTANCE)
+        return propagate(network, seeds, DISTANCE)
+
+
+def _settle(network: Network, seeds: DataFrame, rule: Rule, max_rounds: int | None = None) -> DataFrame:
+    """Propagate distances to the end, making sure that a negative cycle cannot keep the loop going.
+
+    A cycle shows in the routes. A search without routes that runs suspiciously long over negative
+    weights therefore starts to record them.
+    """
+    if "path" in rule.detail or (max_rounds is not None and max_rounds <= ROUNDS_BEFORE_CYCLE_CHECK):
+        return propagate(network, seeds, rule, max_rounds)
+    *_, progress = passes(network, seeds, rule, ROUNDS_BEFORE_CYCLE_CHECK)
+    if not progress.active:
+        return progress.labels.drop("active")
+    labels = progress.labels
+    if not network.edges.where("weight < 0").isEmpty():
+        labels = labels.withColumn("path", F.array("node"))
+        rule = replace(rule, detail={**rule.detail, **WITH_ROUTE.detail})
+    rounds_left = None if max_rounds is None else max_rounds - progress.rounds
+    return propagate(network, labels, rule, rounds_left).drop("path")

@@ -83,7 +83,7 @@ def round_offers(state: DataFrame, edges: DataFrame) -> DataFrame:
 
 def relax(state: DataFrame, edges: DataFrame, rounds: int = 1) -> DataFrame:
     """The state after ``rounds`` more rounds."""
-    with Network(bare(edges)) as network:
+    with Network(bare(edges), signed=True) as network:
         return advance(network, state, WITH_ROUTE, rounds)
 
 
@@ -91,7 +91,7 @@ def update_counts(edges: DataFrame, target: int) -> DataFrame:
     """``(round, updates)``: how many nodes improve in each round, up to the last that changes anything."""
     spark = edges.sparkSession
     counts = []
-    with Network(bare(edges)) as network:
+    with Network(bare(edges), signed=True) as network:
         for progress in passes(network, start_labels(single_node(spark, target)), WITH_ROUTE, rounds_per_pass=1):
             progress.refuse_cycles()
             if progress.active:

@@ -50,7 +50,7 @@ class StoredSearch:
         if converged or (stop_after is not None and stop_after <= done):
             return converged
         rounds_left = None if stop_after is None else stop_after - done
-        with Network(self.edges()) as network:
+        with Network(self.edges(), signed=True) as network:
             for progress in passes(network, self.state(), WITH_ROUTE, rounds_left, save_every):
                 progress.refuse_cycles()
                 self._save(progress.labels, done + progress.rounds)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from homeward.functions.routes import hop_count
 from homeward.functions.text import route_text
-from homeward.operators import route_trees, search
+from homeward.operators import route_trees, search, side_by_side
 from homeward.operators.edges import finite_edges, road_edges
 from homeward.queries.sql_parts import ROUTE_TEXT, WITH_NETWORK, routes
 from homeward.sources.tables import Tables
@@ -61,7 +61,7 @@ SELECT node, dist, array_to_string(list_reverse(path), '->') AS path FROM best""
 def round_trip_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shortest way from the target to each node and back."""
     tables = Tables(spark, data_dir)
-    return search.round_trip_distances(road_edges(tables.edges), tables.main_target())
+    return side_by_side.round_trip_distances(road_edges(tables.edges), tables.main_target())
 
 
 ROUND_TRIP_DISTANCES_SQL = f"""{WITH_NETWORK}, {routes("inward", "roads")}, {routes("outward", "back_roads")}

@@ -9,15 +9,16 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 HOT_KEY_ROWS = "spark.homeward.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 100_000
+MIN_HOT_KEY_ROWS = 100_000
 
 MIN_ROWS_PER_TASK = 25_000
 MAX_ROWS_PER_TASK = 4_000_000
 
 
-def hot_key_rows(spark: SparkSession) -> int:
-    """How many rows one join key may hold before it is split over several tasks."""
-    return int(spark.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
+def hot_key_rows(spark: SparkSession, table_rows: int = 0) -> int:
+    """How many rows one join key may hold before it is split: by default, as many as a whole partition."""
+    configured = spark.conf.get(HOT_KEY_ROWS, None)
+    return int(configured) if configured else max(MIN_HOT_KEY_ROWS, table_rows // partitions_for(spark, table_rows))
 
 
 def partitions_for(spark: SparkSession, rows: int) -> int:

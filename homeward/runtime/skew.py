@@ -38,21 +38,22 @@ class KeySpread:
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str]) -> KeySpread:
-        limit = hot_key_rows(rows.sparkSession)
-        fraction = min(1.0, SIGHTINGS / limit)
+        least_limit = hot_key_rows(rows.sparkSession)
+        fraction = min(1.0, SIGHTINGS / least_limit)
         largest = (
             rows.select(F.xxhash64(*keys).alias("key"))
             .sample(fraction, seed=0)
             .rollup("key")
             .agg(F.expr(f"count(*) / {fraction}D AS size"))
-            .where(f"size > {limit} OR key IS NULL")
+            .where(f"size > {least_limit} OR key IS NULL")
             .orderBy(F.desc("size"), "key")
             .take(MAX_HOT_KEYS + 1)
         )
         sizes = {key: size for key, size in largest}
-        total = sizes.pop(None, 0)
-        shards = {key: min(MAX_SHARDS, math.ceil(MIN_SHARDS * size / limit)) for key, size in sizes.items()}
-        return cls(tuple(keys), round(total), shards)
+        total = round(sizes.pop(None, 0))
+        limit = hot_key_rows(rows.sparkSession, total)
+        hot = {key: math.ceil(MIN_SHARDS * size / limit) for key, size in sizes.items() if size > limit}
+        return cls(tuple(keys), total, {key: min(count, MAX_SHARDS) for key, count in hot.items()})
 
     @property
     def join_keys(self) -> list[str]:
