@@ -14,17 +14,17 @@ What keeps this fast on a large network:
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from contextlib import AbstractContextManager, closing
+from contextlib import AbstractContextManager, closing, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from homeward.errors import NegativeCycleError, NotConvergedError
+from homeward.errors import NotConvergedError
 from homeward.functions.weights import has_both_ends, is_finite
 from homeward.operators.rules import Rule
 from homeward.runtime.lineage import LoopCheckpoints, counting, defer
-from homeward.runtime.settings import overriding, partitions_for
+from homeward.runtime.settings import overriding, partitions_for, session_lock
 from homeward.runtime.skew import KeySpread
 
 ROUNDS_PER_PASS = 6
@@ -69,23 +69,22 @@ class Network:
         heads = self._spread.replicate(labels.withColumnRenamed("node", "dst"))
         return self.edges.join(heads, self._spread.join_keys)
 
-    def fixed_layout(self, labels: int = 0) -> AbstractContextManager[None]:
-        """Settings under which rounds are planned.
+    @contextmanager
+    def fixed_layout(self, labels: int = 0) -> Iterator[None]:
+        """Settings under which rounds are planned. Threads that share a session take turns.
 
         Adaptive execution would hide how checkpoints are partitioned and so shuffle them again.
         Without broadcasts every join merges sorted partitions, which can spill and needs no size
         estimate.
         """
-        partitions = max(self._partitions, partitions_for(self.spark, labels))
-        return overriding(
-            self.spark,
-            {
-                "spark.sql.adaptive.enabled": "false",
-                "spark.sql.autoBroadcastJoinThreshold": "-1",
-                "spark.sql.constraintPropagation.enabled": "false",
-                "spark.sql.shuffle.partitions": str(partitions),
-            },
-        )
+        settings = {
+            "spark.sql.adaptive.enabled": "false",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.constraintPropagation.enabled": "false",
+            "spark.sql.shuffle.partitions": str(max(self._partitions, partitions_for(self.spark, labels))),
+        }
+        with session_lock(self.spark), overriding(self.spark, settings):
+            yield
 
 
 @dataclass(frozen=True)
@@ -97,18 +96,16 @@ class Progress:
     active: int
     looped: int
 
-    def refuse_cycles(self) -> None:
-        if self.looped:
-            raise NegativeCycleError(f"a negative cycle reaches the target; it showed by round {self.rounds}")
+    def final_labels(self) -> DataFrame:
+        if self.active:
+            raise NotConvergedError(f"{self.active} labels still changed in round {self.rounds}")
+        return self.labels.drop("active")
 
 
-def propagate(network: Network, seeds: DataFrame, rule: Rule, max_rounds: int | None = None) -> DataFrame:
+def propagate(network: Network, seeds: DataFrame, rule: Rule) -> DataFrame:
     """Run rounds from the ``seeds`` until one changes nothing, and return the final labels."""
-    for progress in passes(network, seeds, rule, max_rounds):
-        progress.refuse_cycles()
-    if progress.active:
-        raise NotConvergedError(f"{progress.active} labels still changed in round {progress.rounds}")
-    return progress.labels.drop("active")
+    *_, last = passes(network, seeds, rule)
+    return last.final_labels()
 
 
 def advance(network: Network, labels: DataFrame, rule: Rule, rounds: int) -> DataFrame:
@@ -198,10 +195,11 @@ class _Labels:
     def _rest(self) -> None:
         self.gather()
         self._resting, self._moving = self._moving, self._moving.where("active")
-        self._resting_count = max(self._resting_count, self._moving_count)
         costs = self._rule.old_costs(self._resting.where("NOT active"))
         with self._layout():
             self._resting_costs = costs.sortWithinPartitions(*self._rule.identity).persist()
+            # Filling the cache also gives it a true size, where the estimate would grow with every join.
+            self._resting_count = self._resting_costs.count()
 
     def _improving(self, labels: DataFrame) -> DataFrame:
         return labels if self._resting_costs is None else self._rule.cheaper(labels, self._resting_costs)

@@ -11,6 +11,7 @@ from homeward.runtime.skew import KeySpread
 OUTLIER_FACTOR = 16
 # The rank of an estimated quantile is off by at most one part in this many.
 QUANTILE_ACCURACY = 2_000
+MAX_SKETCHES = 20_000
 
 
 def node_edge_profile(edges: DataFrame) -> DataFrame:
@@ -71,10 +72,14 @@ def asymmetric_links(edges: DataFrame) -> DataFrame:
 
 
 def edge_length_quantiles(edges: DataFrame) -> DataFrame:
-    """``(scope, edge_count, p50, p90, p99)`` per ``batch_id`` and for ``all``, from mergeable sketches."""
+    """``(scope, edge_count, p50, p90, p99)`` per ``batch_id`` and for ``all``, from mergeable sketches.
+
+    However large the table is, it is read by a bounded number of tasks, so a scope has few sketches to merge.
+    """
     quantiles = F.percentile_approx("weight", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     return (
-        edges.rollup("batch_id")
+        edges.coalesce(MAX_SKETCHES)
+        .rollup("batch_id")
         .agg(F.grouping("batch_id").alias("overall"), F.count("*").alias("edge_count"), quantiles.alias("q"))
         .selectExpr(
             "IF(overall = 1, 'all', string(batch_id)) AS scope",

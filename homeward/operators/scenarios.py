@@ -30,7 +30,7 @@ def versioned_distances(edges: DataFrame, versions: DataFrame, target: int) -> D
     def exists_in(version: str) -> str:
         return f"(since IS NULL OR since <= {version}) AND (until IS NULL OR {version} < until)"
 
-    seeds = start_labels(versions.withColumn("node", F.lit(target).cast("long")))
+    seeds = start_labels(versions.withColumn("node", F.lit(target)))
     with Network(edges.select("src", "dst", "weight", "since", "until")) as network:
         return distances_by("version", network, seeds, allow=exists_in)
 

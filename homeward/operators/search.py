@@ -9,13 +9,15 @@ edge. Negative weights are allowed; a negative cycle that reaches the target rai
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from homeward.errors import NegativeCycleError
 from homeward.operators.edges import bare, reverse_edges
-from homeward.operators.propagation import Network, advance, passes, propagate
+from homeward.operators.propagation import ROUNDS_PER_PASS, Network, Progress, advance, passes, propagate
 from homeward.operators.rules import Rule
 from homeward.runtime.lineage import literal_table, pin
 
@@ -33,21 +35,49 @@ def single_node(spark: SparkSession, node: int) -> DataFrame:
 
 def start_labels(targets: DataFrame) -> DataFrame:
     """The label with which each ``node`` starts a search for itself, with the columns of all rules above."""
-    return targets.selectExpr(
+    return targets.withColumn("node", F.col("node").cast("long")).selectExpr(
         "*", "node AS target", "0D AS dist", "0 AS hops", "bigint(NULL) AS next_hop", "array(node) AS path"
     )
 
 
+def checked_passes(
+    network: Network,
+    seeds: DataFrame,
+    rule: Rule,
+    max_rounds: int | None = None,
+    rounds_per_pass: int = ROUNDS_PER_PASS,
+) -> Iterator[Progress]:
+    """The passes of a search, which a negative cycle cannot keep going for ever.
+
+    A cycle shows in the routes. A search without routes that runs suspiciously long over negative
+    weights therefore starts to record them.
+    """
+    check_due = "path" not in rule.detail and (max_rounds is None or max_rounds > ROUNDS_BEFORE_CYCLE_CHECK)
+    first_stretch = ROUNDS_BEFORE_CYCLE_CHECK if check_due else max_rounds
+    for progress in passes(network, seeds, rule, first_stretch, rounds_per_pass):
+        yield _without_cycle(progress)
+    if not (check_due and progress.active):
+        return
+    labels, done = progress.labels, progress.rounds
+    if not network.edges.where("weight < 0").isEmpty():
+        labels = labels.withColumn("path", F.array("node"))
+        rule = replace(rule, detail={**rule.detail, **WITH_ROUTE.detail})
+    for progress in passes(network, labels, rule, max_rounds and max_rounds - done, rounds_per_pass):
+        yield _without_cycle(replace(progress, labels=progress.labels.drop("path"), rounds=done + progress.rounds))
+
+
 def search(edges: DataFrame, target: int, rule: Rule, max_rounds: int | None = None) -> DataFrame:
     """The final label under ``rule`` of every node that reaches ``target``."""
     with Network(bare(edges), signed=True) as network:
-        return _settle(network, start_labels(single_node(edges.sparkSession, target)), rule, max_rounds)
+        *_, last = checked_passes(network, start_labels(single_node(edges.sparkSession, target)), rule, max_rounds)
+    return last.final_labels()
 
 
 def search_each(edges: DataFrame, targets: DataFrame, rule: Rule = DISTANCE) -> DataFrame:
     """One search per ``node`` of ``targets``, all in the same rounds, told apart by ``target``."""
     with Network(bare(edges), searches=rule.best_keys or targets.count(), signed=True) as network:
-        return _settle(network, start_labels(targets), replace(rule, keys=("target", *rule.keys)))
+        *_, last = checked_passes(network, start_labels(targets), replace(rule, keys=("target", *rule.keys)))
+    return last.final_labels()
 
 
 def shortest_distances(edges: DataFrame, target: int, max_rounds: int | None = None) -> DataFrame:
@@ -98,20 +128,7 @@ def extend_distances(distances: DataFrame, edges: DataFrame, added: DataFrame) -
         return propagate(network, seeds, DISTANCE)
 
 
-def _settle(network: Network, seeds: DataFrame, rule: Rule, max_rounds: int | None = None) -> DataFrame:
-    """Propagate distances to the end, making sure that a negative cycle cannot keep the loop going.
-
-    A cycle shows in the routes. A search without routes that runs suspiciously long over negative
-    weights therefore starts to record them.
-    """
-    if "path" in rule.detail or (max_rounds is not None and max_rounds <= ROUNDS_BEFORE_CYCLE_CHECK):
-        return propagate(network, seeds, rule, max_rounds)
-    *_, progress = passes(network, seeds, rule, ROUNDS_BEFORE_CYCLE_CHECK)
-    if not progress.active:
-        return progress.labels.drop("active")
-    labels = progress.labels
-    if not network.edges.where("weight < 0").isEmpty():
-        labels = labels.withColumn("path", F.array("node"))
-        rule = replace(rule, detail={**rule.detail, **WITH_ROUTE.detail})
-    rounds_left = None if max_rounds is None else max_rounds - progress.rounds
-    return propagate(network, labels, rule, rounds_left).drop("path")
+def _without_cycle(progress: Progress) -> Progress:
+    if progress.looped:
+        raise NegativeCycleError(f"a negative cycle reaches the target; it showed by round {progress.rounds}")
+    return progress

@@ -19,6 +19,8 @@ from homeward.operators.rules import Rule
 from homeward.operators.search import DISTANCE, single_node, start_labels
 
 MAX_COLUMNS = 24
+# A row with a column per target is about as much work as this many plain labels.
+WIDE_ROW = 3
 
 
 def distances_by(
@@ -57,13 +59,13 @@ def in_each_direction(seeds: DataFrame) -> DataFrame:
 
 def distances_to_each(edges: DataFrame, targets: DataFrame) -> DataFrame:
     """``(node, target, dist)`` for each ``node`` of ``targets`` and every node that reaches it."""
-    with Network(bare(edges)) as network:
+    with Network(bare(edges), searches=WIDE_ROW) as network:
         return distances_by("target", network, start_labels(targets))
 
 
 def distances_both_ways(edges: DataFrame, targets: DataFrame) -> DataFrame:
     """``(node, target, outbound, inbound)``: distances from and to each target, null without a route."""
-    with two_way_network(bare(edges)) as network:
+    with two_way_network(bare(edges), searches=WIDE_ROW) as network:
         labels = distances_by("target", network, in_each_direction(start_labels(targets)), ("flipped",))
     return labels.groupBy("node", "target").agg(
         F.expr("min(IF(flipped, dist, NULL)) AS outbound"), F.expr("min(IF(flipped, NULL, dist)) AS inbound")

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from homeward.operators.edges import bare
-from homeward.operators.propagation import Network, advance, passes
-from homeward.operators.search import WITH_ROUTE, single_node, start_labels
+from homeward.operators.propagation import Network, advance
+from homeward.operators.search import DISTANCE, WITH_ROUTE, checked_passes, single_node, start_labels
 from homeward.runtime.lineage import literal_table
 from homeward.runtime.skew import lookup
 
@@ -90,12 +90,9 @@ def relax(state: DataFrame, edges: DataFrame, rounds: int = 1) -> DataFrame:
 def update_counts(edges: DataFrame, target: int) -> DataFrame:
     """``(round, updates)``: how many nodes improve in each round, up to the last that changes anything."""
     spark = edges.sparkSession
-    counts = []
     with Network(bare(edges), signed=True) as network:
-        for progress in passes(network, start_labels(single_node(spark, target)), WITH_ROUTE, rounds_per_pass=1):
-            progress.refuse_cycles()
-            if progress.active:
-                counts.append((progress.rounds, progress.active))
+        rounds = checked_passes(network, start_labels(single_node(spark, target)), DISTANCE, rounds_per_pass=1)
+        counts = [(progress.rounds, progress.active) for progress in rounds if progress.active]
     return literal_table(spark, counts, "round int, updates long")
 
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from homeward.errors import NotConvergedError, WrongTargetError
 from homeward.functions.routes import second_node
 from homeward.operators.edges import bare
-from homeward.operators.propagation import Network, passes
-from homeward.operators.search import WITH_ROUTE
+from homeward.operators.propagation import Network
+from homeward.operators.search import WITH_ROUTE, checked_passes
 from homeward.operators.steps import frontier, init_distances, reachable
 from homeward.sources.reports import write_paths
 from homeward.sources.versioned import VersionedTable
@@ -51,8 +51,7 @@ class StoredSearch:
             return converged
         rounds_left = None if stop_after is None else stop_after - done
         with Network(self.edges(), signed=True) as network:
-            for progress in passes(network, self.state(), WITH_ROUTE, rounds_left, save_every):
-                progress.refuse_cycles()
+            for progress in checked_passes(network, self.state(), WITH_ROUTE, rounds_left, save_every):
                 self._save(progress.labels, done + progress.rounds)
         return not progress.active
 

@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 import math
+import threading
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import SparkSession
 
 HOT_KEY_ROWS = "spark.homeward.hotKeyRows"
 MIN_HOT_KEY_ROWS = 100_000
 
-MIN_ROWS_PER_TASK = 25_000
+MIN_ROWS_PER_TASK = 80_000
 MAX_ROWS_PER_TASK = 4_000_000
 
+_session_locks: WeakKeyDictionary[SparkSession, AbstractContextManager] = WeakKeyDictionary()
+
 
 def hot_key_rows(spark: SparkSession, table_rows: int = 0) -> int:
     """How many rows one join key may hold before it is split: by default, as many as a whole partition."""
@@ -27,6 +31,11 @@ def partitions_for(spark: SparkSession, rows: int) -> int:
     return max(2, worth_starting, math.ceil(rows / MAX_ROWS_PER_TASK))
 
 
+def session_lock(spark: SparkSession) -> AbstractContextManager:
+    """The lock to hold while a session's settings are overridden, so that they are restored in order."""
+    return _session_locks.setdefault(spark, threading.RLock())
+
+
 @contextmanager
 def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside a ``with`` block and put the previous ones back afterwards."""

@@ -87,7 +87,7 @@ class DistanceUpkeep(StreamJob):
     def __init__(self, spark: SparkSession, path: str, target: int):
         super().__init__(spark, path)
         self._edges = VersionedTable(spark, f"{path}/edges", "src long, dst long, weight double")
-        self._distances = VersionedTable(spark, f"{path}/distances", "node long, dist double")
+        self._distances = VersionedTable(spark, f"{path}/distances-to-{target}", "node long, dist double")
         self._only_target = start_labels(single_node(spark, target)).select("node", "dist")
 
     def transform(self, arrivals: DataFrame) -> DataFrame:

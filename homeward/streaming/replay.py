@@ -18,7 +18,7 @@ def replay(job: StreamJob, history: DataFrame, arrival: Column, deliveries: int
     job's inbox, the stream is started from its saved progress and stops when it has caught up.
     """
     shares = [number / deliveries for number in range(1, deliveries + 1)]
-    ends = history.agg(F.percentile_approx(arrival, shares)).first()[0] or []
+    ends = history.agg(F.percentile_approx(arrival, shares, accuracy=100 * deliveries)).first()[0] or []
     delivery = sum(((arrival > end).cast("int") for end in ends[:-1]), F.lit(0))
     waiting, inbox = Folder(job.spark, f"{job.path}/waiting"), Folder(job.spark, f"{job.path}/inbox")
     history.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting.path)

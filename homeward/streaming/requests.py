@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from homeward.functions.clock import SECOND_MICROS, hour_start
 from homeward.operators.search import WITH_NEXT_HOP, search_each
+from homeward.runtime.lineage import store
 from homeward.runtime.skew import lookup
 from homeward.sources.tables import ROUTE_REQUESTS
 from homeward.sources.versioned import MergedTable, VersionedTable
@@ -37,12 +38,11 @@ class RouteAnswers(StreamJob):
         return first_arrivals(arrivals.select("request_id", "origin", "target"))
 
     def store_batch(self, rows: DataFrame, batch: int) -> None:
-        rows.persist()
-        try:
-            replies = lookup(rows, self._routes.read(), ["origin", "target"], "left")
-            self._replies.write(replies.selectExpr("*", "IF(dist IS NULL, 'unanswered', 'answers') AS part"), batch)
-        finally:
-            rows.unpersist()
+        # A stored batch has a true size. If it is small, Spark filters the routes by it without shuffling them.
+        asked, pair = store(rows), ["origin", "target"]
+        wanted = self._routes.read().join(asked.select(*pair).distinct(), pair, "left_semi")
+        replies = lookup(asked, wanted, pair, "left")
+        self._replies.write(replies.selectExpr("*", "IF(dist IS NULL, 'unanswered', 'answers') AS part"), batch)
 
     def read(self) -> DataFrame:
         return self._replies.read_all().where("part = 'answers'").drop("part")

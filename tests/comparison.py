@@ -42,12 +42,6 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
-    columns, expected = run_sql(sql, data_dir)
-    assert frame.columns == columns
-    assert_same_rows(rows_of(frame), expected)
-
-
 def _sort_key(value):
     if value is None:
         return (0, 0)

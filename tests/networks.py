@@ -1,4 +1,4 @@
-"""Small networks for tests, as lists of ``(src, dst, weight)``. All are made up."""
+"""Small networks for tests, as lists of ``(src, dst, weight)``."""
 
 from __future__ import annotations
 
@@ -25,6 +25,23 @@ def parse(text: str) -> Edges:
 # Has cycles, a node that improves twice, and two equally short routes from node 1 to node 0.
 FIVE_NODES = parse("0 1 10; 1 2 3; 1 3 1; 2 0 5; 2 1 3; 2 3 9; 2 4 2; 3 4 4; 4 0 2; 4 3 6")
 
+# Routes of up to 41 edges to nodes 116 and 69958, whose sums depend on the order of addition.
+LONG_ROADS = parse("""
+    0 5 40.4; 5 6 3.9; 6 7 5.7; 6 8 6.7; 7 10 30.3; 7 15 93.2; 8 12 79.9; 10 11 47.3;
+    11 13 5.9; 12 28 58.6; 13 16 11.4; 15 26 44.0; 16 18 3.3; 18 20 4.6; 20 29 42.8;
+    26 28 51.0; 28 38 18.3; 29 74 58.9; 36 38 16.9; 38 44 3.6; 44 33227 104.4; 74 80 5.2;
+    80 116 22.3; 33227 33228 3.7; 33228 33229 134.0; 33229 33230 45.8; 33230 33232 62.1;
+    33232 33241 75.9; 33241 33244 2.7; 33244 33247 13.3; 33247 33251 18.1; 33251 33255 16.8;
+    33255 33261 33.7; 33261 33262 14.5; 33262 33263 0.9; 33263 33265 20.5; 33265 59464 72.0;
+    59464 59465 20.1; 59465 59466 21.2; 59466 59467 22.6; 59467 59468 8.3; 59468 59469 11.1;
+    59469 59470 10.9; 59470 59473 30.1; 59473 59475 10.8; 59475 59476 9.9; 59476 59489 22.0;
+    59483 59493 10.9; 59489 59499 13.8; 59493 59495 3.9; 59495 59506 12.9; 59499 59514 10.6;
+    59502 59508 3.9; 59506 59513 4.6; 59507 59508 2.6; 59508 59514 4.4; 59513 59523 4.8;
+    59514 59519 3.6; 59519 59524 2.8; 59523 59524 4.8; 59524 59531 4.2; 59531 59549 10.6;
+    59549 59567 6.5; 59567 59578 3.6; 59578 69958 19.8; 69955 69956 10.9; 69956 69957 6.4;
+    69957 69958 3.9
+""")
+
 
 def edge_table(spark: SparkSession, edges: Edges | str) -> DataFrame:
     return literal_table(spark, parse(edges) if isinstance(edges, str) else edges, "src long, dst long, weight double")
@@ -87,7 +104,9 @@ def messy_tables(seed: int = 1) -> dict[str, list[tuple]]:
     ends += parse("7 2 1; 2 -3 40; 30 2 -41; 31 30 1; 40 41 1; 41 42 1; 42 40 -3; 43 43 1; 2 50 1; 50 51 1; 51 3 1")
     edges = [(draw.randrange(80), *edge, draw.randrange(1, 6)) for edge in ends]
     ops = ["upsert", "upsert", "upsert", "delete", "UPSERT", None]
-    changes = [(n, draw.randrange(60, 90), draw.choice(ops), node(), node(), weight(), moment(), moment()) for n in range(60)]
+    changes = [
+        (n, draw.randrange(60, 90), draw.choice(ops), node(), node(), weight(), moment(), moment()) for n in range(60)
+    ]
     entries = [None, *[{"src": node(), "weight": weight()} for _ in range(12)], {"src": 99, "weight": 1.0}]
     planned = [(-3, entries), (4, None), (5, []), *[(node(), draw.choices(entries, k=2)) for _ in range(6)]]
     wanted = [-3, -3, 0, 9, 999, 4, None]

@@ -11,7 +11,8 @@ from tests.networks import edge_table, parse, random_network
 
 def several_networks(count: int, **shape):
     """Random networks side by side, so that one run checks many."""
-    return [(100 * n + src, 100 * n + dst, weight) for n in range(count) for src, dst, weight in random_network(n, **shape)]
+    networks = {100 * seed: random_network(seed, **shape) for seed in range(count)}
+    return [(base + src, base + dst, weight) for base, edges in networks.items() for src, dst, weight in edges]
 
 
 def test_weak_components_span_long_chains(spark, salted):

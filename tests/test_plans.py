@@ -17,7 +17,7 @@ from homeward.runtime.lineage import literal_table
 from homeward.sources.tables import EDGE_CHANGES, EDGES
 from tests import brute_force
 from tests.comparison import rows_of
-from tests.networks import FIVE_NODES, edge_table, parse, write_edge_file
+from tests.networks import FIVE_NODES, LONG_ROADS, edge_table, parse, write_edge_file
 
 FIVE_NODE_REPORT = "0\t0.0\t0\n1\t7.0\t1->2->4->0\n2\t4.0\t2->4->0\n3\t6.0\t3->4->0\n4\t2.0\t4->0\n"
 
@@ -49,15 +49,19 @@ def test_report_command_from_files_to_report(spark, tmp_path, capsys):
     assert "already" in capsys.readouterr().err
 
 
-def test_report_keeps_the_rounding_of_a_long_route(spark, tmp_path):
-    road = [0, 5, 6, 7, 10, 11, 13, 16, 18, 20, 29, 74, 80, 116]
-    lengths = [40.4, 3.9, 5.7, 30.3, 47.3, 5.9, 11.4, 3.3, 4.6, 42.8, 58.9, 5.2, 22.3]
-    source = write_edge_file(tmp_path / "in" / "edges.txt", list(zip(road, road[1:], lengths)))
-    run_route_report(spark, source, str(tmp_path), 116)
-    lines = report_text(tmp_path, 116).splitlines()
-    assert lines[0] == "0\t282.0\t" + "->".join(map(str, road))
-    assert lines[8] == "18\t133.79999999999998\t18->20->29->74->80->116"
-    assert [int(line.split("\t")[0]) for line in lines] == road
+def test_reports_keep_the_rounding_of_long_routes(spark, tmp_path):
+    source = write_edge_file(tmp_path / "in" / "edges.txt", LONG_ROADS)
+    lines = {}
+    for target in (116, 69958):
+        run_route_report(spark, source, str(tmp_path), target)
+        lines[target] = report_text(tmp_path, target).splitlines()
+        routes = brute_force.best_routes(LONG_ROADS, target)
+        assert lines[target] == [f"{node}\t{dist}\t{'->'.join(map(str, path))}" for node, dist, path in routes]
+    assert (len(lines[116]), len(lines[69958])) == (14, 58)
+    assert lines[116][0].startswith("0\t282.0\t0->5->6->7->10->")
+    assert lines[116][8] == "18\t133.79999999999998\t18->20->29->74->80->116"
+    assert lines[69958][0].startswith("0\t1072.3000000000002\t0->5->6->8->12->")
+    assert max(line.count("->") for line in lines[69958]) == 41
 
 
 def test_failed_search_publishes_nothing(spark, tmp_path):
