@@ -32,6 +32,18 @@ ROUNDS_PER_PASS = 6
 MIN_RESTING_LABELS = 200_000
 MAX_ACTIVE_SHARE = 0.2
 
+LOOP_SETTINGS = {
+    # Adaptive execution would hide how checkpoints are partitioned, and so shuffle them again.
+    "spark.sql.adaptive.enabled": "false",
+    # Every join merges sorted partitions, which can spill and does not depend on a size estimate.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    # The first-level hash table holds too few keys to help, and every task would allocate it.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+    # Each round is planned anew, so planning work that changes nothing is left out.
+    "spark.sql.constraintPropagation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+}
+
 # A label only ever gets cheaper, so a route that visits a node twice has gone round a negative cycle.
 LOOPED = "active AND size(array_distinct(path)) < size(path)"
 
@@ -71,19 +83,9 @@ class Network:
 
     @contextmanager
     def fixed_layout(self, labels: int = 0) -> Iterator[None]:
-        """Settings under which rounds are planned. Threads that share a session take turns.
-
-        Adaptive execution would hide how checkpoints are partitioned and so shuffle them again.
-        Without broadcasts every join merges sorted partitions, which can spill and needs no size
-        estimate.
-        """
-        settings = {
-            "spark.sql.adaptive.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.constraintPropagation.enabled": "false",
-            "spark.sql.shuffle.partitions": str(max(self._partitions, partitions_for(self.spark, labels))),
-        }
-        with session_lock(self.spark), overriding(self.spark, settings):
+        """Apply the settings under which rounds are planned. Threads that share a session take turns."""
+        partitions = {"spark.sql.shuffle.partitions": str(max(self._partitions, partitions_for(self.spark, labels)))}
+        with session_lock(self.spark), overriding(self.spark, LOOP_SETTINGS | partitions):
             yield
 
 

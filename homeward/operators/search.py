@@ -75,7 +75,7 @@ def search(edges: DataFrame, target: int, rule: Rule, max_rounds: int | None = N
 
 def search_each(edges: DataFrame, targets: DataFrame, rule: Rule = DISTANCE) -> DataFrame:
     """One search per ``node`` of ``targets``, all in the same rounds, told apart by ``target``."""
-    with Network(bare(edges), searches=rule.best_keys or targets.count(), signed=True) as network:
+    with Network(bare(edges), searches=targets.count(), signed=True) as network:
         *_, last = checked_passes(network, start_labels(targets), replace(rule, keys=("target", *rule.keys)))
     return last.final_labels()
 

@@ -29,14 +29,17 @@ def distances_by(
     seeds: DataFrame,
     further_keys: tuple[str, ...] = (),
     allow: Callable[[str], str] = lambda value: "true",
+    nearest: int | None = None,
 ) -> DataFrame:
     """``(node, key, dist)`` for one search per value of the integer column ``key`` in ``seeds``.
 
     ``allow`` turns the SQL for such a value into the condition under which that search may use an edge.
+    With ``nearest``, a node's rows beyond that many of its shortest may be left out.
     """
     values = sorted(row[0] for row in seeds.select(key).distinct().take(MAX_COLUMNS + 1))
     if not 0 < len(values) <= MAX_COLUMNS:
-        return propagate(network, seeds, replace(DISTANCE, keys=(*further_keys, key), allow=allow(key)))
+        in_rows = replace(DISTANCE, keys=(*further_keys, key), allow=allow(key), best_keys=nearest)
+        return propagate(network, seeds, in_rows)
 
     key_type = dict(seeds.dtypes)[key]
     columns = {f"dist_{index}": f"CAST({value} AS {key_type})" for index, value in enumerate(values)}
@@ -57,10 +60,10 @@ def in_each_direction(seeds: DataFrame) -> DataFrame:
     return seeds.selectExpr("*", "explode(array(false, true)) AS flipped")
 
 
-def distances_to_each(edges: DataFrame, targets: DataFrame) -> DataFrame:
+def distances_to_each(edges: DataFrame, targets: DataFrame, nearest: int | None = None) -> DataFrame:
     """``(node, target, dist)`` for each ``node`` of ``targets`` and every node that reaches it."""
     with Network(bare(edges), searches=WIDE_ROW) as network:
-        return distances_by("target", network, start_labels(targets))
+        return distances_by("target", network, start_labels(targets), nearest=nearest)
 
 
 def distances_both_ways(edges: DataFrame, targets: DataFrame) -> DataFrame:
