@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from homeward.functions.weights import has_both_ends, is_finite, is_length
+from homeward.runtime.lineage import pin
 from homeward.runtime.skew import KeySpread
 
 
@@ -50,6 +51,17 @@ def nodes(edges: DataFrame) -> DataFrame:
     return edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
 
 
+def degrees(edges: DataFrame) -> DataFrame:
+    """``(node, exits, entries)``: how many rows leave and enter each node, not counting self-loops."""
+    sides = both_ways(edges.where("src <> dst")).groupBy(F.col("src").alias("node"))
+    return sides.agg(F.expr("count_if(NOT flipped) AS exits"), F.expr("count_if(flipped) AS entries"))
+
+
+def sample_nodes(candidates: DataFrame, count: int, seed: int = 0) -> DataFrame:
+    """A uniform sample of ``count`` rows by ``node`` that does not depend on partitioning."""
+    return pin(candidates.orderBy(F.xxhash64(F.lit(seed), "node")).limit(count))
+
+
 def simplify_edges(edges: DataFrame) -> DataFrame:
     """Like :func:`links`, with the smallest ``edge_id`` of the least weight and the pair's ``row_count``."""
     return (

@@ -2,23 +2,20 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from homeward.operators.edges import bare, links, nodes
+from homeward.operators.edges import bare
 from homeward.operators.propagation import Network, propagate
 from homeward.operators.rules import Rule
-from homeward.operators.search import DISTANCE, WITH_ROUTE, single_node, start_labels
-from homeward.operators.side_by_side import in_each_direction, round_trip_distances, two_way_network
-from homeward.runtime.lineage import pin, store
+from homeward.operators.search import DISTANCE, single_node, start_labels
+from homeward.operators.side_by_side import round_trip_distances
+from homeward.runtime.lineage import store
 from homeward.runtime.skew import KeySpread
 
 TOLERANCE = 0.1
 # Sketches have 2^11 registers, which gives a standard error of about 2%. Small sets are nearly exact.
 SKETCH_BITS = 11
-PIVOTS = 8
 
 
 def approx_shortest_distances(edges: DataFrame, target: int, tolerance: float = TOLERANCE) -> DataFrame:
@@ -74,41 +71,3 @@ def approx_diameter(edges: DataFrame, target: int) -> DataFrame:
         "greatest(inward.dist, outward.dist) AS lower_bound",
         "inward.dist + outward.dist AS upper_bound",
     )
-
-
-def sample_nodes(candidates: DataFrame, count: int, seed: int = 0) -> DataFrame:
-    """A uniform sample of ``count`` rows by ``node`` that does not depend on partitioning."""
-    return pin(candidates.orderBy(F.xxhash64(F.lit(seed), "node")).limit(count))
-
-
-def approx_betweenness(edges: DataFrame, pivots: int = PIVOTS, seed: int = 0) -> DataFrame:
-    """``(node, betweenness)``: the share of ordered pairs of nodes whose shortest route passes a node.
-
-    Routes are searched to and from a uniform sample of ``pivots``. Among routes of equal weight and
-    hops one is drawn uniformly. A route counts for more the farther the node is from the pivot, which
-    keeps the estimate unbiased without inflating the pivots' neighbours (Geisberger, Sanders and
-    Schultes, "Better Approximation of Betweenness Centrality", 2008).
-    """
-    everyone = store(nodes(bare(edges)))
-    node_count = everyone.count()
-    chosen = sample_nodes(everyone, pivots, seed)
-    seeds = in_each_direction(start_labels(chosen)).selectExpr("*", "0D AS draw", "1D AS route_count")
-    # The least of exponential draws picks each tied offer in proportion to the routes behind it.
-    uniform = f"(pmod(xxhash64({seed}, target, src, dst), 1000000007) + 1) / 1000000008D"
-    rule = replace(
-        WITH_ROUTE,
-        detail={"draw": f"-ln({uniform}) / route_count", **WITH_ROUTE.detail},
-        summed={"route_count": "route_count"},
-        keys=("target", "flipped"),
-    )
-    with two_way_network(store(links(bare(edges))), searches=pivots) as network:
-        routes = propagate(network, seeds, rule)
-    credit = (
-        routes.selectExpr("size(path) - 1 AS hops", "posexplode(path) AS (step, node)")
-        .where("step > 0 AND step < hops")
-        .groupBy("node")
-        .agg(F.expr("sum((hops - step) / hops) AS credit"))
-    )
-    pairs_seen = max(1, min(pivots, node_count) * (node_count - 1))
-    share = F.coalesce("credit", F.lit(0.0)) / pairs_seen
-    return everyone.join(credit, "node", "left").select("node", share.alias("betweenness"))

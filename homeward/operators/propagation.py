@@ -29,7 +29,7 @@ from homeward.runtime.skew import KeySpread
 
 ROUNDS_PER_PASS = 6
 # Labels are put to rest when there are at least this many, and at most this share of them is active.
-MIN_RESTING_LABELS = 200_000
+MIN_RESTING_LABELS = 150_000
 MAX_ACTIVE_SHARE = 0.2
 
 LOOP_SETTINGS = {

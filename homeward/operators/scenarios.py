@@ -27,12 +27,12 @@ def versioned_distances(edges: DataFrame, versions: DataFrame, target: int) -> D
     An edge exists from version ``since`` up to, but not in, version ``until``. Null leaves that side open.
     """
 
-    def exists_in(version: str) -> str:
-        return f"(since IS NULL OR since <= {version}) AND (until IS NULL OR {version} < until)"
+    def length_in(version: str) -> str:
+        return f"IF({version} < since OR {version} >= until, NULL, weight)"
 
     seeds = start_labels(versions.withColumn("node", F.lit(target)))
     with Network(edges.select("src", "dst", "weight", "since", "until")) as network:
-        return distances_by("version", network, seeds, allow=exists_in)
+        return distances_by("version", network, seeds, length=length_in)
 
 
 def weekly_distance_history(edges: DataFrame, changes: DataFrame, target: int) -> DataFrame:

@@ -7,8 +7,7 @@ Multi-Source Graph Traversal", 2014). Beyond ``MAX_COLUMNS`` searches, each gets
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import replace
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,39 +15,57 @@ from pyspark.sql import functions as F
 from homeward.operators.edges import bare, both_ways
 from homeward.operators.propagation import Network, propagate
 from homeward.operators.rules import Rule
-from homeward.operators.search import DISTANCE, single_node, start_labels
+from homeward.operators.search import single_node, start_labels
 
 MAX_COLUMNS = 24
 # A row with a column per target is about as much work as this many plain labels.
 WIDE_ROW = 3
 
 
+def plain_weight(value: str) -> str:
+    return "weight"
+
+
+def distance_columns(
+    columns: Mapping[str, int],
+    key: str,
+    network: Network,
+    seeds: DataFrame,
+    further_keys: tuple[str, ...] = (),
+    length: Callable[[str], str] = plain_weight,
+) -> DataFrame:
+    """One row per node, where each of the ``columns`` holds the search from the seeds with its value of ``key``.
+
+    ``length`` turns the SQL for such a value into the SQL for an edge's length in that search, null if the
+    search may not use the edge.
+    """
+    starts = [F.expr(f"min(IF({key} = {value}, dist, NULL)) AS {name}") for name, value in columns.items()]
+    offers = {name: f"{name} + ({length(str(value))})" for name, value in columns.items()}
+    rule = Rule(cost=offers, keys=further_keys, separately=True)
+    return propagate(network, seeds.groupBy(*rule.identity).agg(*starts), rule)
+
+
 def distances_by(
     key: str,
     network: Network,
     seeds: DataFrame,
     further_keys: tuple[str, ...] = (),
-    allow: Callable[[str], str] = lambda value: "true",
+    length: Callable[[str], str] = plain_weight,
     nearest: int | None = None,
 ) -> DataFrame:
-    """``(node, key, dist)`` for one search per value of the integer column ``key`` in ``seeds``.
+    """``(node, key, dist)`` for one search per value of the integer column ``key``, however many there are.
 
-    ``allow`` turns the SQL for such a value into the condition under which that search may use an edge.
     With ``nearest``, a node's rows beyond that many of its shortest may be left out.
     """
     values = sorted(row[0] for row in seeds.select(key).distinct().take(MAX_COLUMNS + 1))
     if not 0 < len(values) <= MAX_COLUMNS:
-        in_rows = replace(DISTANCE, keys=(*further_keys, key), allow=allow(key), best_keys=nearest)
+        offer = f"dist + ({length(key)})"
+        in_rows = Rule(cost={"dist": offer}, keys=(*further_keys, key), allow=f"{offer} IS NOT NULL", best_keys=nearest)
         return propagate(network, seeds, in_rows)
-
-    key_type = dict(seeds.dtypes)[key]
-    columns = {f"dist_{index}": f"CAST({value} AS {key_type})" for index, value in enumerate(values)}
-    starts = [F.expr(f"min(IF({key} = {value}, dist, NULL)) AS {column}") for column, value in columns.items()]
-    offers = {column: f"IF({allow(value)}, {column} + weight, NULL)" for column, value in columns.items()}
-    rule = Rule(cost=offers, keys=further_keys, separately=True)
-    labels = propagate(network, seeds.groupBy(*rule.identity).agg(*starts), rule)
-    cells = ", ".join(f"{value}, {column}" for column, value in columns.items())
-    return labels.selectExpr(*rule.identity, f"stack({len(columns)}, {cells}) AS ({key}, dist)").dropna()
+    columns = {f"dist_{index}": value for index, value in enumerate(values)}
+    labels = distance_columns(columns, key, network, seeds, further_keys, length)
+    cells = ", ".join(f"CAST({value} AS {dict(seeds.dtypes)[key]}), {name}" for name, value in columns.items())
+    return labels.selectExpr("node", *further_keys, f"stack({len(columns)}, {cells}) AS ({key}, dist)").dropna()
 
 
 def two_way_network(edges: DataFrame, searches: int = 1) -> Network:

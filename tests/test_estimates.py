@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 
 from homeward.operators import estimates
+from homeward.operators.betweenness import approx_betweenness
 from homeward.operators.quality import edge_length_quantiles
 from homeward.runtime.lineage import literal_table
 from tests import brute_force
@@ -67,13 +68,13 @@ def test_diameter_lies_between_the_bounds(spark, target):
 
 def test_betweenness_is_exact_if_every_node_is_a_pivot_and_routes_do_not_tie(spark):
     edges = [(src, dst, 1 + 2.0**-n) for n, (src, dst, _) in enumerate(random_network(2, nodes=12, edges=30))]
-    found = dict(rows_of(estimates.approx_betweenness(edge_table(spark, edges), pivots=12)))
+    found = dict(rows_of(approx_betweenness(edge_table(spark, edges), pivots=12)))
     assert found == pytest.approx(true_betweenness(edges))
 
 
 def test_sampled_betweenness_shares_tied_routes_fairly(spark):
     edges = street_grid(4, weights=(1.0,))
-    found = dict(rows_of(estimates.approx_betweenness(edge_table(spark, edges), pivots=12)))
+    found = dict(rows_of(approx_betweenness(edge_table(spark, edges), pivots=12)))
     true = true_betweenness(edges)
     assert sum(abs(found[node] - share) for node, share in true.items()) < 0.25 * sum(true.values())
     assert sum(found[node] for node in range(8)) == pytest.approx(sum(found[node] for node in range(8, 16)), rel=0.25)
