@@ -6,6 +6,7 @@ import argparse
 import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from homeward.errors import NotConvergedError, WrongTargetError
@@ -100,7 +101,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     job = arguments.pop("job")
     try:
         print(job(build_session(), **arguments))
-    except (NotConvergedError, WrongTargetError, FileExistsError, FileNotFoundError) as error:
+    except (NotConvergedError, WrongTargetError, FileExistsError, FileNotFoundError, AnalysisException) as error:
         print(f"homeward: {error}", file=sys.stderr)
         return 1
     return 0

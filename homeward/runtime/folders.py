@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -48,6 +49,11 @@ class Folder:
             raise OSError(f"could not rename {self.path} to {destination.path}")
 
 
+def exactly(path: str) -> str:
+    """The pattern that matches only ``path``. Spark's readers take paths as patterns; its writers do not."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def shared_root(spark: SparkSession) -> str:
     """The application's checkpoint folder, which every executor can read.
 

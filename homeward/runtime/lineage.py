@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from homeward.runtime.folders import scratch_path, shared_root
+from homeward.runtime.folders import exactly, scratch_path, shared_root
 
 
 def pin(rows: DataFrame) -> DataFrame:
@@ -41,7 +41,7 @@ def store(rows: DataFrame) -> DataFrame:
 def save_table(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as Parquet to a path that must not exist yet, and read them back."""
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(exactly(path))
 
 
 def counting(rows: DataFrame, **conditions: str) -> tuple[DataFrame, Observation]:

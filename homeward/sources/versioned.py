@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from homeward.runtime.folders import Folder
+from homeward.runtime.folders import Folder, exactly
 from homeward.runtime.lineage import literal_table
 
 _VERSION_FOLDER = re.compile(r"version=(\d+)-[0-9a-f]+")
@@ -69,7 +69,7 @@ class VersionedTable:
         return self._scan(version for version in self.versions() if after is None or version > after)
 
     def _scan(self, versions: Iterable[int]) -> DataFrame:
-        paths = [f"{self._folder.path}/{self._complete[version]}" for version in versions]
+        paths = [exactly(f"{self._folder.path}/{self._complete[version]}") for version in versions]
         if not paths:
             return self._empty
         reader = self._spark.read.schema(self._empty.schema).option("basePath", self._folder.path)

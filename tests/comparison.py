@@ -26,6 +26,10 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return in_order(arrow_rows(frame.toArrow()))
 
 
+def plan_of(frame: DataFrame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def arrow_rows(table: pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 

@@ -3,9 +3,11 @@ from __future__ import annotations
 import random
 
 from homeward import avg_out_edge_length, explode_adjacency, in_adjacency, merge_edge_averages, reverse_edges
+from homeward.operators.edges import finite_edges
 from homeward.operators.reduction import contract_chains, dominated_links
+from homeward.sources.tables import Tables
 from tests import brute_force
-from tests.comparison import in_order, rows_of
+from tests.comparison import in_order, plan_of, rows_of
 from tests.networks import FIVE_NODES, edge_table, node_table, parse, random_network
 
 
@@ -36,6 +38,13 @@ def test_merged_averages_do_not_depend_on_the_batches(spark):
         assert rows_of(merge_edge_averages(batches).select("node", "avg_length")) == expected
 
 
+def test_average_reads_three_columns_and_is_combined_before_its_only_shuffle(spark, data_dir):
+    plan = plan_of(avg_out_edge_length(finite_edges(Tables(spark, data_dir).edges)))
+    assert plan.count("Exchange") == 1 and plan.index("Exchange") < plan.index("partial_avg")
+    assert "ReadSchema: struct<src:bigint,dst:bigint,weight:double>" in plan
+    assert "PushedFilters: [IsNotNull" in plan
+
+
 def test_dominated_links_are_found_at_hubs_too(spark, salted):
     edges = random_network(2, edges=60) + [edge for n in range(1, 14) for edge in ((n, 0, n / 2), (0, n, n / 4))]
     links = {pair: weight for pair, weight in brute_force.lightest(edges).items() if pair[0] != pair[1]}

@@ -47,6 +47,8 @@ def test_report_command_from_files_to_report(spark, tmp_path, capsys):
     assert sorted(os.listdir(tmp_path)) == ["in", "out"] and os.listdir(source) == ["edges.txt"]
     assert main(["report", source, str(out), "0"]) == 1
     assert "already" in capsys.readouterr().err
+    assert main(["report", f"{source}/missing", str(out), "1"]) == 1
+    assert "does not exist" in capsys.readouterr().err
 
 
 def test_reports_keep_the_rounding_of_long_routes(spark, tmp_path):
@@ -72,7 +74,7 @@ def test_failed_search_publishes_nothing(spark, tmp_path):
 
 
 def test_rerun_makes_only_the_missing_reports(spark, tmp_path):
-    source, out = write_edge_file(tmp_path / "in" / "edges.txt", FIVE_NODES), tmp_path / "out"
+    source, out = write_edge_file(tmp_path / "in" / "edges.txt", FIVE_NODES), tmp_path / "out [2]"
     assert main(["reports", source, str(out), "0"]) == 0
     first_files = sorted(out.glob("FinalOutput_QueryNode_0/*"))
     assert main(["reports", source, str(out), "0", "77"]) == 0
