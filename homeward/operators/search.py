@@ -3,8 +3,8 @@
 Routes follow the direction of the edges and end at the target. Weights are added from the target
 outward and never rounded. Among equally short routes the one with the fewest edges is chosen, then
 the one with the smallest next node at each step. The target always has a row, even if it is in no
-edge. Negative weights are allowed; a negative cycle that reaches the target raises
-:class:`~homeward.errors.NegativeCycleError`.
+edge. Searches for shortest routes allow negative weights, and raise
+:class:`~homeward.errors.NegativeCycleError` if a negative cycle reaches the target.
 """
 
 from __future__ import annotations
@@ -24,7 +24,12 @@ from homeward.runtime.lineage import literal_table, pin
 DISTANCE = Rule(cost={"dist": "dist + weight"})
 WITH_HOPS = replace(DISTANCE, detail={"hops": "hops + 1"})
 WITH_NEXT_HOP = replace(DISTANCE, detail={"next_hop": "dst"})
-WITH_ROUTE = replace(DISTANCE, detail={"path": "concat(array(src), path)"})
+# A walk may go round a negative cycle, which makes sense only with a limit on its edges.
+WITH_WALK = replace(DISTANCE, detail={"path": "concat(array(src), path)"})
+# Rounding can make a cycle of weight zero look a hair negative. So coming back to a node has to gain
+# more than rounding could, and a route that still does has found a real negative cycle.
+_REVISIT_MARGIN = "IF(array_contains(path, src), 1e-14D * (abs(dist) + abs(weight)), 0D)"
+WITH_ROUTE = replace(WITH_WALK, cost={"dist": f"dist + weight + {_REVISIT_MARGIN}"})
 
 ROUNDS_BEFORE_CYCLE_CHECK = 48
 
@@ -47,7 +52,7 @@ def checked_passes(
     max_rounds: int | None = None,
     rounds_per_pass: int = ROUNDS_PER_PASS,
 ) -> Iterator[Progress]:
-    """The passes of a search, which a negative cycle cannot keep going for ever.
+    """The passes of a search for shortest distances, which a negative cycle cannot keep going for ever.
 
     A cycle shows in the routes. A search without routes that runs suspiciously long over negative
     weights therefore starts to record them.
@@ -61,7 +66,7 @@ def checked_passes(
     labels, done = progress.labels, progress.rounds
     if not network.edges.where("weight < 0").isEmpty():
         labels = labels.withColumn("path", F.array("node"))
-        rule = replace(rule, detail={**rule.detail, **WITH_ROUTE.detail})
+        rule = replace(rule, cost=WITH_ROUTE.cost, detail={**rule.detail, **WITH_ROUTE.detail})
     for progress in passes(network, labels, rule, max_rounds and max_rounds - done, rounds_per_pass):
         yield _without_cycle(replace(progress, labels=progress.labels.drop("path"), rounds=done + progress.rounds))
 
@@ -98,7 +103,7 @@ def paths_from_source(edges: DataFrame, source: int) -> DataFrame:
 def hop_limited_paths(edges: DataFrame, target: int, max_hops: int) -> DataFrame:
     """``(node, dist, path, active)`` over routes of at most ``max_hops`` edges; active if all are used."""
     with Network(bare(edges), signed=True) as network:
-        return advance(network, start_labels(single_node(edges.sparkSession, target)), WITH_ROUTE, max_hops)
+        return advance(network, start_labels(single_node(edges.sparkSession, target)), WITH_WALK, max_hops)
 
 
 def fewest_hops(edges: DataFrame, target: int) -> DataFrame:
@@ -113,8 +118,9 @@ def fewest_hops(edges: DataFrame, target: int) -> DataFrame:
 
 def bottleneck_distances(edges: DataFrame, target: int) -> DataFrame:
     """``(node, min_range)``: the least that the longest edge of a route to the target can be."""
-    ranges = search(edges, target, Rule(cost={"dist": "greatest(dist, weight)"}))
-    return ranges.withColumnRenamed("dist", "min_range")
+    seed = single_node(edges.sparkSession, target).withColumn("min_range", F.lit(0.0))
+    with Network(bare(edges)) as network:
+        return propagate(network, seed, Rule(cost={"min_range": "greatest(min_range, weight)"}))
 
 
 def extend_distances(distances: DataFrame, edges: DataFrame, added: DataFrame) -> DataFrame:

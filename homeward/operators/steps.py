@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from homeward.operators.edges import bare
 from homeward.operators.propagation import Network, advance
-from homeward.operators.search import DISTANCE, WITH_ROUTE, checked_passes, single_node, start_labels
+from homeward.operators.search import DISTANCE, WITH_WALK, checked_passes, single_node, start_labels
 from homeward.runtime.lineage import literal_table
 from homeward.runtime.skew import lookup
 
@@ -84,7 +84,7 @@ def round_offers(state: DataFrame, edges: DataFrame) -> DataFrame:
 def relax(state: DataFrame, edges: DataFrame, rounds: int = 1) -> DataFrame:
     """The state after ``rounds`` more rounds."""
     with Network(bare(edges), signed=True) as network:
-        return advance(network, state, WITH_ROUTE, rounds)
+        return advance(network, state, WITH_WALK, rounds)
 
 
 def update_counts(edges: DataFrame, target: int) -> DataFrame:

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homeward.functions.text import route_text
-from homeward.operators.edges import finite_edges
 from homeward.plans.edge_averages import run_edge_averages
 from homeward.plans.intake import EdgeFileStore, accept_edge_files, publish_clean_files
 from homeward.plans.route_reports import run_route_report
 from homeward.plans.stored_search import StoredSearch
-from homeward.queries.sql_parts import IS_FINITE, ROUTE_TEXT, WITH_PARSED_LINES, routes
+from homeward.queries.sql_parts import ROUTE_TEXT, WITH_PARSED_LINES, routes
 from homeward.runtime.folders import scratch_path
 from homeward.sources import edge_files
 from homeward.sources.reports import parse_report, read_numbered_report
@@ -85,16 +84,6 @@ SELECT file_name, count(*) FILTER (status = 'ok') AS edge_count, count(*) FILTER
 FROM parsed GROUP BY file_name"""
 
 
-def read_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The usable edges exported as edge files and read with the strict reader, which loses nothing."""
-    exported = scratch_path(spark, "edge-files")
-    edge_files.write_edges(finite_edges(Tables(spark, data_dir).edges), exported)
-    return edge_files.read_edges(spark, exported)
-
-
-READ_EDGES_SQL = f"SELECT src, dst, weight FROM edges WHERE {IS_FINITE}"
-
-
 def _as_text_files(spark: SparkSession, data_dir: str) -> str:
     folder = scratch_path(spark, "edge-files")
     edge_files.write_lines(Tables(spark, data_dir).edge_lines, folder)

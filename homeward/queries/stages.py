@@ -8,6 +8,7 @@ from homeward.functions.text import route_text
 from homeward.operators import steps
 from homeward.operators.edges import finite_edges
 from homeward.operators.propagation import ROUNDS_PER_PASS
+from homeward.operators.search import hop_limited_paths
 from homeward.plans.stored_search import StoredSearch
 from homeward.queries.sql_parts import ROUTE_TEXT, WITH_NETWORK, routes
 from homeward.runtime.folders import scratch_path
@@ -77,7 +78,9 @@ SELECT round, count(*) AS updates FROM ({SEARCH_ROUND_SNAPSHOTS_SQL}) WHERE roun
 
 def search_round_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Round 4 in full: each node's offers, the best of them, and whether it replaces the distance."""
-    return steps.round_offers(*_after_rounds(spark, data_dir, PAUSE_ROUND))
+    tables = Tables(spark, data_dir)
+    edges = finite_edges(tables.edges)
+    return steps.round_offers(hop_limited_paths(edges, tables.main_target(), PAUSE_ROUND), edges)
 
 
 SEARCH_ROUND_OFFERS_SQL = f"""{_WITH_PAUSED_SEARCH}
