@@ -14,7 +14,7 @@ What keeps this fast on a large network:
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from contextlib import AbstractContextManager, closing, contextmanager
+from contextlib import AbstractContextManager, ExitStack, closing, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -152,7 +152,7 @@ class _Labels:
 
     def __init__(self, network: Network, seeds: DataFrame, rule: Rule):
         self._network, self._rule = network, rule
-        self._checkpoints = LoopCheckpoints()
+        self._checkpoints, self._caches = LoopCheckpoints(), ExitStack()
         if "active" not in seeds.columns:
             seeds = seeds.withColumn("active", F.lit(True))
         with network.fixed_layout():
@@ -187,21 +187,22 @@ class _Labels:
         if self._resting is not None:
             with self._layout():
                 self._moving = self._checkpoints.pin(self.all())
-            self.close()
             self._resting = self._resting_costs = None
+            self.close()
 
     def close(self) -> None:
-        if self._resting_costs is not None:
-            self._resting_costs.unpersist()
+        self._caches.close()
 
     def _rest(self) -> None:
         self.gather()
         self._resting, self._moving = self._moving, self._moving.where("active")
-        costs = self._rule.old_costs(self._resting.where("NOT active"))
+        costs = self._rule.old_costs(self._resting.where("NOT active")).sortWithinPartitions(*self._rule.identity)
         with self._layout():
-            self._resting_costs = costs.sortWithinPartitions(*self._rule.identity).persist()
-            # Filling the cache also gives it a true size, where the estimate would grow with every join.
-            self._resting_count = self._resting_costs.count()
+            self._caches.callback(costs.persist().unpersist)
+            self._resting_count = costs.count()
+            # Spark would not recognise the cache in a join with the labels that it was made from. As a
+            # leaf it is always used, and brings a true size in place of an estimate that keeps growing.
+            self._resting_costs = defer(costs.select("*"))
 
     def _improving(self, labels: DataFrame) -> DataFrame:
         return labels if self._resting_costs is None else self._rule.cheaper(labels, self._resting_costs)
