@@ -15,6 +15,8 @@ MIN_HOT_KEY_ROWS = 100_000
 
 MIN_ROWS_PER_TASK = 80_000
 MAX_ROWS_PER_TASK = 4_000_000
+# A shuffle has a block for every two partitions. Beyond this many, larger tasks that spill are cheaper.
+MAX_PARTITIONS = 50_000
 
 _session_locks: WeakKeyDictionary[SparkSession, AbstractContextManager] = WeakKeyDictionary()
 
@@ -28,7 +30,7 @@ def hot_key_rows(spark: SparkSession, table_rows: int = 0) -> int:
 def partitions_for(spark: SparkSession, rows: int) -> int:
     """A partition count that keeps all cores busy, without tasks that are trivial or too large."""
     worth_starting = min(spark.sparkContext.defaultParallelism, math.ceil(rows / MIN_ROWS_PER_TASK))
-    return max(2, worth_starting, math.ceil(rows / MAX_ROWS_PER_TASK))
+    return max(2, worth_starting, min(MAX_PARTITIONS, math.ceil(rows / MAX_ROWS_PER_TASK)))
 
 
 def session_lock(spark: SparkSession) -> AbstractContextManager:

@@ -9,7 +9,7 @@ import pytest
 from homeward.runtime.folders import Folder, shared_root
 from homeward.runtime.lineage import literal_table
 from homeward.runtime.numbering import number_in_order
-from homeward.runtime.settings import MAX_ROWS_PER_TASK, overriding, partitions_for
+from homeward.runtime.settings import MAX_PARTITIONS, MAX_ROWS_PER_TASK, overriding, partitions_for
 from homeward.runtime.skew import SHARD, KeySpread, lookup
 from tests.comparison import rows_of
 
@@ -50,9 +50,10 @@ def test_rows_are_numbered_across_partitions(spark):
     ]
 
 
-def test_partitions_grow_with_the_data(spark):
+def test_partitions_grow_with_the_data_up_to_a_limit(spark):
     assert partitions_for(spark, 0) == 2
-    assert partitions_for(spark, 10**12) == 10**12 // MAX_ROWS_PER_TASK
+    assert partitions_for(spark, 10**11) == 10**11 // MAX_ROWS_PER_TASK
+    assert partitions_for(spark, 10**13) == MAX_PARTITIONS
 
 
 def test_settings_are_restored_after_a_failure(spark):
