@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from homeward.runtime.settings import overriding, session_lock
+
 FILES_PER_BATCH = 1000
 
 
@@ -38,21 +40,33 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The job's table as of the last stored batch."""
 
-    def start(self, inbox: str, every: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
-        """Look for files at the interval ``every``, such as ``"1 minute"``; without one, take what is there."""
+    def start(
+        self,
+        inbox: str,
+        every: str | None = None,
+        files_per_batch: int = FILES_PER_BATCH,
+        partitions: int | None = None,
+    ) -> StreamingQuery:
+        """Look for files at the interval ``every``, such as ``"1 minute"``; without one, take what is there.
+
+        ``partitions`` replaces the session's number of shuffle partitions. A job with state keeps the
+        number that it was first started with.
+        """
         source = self.spark.readStream.schema(self.schema).option("maxFilesPerTrigger", files_per_batch)
-        return (
+        writer = (
             self.transform(source.parquet(inbox, recursiveFileLookup=True))
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.path}/progress")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .foreachBatch(self.store_batch)
-            .start()
         )
+        settings = {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}
+        with session_lock(self.spark), overriding(self.spark, settings):
+            return writer.start()
 
-    def catch_up(self, inbox: str, files_per_batch: int = FILES_PER_BATCH) -> None:
+    def catch_up(self, inbox: str, files_per_batch: int = FILES_PER_BATCH, partitions: int | None = None) -> None:
         """Process the files that have arrived since the last run, then stop."""
-        self.start(inbox, files_per_batch=files_per_batch).awaitTermination()
+        self.start(inbox, files_per_batch=files_per_batch, partitions=partitions).awaitTermination()
 
 
 def first_arrivals(arrivals: DataFrame) -> DataFrame:

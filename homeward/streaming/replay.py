@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from homeward.runtime.folders import Folder
+from homeward.runtime.settings import partitions_for
 from homeward.streaming.job import StreamJob
 
 DELIVERIES = 3
@@ -15,16 +16,17 @@ def replay(job: StreamJob, history: DataFrame, arrival: Column, deliveries: int
     """Feed all of ``history`` to a new job, in the order of the number ``arrival``, and return its table.
 
     The rows are divided into deliveries of about equal size. After each one has been moved into the
-    job's inbox, the stream is started from its saved progress and stops when it has caught up.
+    job's inbox, the stream is started from its saved progress and stops when it has caught up. Its
+    state is partitioned to suit the size of the history.
     """
     shares = [number / deliveries for number in range(1, deliveries + 1)]
-    ends = history.agg(F.percentile_approx(arrival, shares, accuracy=100 * deliveries)).first()[0] or []
-    delivery = sum(((arrival > end).cast("int") for end in ends[:-1]), F.lit(0))
+    rows, ends = history.agg(F.count("*"), F.percentile_approx(arrival, shares, accuracy=100 * deliveries)).first()
+    delivery = sum(((arrival > end).cast("int") for end in (ends or [])[:-1]), F.lit(0))
     waiting, inbox = Folder(job.spark, f"{job.path}/waiting"), Folder(job.spark, f"{job.path}/inbox")
     history.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting.path)
     for number in range(deliveries):
         files = waiting / f"delivery={number}"
         if files.exists():
             files.publish_as(inbox / f"delivery-{number}")
-            job.catch_up(inbox.path)
+            job.catch_up(inbox.path, partitions=partitions_for(job.spark, rows))
     return job.read()
