@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import atexit
 import re
+import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -33,6 +37,14 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
 
+    def size(self) -> int:
+        """The bytes of all files at or below the path."""
+        return self._fs.getContentSummary(self._path).getLength()
+
+    def uri(self) -> str:
+        """The path with its scheme, which means the same on every machine."""
+        return self._fs.makeQualified(self._path).toUri().toString()
+
     def is_complete(self) -> bool:
         """Whether the Spark job that wrote this folder committed."""
         return self._fs.exists(self._path.suffix(f"/{SUCCESS_MARKER}"))
@@ -58,17 +70,33 @@ def shared_root(spark: SparkSession) -> str:
     """The application's checkpoint folder, which every executor can read.
 
     It lies under ``spark.checkpoint.dir``. Only a local session may do without that setting; it
-    gets a temporary folder.
+    gets a temporary folder that lasts as long as the process.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get(CHECKPOINT_DIR, None)
         if not configured and context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="homeward-"))
+        context.setCheckpointDir(configured or _temporary_folder())
     return context.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder."""
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str, parent: str | None = None) -> Iterator[Folder]:
+    """A new folder under ``parent``, by default the shared folder, that is removed when the block ends."""
+    folder = Folder(spark, parent or shared_root(spark)) / f"{purpose}-{uuid.uuid4().hex}"
+    try:
+        yield folder
+    finally:
+        folder._fs.delete(folder._path, True)
+
+
+def _temporary_folder() -> str:
+    made = tempfile.mkdtemp(prefix="homeward-")
+    atexit.register(shutil.rmtree, made, ignore_errors=True)
+    return made

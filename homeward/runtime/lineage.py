@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from homeward.runtime.folders import exactly, scratch_path, shared_root
+from homeward.runtime.folders import exactly, scratch_folder, scratch_path, shared_root
 
 
 def pin(rows: DataFrame) -> DataFrame:
@@ -38,6 +40,19 @@ def store(rows: DataFrame) -> DataFrame:
     return save_table(rows, scratch_path(rows.sparkSession, "table"))
 
 
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield a function that writes rows to a Parquet table in the shared folder and reads them back.
+
+    Unlike a checkpoint, a table has a true size and can be read a column at a time. Loops that
+    join a table to itself need that: their size estimate would otherwise square at every step.
+    The tables are removed when the block ends, so :func:`pin` whatever has to outlive it.
+    """
+    with scratch_folder(spark, "tables") as folder:
+        numbers = count()
+        yield lambda rows: save_table(rows, f"{folder.path}/{next(numbers)}")
+
+
 def save_table(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as Parquet to a path that must not exist yet, and read them back."""
     rows.write.parquet(path)
