@@ -2,7 +2,8 @@
 
 A text is read as its words: runs of ASCII letters, digits and non-ASCII characters, with A to Z lower-cased. Only the
 rules whose keyword is among them are tried. Where matches overlap, the higher priority wins; at equal priority a match
-that lies within another is suppressed, so "CC BY-NC-SA" is not also reported by its beginning.
+that lies within another is suppressed, so "CC BY-NC-SA" is not also reported by its beginning. Overlapping
+matches of one label count once.
 
 Null and empty texts have no words and no detections. Texts of any length are scanned whole. :func:`scan` takes and
 returns a column, so repeated rows and the names of other columns make no difference.
@@ -32,7 +33,7 @@ _KEEP_WORDS = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for
 
 
 class Signature(NamedTuple):
-    """A rule, as described in ``license_signatures.txt``. One without a priority neither suppresses nor is suppressed."""
+    """A rule as in ``license_signatures.txt``. One without a priority neither suppresses nor is suppressed."""
 
     label: str
     keywords: tuple[str, ...]
@@ -128,9 +129,10 @@ def _unsuppressed(matches: list[_Match]) -> list[_Match]:
     for match in (match for match in matches if match.rule.priority is not None):
         still_open = [earlier for earlier in still_open if earlier.end > match.start]
         for earlier in still_open:
+            adds_nothing = earlier.end >= match.end or earlier.rule.label == match.rule.label
             if earlier.rule.priority < match.rule.priority:
                 suppressed.add(earlier)
-            elif earlier.rule.priority > match.rule.priority or earlier.end >= match.end:
+            elif earlier.rule.priority > match.rule.priority or adds_nothing:
                 suppressed.add(match)
         still_open.append(match)
     return [match for match in matches if match not in suppressed and match.rule.label != NO_LABEL]
