@@ -24,6 +24,8 @@ FURNITURE_WORDS = frozenset(
 INHERITED = 0.85
 # A list or container with this many links, which make up this share of its text, is a menu.
 MENU_LINKS, MENU_SHARE = 3, 0.7
+# A container with a longer path is known by the end of it.
+MAX_PATH_CHARS = 1_000
 
 # Names such as "has-sidebar" or "tag-social" say something about an element, not what it is.
 _DESCRIBING = re.compile(r"(has|is|no|with|without|tag|category|author)[-_]", re.I)
@@ -41,21 +43,26 @@ class Containers:
             self._article[element] = element if element.tag == "article" else self._article[element.parent]
         self._furniture = self._find_furniture()
         self._scores = self._score()
+        self._paths = {self._tree.elements[0]: "body"}
 
     def best_path(self) -> str | None:
         """The path of the page's own best container, or None if it has no text outside its furniture."""
-        return _path(self._best()) if self._scores else None
+        return self._path(self._best()) if self._scores else None
 
     def extract(self, winning_paths: Sequence[str]) -> tuple[str, str | None]:
         """The text at the first of the paths that has any, else at the page's own best, and the path used."""
         if not self._scores:
             return "", None
         for path in winning_paths:
-            last_step = path.rpartition(" ")[2]
-            if found := [element for element in self._scores if _step(element) == last_step and _path(element) == path]:
+            if found := [element for element in self._scores if self._path(element) == path]:
                 return self._text(max(found, key=self._scores.get)), path
         return self._text(self._best()), self.best_path()
 
+    def _path(self, element: Element) -> str:
+        if element not in self._paths:
+            self._paths[element] = f"{self._path(element.parent)} {_step(element)}"[-MAX_PATH_CHARS:]
+        return self._paths[element]
+
     def _text(self, container: Element) -> str:
         blocks = self._tree.blocks[container.start : container.end]
         return "\n".join(block.text for block in blocks if block.owner not in self._furniture)
@@ -126,7 +133,3 @@ def _step(element: Element) -> str:
     classes = element.attributes.get("class", "").lower().split()
     lasting = {name for name in classes if not _DESCRIBING.match(name) and not _SERIAL_NUMBER.search(name)}
     return ".".join([element.tag, *sorted(lasting)])
-
-
-def _path(element: Element) -> str:
-    return f"{_path(element.parent)} {_step(element)}" if element.parent else _step(element)

@@ -37,6 +37,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _RAW_END = {tag: re.compile(rf"</{tag}(?![^\s/>])[^>]*>?|\Z", re.I) for tag in RAW_TEXT}
+# Python refuses numbers of thousands of digits. Eight are enough to tell that a code point is out of range.
+_OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
 
@@ -67,7 +69,7 @@ class PageTree:
         self._parts, self._link_chars, self._links, self._in_link = [], 0, 0, False
         # The open tags from the outermost one whose content is not shown as text.
         self._muted: list[str] = []
-        at = int(html.startswith("﻿"))
+        at = int(html.startswith("\ufeff"))
         while match := _MARKUP.search(html, at):
             if match.start() > at:
                 self._add_text(html[at : match.start()])
@@ -87,7 +89,7 @@ class PageTree:
 
     def _add_text(self, text: str) -> None:
         if not self._muted:
-            self._parts.append(unescape(text))
+            self._parts.append(unescape(_OVERLONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
             self._link_chars += self._in_link and len(self._parts[-1].strip())
 
     def _start_tag(self, tag: str, written: str) -> None:
