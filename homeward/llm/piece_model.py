@@ -8,7 +8,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from tokenizers import AddedToken, Regex, Tokenizer, models, normalizers
+from tokenizers import AddedToken, Regex, Tokenizer, models, normalizers, pre_tokenizers
 
 MARKER = "▁"
 
@@ -74,6 +74,10 @@ class PieceModel:
         """
         tokenizer = Tokenizer(self._unigram() if self.algorithm == UNIGRAM else self._bpe())
         tokenizer.add_tokens([AddedToken(p.text, normalized=False) for p in self.pieces if p.kind == USER_DEFINED])
+        # A name such as "<0x41>" in a text must not pass for that byte where some of its characters are unknown.
+        unknown = set("<x>0123456789ABCDEF") - {piece.text for piece in self.pieces}
+        if self.byte_fallback and unknown:
+            tokenizer.pre_tokenizer = pre_tokenizers.Split(Regex(f"[{''.join(unknown)}]"), "isolated")
         return tokenizer
 
     def surfaces(self) -> list[bytes]:
