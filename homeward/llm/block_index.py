@@ -2,7 +2,7 @@
 
 A vector's components are its term weights. Documents are renumbered so that similar ones are neighbours, and each
 range of ``block_size`` forms a block with a forward index and the greatest and least weight of each term. Summed over
-a query's terms, those bound every score in the block. A query takes its blocks in order of falling bound until the bound
+a query's terms, those bound every score in the block. A query takes its blocks in order of falling bound until that
 is below its k-th best score (Mallia, Suel and Tonellotto, "Faster Learned Sparse Retrieval with Block-Max Pruning",
 2024). Queries advance together in waves, so that all that are due at a block are scored by one matrix product.
 """

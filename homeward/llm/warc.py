@@ -1,8 +1,8 @@
 """WARC archives with an index, through which any selection of records is read by a few byte-range requests.
 
-An archive is a folder with the WARC files under ``records`` and a Parquet table under ``index``. The index is written by
-the same job as the files and decides what belongs to the archive. Each task attempt writes files of its own, so what a
-lost executor leaves behind is in no index and is never read.
+An archive is a folder with the WARC files under ``records`` and a Parquet table under ``index``. The index is written
+by the same job as the files and decides what belongs to the archive. Each task attempt writes files of its own, so
+what a lost executor leaves behind is in no index and is never read.
 
 Every page row becomes one record. A null page has an empty payload, and a null URL stays null in the index. Among pages
 with the same payload, the one with the smallest id, null last, then the smallest URL, holds it as a ``response`` and
