@@ -14,7 +14,7 @@ from homeward.plans.edge_averages import run_edge_averages
 from homeward.plans.intake import EdgeFileStore, accept_edge_files, publish_clean_files
 from homeward.plans.route_reports import run_route_report, write_missing_reports
 from homeward.plans.stored_search import StoredSearch
-from homeward.runtime.lineage import literal_table
+from homeward.runtime.lineage import literal_table, working_tables
 from homeward.session import build_session
 from homeward.sources.edge_files import read_numbered_lines
 
@@ -100,7 +100,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = vars(parser.parse_args(argv))
     job = arguments.pop("job")
     try:
-        print(job(build_session(), **arguments))
+        with working_tables():
+            print(job(build_session(), **arguments))
     except (NotConvergedError, WrongTargetError, FileExistsError, FileNotFoundError, AnalysisException) as error:
         print(f"homeward: {error}", file=sys.stderr)
         return 1

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from homeward.functions.weights import has_both_ends, is_length
 from homeward.learning.regression import Learned, fit_robust, is_held_out
 from homeward.operators.edges import both_ways, with_ends
-from homeward.runtime.lineage import store
+from homeward.runtime.lineage import frees_tables, pin, store
 from homeward.runtime.skew import KeySpread
 
 # Errors on the logarithmic scale above this count linearly.
 TOLERANCE = 0.05
 
 
+@frees_tables
 def learn_edge_lengths(edges: DataFrame) -> Learned:
     """Predict every distinct ``(edge_id, src, dst)``, whether or not it came with a usable weight.
 
@@ -51,7 +52,7 @@ def learn_edge_lengths(edges: DataFrame) -> Learned:
         F.avg(F.abs(F.col("actual") - F.col("estimate"))).alias("model_error"),
         F.avg(F.abs(F.col("actual") - F.lit(typical))).alias("baseline_error"),
     )
-    return Learned(output, evaluation)
+    return Learned(pin(output), pin(evaluation))
 
 
 def _surroundings(rows: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from homeward.functions.clock import hour_of_day
 from homeward.functions.weights import is_finite
 from homeward.learning.regression import Learned, fit_robust, is_held_out
 from homeward.operators.trips import weighed_steps
-from homeward.runtime.lineage import store
+from homeward.runtime.lineage import frees_tables, pin, store
 
 # Long edges are faster roads or entry errors. So a route's length is summed several times, with each
 # edge counted up to one of these multiples of the typical edge, and every sum gets its own pace.
@@ -22,6 +22,7 @@ MAX_RATIO = 2.0
 HOUR_PRIOR_TRIPS = 5
 
 
+@frees_tables
 def learn_travel_times(edges: DataFrame, trips: DataFrame) -> Learned:
     """Predict ``(trip_id, held_out, predicted_s)`` for every trip, also one with a broken route.
 
@@ -47,7 +48,7 @@ def learn_travel_times(edges: DataFrame, trips: DataFrame) -> Learned:
         _median_error(F.col("predicted_s")).alias("model_error"),
         _median_error(F.lit(median)).alias("baseline_error"),
     )
-    return Learned(predicted.select("trip_id", "held_out", "predicted_s"), evaluation)
+    return Learned(pin(predicted.select("trip_id", "held_out", "predicted_s")), pin(evaluation))
 
 
 def _described(edges: DataFrame, trips: DataFrame) -> DataFrame:

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from homeward.functions.text import decimal_text
 from homeward.operators.edges import bare
-from homeward.runtime.lineage import store
 from homeward.runtime.numbering import number_in_order
-from homeward.runtime.skew import KeySpread
+from homeward.runtime.skew import split_by_keys
 
 BLOCK_SIZE = 1000
 
@@ -21,10 +20,10 @@ def in_adjacency(edges: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     all the edges of a hub. Only lists that need a second row are sorted across tasks.
     """
     edges = bare(edges)
-    long_lists = store(edges.groupBy("dst").count().where(F.col("count") > block_size).select("dst"))
-    heads = KeySpread.measure(edges, ["dst"])
-    whole = heads.join(edges, long_lists, "left_anti").selectExpr("dst", "1L AS block_no", "src", "weight")
-    cut = number_in_order(heads.join(edges, long_lists, "left_semi"), ["dst"], ["src", "weight"]).selectExpr(
+    hubs = edges.groupBy("dst").count().where(F.col("count") > block_size).select("dst")
+    into_hubs, others = split_by_keys(edges, "dst", hubs)
+    whole = others.selectExpr("dst", "1L AS block_no", "src", "weight")
+    cut = number_in_order(into_hubs, ["dst"], ["src", "weight"]).selectExpr(
         "dst", f"(position - 1) DIV {block_size} + 1 AS block_no", "src", "weight"
     )
     return (

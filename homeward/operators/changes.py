@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from homeward.operators.averages import summarise_lengths
 from homeward.operators.edges import bare, finite_edges, lightest_edges
-from homeward.operators.propagation import Network, propagate
+from homeward.operators.ripples import improved_labels
 from homeward.operators.rules import Rule
 from homeward.operators.search import WITH_NEXT_HOP
-from homeward.runtime.lineage import pin, store
-from homeward.runtime.skew import lookup
+from homeward.runtime.lineage import frees_tables, store
+from homeward.runtime.skew import lookup, split_by_keys, with_keys
 
 EDGE_VALUES = ("src", "dst", "weight")
 # A revision is the state of one edge after a change. A deleted edge keeps a row without values, so
@@ -47,6 +47,7 @@ def latest_revisions(revised: DataFrame, *by: str) -> DataFrame:
     return revised.groupBy("edge_id", *by).agg(latest.alias("latest")).select("edge_id", *by, "latest.*")
 
 
+@frees_tables
 def merge_revisions(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """Merge a feed into a table of revisions. Rows of untouched edges stay as they are, repeats included."""
     revised = stored.where("change_id IS NOT NULL").unionByName(revisions(changes))
@@ -65,36 +66,50 @@ def apply_changes(edges: DataFrame, changes: DataFrame) -> DataFrame:
     return live_edges(merge_revisions(unrevised(edges), changes))
 
 
+def changed_links(edges: DataFrame, changes: DataFrame) -> DataFrame:
+    """The distinct ``(src, dst)`` of the rows that a feed removes from ``edges`` or may add."""
+    revised = revisions(changes)
+    replaced = with_keys(edges, "edge_id", revised.select("edge_id"))
+    return replaced.select("src", "dst").union(revised.select("src", "dst")).dropna().distinct()
+
+
+@frees_tables
 def refresh_summary(summary: DataFrame, edges: DataFrame, changes: DataFrame) -> DataFrame:
     """Update the ``(node, total_length, edge_count)`` of ``edges`` for a feed of changes.
 
     Only nodes that lose or gain an edge are summed again. Summing them afresh, rather than adding
     differences, keeps rounding errors from piling up and makes a repeated feed harmless.
     """
-    revised = revisions(changes)
-    replaced = lookup(edges.select("edge_id", "src"), revised.select("edge_id").distinct(), ["edge_id"], "left_semi")
-    touched = store(replaced.select("src").union(revised.select("src")).dropna().distinct())
-    current = finite_edges(apply_changes(edges, changes))
-    fresh = summarise_lengths(lookup(current, touched, ["src"], "left_semi"))
-    return summary.join(touched.withColumnRenamed("src", "node"), "node", "left_anti").unionByName(fresh)
+    touched = store(changed_links(edges, changes).select("src").distinct())
+    current = apply_changes(store(with_keys(edges, "src", touched)), changes)
+    _, unchanged = split_by_keys(summary, "node", touched)
+    return unchanged.unionByName(summarise_lengths(finite_edges(current)))
 
 
-def repair_distances(distances: DataFrame, edges: DataFrame) -> DataFrame:
-    """Correct ``(node, dist, next_hop)`` of an earlier network for the present, non-negative ``edges``.
+@frees_tables
+def repair_distances(distances: DataFrame, edges: DataFrame, changed: DataFrame) -> DataFrame:
+    """Correct the stored ``(node, dist, next_hop)`` for non-negative ``edges`` that differ in the ``changed`` links.
 
-    A distance is in doubt if the link to the next hop is gone or has grown, or if the next hop's
-    distance is in doubt. All other distances belong to routes that still exist, and the search goes
-    on from them.
+    A distance is in doubt if the link to the next hop is gone or has grown, or if the next hop's distance is in
+    doubt. All other distances belong to routes that still exist. The search goes on only over the changed links
+    and those that leave a doubtful node.
     """
-    edges = bare(edges)
+    edges, changed = store(bare(edges)), store(changed)
     tree = distances.where("next_hop IS NOT NULL").selectExpr("node AS src", "next_hop AS dst", "dist")
-    broken = pin(
-        lookup(tree, distances.selectExpr("node AS dst", "dist AS onward"), ["dst"])
-        .join(lightest_edges(edges), ["src", "dst"], "left")
+    present = store(lightest_edges(with_keys(edges, "src", changed.select("src"))).join(changed, ["src", "dst"]))
+    onward = with_keys(distances, "node", changed.select("dst")).selectExpr("node AS dst", "dist AS onward")
+    broken = store(
+        lookup(store(changed.join(with_keys(tree, "src", changed.select("src")), ["src", "dst"])), onward, ["dst"])
+        .join(present, ["src", "dst"], "left")
         .where("weight IS NULL OR onward + weight > dist")
         .selectExpr("src AS node", "true AS in_doubt")
     )
-    with Network(tree.drop("dist")) as network:
-        in_doubt = propagate(network, broken, Rule(cost={"in_doubt": "in_doubt"}))
-    with Network(edges) as network:
-        return propagate(network, pin(distances.join(in_doubt, "node", "left_anti")), WITH_NEXT_HOP)
+    into_broken = with_keys(tree, "dst", broken.select("node"))
+    upstream = improved_labels(tree.drop("dist"), broken, into_broken, Rule(cost={"in_doubt": "in_doubt"}))
+    doubtful = store(broken.union(upstream).select("node"))
+
+    _, sound = split_by_keys(distances, "node", doubtful)
+    sound, fresh = store(sound), store(present.unionByName(with_keys(edges, "src", doubtful)))
+    improved = store(improved_labels(edges, sound, fresh, WITH_NEXT_HOP))
+    _, unchanged = split_by_keys(sound, "node", improved.select("node"))
+    return unchanged.unionByName(improved)

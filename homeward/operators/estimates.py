@@ -10,7 +10,7 @@ from homeward.operators.propagation import Network, propagate
 from homeward.operators.rules import Rule
 from homeward.operators.search import DISTANCE, single_node, start_labels
 from homeward.operators.side_by_side import round_trip_distances
-from homeward.runtime.lineage import store
+from homeward.runtime.lineage import frees_tables, store
 from homeward.runtime.skew import KeySpread
 
 TOLERANCE = 0.1
@@ -35,6 +35,7 @@ def approx_shortest_distances(edges: DataFrame, target: int, tolerance: float =
         return propagate(network, seed, rule).selectExpr("node", "dist AS approx_dist")
 
 
+@frees_tables
 def approx_reach_counts(edges: DataFrame, max_hops: int = 4) -> DataFrame:
     """``(node, approx_reach)``: about how many nodes, itself included, reach a node in ``max_hops`` edges.
 

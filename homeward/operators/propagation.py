@@ -7,6 +7,7 @@ What keeps this fast on a large network:
 
 * Edges are shuffled, sorted and cached once. Only labels move afterwards.
 * The edges into a hub are dealt over many tasks, and offers are reduced before they are shuffled.
+* So are the labels at a node that very many searches pass at once.
 * Several rounds run as one job, a *pass*, which ends in one reliable checkpoint.
 * Once few labels still change, only those are shuffled and written.
 """
@@ -24,13 +25,15 @@ from homeward.errors import NotConvergedError
 from homeward.functions.weights import has_both_ends, is_finite
 from homeward.operators.rules import Rule
 from homeward.runtime.lineage import LoopCheckpoints, counting, defer
-from homeward.runtime.settings import overriding, partitions_for, session_lock
+from homeward.runtime.settings import hot_key_rows, in_session, overriding, partitions_for, session_lock, twin_session
 from homeward.runtime.skew import KeySpread
 
 ROUNDS_PER_PASS = 6
 # Labels are put to rest when there are at least this many, and at most this share of them is active.
 MIN_RESTING_LABELS = 150_000
 MAX_ACTIVE_SHARE = 0.2
+# About this many edges are crossed by a search that stays in its neighbourhood.
+LOCAL_CROSSINGS = 200
 
 LOOP_SETTINGS = {
     # Adaptive execution would hide how checkpoints are partitioned, and so shuffle them again.
@@ -53,16 +56,28 @@ class Network:
 
     All columns are kept for rules to use, and of rows that differ only in ``weight`` the lightest. A null
     end or a weight that is not finite fails the search, and so does a negative one unless ``signed`` is
-    set. A label crosses only the edges that agree with it in the ``matching`` columns. ``searches`` is how
-    many labels are expected to cross an edge; it affects only the number of partitions.
+    set. A label crosses only the edges that agree with it in the ``matching`` columns.
+
+    Two counts affect only the layout: ``searches`` that each cover much of the network, and ``local_searches``
+    that each stay in a small part of it. Rounds are planned in a session of their own.
     """
 
-    def __init__(self, edges: DataFrame, searches: int = 1, matching: Sequence[str] = (), signed: bool = False):
+    def __init__(
+        self,
+        edges: DataFrame,
+        searches: int = 1,
+        matching: Sequence[str] = (),
+        signed: bool = False,
+        local_searches: int = 0,
+    ):
         self.spark = edges.sparkSession
+        self._loop_session = twin_session(self.spark, LOOP_SETTINGS)
         self._spread = KeySpread.measure(edges, ["dst", *matching])
-        self._partitions = partitions_for(self.spark, self._spread.rows * searches)
+        crossings = self._spread.rows * searches + LOCAL_CROSSINGS * local_searches
+        self._partitions = partitions_for(self.spark, crossings)
+        self.may_crowd = local_searches > hot_key_rows(self.spark)
         keys = self._spread.join_keys
-        placed = self._spread.scatter(_checked(edges, signed)).repartition(self._partitions, *keys)
+        placed = self._spread.scatter(_checked(self.adopt(edges), signed)).repartition(self._partitions, *keys)
         if "weight" in placed.columns:
             reduced = placed.groupBy(*placed.drop("weight").columns).agg(F.min("weight").alias("weight"))
         else:
@@ -76,27 +91,46 @@ class Network:
     def __exit__(self, *error: object) -> None:
         self.edges.unpersist()
 
+    def adopt(self, rows: DataFrame) -> DataFrame:
+        """Move ``rows`` to the session in which rounds are planned."""
+        return in_session(self._loop_session, rows)
+
     def entering(self, labels: DataFrame) -> DataFrame:
-        """Pair each label with every edge that enters its node, which becomes ``dst``."""
-        heads = self._spread.replicate(labels.withColumnRenamed("node", "dst"))
-        return self.edges.join(heads, self._spread.join_keys)
+        """Pair each label with every edge that enters its node, which becomes ``dst``.
+
+        If searches may crowd, ``labels`` is read once more to see where they do. The labels at such a node are
+        dealt to lanes, each of which gets a copy of the node's edges.
+        """
+        edges, heads = in_session(labels.sparkSession, self.edges), labels.withColumnRenamed("node", "dst")
+        keys, crowds = self._spread.join_keys, KeySpread.measure(heads, self._spread.keys) if self.may_crowd else None
+        if not (crowds and crowds.shards):
+            return edges.join(self._spread.replicate(heads), keys)
+        lanes = crowds.shard_count()
+        dealt = heads.where(lanes > 1).withColumn("_lane", F.pmod(F.xxhash64("*"), lanes))
+        copied = edges.where(lanes > 1).withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+        crowded = copied.join(self._spread.replicate(dealt), [*keys, "_lane"]).drop("_lane")
+        return edges.join(self._spread.replicate(heads.where(lanes == 1)), keys).unionByName(crowded)
 
     @contextmanager
     def fixed_layout(self, labels: int = 0) -> Iterator[None]:
-        """Apply the settings under which rounds are planned. Threads that share a session take turns."""
+        """Fix the number of partitions with which rounds are planned. Searches from one session take turns."""
         partitions = {"spark.sql.shuffle.partitions": str(max(self._partitions, partitions_for(self.spark, labels)))}
-        with session_lock(self.spark), overriding(self.spark, LOOP_SETTINGS | partitions):
+        with session_lock(self._loop_session), overriding(self._loop_session, partitions):
             yield
 
 
 @dataclass(frozen=True)
 class Progress:
-    """The labels after a pass, the rounds so far, and how many labels are active or have gone in a circle."""
+    """The labels after a pass, the rounds so far, and how many labels are active or have gone in a circle.
+
+    Under a tallied rule, ``updates`` has the number of labels that changed in each round.
+    """
 
     labels: DataFrame
     rounds: int
     active: int
     looped: int
+    updates: tuple[int, ...]
 
     def final_labels(self) -> DataFrame:
         if self.active:
@@ -130,6 +164,8 @@ def passes(
     """
     if rounds_per_pass < 1 or (max_rounds or 0) < 0:
         raise ValueError("a pass needs at least one round, and the number of rounds cannot be negative")
+    if network.may_crowd:
+        rounds_per_pass = 1
     with closing(_Labels(network, seeds, rule)) as labels:
         done, finished = 0, False
         while not finished:
@@ -139,7 +175,7 @@ def passes(
             finished = not labels.active or done == max_rounds
             if finished:
                 labels.gather()
-            yield Progress(labels.all(), done, labels.active, labels.looped)
+            yield Progress(in_session(network.spark, labels.all()), done, labels.active, labels.looped, labels.updates)
 
 
 class _Labels:
@@ -155,11 +191,14 @@ class _Labels:
         self._checkpoints, self._caches = LoopCheckpoints(), ExitStack()
         if "active" not in seeds.columns:
             seeds = seeds.withColumn("active", F.lit(True))
+        if rule.tallied:
+            seeds = seeds.withColumn("history", F.lit(0).cast("long"))
         with network.fixed_layout():
-            self._moving = defer(seeds.select(*rule.columns).repartition(*rule.identity))
+            self._moving = defer(network.adopt(seeds).select(*rule.columns).repartition(*rule.identity))
         self._resting: DataFrame | None = None
         self._resting_costs: DataFrame | None = None
         self._moving_count = self._resting_count = self.active = self.looped = 0
+        self.updates: tuple[int, ...] = ()
 
     def all(self) -> DataFrame:
         return self._moving if self._resting is None else self._rule.overlay(self._resting, self._moving)
@@ -168,19 +207,21 @@ class _Labels:
         """Run some rounds as one job."""
         rule = self._rule
         worth_resting = self._moving_count >= max(MIN_RESTING_LABELS, self._resting_count / 2)
-        if worth_resting and self.active <= MAX_ACTIVE_SHARE * self._moving_count and not rule.best_keys:
+        if worth_resting and self.active <= MAX_ACTIVE_SHARE * self._moving_count and not rule.prune:
             self._rest()
         with self._layout():
             labels = self._moving
             for done in range(rounds):
                 labels = defer(labels) if done else labels
-                frontier = self._improving(labels.where("active"))
-                labels = rule.choose(labels, rule.offers(self._network.entering(frontier)))
+                offers = rule.offers(self._network.entering(labels.where("active")))
+                labels = self._improving(rule.choose(labels, offers))
             looped = LOOPED if "path" in rule.detail else "false"
-            labels, observed = counting(self._improving(labels), moving="true", active="active", looped=looped)
+            tallies = {f"ago_{ago}": f"getbit(history, {ago}) = 1" for ago in reversed(range(rounds * rule.tallied))}
+            labels, observed = counting(labels, moving="true", active="active", looped=looped, **tallies)
             self._moving = self._checkpoints.pin(labels, keeping=self._resting)
         counts = observed.get
         self._moving_count, self.active, self.looped = counts["moving"], counts["active"], counts["looped"]
+        self.updates += tuple(counts[name] for name in tallies)
 
     def gather(self) -> None:
         """Make one checkpoint of both parts."""

@@ -36,16 +36,25 @@ def node_edge_profile(edges: DataFrame) -> DataFrame:
 def long_edge_outliers(edges: DataFrame, factor: float = OUTLIER_FACTOR) -> DataFrame:
     """The rows more than ``factor`` times as long as the mean of the other rows at each of their ends.
 
-    Adds those means as ``src_avg`` and ``dst_avg``. Few rows pass the first end's test, so the
-    second join is small.
+    Adds those means as ``src_avg`` and ``dst_avg``. A node's greatest weight is kept apart from the sum of the
+    smaller ones and never subtracted, which would cancel the digits of exactly the rows that are looked for.
     """
     suspects = edges
     for end in ("src", "dst"):
-        totals = edges.groupBy(end).agg(F.sum("weight").alias("total"), F.count("*").alias("rows"))
-        others = F.try_divide(F.col("total") - F.col("weight"), F.col("rows") - 1)
+        spread = KeySpread.measure(edges, [end])
+        extremes = edges.groupBy(end).agg(F.min("weight").alias("least"), F.max("weight").alias("top"))
+        totals = (
+            spread.join(edges.select(end, "weight"), extremes.where(F.col("top") > factor * F.col("least")))
+            .groupBy(end, "top")
+            .agg(
+                F.count("*").alias("rows"),
+                F.expr("count_if(weight = top) AS tops"),
+                F.expr("sum(IF(weight < top, weight, 0)) AS rest"),
+            )
+        )
+        others = F.expr("try_divide(IF(weight = top, rest + (tops - 1) * top, rest - weight + tops * top), rows - 1)")
         suspects = (
-            KeySpread.measure(edges, [end])
-            .join(suspects, totals)
+            spread.join(suspects, totals)
             .select(*suspects.columns, others.alias(f"{end}_avg"))
             .where(F.col("weight") > factor * F.col(f"{end}_avg"))
         )

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -12,40 +11,31 @@ from homeward.functions.routes import second_node
 from homeward.operators.edges import bare, links, with_ends
 from homeward.operators.propagation import Network, propagate
 from homeward.operators.rules import Rule
-from homeward.operators.search import WITH_HOPS, WITH_ROUTE, search, single_node, start_labels
-from homeward.runtime.lineage import pin, store
-from homeward.runtime.skew import KeySpread
+from homeward.operators.search import FEWEST_EDGES, WITH_HOPS, search, single_node, start_labels
+from homeward.runtime.lineage import frees_tables, pin, store
+from homeward.runtime.skew import lookup
 
 COUNTING_TIES = replace(WITH_HOPS, summed={"route_count": "route_count", "next_hops": "1L"})
 
 
-def fallbacks(edges: DataFrame, paths: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """``(node, backup_dist, backup_hop, backup_path)``: each node's best way that avoids its first link.
+def next_hop_table(edges: DataFrame, paths: DataFrame) -> DataFrame:
+    """``(node, dist, next_hop, backup_hop, backup_dist)`` for every node of ``paths`` but the target.
 
-    The fallback is a neighbour other than the next hop whose own route, ``backup_path``, does not
-    come back through the node. ``keys`` tell apart several searches in ``paths``.
+    The backup is the best neighbour other than the next hop whose own route does not come back through the node.
+    Routes are dropped where that is tested, so no link carries one into a shuffle.
     """
-    onward = paths.selectExpr(*keys, "node AS dst", "dist", "path")
-    first_links = paths.select(*keys, "node", second_node("path").alias("backup_hop"))
-    return (
-        KeySpread.measure(bare(edges), ["dst"])
-        .join(links(bare(edges)), onward)
+    first_links = paths.where(F.size("path") > 1).select("node", "dist", second_node("path").alias("next_hop"))
+    fallbacks = (
+        lookup(bare(edges), paths.selectExpr("node AS dst", "dist", "path"), ["dst"])
         .where("NOT array_contains(path, src)")
-        .selectExpr(*keys, "src AS node", "dist + weight AS backup_dist", "dst AS backup_hop", "path AS backup_path")
-        .join(first_links, ["node", "backup_hop", *keys], "left_anti")
-        .groupBy("node", *keys)
-        .agg(F.min(F.struct("backup_dist", "backup_hop", "backup_path")).alias("best"))
-        .select("node", *keys, "best.*")
-    )
-
-
-def next_hop_table(edges: DataFrame, paths: DataFrame) -> DataFrame:
-    """``(node, dist, next_hop, backup_hop, backup_dist)`` for every node of ``paths`` but the target."""
-    return (
-        paths.where(F.size("path") > 1)
-        .join(fallbacks(edges, paths), "node", "left")
-        .select("node", "dist", second_node("path").alias("next_hop"), "backup_hop", "backup_dist")
+        .groupBy(F.col("src").alias("node"), F.col("dst").alias("backup_hop"))
+        .agg(F.expr("min(dist + weight) AS backup_dist"))
+        .join(first_links.selectExpr("node", "next_hop AS backup_hop"), ["node", "backup_hop"], "left_anti")
+        .groupBy("node")
+        .agg(F.min(F.struct("backup_dist", "backup_hop")).alias("best"))
     )
+    table = first_links.join(fallbacks, "node", "left")
+    return table.select("node", "dist", "next_hop", "best.backup_hop", "best.backup_dist")
 
 
 def route_tree_load(paths: DataFrame) -> DataFrame:
@@ -63,10 +53,11 @@ def tied_route_counts(edges: DataFrame, target: int) -> DataFrame:
     Such routes all arrive in the same round, so the search can add them up as it goes.
     """
     seed = start_labels(single_node(edges.sparkSession, target)).selectExpr("*", "1D AS route_count", "0L AS next_hops")
-    with Network(store(links(bare(edges)))) as network:
+    with Network(pin(links(bare(edges)))) as network:
         return propagate(network, seed, COUNTING_TIES)
 
 
+@frees_tables
 def unavoidable_nodes(edges: DataFrame, target: int) -> DataFrame:
     """``(node, gateway, unavoidable_count)``: the nodes that lie on every route to the target.
 
@@ -75,7 +66,7 @@ def unavoidable_nodes(edges: DataFrame, target: int) -> DataFrame:
     branch bypasses the ancestors below the fork. The ones from the fork upward are shared, and are
     bypassed if the edge's end bypasses them, which is a reachability search for each level.
     """
-    tree = search(edges, target, Rule(cost=WITH_HOPS.detail, detail=WITH_ROUTE.detail)).select("node", "path")
+    tree = search(edges, target, FEWEST_EDGES).select("node", "path")
     forks = store(
         with_ends(bare(edges).drop("weight"), tree).selectExpr(
             "src",

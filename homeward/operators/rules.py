@@ -7,10 +7,10 @@ enters them, and each node keeps the best of its label and its offers.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -29,9 +29,10 @@ class Rule:
         keys: Columns that tell apart independent searches running side by side.
         allow: A SQL condition that an offer must meet to be made at all.
         defend: The cost that a label sets against offers, where that is not the one it won with.
-        best_keys: If set, each node keeps only this many of its cheapest searches.
+        prune: Drops the labels that can no longer matter, after each round.
         separately: Minimise each cost column on its own, so that one row serves several searches.
             Such a rule has nothing but costs.
+        tallied: Keep a ``history`` whose bit ``k`` says that the label changed ``k`` rounds ago.
     """
 
     cost: Mapping[str, str]
@@ -40,8 +41,9 @@ class Rule:
     keys: tuple[str, ...] = ()
     allow: str | None = None
     defend: Mapping[str, str] = field(default_factory=dict)
-    best_keys: int | None = None
+    prune: Callable[[DataFrame], DataFrame] | None = None
     separately: bool = False
+    tallied: bool = False
 
     @property
     def identity(self) -> list[str]:
@@ -50,7 +52,7 @@ class Rule:
 
     @property
     def values(self) -> dict[str, str]:
-        return {**self.cost, **self.detail, **self.summed}
+        return {**self.cost, **self.detail, **self.summed, **({"history": "0L"} if self.tallied else {})}
 
     @property
     def columns(self) -> list[str]:
@@ -75,21 +77,22 @@ class Rule:
     def choose(self, labels: DataFrame, offers: DataFrame) -> DataFrame:
         """The next labels. Those that took an offer are active."""
         contenders = self.held(labels).union(offers).groupBy(*self.identity)
-        if self.separately or len(self.values) == 1:
+        history = [F.bit_or("history").alias("history")] if self.tallied else []
+        if self.separately or (len(self.cost) == 1 and not self.detail and not self.summed):
             # Plain numbers aggregate in a hash table, while the structs below need a sort.
             lowered = [f"NOT (min({cost}) <=> min(IF(active, NULL, {cost})))" for cost in self.cost]
             least = [F.expr(f"min({cost}) AS {cost}") for cost in self.cost]
-            best = contenders.agg(*least, F.expr(f"{' OR '.join(lowered)} AS active"))
+            best = contenders.agg(*least, *history, F.expr(f"{' OR '.join(lowered)} AS active"))
         else:
             # False sorts before true, so a label wins against an equal offer.
             ranking = [*self.cost, "active", *self.detail, *self.summed]
-            best = contenders.agg(F.expr(f"min(IF({ranking[0]} IS NULL, NULL, struct({', '.join(ranking)}))) AS best"))
-            fields = [f"best.{name}" for name in self.values]
+            winner = F.expr(f"min(IF({ranking[0]} IS NULL, NULL, struct({', '.join(ranking)}))) AS best")
+            fields = [f"best.{name}" if name in ranking else name for name in self.values]
+            best = contenders.agg(winner, *history)
             best = best.selectExpr(*self.identity, *fields, "best.active IS TRUE AS active")
-        if not self.best_keys:
-            return best
-        place = F.row_number().over(Window.partitionBy("node").orderBy(*self.cost, *self.keys))
-        return best.withColumn("place", place).where(f"place <= {self.best_keys}").drop("place")
+        if self.tallied:
+            best = best.withColumn("history", F.expr("shiftleft(history, 1) | bigint(active)"))
+        return self.prune(best) if self.prune else best
 
     def old_costs(self, labels: DataFrame) -> DataFrame:
         """The costs of labels under the names that :meth:`cheaper` compares with."""

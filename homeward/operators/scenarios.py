@@ -15,7 +15,7 @@ from homeward.operators.edges import bare, road_edges
 from homeward.operators.propagation import Network
 from homeward.operators.search import start_labels
 from homeward.operators.side_by_side import distances_by
-from homeward.runtime.lineage import literal_table, pin, store
+from homeward.runtime.lineage import frees_tables, literal_table, pin, store
 from homeward.runtime.skew import lookup
 
 BEFORE, AFTER = 0, 1
@@ -27,14 +27,15 @@ def versioned_distances(edges: DataFrame, versions: DataFrame, target: int) -> D
     An edge exists from version ``since`` up to, but not in, version ``until``. Null leaves that side open.
     """
 
-    def length_in(version: str) -> str:
-        return f"IF({version} < since OR {version} >= until, NULL, weight)"
+    def offer(held: str, version: str) -> str:
+        return f"IF({version} < since OR {version} >= until, NULL, {held} + weight)"
 
     seeds = start_labels(versions.withColumn("node", F.lit(target)))
     with Network(edges.select("src", "dst", "weight", "since", "until")) as network:
-        return distances_by("version", network, seeds, length=length_in)
+        return distances_by("version", network, seeds, offer=offer)
 
 
+@frees_tables
 def weekly_distance_history(edges: DataFrame, changes: DataFrame, target: int) -> DataFrame:
     """``(week_start, node, dist)`` at the end of each UTC week, Monday to Sunday, that has a change.
 

@@ -1,6 +1,6 @@
 """Shortest distances and routes to a target.
 
-Routes follow the direction of the edges and end at the target. Weights are added from the target
+Routes follow the direction of the edges, visit no node twice and end at the target. Weights are added from the target
 outward and never rounded. Among equally short routes the one with the fewest edges is chosen, then
 the one with the smallest next node at each step. The target always has a row, even if it is in no
 edge. Searches for shortest routes allow negative weights, and raise
@@ -10,28 +10,29 @@ edge. Searches for shortest routes allow negative weights, and raise
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import closing
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homeward.errors import NegativeCycleError
+from homeward.operators.cycles import CycleSearch
 from homeward.operators.edges import bare, reverse_edges
 from homeward.operators.propagation import ROUNDS_PER_PASS, Network, Progress, advance, passes, propagate
 from homeward.operators.rules import Rule
-from homeward.runtime.lineage import literal_table, pin
+from homeward.runtime.lineage import literal_table
 
 DISTANCE = Rule(cost={"dist": "dist + weight"})
 WITH_HOPS = replace(DISTANCE, detail={"hops": "hops + 1"})
 WITH_NEXT_HOP = replace(DISTANCE, detail={"next_hop": "dst"})
 # A walk may go round a negative cycle, which makes sense only with a limit on its edges.
 WITH_WALK = replace(DISTANCE, detail={"path": "concat(array(src), path)"})
-# Rounding can make a cycle of weight zero look a hair negative. So coming back to a node has to gain
-# more than rounding could, and a route that still does has found a real negative cycle.
-_REVISIT_MARGIN = "IF(array_contains(path, src), 1e-14D * (abs(dist) + abs(weight)), 0D)"
-WITH_ROUTE = replace(WITH_WALK, cost={"dist": f"dist + weight + {_REVISIT_MARGIN}"})
+WITH_ROUTE = replace(WITH_WALK, allow="NOT array_contains(path, src)")
+FEWEST_EDGES = Rule(cost=WITH_HOPS.detail, detail=WITH_ROUTE.detail)
 
-ROUNDS_BEFORE_CYCLE_CHECK = 48
+# Cycles are looked for when a search ends, and this often while it runs. That decides only how soon it fails.
+ROUNDS_BETWEEN_CYCLE_CHECKS = 36
 
 
 def single_node(spark: SparkSession, node: int) -> DataFrame:
@@ -52,23 +53,28 @@ def checked_passes(
     max_rounds: int | None = None,
     rounds_per_pass: int = ROUNDS_PER_PASS,
 ) -> Iterator[Progress]:
-    """The passes of a search for shortest distances, which a negative cycle cannot keep going for ever.
+    """The passes of a search for shortest distances. It fails if a negative cycle leads to a node that it reaches.
 
-    A cycle shows in the routes. A search without routes that runs suspiciously long over negative
-    weights therefore starts to record them.
+    A rule without routes cannot refuse an offer that has gone round a cycle. It need not, as long as no cycle is so
+    light that rounding lets such an offer win. If one is, the search starts again from its seeds, with routes.
     """
-    check_due = "path" not in rule.detail and (max_rounds is None or max_rounds > ROUNDS_BEFORE_CYCLE_CHECK)
-    first_stretch = ROUNDS_BEFORE_CYCLE_CHECK if check_due else max_rounds
-    for progress in passes(network, seeds, rule, first_stretch, rounds_per_pass):
-        yield _without_cycle(progress)
-    if not (check_due and progress.active):
-        return
-    labels, done = progress.labels, progress.rounds
-    if not network.edges.where("weight < 0").isEmpty():
-        labels = labels.withColumn("path", F.array("node"))
-        rule = replace(rule, cost=WITH_ROUTE.cost, detail={**rule.detail, **WITH_ROUTE.detail})
-    for progress in passes(network, labels, rule, max_rounds and max_rounds - done, rounds_per_pass):
-        yield _without_cycle(replace(progress, labels=progress.labels.drop("path"), rounds=done + progress.rounds))
+    cycles, checked_at = CycleSearch.prepare(network), 0
+    with closing(passes(network, seeds, rule, max_rounds, rounds_per_pass)) as running:
+        for progress in running:
+            if cycles and (not progress.active or progress.rounds >= checked_at + ROUNDS_BETWEEN_CYCLE_CHECKS):
+                reached, checked_at = progress.labels.dropna(subset=list(rule.cost)), progress.rounds
+                if "path" not in rule.detail:
+                    if cycles.finds_deceptive_cycle(reached, progress.rounds):
+                        break
+                elif cycles.finds_negative_cycle(reached):
+                    raise NegativeCycleError("a cycle of negative weight reaches the target")
+            yield progress
+        else:
+            return
+    loop_free = " AND ".join(f"({condition})" for condition in (rule.allow, WITH_ROUTE.allow) if condition)
+    with_routes = replace(rule, detail={**rule.detail, **WITH_ROUTE.detail}, allow=loop_free)
+    for progress in checked_passes(network, seeds, with_routes, max_rounds, rounds_per_pass):
+        yield replace(progress, labels=progress.labels.drop("path"))
 
 
 def search(edges: DataFrame, target: int, rule: Rule, max_rounds: int | None = None) -> DataFrame:
@@ -121,20 +127,3 @@ def bottleneck_distances(edges: DataFrame, target: int) -> DataFrame:
     seed = single_node(edges.sparkSession, target).withColumn("min_range", F.lit(0.0))
     with Network(bare(edges)) as network:
         return propagate(network, seed, Rule(cost={"min_range": "greatest(min_range, weight)"}))
-
-
-def extend_distances(distances: DataFrame, edges: DataFrame, added: DataFrame) -> DataFrame:
-    """Bring ``(node, dist)`` up to date after ``added`` became part of ``edges``.
-
-    New edges can only shorten routes, so the search goes on from the nodes that they enter.
-    """
-    heads = added.select(F.col("dst").alias("node"), F.lit(True).alias("active")).distinct()
-    seeds = pin(distances.join(heads, "node", "left").fillna({"active": False}))
-    with Network(bare(edges)) as network:
-        return propagate(network, seeds, DISTANCE)
-
-
-def _without_cycle(progress: Progress) -> Progress:
-    if progress.looped:
-        raise NegativeCycleError(f"a negative cycle reaches the target; it showed by round {progress.rounds}")
-    return progress

@@ -3,6 +3,7 @@
 A few searches that each cover most of the network share their rows: a node has one column of distances
 per search, so an edge is crossed once for all of them (Then et al., "The More the Merrier: Efficient
 Multi-Source Graph Traversal", 2014). Beyond ``MAX_COLUMNS`` searches, each gets rows of its own.
+Either way every search is complete, so the result is the same.
 """
 
 from __future__ import annotations
@@ -21,9 +22,13 @@ MAX_COLUMNS = 24
 # A row with a column per target is about as much work as this many plain labels.
 WIDE_ROW = 3
 
+# Turns the SQL for what a search holds at a node, and for the value that names the search, into the SQL for its offer
+# across an edge. The offer is null if the search holds nothing there or may not use the edge.
+Offer = Callable[[str, str], str]
 
-def plain_weight(value: str) -> str:
-    return "weight"
+
+def plus_weight(held: str, search: str) -> str:
+    return f"{held} + weight"
 
 
 def distance_columns(
@@ -32,15 +37,11 @@ def distance_columns(
     network: Network,
     seeds: DataFrame,
     further_keys: tuple[str, ...] = (),
-    length: Callable[[str], str] = plain_weight,
+    offer: Offer = plus_weight,
 ) -> DataFrame:
-    """One row per node, where each of the ``columns`` holds the search from the seeds with its value of ``key``.
-
-    ``length`` turns the SQL for such a value into the SQL for an edge's length in that search, null if the
-    search may not use the edge.
-    """
+    """One row per node, where each of the ``columns`` holds the search from the seeds with its value of ``key``."""
     starts = [F.expr(f"min(IF({key} = {value}, dist, NULL)) AS {name}") for name, value in columns.items()]
-    offers = {name: f"{name} + ({length(str(value))})" for name, value in columns.items()}
+    offers = {name: offer(name, str(value)) for name, value in columns.items()}
     rule = Rule(cost=offers, keys=further_keys, separately=True)
     return propagate(network, seeds.groupBy(*rule.identity).agg(*starts), rule)
 
@@ -50,20 +51,16 @@ def distances_by(
     network: Network,
     seeds: DataFrame,
     further_keys: tuple[str, ...] = (),
-    length: Callable[[str], str] = plain_weight,
-    nearest: int | None = None,
+    offer: Offer = plus_weight,
 ) -> DataFrame:
-    """``(node, key, dist)`` for one search per value of the integer column ``key``, however many there are.
-
-    With ``nearest``, a node's rows beyond that many of its shortest may be left out.
-    """
+    """``(node, key, dist)`` for one search per value of the integer column ``key``, however many there are."""
     values = sorted(row[0] for row in seeds.select(key).distinct().take(MAX_COLUMNS + 1))
     if not 0 < len(values) <= MAX_COLUMNS:
-        offer = f"dist + ({length(key)})"
-        in_rows = Rule(cost={"dist": offer}, keys=(*further_keys, key), allow=f"{offer} IS NOT NULL", best_keys=nearest)
+        offered = offer("dist", key)
+        in_rows = Rule(cost={"dist": offered}, keys=(*further_keys, key), allow=f"({offered}) IS NOT NULL")
         return propagate(network, seeds, in_rows)
     columns = {f"dist_{index}": value for index, value in enumerate(values)}
-    labels = distance_columns(columns, key, network, seeds, further_keys, length)
+    labels = distance_columns(columns, key, network, seeds, further_keys, offer)
     cells = ", ".join(f"CAST({value} AS {dict(seeds.dtypes)[key]}), {name}" for name, value in columns.items())
     return labels.selectExpr("node", *further_keys, f"stack({len(columns)}, {cells}) AS ({key}, dist)").dropna()
 
@@ -77,10 +74,21 @@ def in_each_direction(seeds: DataFrame) -> DataFrame:
     return seeds.selectExpr("*", "explode(array(false, true)) AS flipped")
 
 
-def distances_to_each(edges: DataFrame, targets: DataFrame, nearest: int | None = None) -> DataFrame:
+def distances_to_each(edges: DataFrame, targets: DataFrame) -> DataFrame:
     """``(node, target, dist)`` for each ``node`` of ``targets`` and every node that reaches it."""
     with Network(bare(edges), searches=WIDE_ROW) as network:
-        return distances_by("target", network, start_labels(targets), nearest=nearest)
+        return distances_by("target", network, start_labels(targets))
+
+
+def route_trees(edges: DataFrame, targets: DataFrame) -> DataFrame:
+    """``(node, target, dist, hops, next_hop)``: like :func:`distances_to_each`, with the start of each best route."""
+
+    def one_hop_further(held: str, search: str) -> str:
+        return f"IF({held} IS NULL, NULL, ({held}.dist + weight AS dist, {held}.hops + 1 AS hops, dst AS next_hop))"
+
+    seeds = start_labels(targets).withColumn("dist", F.struct("dist", "hops", "next_hop"))
+    with Network(bare(edges), searches=WIDE_ROW) as network:
+        return distances_by("target", network, seeds, offer=one_hop_further).select("node", "target", "dist.*")
 
 
 def distances_both_ways(edges: DataFrame, targets: DataFrame) -> DataFrame:

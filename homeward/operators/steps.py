@@ -10,6 +10,8 @@ route; ``active`` marks the nodes that improved in the last round. One round is:
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -91,8 +93,8 @@ def update_counts(edges: DataFrame, target: int) -> DataFrame:
     """``(round, updates)``: how many nodes improve in each round, up to the last that changes anything."""
     spark = edges.sparkSession
     with Network(bare(edges), signed=True) as network:
-        rounds = checked_passes(network, start_labels(single_node(spark, target)), DISTANCE, rounds_per_pass=1)
-        counts = [(progress.rounds, progress.active) for progress in rounds if progress.active]
+        *_, last = checked_passes(network, start_labels(single_node(spark, target)), replace(DISTANCE, tallied=True))
+    counts = [(number, updates) for number, updates in enumerate(last.updates, 1) if updates]
     return literal_table(spark, counts, "round int, updates long")
 
 

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from homeward.operators.averages import avg_out_edge_length, merge_summaries, summarise_lengths
 from homeward.plans.intake import accept_edge_files
-from homeward.runtime.lineage import save_table, store
+from homeward.runtime.lineage import frees_tables, save_table, store
 from homeward.runtime.skew import lookup
 from homeward.sources.versioned import VersionedTable
 
 BATCH_SUMMARY = "batch_id long, node long, total_length double, edge_count long"
 
 
+@frees_tables
 def run_edge_averages(spark: SparkSession, source: str, out: str) -> DataFrame:
     """Read the edge files under ``source``; write ``(node, avg_length)`` to ``out/averages`` and return it."""
     return save_table(avg_out_edge_length(accept_edge_files(spark, source, out)), f"{out}/averages")
@@ -24,6 +25,7 @@ class BatchSummaries:
     def __init__(self, spark: SparkSession, path: str):
         self._table = VersionedTable(spark, path, BATCH_SUMMARY)
 
+    @frees_tables
     def add(self, edges: DataFrame) -> None:
         """Summarise whole batches of usable edges. A ``batch_id`` that is stored already is skipped."""
         if self._table.versions():

@@ -12,15 +12,16 @@ from homeward.operators.averages import summarise_lengths, with_average
 from homeward.operators.changes import (
     REVISIONS,
     apply_changes,
+    changed_links,
     live_edges,
     merge_revisions,
     refresh_summary,
     repair_distances,
     unrevised,
 )
-from homeward.operators.edges import bare, finite_edges, road_edges
+from homeward.operators.edges import finite_edges, road_edges
 from homeward.operators.search import WITH_NEXT_HOP, search
-from homeward.runtime.lineage import store
+from homeward.runtime.lineage import frees_tables
 from homeward.sources.versioned import VersionedTable
 
 
@@ -33,6 +34,7 @@ class StoredEdges:
     def build(self, edges: DataFrame) -> None:
         self._table.write(unrevised(edges))
 
+    @frees_tables
     def merge(self, changes: DataFrame) -> None:
         self._table.write(merge_revisions(self._table.read(), changes))
 
@@ -50,6 +52,7 @@ class StoredAverages:
     def build(self, edges: DataFrame) -> None:
         self._table.write(summarise_lengths(finite_edges(edges)))
 
+    @frees_tables
     def refresh(self, edges: DataFrame, changes: DataFrame) -> None:
         """Follow ``changes`` to ``edges``, the table that the summary describes."""
         self._table.write(refresh_summary(self._table.read(), edges, changes))
@@ -68,10 +71,11 @@ class StoredDistances:
     def build(self, edges: DataFrame, target: int) -> None:
         self._table.write(search(road_edges(edges), target, WITH_NEXT_HOP))
 
+    @frees_tables
     def repair(self, edges: DataFrame, changes: DataFrame) -> None:
         """Make the distances those of ``edges`` after ``changes``."""
-        current = store(bare(road_edges(apply_changes(edges, changes))))
-        self._table.write(repair_distances(self._table.read(), current))
+        current = road_edges(apply_changes(edges, changes))
+        self._table.write(repair_distances(self._table.read(), current, changed_links(edges, changes)))
 
     def read(self) -> DataFrame:
         """``(node, dist, next_hop)``; later repairs do not affect the returned rows."""

@@ -12,6 +12,7 @@ from homeward.plans.route_reports import run_route_report
 from homeward.plans.stored_search import StoredSearch
 from homeward.queries.sql_parts import ROUTE_TEXT, WITH_PARSED_LINES, routes
 from homeward.runtime.folders import scratch_path
+from homeward.runtime.lineage import working_tables
 from homeward.sources import edge_files
 from homeward.sources.reports import parse_report, read_numbered_report
 from homeward.sources.tables import Tables
@@ -35,7 +36,8 @@ def prepare_search_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first stage alone: the stored starting state for node 0, with each node's stored in-degree."""
     out = scratch_path(spark, "search")
     search = StoredSearch(spark, out, DEFAULT_TARGET)
-    search.prepare(accept_edge_files(spark, _as_text_files(spark, data_dir), out))
+    with working_tables():
+        search.prepare(accept_edge_files(spark, _as_text_files(spark, data_dir), out))
     degrees = search.edges().groupBy(F.col("dst").alias("node")).agg(F.count("*").alias("in_degree"))
     state = search.state().withColumn("path", route_text("path"))
     return state.join(degrees, "node", "left").fillna({"in_degree": 0})

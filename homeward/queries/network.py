@@ -87,11 +87,11 @@ def long_edge_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.long_edge_outliers(road_edges(Tables(spark, data_dir).edges).drop("batch_id"))
 
 
+_OTHER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW"
 LONG_EDGE_OUTLIERS_SQL = f"""{WITH_NETWORK}
-SELECT edge_id, src, dst, weight,
-  (sum(weight) OVER by_src - weight) / nullif(count(*) OVER by_src - 1, 0) AS src_avg,
-  (sum(weight) OVER by_dst - weight) / nullif(count(*) OVER by_dst - 1, 0) AS dst_avg
-FROM roads WINDOW by_src AS (PARTITION BY src), by_dst AS (PARTITION BY dst)
+SELECT edge_id, src, dst, weight, avg(weight) OVER (PARTITION BY src {_OTHER_ROWS}) AS src_avg,
+  avg(weight) OVER (PARTITION BY dst {_OTHER_ROWS}) AS dst_avg
+FROM roads
 QUALIFY weight > {quality.OUTLIER_FACTOR} * src_avg AND weight > {quality.OUTLIER_FACTOR} * dst_avg"""
 
 

@@ -61,6 +61,17 @@ class Folder:
             raise OSError(f"could not rename {self.path} to {destination.path}")
 
 
+class NewFolder(Folder):
+    """A folder under a fresh name, and so the only kind that the library ever removes."""
+
+    def __init__(self, parent: Folder, prefix: str):
+        self.name = f"{prefix}-{uuid.uuid4().hex}"
+        super().__init__(parent.spark, f"{parent.path}/{self.name}")
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+
+
 def exactly(path: str) -> str:
     """The pattern that matches only ``path``. Spark's readers take paths as patterns; its writers do not."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
@@ -89,11 +100,11 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 @contextmanager
 def scratch_folder(spark: SparkSession, purpose: str, parent: str | None = None) -> Iterator[Folder]:
     """A new folder under ``parent``, by default the shared folder, that is removed when the block ends."""
-    folder = Folder(spark, parent or shared_root(spark)) / f"{purpose}-{uuid.uuid4().hex}"
+    folder = NewFolder(Folder(spark, parent or shared_root(spark)), purpose)
     try:
         yield folder
     finally:
-        folder._fs.delete(folder._path, True)
+        folder.remove()
 
 
 def _temporary_folder() -> str:

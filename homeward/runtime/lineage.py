@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
-from itertools import count
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
+from functools import wraps
+from typing import ParamSpec, TypeVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -12,7 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from homeward.runtime.folders import exactly, scratch_folder, scratch_path, shared_root
+from homeward.runtime.folders import exactly, scratch_folder, shared_root
+
+Arguments, Result = ParamSpec("Arguments"), TypeVar("Result")
+
+_table_owner: ContextVar[ExitStack | None] = ContextVar("table_owner", default=None)
 
 
 def pin(rows: DataFrame) -> DataFrame:
@@ -36,21 +42,34 @@ def store(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, a table has a true size and can be read a column at a time. Loops that
     join a table to itself need that: their size estimate would otherwise square at every step.
+    The table lasts until the enclosing :func:`working_tables` block or :func:`frees_tables` call ends.
     """
-    return save_table(rows, scratch_path(rows.sparkSession, "table"))
+    owner = _table_owner.get()
+    if owner is None:
+        raise RuntimeError("a working table needs an enclosing working_tables() block that removes it")
+    return save_table(rows, owner.enter_context(scratch_folder(rows.sparkSession, "table")).path)
 
 
 @contextmanager
-def working_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Yield a function that writes rows to a Parquet table in the shared folder and reads them back.
+def working_tables() -> Iterator[None]:
+    """Remove the tables that are stored inside the block when it ends. :func:`pin` whatever must outlive them."""
+    with ExitStack() as owner:
+        owner.callback(_table_owner.reset, _table_owner.set(owner))
+        yield
 
-    Unlike a checkpoint, a table has a true size and can be read a column at a time. Loops that
-    join a table to itself need that: their size estimate would otherwise square at every step.
-    The tables are removed when the block ends, so :func:`pin` whatever has to outlive it.
-    """
-    with scratch_folder(spark, "tables") as folder:
-        numbers = count()
-        yield lambda rows: save_table(rows, f"{folder.path}/{next(numbers)}")
+
+def frees_tables(job: Callable[Arguments, Result]) -> Callable[Arguments, Result]:
+    """Run ``job`` in a :func:`working_tables` block, unless its caller is in one, and pin the rows that it returns."""
+
+    @wraps(job)
+    def run(*args: Arguments.args, **kwargs: Arguments.kwargs) -> Result:
+        if _table_owner.get() is not None:
+            return job(*args, **kwargs)
+        with working_tables():
+            result = job(*args, **kwargs)
+            return pin(result) if isinstance(result, DataFrame) else result
+
+    return run
 
 
 def save_table(rows: DataFrame, path: str) -> DataFrame:

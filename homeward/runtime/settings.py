@@ -8,7 +8,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 HOT_KEY_ROWS = "spark.homeward.hotKeyRows"
 MIN_HOT_KEY_ROWS = 100_000
@@ -19,6 +19,7 @@ MAX_ROWS_PER_TASK = 4_000_000
 MAX_PARTITIONS = 50_000
 
 _session_locks: WeakKeyDictionary[SparkSession, AbstractContextManager] = WeakKeyDictionary()
+_twins: WeakKeyDictionary[SparkSession, SparkSession] = WeakKeyDictionary()
 
 
 def hot_key_rows(spark: SparkSession, table_rows: int = 0) -> int:
@@ -33,6 +34,26 @@ def partitions_for(spark: SparkSession, rows: int) -> int:
     return max(2, worth_starting, min(MAX_PARTITIONS, math.ceil(rows / MAX_ROWS_PER_TASK)))
 
 
+def twin_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A companion of ``spark`` that has its settings but for these, so that the caller's queries are not affected."""
+    with session_lock(spark):
+        if spark not in _twins:
+            _twins[spark] = spark.newSession()
+        twin = _twins[spark]
+    with session_lock(twin):
+        for key, value in {**spark.conf.getAll, **settings}.items() - twin.conf.getAll.items():
+            twin.conf.set(key, value)
+    return twin
+
+
+def in_session(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """The same rows, to be planned under the settings of ``spark``."""
+    if rows.sparkSession is spark:
+        return rows
+    datasets = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    return DataFrame(datasets.ofRows(spark._jsparkSession, rows._jdf.logicalPlan()), spark)
+
+
 def session_lock(spark: SparkSession) -> AbstractContextManager:
     """The lock to hold while a session's settings are overridden, so that they are restored in order."""
     return _session_locks.setdefault(spark, threading.RLock())

@@ -22,6 +22,7 @@ SIGHTINGS = 100
 MIN_SHARDS = 16
 MAX_HOT_KEYS = 2_000
 MAX_SHARDS = 100_000
+MAX_LISTED_KEYS = 1_000
 
 
 @dataclass(frozen=True)
@@ -67,20 +68,21 @@ class KeySpread:
         """
         if not self.shards:
             return rows
-        return rows.withColumn(SHARD, F.pmod(F.xxhash64("*", F.spark_partition_id()), self._shard_count()))
+        return rows.withColumn(SHARD, F.pmod(F.xxhash64("*", F.spark_partition_id()), self.shard_count()))
 
     def replicate(self, table: DataFrame) -> DataFrame:
         """Repeat the other side's rows for each hot key once per shard."""
         if not self.shards:
             return table
-        return table.withColumn(SHARD, F.explode(F.sequence(F.lit(0), self._shard_count() - 1)))
+        return table.withColumn(SHARD, F.explode(F.sequence(F.lit(0), self.shard_count() - 1)))
 
     def join(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"a {how} join would return replicated rows")
         return self.scatter(rows).join(self.replicate(table), self.join_keys, how).drop(SHARD)
 
-    def _shard_count(self) -> Column:
+    def shard_count(self) -> Column:
+        """How many shards a row's key has; 1 unless it is hot. There must be at least one hot key."""
         key = f"xxhash64({', '.join(self.keys)})"
         hot = ", ".join(f"{hashed}L" for hashed in self.shards)
         counts = ", ".join(f"{hashed}L, {count}L" for hashed, count in self.shards.items())
@@ -93,3 +95,23 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     ``rows`` is read once more to find its hot keys, so pin it first if it is costly to compute.
     """
     return KeySpread.measure(rows, on).join(rows, table, how)
+
+
+def with_keys(rows: DataFrame, name: str, keys: DataFrame) -> DataFrame:
+    """The rows whose integer column ``name`` holds a value of the one-column table ``keys``."""
+    return split_by_keys(rows, name, keys)[0]
+
+
+def split_by_keys(rows: DataFrame, name: str, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of :func:`with_keys`, and the others.
+
+    Up to ``MAX_LISTED_KEYS`` keys become a filter, which needs no shuffle and lets a sorted table skip most of
+    its pages. More are joined.
+    """
+    keys = keys.toDF(name).dropna().distinct()
+    listed = [f"{key}L" for (key,) in keys.take(MAX_LISTED_KEYS + 1)]
+    if len(listed) > MAX_LISTED_KEYS:
+        spread = KeySpread.measure(rows, [name])
+        return spread.join(rows, keys, "left_semi"), spread.join(rows, keys, "left_anti")
+    is_listed = f"{name} IN ({', '.join(listed)})" if listed else "false"
+    return rows.where(is_listed), rows.where(f"({is_listed}) IS NOT TRUE")

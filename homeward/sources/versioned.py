@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 import re
-import uuid
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from homeward.runtime.folders import Folder, exactly
+from homeward.runtime.folders import Folder, NewFolder, exactly
 from homeward.runtime.lineage import literal_table
 
 _VERSION_FOLDER = re.compile(r"version=(\d+)-[0-9a-f]+")
+_BATCHES_FOLDER = re.compile(r"batches=(\d+)-(\d+)-[0-9a-f]+")
 
 
 class VersionedTable:
@@ -23,7 +23,6 @@ class VersionedTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()):
-        self._spark = spark
         self._folder = Folder(spark, path)
         self._empty = literal_table(spark, [], schema)
         self._partition_by = list(partition_by)
@@ -47,12 +46,9 @@ class VersionedTable:
         """
         if version is None:
             version = max(self.versions(), default=-1) + 1
-        name = f"version={version:08d}-{uuid.uuid4().hex}"
-        attempt = self._folder / name
-        rows.select(*self._empty.columns).write.parquet(attempt.path, partitionBy=self._partition_by)
-        if not attempt.is_complete():
-            attempt.mark_complete()
-        self._complete.setdefault(version, name)
+        attempt = NewFolder(self._folder, f"version={version:08d}")
+        _commit(rows.select(*self._empty.columns), attempt, self._partition_by)
+        self._complete.setdefault(version, attempt.name)
         return self._scan([version])
 
     def read(self, version: int | None = None) -> DataFrame:
@@ -69,18 +65,18 @@ class VersionedTable:
         return self._scan(version for version in self.versions() if after is None or version > after)
 
     def _scan(self, versions: Iterable[int]) -> DataFrame:
-        paths = [exactly(f"{self._folder.path}/{self._complete[version]}") for version in versions]
-        if not paths:
-            return self._empty
-        reader = self._spark.read.schema(self._empty.schema).option("basePath", self._folder.path)
-        return reader.parquet(*paths).select(*self._empty.columns)
+        return _scan(self._folder, [self._complete[version] for version in versions], self._empty)
 
 
 class MergedTable:
-    """A keyed table that takes a batch of updates without being rewritten.
+    """A table that takes numbered batches, from 0 without gaps, and is never rewritten as a whole for one of them.
 
-    ``merge`` reduces any mix of stored rows and updates to one row per key. Readers apply it to the
-    last compacted version and the updates since, of which there are fewer than ``compact_every``.
+    Every ``compact_every`` folders of equally many batches are compacted into one. So both the number of folders and
+    the number of times that a row is written grow only with the logarithm of the batches. A replaced folder stays for
+    its readers until the next compaction, and is then removed if this object wrote it.
+
+    ``merge`` reduces any mix of rows to one per key. Without it the table holds all rows of all batches. Within
+    each folder rows are partitioned by ``partition_by``, and each file is sorted by ``sort_by``.
     """
 
     def __init__(
@@ -88,21 +84,65 @@ class MergedTable:
         spark: SparkSession,
         path: str,
         schema: str,
-        merge: Callable[[DataFrame], DataFrame],
-        compact_every: int = 16,
+        merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        compact_every: int = 4,
+        partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
     ):
-        self._compacted = VersionedTable(spark, f"{path}/compacted", schema)
-        self._updates = VersionedTable(spark, f"{path}/updates", schema)
-        self._merge = merge
-        self._compact_every = compact_every
-
-    def upsert(self, updates: DataFrame, batch: int) -> None:
-        """Store the updates of a batch. Storing the same batch again changes nothing."""
-        self._updates.write(updates, batch)
-        if (batch + 1) % self._compact_every == 0:
-            self._compacted.write(self.read(), batch)
+        self._folder = Folder(spark, path)
+        self._empty = literal_table(spark, [], schema)
+        self._merge, self._compact_every = merge, compact_every
+        self._partition_by, self._sort_by = list(partition_by), list(sort_by)
+        self._written: list[NewFolder] = []
+
+    def batches(self) -> int:
+        """How many batches are stored."""
+        return max((span.stop for span in self._live()), default=0)
+
+    def upsert(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
+        """Store a batch, by default as the next, and return its stored rows. Storing it again changes nothing."""
+        batch, size = self.batches() if batch is None else batch, 1
+        stored = self._write(rows, range(batch, batch + 1))
+        while (batch + 1) % (size * self._compact_every) == 0:
+            size *= self._compact_every
+        due, live = range(batch + 1 - size, batch + 1), self._live()
+        parts = [name for span, name in live.items() if span.start in due]
+        if len(parts) > 1:
+            for folder in [folder for folder in self._written if folder.name not in (stored, *live.values())]:
+                folder.remove()
+                self._written.remove(folder)
+            self._write(self._merge(_scan(self._folder, parts, self._empty)), due)
+        return _scan(self._folder, [stored], self._empty)
 
     def read(self) -> DataFrame:
-        compacted = self._compacted.latest()
-        rows = self._updates.read_all(after=compacted)
-        return self._merge(rows if compacted is None else rows.unionByName(self._compacted.read(compacted)))
+        return self._merge(_scan(self._folder, self._live().values(), self._empty))
+
+    def _write(self, rows: DataFrame, span: range) -> str:
+        attempt = NewFolder(self._folder, f"batches={span[0]:08d}-{span[-1]:08d}")
+        self._written.append(attempt)
+        arranged = rows.sortWithinPartitions(*self._partition_by, *self._sort_by) if self._sort_by else rows
+        _commit(arranged.select(*self._empty.columns), attempt, self._partition_by)
+        return attempt.name
+
+    def _live(self) -> dict[range, str]:
+        """The fewest complete folders that hold every batch once."""
+        matches = filter(None, map(_BATCHES_FOLDER.fullmatch, self._folder.names()))
+        live, covered = {}, 0
+        for match in sorted(matches, key=lambda match: (int(match[1]), -int(match[2]))):
+            if int(match[1]) >= covered and (self._folder / match[0]).is_complete():
+                covered = int(match[2]) + 1
+                live[range(int(match[1]), covered)] = match[0]
+        return live
+
+
+def _commit(rows: DataFrame, folder: Folder, partition_by: list[str]) -> None:
+    rows.write.parquet(folder.path, partitionBy=partition_by)
+    if not folder.is_complete():
+        folder.mark_complete()
+
+
+def _scan(table: Folder, names: Iterable[str], empty: DataFrame) -> DataFrame:
+    paths = [exactly(f"{table.path}/{name}") for name in names]
+    if not paths:
+        return empty
+    return table.spark.read.schema(empty.schema).option("basePath", table.path).parquet(*paths).select(*empty.columns)

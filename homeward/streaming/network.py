@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from homeward.operators.averages import summarise_lengths, with_average
 from homeward.operators.changes import REVISIONS, has_known_op, latest_revisions, revisions
 from homeward.operators.edges import bare, finite_edges, road_edges
-from homeward.operators.search import extend_distances, single_node, start_labels
+from homeward.operators.ripples import improved_labels
+from homeward.operators.search import DISTANCE, single_node, start_labels
 from homeward.plans.intake import QUARANTINE, EdgeFileStore
 from homeward.sources.tables import EDGE_CHANGES, EDGE_LINES, EDGES
-from homeward.sources.versioned import MergedTable, VersionedTable
+from homeward.sources.versioned import MergedTable
 from homeward.streaming.job import StreamJob
 
+DISTANCES = "node long, dist double"
+
 
 class EdgeFileIngest(StreamJob):
     """Appends the edges among arriving lines to a table, and the bad lines to its quarantine."""
@@ -63,43 +66,48 @@ class LatestEdgeVersions(StreamJob):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         self._latest = MergedTable(spark, f"{path}/latest", REVISIONS, latest_revisions)
-        self._refused = VersionedTable(spark, f"{path}/{QUARANTINE}", EDGE_CHANGES)
+        self._refused = MergedTable(spark, f"{path}/{QUARANTINE}", EDGE_CHANGES)
 
     def store_batch(self, rows: DataFrame, batch: int) -> None:
-        self._refused.write(rows.where(~has_known_op()), batch)
+        self._refused.upsert(rows.where(~has_known_op()), batch)
         self._latest.upsert(latest_revisions(revisions(rows)), batch)
 
     def read(self) -> DataFrame:
         return self._latest.read().drop("changed_at")
 
     def quarantine(self) -> DataFrame:
-        return self._refused.read_all()
+        return self._refused.read()
 
 
 class DistanceUpkeep(StreamJob):
     """Keeps ``(node, dist)`` to a target current while edges of non-negative weight are added.
 
-    Each batch continues the search from the distances of the batch before.
+    Each batch continues the search from its own edges, and stores only the distances that fell. Earlier edges are
+    read only where they enter a node that improved, unless the batch improves a large part of the network.
     """
 
     schema = EDGES
 
     def __init__(self, spark: SparkSession, path: str, target: int):
         super().__init__(spark, path)
-        self._edges = VersionedTable(spark, f"{path}/edges", "src long, dst long, weight double")
-        self._distances = VersionedTable(spark, f"{path}/distances-to-{target}", "node long, dist double")
+        self._edges = MergedTable(spark, f"{path}/edges", "src long, dst long, weight double", sort_by=["dst"])
+        self._distances = MergedTable(spark, f"{path}/distances-to-{target}", DISTANCES, _shortest, sort_by=["node"])
         self._only_target = start_labels(single_node(spark, target)).select("node", "dist")
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         return bare(road_edges(arrivals))
 
     def store_batch(self, rows: DataFrame, batch: int) -> None:
-        added = self._edges.write(rows, batch)
-        before = self._distances.read(batch - 1) if batch else self._only_target
-        self._distances.write(extend_distances(before, self._edges.read_all(), added), batch)
+        if batch >= self._distances.batches():
+            added = self._edges.upsert(rows, batch)
+            self._distances.upsert(improved_labels(self._edges.read(), self.read(), added, DISTANCE), batch)
 
     def read(self) -> DataFrame:
-        return self._distances.read() if self._distances.versions() else self._only_target
+        return self._distances.read().union(self._only_target)
+
+
+def _shortest(distances: DataFrame) -> DataFrame:
+    return distances.groupBy("node").agg(F.min("dist").alias("dist"))
 
 
 def _with_most_edges(averages: DataFrame) -> DataFrame:

@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homeward.functions.clock import SECOND_MICROS, hour_start
-from homeward.operators.search import WITH_NEXT_HOP, search_each
-from homeward.runtime.lineage import store
-from homeward.runtime.skew import lookup
+from homeward.operators.side_by_side import route_trees
+from homeward.runtime.lineage import frees_tables, store
+from homeward.runtime.skew import lookup, with_keys
 from homeward.sources.tables import ROUTE_REQUESTS
 from homeward.sources.versioned import MergedTable, VersionedTable
 from homeward.streaming.job import StreamJob, first_arrivals
 
 LATE_AFTER_SECONDS = 600
 ROUTES = "origin long, target long, dist double, next_hop long"
+REPLIES = f"request_id long, {ROUTES}, part string"
 
 
 class RouteAnswers(StreamJob):
@@ -26,29 +27,31 @@ class RouteAnswers(StreamJob):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         self._routes = VersionedTable(spark, f"{path}/routes", ROUTES)
-        self._replies = VersionedTable(spark, f"{path}/replies", f"request_id long, {ROUTES}, part string", ["part"])
+        self._replies = MergedTable(spark, f"{path}/replies", REPLIES, partition_by=["part"])
 
     def store_routes(self, edges: DataFrame, targets: DataFrame) -> None:
-        """Search for all targets. Batches from now on are answered from this result."""
-        self._routes.write(search_each(edges, targets, WITH_NEXT_HOP).withColumnRenamed("node", "origin"))
+        """Search for all targets. Batches from now on are answered from this result.
+
+        It is sorted by origin across its files, so that a batch can skip all but the pages of its own origins.
+        """
+        self._routes.write(route_trees(edges, targets).withColumnRenamed("node", "origin").orderBy("origin"))
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         if not self._routes.versions():
             raise FileNotFoundError(f"store the routes under {self.path} before starting the stream")
         return first_arrivals(arrivals.select("request_id", "origin", "target"))
 
+    @frees_tables
     def store_batch(self, rows: DataFrame, batch: int) -> None:
-        # A stored batch has a true size. If it is small, Spark filters the routes by it without shuffling them.
         asked, pair = store(rows), ["origin", "target"]
-        wanted = self._routes.read().join(asked.select(*pair).distinct(), pair, "left_semi")
-        replies = lookup(asked, wanted, pair, "left")
-        self._replies.write(replies.selectExpr("*", "IF(dist IS NULL, 'unanswered', 'answers') AS part"), batch)
+        replies = lookup(asked, with_keys(self._routes.read(), "origin", asked.select("origin")), pair, "left")
+        self._replies.upsert(replies.selectExpr("*", "IF(dist IS NULL, 'unanswered', 'answers') AS part"), batch)
 
     def read(self) -> DataFrame:
-        return self._replies.read_all().where("part = 'answers'").drop("part")
+        return self._replies.read().where("part = 'answers'").drop("part")
 
     def unanswered(self) -> DataFrame:
-        return self._replies.read_all().where("part = 'unanswered'").select("request_id", "origin", "target")
+        return self._replies.read().where("part = 'unanswered'").select("request_id", "origin", "target")
 
 
 class TargetDemand(StreamJob):

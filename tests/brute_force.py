@@ -49,6 +49,19 @@ def best_routes(edges: Edges, target: int) -> list[tuple[int, float, list[int]]]
     return [(node, *routes[0]) for node, routes in sorted(loop_free_routes(edges, target).items())]
 
 
+def routes_by_round(edges: Edges, target: int) -> list[dict[int, tuple[float, list[int]]]]:
+    """Each node's distance and route at the start and after every round that improves one by a loop-free offer."""
+    by_dst, rounds = entering(edges), [{target: (0.0, [target])}]
+    improved = rounds[0]
+    while True:
+        offers = [(dist + weight, [src, *path]) for dist, path in improved.values() for src, weight in by_dst[path[0]]]
+        best = {path[0]: (dist, path) for dist, path in sorted(offers, reverse=True) if path[0] not in path[1:]}
+        improved = {node: offer for node, offer in best.items() if offer[0] < rounds[-1].get(node, [math.inf])[0]}
+        if not improved:
+            return rounds
+        rounds.append(rounds[-1] | improved)
+
+
 def tied_best(routes: list[tuple[float, list[int]]]) -> list[list[int]]:
     """Those of a node's ordered routes that equal the first in weight and hops."""
     return [path for dist, path in routes if (dist, len(path)) == (routes[0][0], len(routes[0][1]))]

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import importlib
 import math
+import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from homeward import queries
+
 TABLES = ("edge_lines", "edges", "targets", "edge_changes", "planned_links", "route_requests", "trips")
 
 
@@ -21,6 +26,21 @@ def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
         return list(result.columns), result.fetchall()
 
 
+def all_queries():
+    """Every ready-made query with the statement beside it, or None."""
+    for found in pkgutil.iter_modules(queries.__path__):
+        module = importlib.import_module(f"{queries.__name__}.{found.name}")
+        for name, member in vars(module).items():
+            if getattr(member, "__module__", None) == module.__name__:
+                yield member, getattr(module, f"{name.upper()}_SQL", None)
+
+
+def in_parallel(spark, run, cases) -> list:
+    """``run(session, case)`` for all cases at once: on small tables each keeps only one core busy."""
+    with ThreadPoolExecutor(len(cases)) as pool:
+        return list(pool.map(lambda case: run(spark.newSession(), case), cases))
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     """All rows as tuples, in a fixed order that copes with nulls and NaN."""
     return in_order(arrow_rows(frame.toArrow()))

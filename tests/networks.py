@@ -51,6 +51,11 @@ def node_table(spark: SparkSession, nodes) -> DataFrame:
     return literal_table(spark, [(node,) for node in nodes], "node long")
 
 
+def request_table(spark: SparkSession, pairs) -> DataFrame:
+    rows = [(number, *pair) for number, pair in enumerate(pairs)]
+    return literal_table(spark, rows + rows[:2], "request_id long, origin long, target long")
+
+
 def random_network(seed: int, nodes: int = 14, edges: int = 34, weights=(0.0, 1.0, 1.0, 2.0, 3.5)) -> Edges:
     """Few distinct weights, so that ties, zero cycles, loops and parallel edges are common."""
     draw = random.Random(seed)
@@ -81,7 +86,7 @@ def write_tables(spark: SparkSession, folder: Path, **rows: list[tuple]) -> str:
     return str(folder)
 
 
-def messy_tables(seed: int = 1) -> dict[str, list[tuple]]:
+def messy_tables(seed: int = 1, lengths=(0.0, 1.0, 2.5, 40.0, 64.0)) -> dict[str, list[tuple]]:
     """Every table with nulls, copies, extreme values and one key that holds a large share of the rows."""
     draw = random.Random(seed)
     lowest, highest, hub = -(2**63), 2**63 - 1, 7
@@ -92,7 +97,7 @@ def messy_tables(seed: int = 1) -> dict[str, list[tuple]]:
         return None if draw.random() < 0.05 else draw.choice(ids)
 
     def weight():
-        return draw.choice([None, math.nan, math.inf, -math.inf, 2.0**-12, 2.0**24, *[0.0, 1.0, 2.5, 40.0, 64.0] * 3])
+        return draw.choice([None, math.nan, math.inf, -math.inf, 2.0**-12, 2.0**24, *lengths * 3])
 
     def moment():
         return sunday_night + timedelta(seconds=draw.choice([0, 1, -3600, 1800, 86_400, 21 * 86_400]))

@@ -68,13 +68,25 @@ def test_diameter_lies_between_the_bounds(spark, target):
 
 def test_betweenness_is_exact_if_every_node_is_a_pivot_and_routes_do_not_tie(spark):
     edges = [(src, dst, 1 + 2.0**-n) for n, (src, dst, _) in enumerate(random_network(2, nodes=12, edges=30))]
-    found = dict(rows_of(approx_betweenness(edge_table(spark, edges), pivots=12)))
+    found = dict(rows_of(approx_betweenness(edge_table(spark, edges), pivots=12).drop("standard_error")))
     assert found == pytest.approx(true_betweenness(edges))
 
 
 def test_sampled_betweenness_shares_tied_routes_fairly(spark):
     edges = street_grid(4, weights=(1.0,))
-    found = dict(rows_of(approx_betweenness(edge_table(spark, edges), pivots=12)))
+    found = dict(rows_of(approx_betweenness(edge_table(spark, edges), pivots=12).drop("standard_error")))
     true = true_betweenness(edges)
     assert sum(abs(found[node] - share) for node, share in true.items()) < 0.25 * sum(true.values())
     assert sum(found[node] for node in range(8)) == pytest.approx(sum(found[node] for node in range(8, 16)), rel=0.25)
+
+
+def test_betweenness_meets_the_stated_error(spark):
+    draw, count = random.Random(0), 150
+    edges = [(node, draw.randrange(node), draw.uniform(1, 2)) for node in range(1, count) for _ in range(1 + node % 2)]
+    edges += [(dst, src, weight) for src, dst, weight in edges]
+    routes = [path for target in range(count) for _, path in brute_force.routes_by_round(edges, target)[-1].values()]
+    passing = Counter(node for path in routes for node in path[1:-1])
+    found = rows_of(approx_betweenness(edge_table(spark, edges), max_error=0.025))
+    misses = [(abs(share - passing[node] / (count * (count - 1))), error) for node, share, error in found]
+    assert 0 < max(error for _, error in misses) <= 0.025 and max(miss for miss, _ in misses) <= 3 * 0.025
+    assert sum(miss <= 3 * error + 1e-4 for miss, error in misses) >= 0.9 * count
