@@ -7,25 +7,25 @@ has, and dense groups collapse at once.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from homeward.runtime.lineage import literal_table
+from homeward.runtime.lineage import frees_tables, literal_table, store
 from homeward.runtime.settings import partitions_for
 from homeward.runtime.skew import lookup
 
 _ROOTS = "node long, root long"
 
 
-def link_groups(links: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+@frees_tables
+def link_groups(links: DataFrame) -> DataFrame:
     """``(node, root)`` for both ends of the links ``(one, other)``. The root is the least node of the group.
 
     Nodes should be hashes: in random order the number of levels grows only with the logarithm of a chain's length.
-    ``store`` writes the working tables on which the result rests.
     """
     spark, levels = links.sparkSession, []
     links = store(links.select("one", "other"))

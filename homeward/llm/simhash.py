@@ -11,7 +11,7 @@ fingerprint zero and so form a group. Texts of any length are hashed whole. An e
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from itertools import repeat
 
 import numpy as np
@@ -24,7 +24,7 @@ from homeward.llm import golay
 from homeward.llm.link_groups import link_groups
 from homeward.llm.passages import passages, utf8
 from homeward.llm.rows import column, row_key
-from homeward.runtime.lineage import pin, working_tables
+from homeward.runtime.lineage import frees_tables, store
 from homeward.runtime.skew import lookup
 
 SHINGLE_WORDS, MAX_DISTANCE = 3, 2
@@ -68,9 +68,8 @@ def drop_near_duplicates(
     return whole.dropDuplicates(["row"]).join(leaders.distinct(), "row", "left_semi").select("document.*")
 
 
-def close_links(
-    fingerprints: DataFrame, max_distance: int, max_bucket: int, store: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
+@frees_tables
+def close_links(fingerprints: DataFrame, max_distance: int, max_bucket: int) -> DataFrame:
     """Links ``(one, other)`` of at most ``max_distance`` bits that connect all such pairs of distinct fingerprints."""
     if not 0 <= max_distance <= golay.MAX_DISTANCE:
         raise ValueError(f"max_distance must lie between 0 and {golay.MAX_DISTANCE}")
@@ -99,23 +98,23 @@ def _links_through_midpoints(crowd: DataFrame, max_distance: int) -> DataFrame:
     return visits.select("one", host.alias("other")).where("one <> other")
 
 
+@frees_tables
 def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int, max_bucket: int) -> DataFrame:
     """``(row, fingerprint, leader)``, where ``leader`` is the least row key in the row's group."""
-    with working_tables(docs.sparkSession) as store:
-        rows = store(docs.select(row_key(docs).alias("row"), fingerprint("text", shingle_words).alias("fingerprint")))
-        copies = store(rows.groupBy("fingerprint").agg(F.min("row").alias("first"), F.count("*").alias("copies")))
-        links = close_links(copies, max_distance, max_bucket, store)
-        # No two 64-bit numbers have the same hash.
-        roots = link_groups(links.select(F.xxhash64("one").alias("one"), F.xxhash64("other").alias("other")), store)
-        members = store(
-            copies.withColumn("node", F.xxhash64("fingerprint"))
-            .join(roots, "node", "left")
-            .where("copies > 1 OR root IS NOT NULL")
-            .selectExpr("fingerprint", "first", "coalesce(root, node) AS root")
-        )
-        leaders = store(members.groupBy("root").agg(F.min("first").alias("leader")))
-        led = store(lookup(members.drop("first"), leaders, ["root"]).drop("root"))
-        return pin(lookup(rows, led, ["fingerprint"], "left").withColumn("leader", F.coalesce("leader", "row")))
+    rows = store(docs.select(row_key(docs).alias("row"), fingerprint("text", shingle_words).alias("fingerprint")))
+    copies = store(rows.groupBy("fingerprint").agg(F.min("row").alias("first"), F.count("*").alias("copies")))
+    links = close_links(copies, max_distance, max_bucket, store)
+    # No two 64-bit numbers have the same hash.
+    roots = link_groups(links.select(F.xxhash64("one").alias("one"), F.xxhash64("other").alias("other")), store)
+    members = store(
+        copies.withColumn("node", F.xxhash64("fingerprint"))
+        .join(roots, "node", "left")
+        .where("copies > 1 OR root IS NOT NULL")
+        .selectExpr("fingerprint", "first", "coalesce(root, node) AS root")
+    )
+    leaders = store(members.groupBy("root").agg(F.min("first").alias("leader")))
+    led = store(lookup(members.drop("first"), leaders, ["root"]).drop("root"))
+    return lookup(rows, led, ["fingerprint"], "left").withColumn("leader", F.coalesce("leader", "row"))
 
 
 def _each_key(max_distance: int, probing: bool) -> Column:

@@ -10,7 +10,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from homeward.llm import golay, link_groups, queries, simhash
-from homeward.runtime.lineage import literal_table, working_tables
+from homeward.runtime.lineage import literal_table
 from tests.comparison import in_order, rows_of
 from tests.llm.corpora import documents, odd_documents, prose, sample_rows, with_clashing_columns
 
@@ -76,8 +76,7 @@ def test_links_connect_exactly_the_close_pairs(spark, distance, max_bucket):
         flipped = draw.choice(prints) ^ sum(1 << bit for bit in draw.sample(range(64), draw.randint(1, 4)))
         prints.append((flipped + 2**63) % 2**64 - 2**63)
     table = literal_table(spark, [(value,) for value in set(prints)], "fingerprint long")
-    with working_tables(spark) as store:
-        links = rows_of(simhash.close_links(table, distance, max_bucket, store))
+    links = rows_of(simhash.close_links(table, distance, max_bucket))
     assert all(((one ^ other) % 2**64).bit_count() <= distance for one, other in links)
     assert least_of_group(prints, links) == least_of_group(prints, close_pairs(prints, distance))
 
@@ -86,8 +85,7 @@ def test_long_chains_and_hubs_are_grouped_across_tasks(spark, salted, monkeypatc
     monkeypatch.setattr(link_groups, "partitions_for", lambda spark, links: max(2, links // 100))
     nodes = random.Random(0).sample(range(-(10**9), 10**9), 900)
     links = [*zip(nodes[:500], nodes[1:500]), *((nodes[500], leaf) for leaf in nodes[501:])]
-    with working_tables(spark) as store:
-        found = rows_of(link_groups.link_groups(literal_table(spark, links, "one long, other long"), store))
+    found = rows_of(link_groups.link_groups(literal_table(spark, links, "one long, other long")))
     assert dict(found) == least_of_group(nodes, links) and len(found) == 900
 
 
