@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from homeward.operators import components, route_trees
+from homeward.operators import backbone, closures, components, route_trees
 from homeward.operators.edges import finite_edges, road_edges
+from homeward.plans.regional_edges import RegionalEdges
 from homeward.queries.sql_parts import WITH_NETWORK
+from homeward.runtime.folders import scratch_path
 from homeward.sources.tables import Tables
 
 _WITH_UNDIRECTED = f"""{WITH_NETWORK},
@@ -56,3 +58,21 @@ def unavoidable_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each node, the first junction that every route to the main target must pass."""
     tables = Tables(spark, data_dir)
     return route_trees.unavoidable_nodes(road_edges(tables.edges), tables.main_target())
+
+
+def spanning_backbone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The links of least total length that keep every piece of the network connected: the roads to keep open first."""
+    return backbone.spanning_backbone(road_edges(Tables(spark, data_dir).edges))
+
+
+def link_closure_detours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much farther each node is from the main target if the first link of its route closes."""
+    tables = Tables(spark, data_dir)
+    return closures.link_closure_detours(road_edges(tables.edges), tables.main_target())
+
+
+def partition_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each node's place among sixteen regions of limited size with few links between them, stored with their edges."""
+    stored = RegionalEdges(spark, scratch_path(spark, "regions"))
+    stored.build(road_edges(Tables(spark, data_dir).edges))
+    return stored.nodes()
