@@ -103,9 +103,9 @@ def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int, max_bu
     """``(row, fingerprint, leader)``, where ``leader`` is the least row key in the row's group."""
     rows = store(docs.select(row_key(docs).alias("row"), fingerprint("text", shingle_words).alias("fingerprint")))
     copies = store(rows.groupBy("fingerprint").agg(F.min("row").alias("first"), F.count("*").alias("copies")))
-    links = close_links(copies, max_distance, max_bucket, store)
+    links = close_links(copies, max_distance, max_bucket)
     # No two 64-bit numbers have the same hash.
-    roots = link_groups(links.select(F.xxhash64("one").alias("one"), F.xxhash64("other").alias("other")), store)
+    roots = link_groups(links.select(F.xxhash64("one").alias("one"), F.xxhash64("other").alias("other")))
     members = store(
         copies.withColumn("node", F.xxhash64("fingerprint"))
         .join(roots, "node", "left")
