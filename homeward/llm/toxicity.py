@@ -34,9 +34,11 @@ TERM_BITS = 22
 STEM_BYTES = (4, 5, 6, 7)
 # A term joins the vocabulary only if it lifts the chance of toxicity this far from the prior towards certainty.
 MIN_LIFT = 0.4
-LASSO = 0.3
-# Counts are divided by the square root of the text's length, measured against a text of ordinary length.
-EXTRA_WORDS, ORDINARY_WORDS = 100, 300
+# As evidence for that, a term counts up to this many times in one passage.
+MAX_SIGHTINGS = 3
+RIDGE = 0.2
+# Counts are divided by this power of the text's length, measured against a text of ordinary length.
+LENGTH_POWER, EXTRA_WORDS, ORDINARY_WORDS = 0.75, 100, 300
 
 _BLANK_PUNCTUATION = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256))
 
@@ -126,7 +128,7 @@ def _folded(passage: bytes) -> bytes:
 
 
 def _length_factor(words: np.ndarray) -> np.ndarray:
-    return np.sqrt(ORDINARY_WORDS / (words + EXTRA_WORDS))
+    return (ORDINARY_WORDS / (words + EXTRA_WORDS)) ** LENGTH_POWER
 
 
 def _term_counts(text: str) -> Column:
@@ -151,10 +153,14 @@ def _vocabulary(examples: DataFrame, positives: int, unlabelled: int, prior: flo
     seen, expected = F.col("seen"), (F.col("elsewhere") + 2) * positives / unlabelled
     surprise = seen * F.log(seen / expected) - seen + expected
     best = (
-        examples.select("positive", F.explode(F.array_distinct("terms")).alias("term"))
+        examples.selectExpr("positive", "inline(arrays_zip(terms, counts)) AS (term, times)")
         .groupBy("term")
-        .agg(F.count_if("positive").alias("seen"), F.count_if(~F.col("positive")).alias("elsewhere"))
-        .where((seen > 1) & (prior * seen / expected >= prior + MIN_LIFT * (1 - prior)))
+        .agg(
+            F.count_if("positive").alias("witnesses"),
+            F.expr(f"sum(IF(positive, least(times, {MAX_SIGHTINGS}), 0)) AS seen"),
+            F.expr(f"sum(IF(positive, 0, least(times, {MAX_SIGHTINGS}))) AS elsewhere"),
+        )
+        .where((F.col("witnesses") > 1) & (prior * seen / expected >= prior + MIN_LIFT * (1 - prior)))
         .select("term", surprise.alias("surprise"))
         .orderBy(F.desc("surprise"), "term")
         .take(VOCABULARY_SIZE)
@@ -196,8 +202,8 @@ def _minimise_risk(sample: _Sample, evidence: np.ndarray, prior: float) -> tuple
         scores = sigmoid(np.bincount(sample.example, value * parameters[sample.slot], len(toxic_mass)) + parameters[-1])
         overfitted = clean_mass @ scores < 0
         pull = scores * (1 - scores) * (-clean_mass if overfitted else clean_mass - toxic_mass)
-        on_terms = np.bincount(sample.slot, value * pull[sample.example], len(pace)) + LASSO / unlabelled
-        return np.append(on_terms, pull.sum())
+        on_terms = np.bincount(sample.slot, value * pull[sample.example], len(pace))
+        return np.append(on_terms + RIDGE / unlabelled * parameters[:-1], pull.sum())
 
     zeros = np.zeros(len(pace))
     fitted = descend(gradient, np.append(zeros, logit(prior)), rate=0.1, floor=np.append(zeros, -np.inf))
