@@ -41,7 +41,8 @@ class PieceModel:
         fields = list(_fields(serialized))
         entries = (dict(_fields(value)) for number, value in fields if number == 1)
         pieces = [Piece(e[1].decode(), *struct.unpack("<f", e.get(2, bytes(4))), e.get(3, NORMAL)) for e in entries]
-        trainer, normalizer = (dict(_fields(dict(fields).get(number, b""))) for number in (2, 3))
+        messages = (b"".join(value for number, value in fields if number == wanted) for wanted in (2, 3))
+        trainer, normalizer = (dict(_fields(message)) for message in messages)
         model = cls(
             pieces=pieces,
             algorithm=trainer.get(3, UNIGRAM),

@@ -2,7 +2,8 @@
 
 No piece spans two words, so each distinct word of a batch is encoded once, on several threads, and the ids of the
 texts are put together from those of their words. That also makes it affordable to check every word against the
-``sentencepiece`` library.
+``sentencepiece`` library. Spaces become markers here rather than in the ``Metaspace`` step of ``tokenizers``, which
+would split runs of spaces and leave out the dummy prefix of a text that begins with one.
 
 Null encodes and decodes to null, and an empty text has no ids. Texts of any length are encoded whole. The functions
 take and return columns, so repeated rows and the names of other columns make no difference.
@@ -59,15 +60,15 @@ def encode(text: Column | str, model: bytes, threads: int = THREADS) -> Column:
 def encode_verified(text: Column | str, model: bytes, threads: int = THREADS) -> Column:
     """A struct of the ``ids`` and two checks of them, all null for a null text.
 
-    ``parity`` says that the ``sentencepiece`` library gives every normalised word the same ids. ``round_trip`` says
-    that the ids decode to the text, which they cannot if the model normalises it or if it holds the marker U+2581.
+    ``parity`` says that the ``sentencepiece`` library normalises the text alike and gives every word the same ids.
+    ``round_trip`` says that the ids decode to the text, which they cannot if normalising changes it or if it holds
+    the marker U+2581.
     """
 
     @F.arrow_udf("struct<ids: array<int>, parity: boolean, round_trip: boolean>")
     def encode_and_verify_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         parsed = PieceModel.parse(model)
-        encoder = _Encoder(parsed, threads, SentencePieceProcessor(model_proto=model + _NO_NORMALISATION))
-        decoder = _Decoder(parsed)
+        encoder, decoder = _Encoder(parsed, threads, verify_with=model), _Decoder(parsed)
         for texts in batches:
             for part in _slices(texts, pc.binary_length(texts), BYTES_AT_ONCE):
                 ids, parity = encoder.encode(part)
@@ -88,21 +89,28 @@ def decode(ids: Column | str, model: bytes) -> Column:
 
 
 class _Encoder:
-    def __init__(self, model: PieceModel, threads: int, original: SentencePieceProcessor | None = None):
+    def __init__(self, model: PieceModel, threads: int, verify_with: bytes | None = None):
         os.environ.update(TOKENIZERS_PARALLELISM="true", RAYON_NUM_THREADS=str(threads))
-        self._model, self._original = model, original
-        self._normalizer, self._tokenizer = model.normalizer(), model.word_tokenizer()
+        self._model, self._normalizer, self._tokenizer = model, model.normalizer(), model.word_tokenizer()
+        self._original = self._original_for_texts = None
+        if verify_with:
+            self._original = SentencePieceProcessor(model_proto=verify_with + _NO_NORMALISATION)
+            self._original_for_texts = SentencePieceProcessor(model_proto=verify_with) if self._normalizer else None
 
     def encode(self, texts: pa.Array) -> tuple[pa.Array, pa.Array]:
-        """The ids of each text, and whether the original library, if given, agrees on all its words."""
-        words, first_words = _split_words([self._normalise(text) for text in utf8(texts)])
+        """The ids of each text, and whether the original library, if it is asked, agrees."""
+        normalised = [self._normalise(text) for text in utf8(texts)]
+        words, first_words = _split_words(normalised)
         ids_of, disputed = self._encode_words(words.dictionary)
         ids = ids_of.take(words.indices)
         disputes_before = np.searchsorted(np.flatnonzero(disputed[words.indices.to_numpy()]), first_words)
-        missing = texts.is_null()
+        agreed, missing = np.diff(disputes_before) == 0, texts.is_null()
+        if self._original_for_texts is not None:
+            expected = (self._original_for_texts.normalize(_to_text(text)) for text in utf8(texts))
+            agreed &= [ours == theirs.replace(MARKER, " ").encode() for ours, theirs in zip(normalised, expected)]
         return (
             pa.ListArray.from_arrays(ids.offsets.take(first_words), ids.values, mask=missing),
-            pc.if_else(missing, None, np.diff(disputes_before) == 0),
+            pc.if_else(missing, None, agreed),
         )
 
     def _normalise(self, text: bytes) -> bytes:

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from homeward.llm import piece_model, pieces, queries
 from homeward.llm.piece_model import PieceModel
@@ -46,8 +46,7 @@ MODELS = {
 def codec(request):
     serialized = MODELS[request.param]()
     model, original = PieceModel.parse(serialized), SentencePieceProcessor(model_proto=serialized)
-    checker = SentencePieceProcessor(model_proto=serialized + pieces._NO_NORMALISATION)
-    return pieces._Encoder(model, 2, checker), pieces._Decoder(model), original
+    return pieces._Encoder(model, 2, serialized), pieces._Decoder(model), original
 
 
 @settings(max_examples=300, deadline=None, derandomize=True, database=None)
@@ -67,10 +66,21 @@ def test_any_ids_decode_as_in_the_original_library(codec, numbers):
     assert decoder.decode(pa.array([ids])).to_pylist() == [original.decode(ids)]
 
 
+def test_character_map_is_rebuilt_and_verified():
+    compatibility_forms = SentencePieceNormalizer(rule_name="nmt_nfkc").serialized_model_proto()
+    spaces_as_usual = field(3, bytes([0x18, 1, 0x20, 1, 0x28, 1]))
+    serialized = hand_made_model(piece_model.UNIGRAM, True, True) + compatibility_forms + spaces_as_usual
+    model, texts = PieceModel.parse(serialized), ["ab", " ｔｈｅ\tﬁ\u00a0 ½ e\u0301\n"]
+    ids, parity = pieces._Encoder(model, 1, serialized).encode(pa.array(texts))
+    assert ids.to_pylist() == SentencePieceProcessor(model_proto=serialized).encode(texts) and all(parity.to_pylist())
+    _, parity = pieces._Encoder(replace(model, character_map=b""), 1, serialized).encode(pa.array(texts))
+    assert parity.to_pylist() == [True, False]
+
+
 def test_parity_check_notices_a_wrong_rebuild():
     serialized = hand_made_model(piece_model.UNIGRAM, True, False)
     wrong = replace(PieceModel.parse(serialized), byte_fallback=False)
-    encoder = pieces._Encoder(wrong, 1, SentencePieceProcessor(model_proto=serialized + pieces._NO_NORMALISATION))
+    encoder = pieces._Encoder(wrong, 1, serialized)
     assert encoder.encode(pa.array(["the ab", "ab é", None, "ab"]))[1].to_pylist() == [True, False, None, True]
 
 
