@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from homeward.llm import licenses, main_text, mixing, pieces, quality, simhash, top_k, toxicity
 from homeward.llm.corpus import Corpus
-from homeward.llm.warc import Archive
+from homeward.llm.warc import MIN_REVISIT_BYTES, Archive
 from homeward.runtime.folders import scratch_folder
 from homeward.runtime.lineage import pin
 from homeward.runtime.skew import lookup
@@ -70,6 +70,17 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_k.top_k(vectors.where(F.col("vec_id") % QUERY_SPACING == 0), vectors, NEIGHBOURS, skip_own=True)
 
 
+NEAREST_VECTORS_SQL = f"""
+WITH vectors AS (
+  SELECT vec_id, [floor({VECTOR_SCALE} * x::DOUBLE) FOR x IN embedding] AS vector FROM embeddings
+  WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)),
+scored AS (
+  SELECT q.vec_id AS query_id, d.vec_id, list_dot_product(q.vector, d.vector)::BIGINT AS score
+  FROM vectors q JOIN vectors d ON q.vec_id <> d.vec_id WHERE q.vec_id % {QUERY_SPACING} = 0)
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank, vec_id, score
+FROM scored QUALIFY rank <= {NEIGHBOURS}"""
+
+
 def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, checked against the original library and by decoding them."""
     return encoded(Corpus(spark, data_dir).documents)
@@ -101,6 +112,16 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return held.select("page_id", "payload_bytes", "payload_digest", "record_type", refers_to)
 
 
+ARCHIVED_PAGES_SQL = f"""
+WITH payloads AS (
+  SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha256(coalesce(html, '')) AS payload_digest,
+    CASE WHEN payload_bytes >= {MIN_REVISIT_BYTES}
+      THEN nullif(min(page_id) OVER (PARTITION BY html), page_id) END AS refers_to
+  FROM pages)
+SELECT page_id, payload_bytes, payload_digest, if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to
+FROM payloads"""
+
+
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: where the watched phrases stand, all licences found, and the confidence of the surest."""
     watched = [licenses.watched_phrase(phrase, label) for phrase, label in WATCHED_PHRASES.items()]

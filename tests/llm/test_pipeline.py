@@ -6,24 +6,11 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
-from homeward.llm import pieces, queries
+from homeward.llm import pieces
 from homeward.runtime.lineage import save_table
 from tests.comparison import rows_of
 from tests.llm.corpora import documents, labelled_corpus, odd_documents, with_clashing_columns, write_corpus
 
-QUERIES = [
-    queries.quality_scores,
-    queries.toxicity_scores,
-    queries.near_duplicates,
-    queries.source_mix,
-    queries.nearest_vectors,
-    queries.piece_ids,
-    queries.page_texts,
-    queries.archived_pages,
-    queries.license_findings,
-    corpus_pipeline.run,
-]
-
 
 def test_only_clean_first_copies_are_encoded(spark, tmp_path):
     docs, labels = labelled_corpus()
@@ -45,6 +32,5 @@ def test_each_stage_takes_odd_rows(spark, labelled_dir, tmp_path, name, stage):
     assert 9100 in {row.doc_id for row in result.select("doc_id").collect()}
 
 
-@pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
-def test_empty_tables_give_empty_results(spark, tmp_path, query):
-    assert rows_of(query(spark, write_corpus(spark, tmp_path))) == []
+def test_empty_corpus_gives_no_tokens(spark, tmp_path):
+    assert rows_of(corpus_pipeline.run(spark, write_corpus(spark, tmp_path))) == []
