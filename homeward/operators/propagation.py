@@ -191,8 +191,7 @@ class _Labels:
         self._checkpoints, self._caches = LoopCheckpoints(), ExitStack()
         if "active" not in seeds.columns:
             seeds = seeds.withColumn("active", F.lit(True))
-        if rule.tallied:
-            seeds = seeds.withColumn("history", F.lit(0).cast("long"))
+        seeds = seeds.selectExpr("*", *[f"0L AS {name}" for name in rule.records])
         with network.fixed_layout():
             self._moving = defer(network.adopt(seeds).select(*rule.columns).repartition(*rule.identity))
         self._resting: DataFrame | None = None

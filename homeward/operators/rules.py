@@ -32,6 +32,8 @@ class Rule:
         prune: Drops the labels that can no longer matter, after each round.
         separately: Minimise each cost column on its own, so that one row serves several searches.
             Such a rule has nothing but costs.
+        stamped: Keep beside each cost, as ``<cost>_round``, the round in which it last fell. That is the number
+            of edges of its route. Only for rules without details.
         tallied: Keep a ``history`` whose bit ``k`` says that the label changed ``k`` rounds ago.
     """
 
@@ -43,6 +45,7 @@ class Rule:
     defend: Mapping[str, str] = field(default_factory=dict)
     prune: Callable[[DataFrame], DataFrame] | None = None
     separately: bool = False
+    stamped: bool = False
     tallied: bool = False
 
     @property
@@ -52,7 +55,13 @@ class Rule:
 
     @property
     def values(self) -> dict[str, str]:
-        return {**self.cost, **self.detail, **self.summed, **({"history": "0L"} if self.tallied else {})}
+        return {**self.cost, **self.detail, **self.summed, **self.records}
+
+    @property
+    def records(self) -> dict[str, str]:
+        """The columns that say when a label changed, and their offers. They start at 0."""
+        stamps = {**{f"{cost}_round": "0L" for cost in self.cost}, "round": "round + 1"} if self.stamped else {}
+        return {**stamps, "history": "0L"} if self.tallied else stamps
 
     @property
     def columns(self) -> list[str]:
@@ -82,6 +91,10 @@ class Rule:
             # Plain numbers aggregate in a hash table, while the structs below need a sort.
             lowered = [f"NOT (min({cost}) <=> min(IF(active, NULL, {cost})))" for cost in self.cost]
             least = [F.expr(f"min({cost}) AS {cost}") for cost in self.cost]
+            if self.stamped:
+                for cost, fell in zip(self.cost, lowered):
+                    least.append(F.expr(f"IF({fell}, max(round), max({cost}_round)) AS {cost}_round"))
+                least.append(F.max("round").alias("round"))
             best = contenders.agg(*least, *history, F.expr(f"{' OR '.join(lowered)} AS active"))
         else:
             # False sorts before true, so a label wins against an equal offer.
@@ -113,4 +126,9 @@ class Rule:
         if not self.separately:
             return self.held(old).join(cheaper, self.identity, "left_anti").unionByName(cheaper)
         least = [F.min(cost).alias(cost) for cost in self.cost]
+        if self.stamped:
+            for cost in self.cost:
+                first = F.min(F.when(F.isnotnull(cost), F.struct(cost, f"{cost}_round")))
+                least.append(first[f"{cost}_round"].alias(f"{cost}_round"))
+            least.append(F.max("round").alias("round"))
         return self.held(old).union(cheaper).groupBy(*self.identity).agg(*least, F.max("active").alias("active"))

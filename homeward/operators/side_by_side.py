@@ -9,6 +9,7 @@ Either way every search is complete, so the result is the same.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from homeward.operators.edges import bare, both_ways
 from homeward.operators.propagation import Network, propagate
 from homeward.operators.rules import Rule
 from homeward.operators.search import single_node, start_labels
+from homeward.runtime.lineage import pin
 
 MAX_COLUMNS = 24
 # A row with a column per target is about as much work as this many plain labels.
@@ -38,11 +40,12 @@ def distance_columns(
     seeds: DataFrame,
     further_keys: tuple[str, ...] = (),
     offer: Offer = plus_weight,
+    stamped: bool = False,
 ) -> DataFrame:
     """One row per node, where each of the ``columns`` holds the search from the seeds with its value of ``key``."""
     starts = [F.expr(f"min(IF({key} = {value}, dist, NULL)) AS {name}") for name, value in columns.items()]
     offers = {name: offer(name, str(value)) for name, value in columns.items()}
-    rule = Rule(cost=offers, keys=further_keys, separately=True)
+    rule = Rule(cost=offers, keys=further_keys, separately=True, stamped=stamped)
     return propagate(network, seeds.groupBy(*rule.identity).agg(*starts), rule)
 
 
@@ -52,17 +55,24 @@ def distances_by(
     seeds: DataFrame,
     further_keys: tuple[str, ...] = (),
     offer: Offer = plus_weight,
+    stamped: bool = False,
 ) -> DataFrame:
-    """``(node, key, dist)`` for one search per value of the integer column ``key``, however many there are."""
+    """``(node, key, dist)`` for one search per value of the integer column ``key``, however many there are.
+
+    If ``stamped``, ``hops`` follows: the fewest edges of a route of that length.
+    """
     values = sorted(row[0] for row in seeds.select(key).distinct().take(MAX_COLUMNS + 1))
     if not 0 < len(values) <= MAX_COLUMNS:
         offered = offer("dist", key)
         in_rows = Rule(cost={"dist": offered}, keys=(*further_keys, key), allow=f"({offered}) IS NOT NULL")
-        return propagate(network, seeds, in_rows)
+        labels = propagate(network, seeds, replace(in_rows, stamped=stamped))
+        return labels.drop("round").withColumnRenamed("dist_round", "hops")
     columns = {f"dist_{index}": value for index, value in enumerate(values)}
-    labels = distance_columns(columns, key, network, seeds, further_keys, offer)
-    cells = ", ".join(f"CAST({value} AS {dict(seeds.dtypes)[key]}), {name}" for name, value in columns.items())
-    return labels.selectExpr("node", *further_keys, f"stack({len(columns)}, {cells}) AS ({key}, dist)").dropna()
+    labels = distance_columns(columns, key, network, seeds, further_keys, offer, stamped)
+    cell, names = ("{0}, {0}_round", "dist, hops") if stamped else ("{0}", "dist")
+    key_type = dict(seeds.dtypes)[key]
+    cells = ", ".join(f"CAST({value} AS {key_type}), {cell.format(name)}" for name, value in columns.items())
+    return labels.selectExpr("node", *further_keys, f"stack({len(columns)}, {cells}) AS ({key}, {names})").dropna()
 
 
 def two_way_network(edges: DataFrame, searches: int = 1) -> Network:
@@ -80,15 +90,28 @@ def distances_to_each(edges: DataFrame, targets: DataFrame) -> DataFrame:
         return distances_by("target", network, start_labels(targets))
 
 
-def route_trees(edges: DataFrame, targets: DataFrame) -> DataFrame:
-    """``(node, target, dist, hops, next_hop)``: like :func:`distances_to_each`, with the start of each best route."""
+def distances_and_hops(network: Network, targets: DataFrame) -> DataFrame:
+    """``(node, target, dist, hops)``: like :func:`distances_to_each`, with the fewest edges of a shortest route."""
+    labels = distances_by("target", network, start_labels(targets.select("node")), stamped=True)
+    return labels.withColumn("hops", F.col("hops").cast("int"))
 
-    def one_hop_further(held: str, search: str) -> str:
-        return f"IF({held} IS NULL, NULL, ({held}.dist + weight AS dist, {held}.hops + 1 AS hops, dst AS next_hop))"
 
-    seeds = start_labels(targets).withColumn("dist", F.struct("dist", "hops", "next_hop"))
+def route_trees(edges: DataFrame, targets: DataFrame) -> DataFrame:
+    """``(node, target, dist, next_hop)``: where each node's best route to each target goes first.
+
+    The search carries only numbers. Afterwards each node picks, of the neighbours that give it its distance, the one
+    with the fewest hops and then the smallest id. So every route continues as the route of its next hop, also where
+    rounding would let a slightly longer one tie.
+    """
     with Network(bare(edges), searches=WIDE_ROW) as network:
-        return distances_by("target", network, seeds, offer=one_hop_further).select("node", "target", "dist.*")
+        labels = distances_and_hops(network, targets)
+        offers = network.entering(labels).selectExpr(
+            "src AS node", "target", "dist + weight AS offer", "dist AS rest", "(hops, dst) AS way"
+        )
+        is_closer = "(rest, way.hops) < (dist AS rest, hops) AND offer = dist"
+        first_links = offers.join(labels, ["node", "target"]).where(is_closer).groupBy("node", "target", "dist")
+        roots = start_labels(targets).select("node", "target", "dist", "next_hop")
+        return pin(first_links.agg(F.min("way")["dst"].alias("next_hop")).union(roots))
 
 
 def distances_both_ways(edges: DataFrame, targets: DataFrame) -> DataFrame:

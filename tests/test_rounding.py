@@ -84,12 +84,18 @@ def test_rounded_tie_goes_to_the_smallest_target_however_many_are_listed(spark,
 @pytest.mark.parametrize("max_columns", [1, 24])
 def test_next_hops_are_the_same_in_columns_and_in_rows(spark, monkeypatch, max_columns):
     monkeypatch.setattr(side_by_side, "MAX_COLUMNS", max_columns)
-    edges = random_network(8, nodes=20, edges=60, weights=DECIMALS)
-    assert rows_of(side_by_side.route_trees(edge_table(spark, edges), node_table(spark, [0, 5]))) == sorted(
-        (node, target, dist, len(path) - 1, [*path, None][1])
-        for target in (0, 5)
-        for node, (dist, path) in brute_force.routes_by_round(edges, target)[-1].items()
-    )
+    monkeypatch.setattr(propagation, "MIN_RESTING_LABELS", 1)
+    monkeypatch.setattr(propagation, "MAX_ACTIVE_SHARE", 1.0)
+    edges = random_network(8, nodes=20, edges=20, weights=DECIMALS) + street_grid(7, weights=DECIMALS)
+    expected = [(0, 0, 0.0, None), (5, 5, 0.0, None)]
+    for target in (0, 5):
+        routes = brute_force.routes_by_round(edges, target)[-1]
+        best = {node: (dist, len(path)) for node, (dist, path) in routes.items()}
+        for node in best.keys() - {target}:
+            closer = [(dst, weight) for src, dst, weight in edges if src == node and best[dst] < best[node]]
+            _, next_hop = min((best[dst][1], dst) for dst, weight in closer if best[dst][0] + weight == best[node][0])
+            expected.append((node, target, best[node][0], next_hop))
+    assert rows_of(side_by_side.route_trees(edge_table(spark, edges), node_table(spark, [0, 5]))) == sorted(expected)
 
 
 def test_pair_distances_do_not_depend_on_what_counts_as_a_hub(spark):
