@@ -8,6 +8,7 @@ Both ways run the same rounds and give the same labels.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from homeward.operators.propagation import Network, propagate
 from homeward.operators.rules import Rule
@@ -29,9 +30,10 @@ def improved_labels(edges: DataFrame, known: DataFrame, fresh: DataFrame, rule:
     def known_at(nodes: DataFrame) -> DataFrame:
         return rule.held(with_keys(known, "node", nodes))
 
-    crossed, offering, touched = fresh, known_at(fresh.select("dst")), rule.held(known.limit(0))
+    crossings = lookup(fresh, known_at(fresh.select("dst")).withColumnRenamed("node", "dst"), ["dst"])
+    touched = rule.held(known.limit(0))
     while True:
-        offers = store(rule.offers(lookup(crossed, offering.withColumnRenamed("node", "dst"), ["dst"])))
+        offers = store(rule.offers(crossings))
         contested = touched.unionByName(known_at(offers.select("node")))
         touched, counts = counting(rule.choose(contested, offers), active="active")
         touched = store(touched)
@@ -39,8 +41,8 @@ def improved_labels(edges: DataFrame, known: DataFrame, fresh: DataFrame, rule:
             return rule.cheaper(touched, rule.old_costs(known_at(touched.select("node")))).drop("active")
         if counts.get["active"] > most_active:
             break
-        offering = touched.where("active")
-        crossed = with_keys(edges, "dst", offering.select("node"))
+        frontier = touched.where("active").withColumnRenamed("node", "dst")
+        crossings = with_keys(edges, "dst", frontier.select("dst")).join(F.broadcast(frontier), "dst")
 
     known = pin(known)
     with Network(edges) as network:

@@ -21,9 +21,12 @@ from homeward.operators.changes import (
 )
 from homeward.operators.edges import finite_edges, road_edges
 from homeward.operators.search import WITH_NEXT_HOP, search
-from homeward.runtime.lineage import frees_tables
+from homeward.runtime.lineage import frees_tables, store
 from homeward.sources.versioned import VersionedTable
 
+# Once this share of the links has changed most routes are in doubt, and a new search is the cheaper repair.
+FEW_CHANGES, MAX_REPAIRED_SHARE = 10_000, 0.05
+
 
 class StoredEdges:
     """The edge table. It remembers each edge's last change, so feeds can be merged in any order."""
@@ -74,8 +77,12 @@ class StoredDistances:
     @frees_tables
     def repair(self, edges: DataFrame, changes: DataFrame) -> None:
         """Make the distances those of ``edges`` after ``changes``."""
-        current = road_edges(apply_changes(edges, changes))
-        self._table.write(repair_distances(self._table.read(), current, changed_links(edges, changes)))
+        before, current = self._table.read(), road_edges(apply_changes(edges, changes))
+        changed = store(changed_links(edges, changes))
+        if changed.count() <= max(FEW_CHANGES, MAX_REPAIRED_SHARE * edges.count()):
+            self._table.write(repair_distances(before, current, changed))
+        else:
+            self.build(store(current), before.where("next_hop IS NULL").first().node)
 
     def read(self) -> DataFrame:
         """``(node, dist, next_hop)``; later repairs do not affect the returned rows."""
