@@ -23,8 +23,8 @@ from xxhash import xxh64_intdigest
 from homeward.llm import golay
 from homeward.llm.link_groups import link_groups
 from homeward.llm.passages import passages, utf8
-from homeward.llm.rows import column, row_key
-from homeward.runtime.lineage import frees_tables, store
+from homeward.llm.rows import attach, column, row_key
+from homeward.runtime.lineage import frees_tables, pin, store
 from homeward.runtime.skew import lookup
 
 SHINGLE_WORDS, MAX_DISTANCE = 3, 2
@@ -62,10 +62,19 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE, max_bucket: int = MAX_BUCKET
 ) -> DataFrame:
-    """Exactly one row of each group, with all its columns: one with the smallest id, null ids last."""
-    leaders = _with_leaders(docs, shingle_words, max_distance, max_bucket).where("row = leader").select("row")
+    """Exactly one row of each group, with all its columns: one with the smallest id, null ids last.
+
+    Texts are joined only with the rows that have to go, and so stay in place unless those are many.
+    """
+    grouped = _with_leaders(docs, shingle_words, max_distance, max_bucket)
+    counted = grouped.groupBy("row", F.expr("row = leader AS leads")).count()
+    surplus = pin(counted.where("NOT leads OR count > 1").drop("count"))
     whole = docs.select(row_key(docs).alias("row"), F.struct(*map(column, docs.columns)).alias("document"))
-    return whole.dropDuplicates(["row"]).join(leaders.distinct(), "row", "left_semi").select("document.*")
+    judged = attach(whole, surplus, "row")
+    kept = judged.where("leads IS NULL")
+    if not surplus.where("leads").isEmpty():
+        kept = kept.unionByName(judged.where("leads").dropDuplicates(["row"]))
+    return kept.select("document.*")
 
 
 @frees_tables
