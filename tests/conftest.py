@@ -13,6 +13,7 @@ pytest.register_assert_rewrite("tests.comparison")
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
+        "spark.driver.memory": "3g",
         "spark.sql.shuffle.partitions": "8",
         "spark.buffer.pageSize": "1m",
         "spark.sql.ui.retainedExecutions": "20",
