@@ -31,7 +31,7 @@ def partition_network(edges: DataFrame, regions: int = REGIONS, slack_percent: i
     limit = -(-(100 + slack_percent) * count // (100 * regions))
     heads = KeySpread.measure(neighbours, ["dst"])
 
-    def surveyed(placed: DataFrame) -> DataFrame:
+    def with_neighbours(placed: DataFrame) -> DataFrame:
         """Add ``around``: how many of the node's neighbours each region holds."""
         counts = F.array(*[F.count_if(F.col("region") == region) for region in range(regions)]).alias("around")
         around = heads.join(neighbours, placed.toDF("dst", "region")).groupBy(F.col("src").alias("node")).agg(counts)
@@ -41,7 +41,7 @@ def partition_network(edges: DataFrame, regions: int = REGIONS, slack_percent: i
     with Network(neighbours) as network:
         branches = propagate(network, start_labels(members.where("node = component")), WITH_WALK)
     lines = [branches.selectExpr("node", "reverse(path) AS place"), members.selectExpr("node", "node AS place")]
-    starts = [surveyed(store(_equal_parts(line, regions))) for line in lines]
+    starts = [with_neighbours(store(_equal_parts(line, regions))) for line in lines]
     state = min(starts, key=lambda start: start.agg(F.sum("outside_neighbours")).first()[0] or 0)
     while True:
         with working_tables():
@@ -49,7 +49,8 @@ def partition_network(edges: DataFrame, regions: int = REGIONS, slack_percent: i
             moves = _moves(state, neighbours, heads, [limit - sizes.get(region, 0) for region in range(regions)])
             if moves is None:
                 return state.drop("around")
-            state = surveyed(state.join(moves, "node", "left").selectExpr("node", "coalesce(to, region) AS region"))
+            moved = state.join(moves, "node", "left").selectExpr("node", "coalesce(to, region) AS region")
+            state = with_neighbours(moved)
 
 
 def _equal_parts(line: DataFrame, regions: int) -> DataFrame:
