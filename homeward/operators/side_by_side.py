@@ -44,7 +44,9 @@ def distance_columns(
 ) -> DataFrame:
     """One row per node, where each of the ``columns`` holds the search from the seeds with its value of ``key``."""
     starts = [F.expr(f"min(IF({key} = {value}, dist, NULL)) AS {name}") for name, value in columns.items()]
-    offers = {name: offer(name, str(value)) for name, value in columns.items()}
+    # Stamps tell which searches of a row have just improved, so the others need not offer again.
+    offering = "IF({0}_round = round, {0}, NULL)" if stamped else "{0}"
+    offers = {name: offer(offering.format(name), str(value)) for name, value in columns.items()}
     rule = Rule(cost=offers, keys=further_keys, separately=True, stamped=stamped)
     return propagate(network, seeds.groupBy(*rule.identity).agg(*starts), rule)
 
