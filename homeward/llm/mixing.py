@@ -71,12 +71,16 @@ class Mix:
         )
 
     def documents(self, position: str | None = None) -> DataFrame:
-        """The input rows, each as often as it is taken. ``position`` names a column for its place in the mix."""
+        """The input rows in the order of the mix, each as often as it is taken.
+
+        So any stretch of a table written from them has the target proportions, and the repeats of a document lie an
+        epoch apart. ``position`` names a column for each row's place in the mix.
+        """
         whole = F.struct(*map(column, self.docs.columns)).alias("document")
         distinct = self.docs.select(row_key(self.docs).alias("row"), whole).dropDuplicates(["row"])
         taken = KeySpread.measure(self.entries, ["row"]).join(self.schedule.select("row", "position"), distinct)
         document = F.col("document").withField(position, F.col("position")) if position else F.col("document")
-        return taken.select(document.alias("document")).select("document.*")
+        return taken.orderBy("position").select(document.alias("document")).select("document.*")
 
 
 def plan_mix(docs: DataFrame, weighting: Weighting, volume: float = 1.0, max_epochs: int = 1, seed: int = 0) -> Mix:
