@@ -17,23 +17,27 @@ from homeward.runtime.lineage import save_table
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Cut the ranking of ``docs`` at the share that the ranker expects to be junk. Equal texts share their fate."""
     return quality.keep_good(docs, queries.quality_ranker(Corpus(spark, sf_dir)))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep the documents that score below the decision score. Without confirmed toxic examples all are kept."""
     return toxicity.drop_toxic(docs, queries.toxicity_model(Corpus(spark, sf_dir)), queries.DECISION_SCORE)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep the row with the smallest id in each group, null ids last. All texts without words form one group."""
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A document appears once for each time that the mix takes it, under its own id."""
+    """The documents in the order of the mix. Each appears once for each time that it is taken, under its own id."""
     return queries.training_mix(docs).documents()
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """``(doc_id, ids, parity, round_trip, n_tokens)`` for every row, repeats included. Empty texts have no ids."""
     return queries.encoded(docs)
 
 
