@@ -2,15 +2,18 @@
 
 A host's pages share a few templates. Each page votes for the tag-and-class path of its best container, the votes are
 counted per host, and the pages are extracted again at the winning paths. A short article is thus still found on a page
-where some unmarked boilerplate is longer. Pages that have none of the winning paths use their own best container.
+where some unmarked boilerplate is longer. Votes cast with the same text count once, so boilerplate cannot win by
+standing on every page. Pages that have none of the winning paths use their own best container.
 
 Null and empty pages, and those with nothing but furniture, give an empty text. A page without a host in its URL gets
-no help from others. Every row votes and is extracted, repeats included, and tied paths rank alphabetically. Pages of
-any size are read whole. An empty table gives an empty result, and other columns are ignored.
+no help from others. Every row is extracted, repeats included, and tied paths rank alphabetically. Pages of any size
+are read whole. An empty table gives an empty result, and other columns are ignored.
 """
 
 from __future__ import annotations
 
+import zlib
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,13 +30,15 @@ MIN_VOTES, MIN_SHARE = 2, 0.25
 def host_paths(pages: DataFrame) -> DataFrame:
     """``(host, paths)``: the winning paths, best first, of each host whose pages ``(url, html)`` agree on any."""
 
-    @F.arrow_udf("string")
+    @F.arrow_udf("struct<path: string, digest: long>")
     def best_container(pages: pa.Array) -> pa.Array:
-        return pa.array([Containers(html.decode(errors="replace")).best_path() for html in utf8(pages)], pa.string())
+        found = (Containers(html.decode(errors="replace")).extract([]) for html in utf8(pages))
+        ballots = [(path, zlib.crc32(text.encode()) if path else None) for text, path in found]
+        return pa.array(ballots, pa.struct({"path": pa.string(), "digest": pa.int64()}))
 
-    # Counting the path leaves out abstentions without a filter, for which Spark would parse each page twice.
-    ballots = pages.select(_host("url").alias("host"), best_container("html").alias("path"))
-    tally = ballots.groupBy("host", "path").agg(F.count("path").alias("votes"))
+    # Counting the digests leaves out abstentions without a filter, for which Spark would parse each page twice.
+    ballots = pages.select(_host("url").alias("host"), best_container("html").alias("vote")).select("host", "vote.*")
+    tally = ballots.groupBy("host", "path").agg(F.count_distinct("digest").alias("votes"))
     ranking = Window.partitionBy("host").orderBy(F.desc("votes"), "path")
     return (
         tally.where(F.isnotnull("host") & (F.col("votes") >= MIN_VOTES))

@@ -45,26 +45,27 @@ class Containers:
         self._scores = self._score()
         self._paths = {self._tree.elements[0]: "body"}
 
-    def best_path(self) -> str | None:
-        """The path of the page's own best container, or None if it has no text outside its furniture."""
-        return self._path(self._best()) if self._scores else None
-
     def extract(self, winning_paths: Sequence[str]) -> tuple[str, str | None]:
-        """The text at the first of the paths that has any, else at the page's own best, and the path used."""
+        """The text at the first of the paths that has any, else at the page's own best, and the path used.
+
+        A page without text outside its furniture has no path.
+        """
         if not self._scores:
             return "", None
         for path in winning_paths:
             if found := [element for element in self._scores if self._path(element) == path]:
-                return self._text(max(found, key=self._scores.get)), path
-        return self._text(self._best()), self.best_path()
+                sections = _sections(max(found, key=self._scores.get), found)
+                return self._text(sections[0], sections[-1]), path
+        best = self._best()
+        return self._text(best, best), self._path(best)
 
     def _path(self, element: Element) -> str:
         if element not in self._paths:
             self._paths[element] = f"{self._path(element.parent)} {_step(element)}"[-MAX_PATH_CHARS:]
         return self._paths[element]
 
-    def _text(self, container: Element) -> str:
-        blocks = self._tree.blocks[container.start : container.end]
+    def _text(self, first: Element, last: Element) -> str:
+        blocks = self._tree.blocks[first.start : last.end]
         return "\n".join(block.text for block in blocks if block.owner not in self._furniture)
 
     def _best(self) -> Element:
@@ -76,7 +77,7 @@ class Containers:
             for other in self._tree.elements:
                 if other.parent is best.parent and other is not best and other not in self._furniture:
                     headline = other.tag in HEADINGS and other.start < best.start
-                    if headline or (_step(other) == _step(best) and _step(best) not in ("div", "td")):
+                    if headline or (_step(other) == _step(best) and _may_be_section(best)):
                         return best.parent
         return best
 
@@ -128,6 +129,16 @@ class Containers:
         return not FURNITURE_WORDS.isdisjoint(words - {"header"} if self._article[element] else words)
 
 
+def _sections(best: Element, alike: Sequence[Element]) -> list[Element]:
+    """Those of the containers with one path over which the article in ``best`` is spread, in page order."""
+    return [other for other in alike if other.parent is best.parent] if _may_be_section(best) else [best]
+
+
+def _may_be_section(element: Element) -> bool:
+    """An article is a whole, and a bare ``div`` or cell says nothing about what its siblings hold."""
+    return element.tag != "article" and _step(element) not in ("div", "td")
+
+
 def _step(element: Element) -> str:
     """An element's tag and sorted classes, without those that vary from page to page."""
     classes = element.attributes.get("class", "").lower().split()

@@ -13,7 +13,7 @@ from homeward.llm.corpus import PAGES
 from homeward.llm.main_text import extract_main_text, host_paths
 from homeward.llm.page_containers import Containers
 from homeward.runtime.lineage import literal_table
-from tests.comparison import in_order, rows_of
+from tests.comparison import in_order, plan_of, rows_of
 from tests.llm.corpora import prose, sample_rows, with_clashing_columns
 
 # All pages and hosts here are made up, and some are deliberately malformed.
@@ -62,7 +62,7 @@ def test_single_pages(page):
 def test_any_tag_soup_gives_trimmed_lines(parts):
     containers = Containers("".join(parts))
     text, path = containers.extract([])
-    assert path == containers.best_path() and (path is None) == (text == "")
+    assert path == containers.extract([path])[1] and (path is None) == (text == "")
     assert all(line and line == " ".join(line.split()) for line in text.splitlines())
 
 
@@ -96,6 +96,21 @@ def test_host_consensus_overrules_a_page(spark, salted, monkeypatch, broadcast_b
     assert rows_of(extract_main_text(table).drop("path")) == in_order(expected)
 
 
+def test_boilerplate_that_is_longer_on_most_pages_does_not_win(spark):
+    stories = [" ".join(prose(n, 200).split()) for n in range(3)] + [f"Brief {n}." for n in range(30)]
+    pages = [(n, "http://news.example", templated(n, story)) for n, story in enumerate(stories)]
+    table = literal_table(spark, pages, PAGES)
+    assert rows_of(extract_main_text(table).select("page_id", "text")) == list(enumerate(stories))
+    assert plan_of(host_paths(table)).count("ArrowEvalPython") == 1
+
+
+def test_a_winning_path_gives_all_sections_of_one_article():
+    sections = '<div class="y">One</div><h2>Two</h2><div class="ad">no</div><div class="y">Three, the longest</div>'
+    assert Containers(f"<div>no</div>{sections}<p>no").extract(["body div.y"])[0] == "One\nTwo\nThree, the longest"
+    for tag in ("article", "div"):
+        assert Containers(f"<{tag}>no</{tag}><{tag}>The story</{tag}>").extract([f"body {tag}"])[0] == "The story"
+
+
 def test_sample_pages_give_their_article_elements(spark, data_dir):
     expected = []
     for page_id, url, page in sample_rows(data_dir, "pages"):
