@@ -30,13 +30,17 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from homeward.llm.rows import attach
 from homeward.llm.warc_format import DIGEST_LABEL, REVISIT_PROFILE, pack, target_uri, unpack
 from homeward.runtime.folders import Folder, exactly
+from homeward.runtime.lineage import pin
 from homeward.runtime.settings import MAX_PARTITIONS
+from homeward.runtime.skew import lookup
 
 MIN_REVISIT_BYTES = 100
 FILE_BYTES = 1 << 30
 GZIP_LEVEL = 3
 # Records up to this far apart are fetched by one request of up to this size, and a task fetches about this much.
 MAX_GAP, MAX_REQUEST, TASK_BYTES = 256 << 10, 8 << 20, 256 << 20
+# One record may be asked for any number of times, so a request also serves only this many entries.
+MAX_REQUEST_ENTRIES = 1 << 15
 OUTPUT_BATCH_BYTES = 8 << 20
 
 _PAGE = {"page_id": pa.int64(), "url": pa.string()}
@@ -100,9 +104,21 @@ class Archive:
             entries = (entry for batch in batches for entry in batch.to_pylist())
             return _in_batches(_read_files(entries, uri, max_gap))
 
-        in_order = located.repartitionByRange(tasks, "file", "offset").sortWithinPartitions("file", "offset")
+        in_order = located.repartitionByRange(tasks, "file", "offset", "page_id").sortWithinPartitions("file", "offset")
         return in_order.mapInArrow(read_records, from_arrow_schema(RECORDS))
 
+    def pages(self, selected: DataFrame | None = None) -> DataFrame:
+        """``(page_id, url, html)`` as archived, for ``selected`` rows of the index, by default all.
+
+        A revisit gets the payload of its response, whether or not that is selected. A null page comes back empty.
+        """
+        holder = F.coalesce("refers_to", "record_id").alias("record_id")
+        wanted = pin((self.index if selected is None else selected).select(*_PAGE, holder))
+        responses = self.index.where("record_type = 'response'").groupBy("record_id")
+        places = responses.agg(F.min(F.struct("file", "offset", "length")).alias("place"))
+        records = self.read(pin(lookup(wanted, places, ["record_id"]).select(*_PAGE, "place.*")))
+        return records.select(*_PAGE, F.col("payload").cast("string").alias("html"))
+
     def _records_uri(self) -> str:
         uri = (Folder(self.spark, self.folder) / "records").uri()
         return "s3:" + uri.removeprefix("s3a:") if uri.startswith("s3a:") else uri
@@ -112,7 +128,8 @@ def coalesced(entries: Iterable[dict], max_gap: int, max_request: int = MAX_REQU
     """Runs of one file's index entries, sorted by offset, that are worth fetching by a single request."""
     run = []
     for entry in entries:
-        if run and (entry["offset"] - _end(run[-1]) > max_gap or _end(entry) - run[0]["offset"] > max_request):
+        too_far = run and (entry["offset"] - _end(run[-1]) > max_gap or _end(entry) - run[0]["offset"] > max_request)
+        if too_far or len(run) == MAX_REQUEST_ENTRIES:
             yield run
             run = []
         run.append(entry)
