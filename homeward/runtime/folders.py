@@ -71,6 +71,9 @@ class NewFolder(Folder):
     def remove(self) -> None:
         self._fs.delete(self._path, True)
 
+    def mark_incomplete(self) -> None:
+        self._fs.delete(self._path.suffix(f"/{SUCCESS_MARKER}"), False)
+
 
 def exactly(path: str) -> str:
     """The pattern that matches only ``path``. Spark's readers take paths as patterns; its writers do not."""
