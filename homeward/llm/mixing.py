@@ -19,8 +19,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from homeward.llm.rows import column, row_key, running_totals
+from homeward.llm.rows import column, row_key
 from homeward.runtime.lineage import pin
+from homeward.runtime.numbering import running_totals
 from homeward.runtime.skew import KeySpread
 
 WORD = r"[^\x20\x09-\x0D]+"

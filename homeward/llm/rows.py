@@ -1,11 +1,10 @@
-"""Telling rows apart, and sampling, joining and summing them, where ids may be null or repeated."""
+"""Telling rows apart, and sampling and joining them, where ids may be null or repeated."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from homeward.runtime.lineage import pin
@@ -52,20 +51,7 @@ def attach(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     return lookup(rows, table, [key], "left")
 
 
-def running_totals(rows: DataFrame, group: Sequence[str], order: Sequence[str], **amounts: Column) -> DataFrame:
-    """Add a column per amount: its sum over the rows of the same group up to and including this one.
-
-    The rows are range-sorted, so a group of any size is spread over many tasks. Each range adds its own rows
-    to the sum of the ranges before it, and only one row per range and group goes through a window of the group.
-    """
-    ranged = pin(
-        rows.repartitionByRange(*group, *order).withColumns(
-            {"_piece": F.struct(*group, F.spark_partition_id().alias("_range")), **amounts}
-        )
-    )
-    whole_group = Window.partitionBy(*[f"_piece.{name}" for name in group] or [F.lit(0)]).orderBy("_piece._range")
-    earlier = [(F.sum(F.sum(name)).over(whole_group) - F.sum(name)).alias(name) for name in amounts]
-    offsets = ranged.groupBy("_piece").agg(F.struct(*earlier).alias("_earlier"))
-    so_far = Window.partitionBy("_piece").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    totals = {name: F.sum(name).over(so_far) + F.col(f"_earlier.{name}") for name in amounts}
-    return ranged.join(offsets, "_piece").withColumns(totals).drop("_piece", "_earlier")
+def dealt_groups(rows: DataFrame, number: str, tasks: int) -> GroupedData:
+    """Group by a column that counts from 0. The groups are dealt to the tasks in turn, which a hash would not do."""
+    dealt = rows.withColumn("task", (F.col(number) % tasks).cast("int")).repartitionById(tasks, "task")
+    return dealt.groupBy("task", number)
