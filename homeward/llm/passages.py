@@ -1,12 +1,14 @@
 """Texts of any length, cut into passages so that a task's working memory stays bounded.
 
 A passage ends at white space, so no word is ever divided, and the passages of a text together are the whole text.
+The sizes below affect only speed and memory, never a result.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +19,8 @@ BUNDLE_PASSAGES = 512
 
 _BLANK = re.compile(rb"\s")
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
-_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+# The multipliers of the SplitMix64 generator.
+_MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 
 def utf8(texts: pa.Array) -> Iterator[bytes]:
@@ -38,11 +41,13 @@ def bundles(texts: Iterable[bytes]) -> Iterator[tuple[np.ndarray, list[bytes]]]:
     """Enough passages at a time to be worth array operations, with the number of the text that each is from."""
     owners, bundle, size = [], [], 0
     for number, text in enumerate(texts):
+        left = len(text)
         for passage in passages(text):
             owners.append(number)
             bundle.append(passage)
-            size += len(passage)
-            if size >= BUNDLE_BYTES or len(bundle) == BUNDLE_PASSAGES:
+            size, left = size + len(passage), left - len(passage)
+            ends_long_text = not left and len(passage) < len(text)
+            if size >= BUNDLE_BYTES or len(bundle) == BUNDLE_PASSAGES or ends_long_text:
                 yield np.array(owners), bundle
                 owners, bundle, size = [], [], 0
     if bundle:
@@ -50,35 +55,72 @@ def bundles(texts: Iterable[bytes]) -> Iterator[tuple[np.ndarray, list[bytes]]]:
 
 
 class Words:
-    """The words of a bundle, as arrays with one entry per word. Spaces and control characters separate words.
+    """The words of a bundle: what lies between spaces once its bytes are translated by the table ``spacing``.
 
     Attributes:
-        passage: The place of the word's passage in the bundle.
+        bytes: The translated bundle.
+        passage: For each word, the place of its passage in the bundle.
+        start: Its place in ``bytes``.
         length: Its number of bytes.
-        digest: A hash of its length and its first and last eight bytes.
     """
 
-    def __init__(self, bundle: list[bytes]):
-        padded = b" ".join([b"", *bundle, b" " * 8])
-        inside = np.frombuffer(padded, np.uint8) > ord(" ")
+    def __init__(self, bundle: list[bytes], spacing: bytes):
+        padded = b" ".join([b"", *bundle, b" " * 8]).translate(spacing)
+        self.bytes = np.frombuffer(padded, np.uint8)
+        self._eight_bytes_from = np.ndarray(len(padded) - 7, "<u8", padded, strides=1)
+        inside = self.bytes != ord(" ")
         borders = np.flatnonzero(inside[1:] != inside[:-1]) + 1
-        starts, ends = borders[::2], borders[1::2]
-        words_so_far = np.searchsorted(starts, np.cumsum([len(passage) + 1 for passage in bundle]))
+        self.start, self.length = borders[::2], borders[1::2] - borders[::2]
+        words_so_far = np.searchsorted(self.start, np.cumsum([len(passage) + 1 for passage in bundle]))
         self.passage = np.repeat(np.arange(len(bundle)), np.diff(words_so_far, prepend=0))
-        self.length = ends - starts
-        eight_bytes_from = np.ndarray(len(padded) - 7, "<u8", padded, strides=1)
-        self._head = eight_bytes_from[starts] & _LOW_BYTES[np.minimum(self.length, 8)]
-        tail = eight_bytes_from[np.maximum(ends - 8, 0)] * (self.length > 8)
-        self.digest = scramble(scramble(self._head) + tail + self.length.view(np.uint64))
 
-    def stem(self, chosen: np.ndarray, size: int) -> np.ndarray:
-        """A hash of the first ``size`` bytes, up to eight, of each chosen word."""
-        return scramble(scramble(self._head[chosen] & _LOW_BYTES[size]) - np.uint64(size))
+    def digests(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """A 64-bit hash of all bytes of each of these spans."""
+        hashes = self._first_eight(starts, lengths)
+        longer = np.flatnonzero(lengths > 8)
+        span, step = unroll((lengths[longer] - 1) // 8)
+        span, offset = longer[span], 8 * step + 8
+        later = self._first_eight(starts[span] + offset, lengths[span] - offset)
+        np.add.at(hashes, span, scramble(later + offset.view(np.uint64)))
+        return scramble(hashes + lengths.view(np.uint64))
+
+    def _first_eight(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        return scramble(self._eight_bytes_from[starts] & _LOW_BYTES.take(lengths, mode="clip"))
+
+
+class HashedWords(NamedTuple):
+    """All words of some whole texts, in order: the number of each word's text, its bytes, and their hash."""
+
+    text: np.ndarray
+    length: np.ndarray
+    digest: np.ndarray
+
+
+def hashed_words(texts: Iterable[bytes], spacing: bytes) -> Iterator[HashedWords]:
+    """The words of a few texts at a time. No text is divided, and those without words are left out."""
+    held = []
+    for owners, bundle in bundles(texts):
+        if held and held[-1].text[-1] != owners[0]:
+            yield HashedWords(*map(np.concatenate, zip(*held)))
+            held = []
+        words = Words(bundle, spacing)
+        if len(words.start):
+            held.append(HashedWords(owners[words.passage], words.length, words.digests(words.start, words.length)))
+    if held:
+        yield HashedWords(*map(np.concatenate, zip(*held)))
+
+
+def unroll(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every pair of a place in ``counts`` and a number below the count there, in order."""
+    places = np.repeat(np.arange(len(counts)), counts)
+    return places, np.arange(len(places)) - (np.cumsum(counts) - counts)[places]
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
-    mixed = values * _GOLDEN_RATIO
-    return mixed ^ (mixed >> np.uint64(29))
+    """A one-to-one mixing of unsigned 64-bit numbers."""
+    mixed = (values ^ (values >> np.uint64(30))) * _MIXERS[0]
+    mixed = (mixed ^ (mixed >> np.uint64(27))) * _MIXERS[1]
+    return mixed ^ (mixed >> np.uint64(31))
 
 
 def bucket(digests: np.ndarray, bits: int) -> np.ndarray:

@@ -6,7 +6,8 @@ differences of preferred and rejected documents (Bradley and Terry, "Rank Analys
 
 Only the text is an input of a score, and a null text is scored as an empty one. Every row is scored, repeats and rows
 without an id included, and equal texts are kept or rejected together. Preferences and labels with a null are ignored.
-Without any usable preference all documents tie and are kept.
+Without any usable preference all documents tie and are kept. Texts of any length are profiled whole, and an empty table
+gives an empty result.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from homeward.llm.descent import descend, logit, sigmoid
-from homeward.llm.rows import bounded_sample, texts_of
+from homeward.llm.rows import bounded_sample, column, texts_of
 from homeward.llm.text_profile import FEATURES, profiles
 from homeward.runtime.lineage import pin
 
@@ -91,9 +92,13 @@ def score_quality(
 
 
 def keep_good(docs: DataFrame, ranker: Ranker, reject_share: float | None = None) -> DataFrame:
-    """The rows that :func:`score_quality` passes, with all their columns. Texts are read twice and never shuffled."""
-    strength = ranker.strength("text")
-    return docs.where(strength > _cut(docs.select(strength.alias("strength")), ranker, reject_share))
+    """The rows that :func:`score_quality` passes, with all their columns.
+
+    Each text is profiled once and never shuffled: it waits beside its strength in a checkpoint until the cut is known.
+    """
+    whole = F.struct(*map(column, docs.columns)).alias("document")
+    ranked = pin(docs.select(whole, ranker.strength("text").alias("strength")))
+    return ranked.where(F.col("strength") > _cut(ranked, ranker, reject_share)).select("document.*")
 
 
 def _features(docs: DataFrame, sampled_ids: DataFrame) -> tuple[dict[int, int], np.ndarray]:

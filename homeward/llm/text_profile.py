@@ -7,7 +7,7 @@ import string
 import numpy as np
 import pyarrow as pa
 
-from homeward.llm.passages import Words, bucket, bundles, utf8
+from homeward.llm.passages import HashedWords, bucket, bundles, hashed_words, utf8
 
 # Bytes that are counted together. All others, the bytes of non-ASCII characters among them, form one more class.
 BYTE_CLASSES = (
@@ -39,6 +39,7 @@ FEATURES = 2 * _COUNTS + 1
 _CLASS_OF_BYTE = np.array(
     [next((at for at, held in enumerate(BYTE_CLASSES) if chr(byte) in held), len(BYTE_CLASSES)) for byte in range(256)]
 )
+_BLANK_CONTROLS = bytes(max(byte, ord(" ")) for byte in range(256))
 
 
 def profiles(texts: pa.Array) -> np.ndarray:
@@ -46,31 +47,32 @@ def profiles(texts: pa.Array) -> np.ndarray:
 
     The shares are those of the byte classes, of word lengths, of repeated words and word pairs, and of hashed words.
     """
-    counts = np.zeros((len(texts), _COUNTS), np.float32)
+    of_bytes, of_words = np.hsplit(np.zeros((len(texts), _COUNTS)), [_BYTE_COUNTS])
     for owners, bundle in bundles(utf8(texts)):
-        np.add.at(counts, owners, _counts(bundle))
-    of_bytes, of_words = counts[:, :_BYTE_COUNTS], counts[:, _BYTE_COUNTS:]
+        each_byte = np.array([np.bincount(np.frombuffer(passage, np.uint8), minlength=256) for passage in bundle])
+        np.add.at(of_bytes, owners, each_byte @ np.eye(_BYTE_COUNTS)[_CLASS_OF_BYTE])
+    for words in hashed_words(utf8(texts), _BLANK_CONTROLS):
+        opens = np.diff(words.text, prepend=-1) > 0
+        of_words[words.text[opens]] = _word_counts(words._replace(text=np.cumsum(opens) - 1))
     size, words = of_bytes.sum(axis=1, keepdims=True), of_words[:, :_LENGTH_COUNTS].sum(axis=1, keepdims=True)
     shares = np.hstack([of_bytes / (size + EXTRA_BYTES), of_words / (words + EXTRA_WORDS)])
-    return np.hstack([shares, np.sqrt(shares), np.log1p(words) / 10])
+    return np.hstack([shares, np.sqrt(shares), np.log1p(words) / 10]).astype(np.float32)
 
 
-def _counts(bundle: list[bytes]) -> np.ndarray:
-    words = Words(bundle)
+def _word_counts(words: HashedWords) -> np.ndarray:
+    texts = words.text[-1] + 1
 
     def histogram(values: np.ndarray, width: int) -> np.ndarray:
-        return np.bincount(words.passage * width + values, minlength=len(bundle) * width).reshape(-1, width)
+        return np.bincount(words.text * width + values, minlength=texts * width).reshape(-1, width)
 
     def same_as_previous(keys: np.ndarray) -> np.ndarray:
-        return np.bincount(keys[1:][keys[1:] == keys[:-1]] >> 48, minlength=len(bundle))[:, None]
+        return np.bincount(keys[1:][keys[1:] == keys[:-1]] >> 48, minlength=texts)[:, None]
 
-    each_byte = np.array([np.bincount(np.frombuffer(passage, np.uint8), minlength=256) for passage in bundle])
     length_class = np.searchsorted(WORD_LENGTHS, np.arange(WORD_LENGTHS[-1] + 2))
-    singles = words.passage << 48 | bucket(words.digest, 48)
-    pairs = (singles[:-1] ^ bucket(words.digest[1:], 47))[words.passage[:-1] == words.passage[1:]]
+    singles = words.text << 48 | bucket(words.digest, 48)
+    pairs = (singles[:-1] ^ bucket(words.digest[1:], 47))[words.text[:-1] == words.text[1:]]
     return np.hstack(
         [
-            each_byte @ np.eye(_BYTE_COUNTS)[_CLASS_OF_BYTE],
             histogram(length_class.take(words.length, mode="clip"), _LENGTH_COUNTS),
             *map(same_as_previous, (singles, np.sort(singles), np.sort(pairs))),
             histogram(bucket(words.digest, VOCABULARY_BITS), 1 << VOCABULARY_BITS),

@@ -5,42 +5,43 @@ on unlabelled text less ``prior`` times that on toxic text. A model that overfit
 is then pushed back (Kiryo, Niu, du Plessis and Sugiyama, "Positive-Unlabeled Learning with Non-Negative Risk
 Estimator", 2017).
 
-The model is linear in the counts of *terms*: hashed words, and their beginnings, which inflected forms share. Weights
-are never negative, so no word makes up for a toxic one. Only the text is an input of a score, and a null text is scored
-as an empty one. Every row is scored, repeats and rows without an id included. Without a confirmed example every
-score is 0.
+A *window* is two neighbouring stretches of :mod:`~homeward.llm.text_terms`, so windows overlap and cover the whole text.
+The evidence of a window is linear in its terms, and a text is as toxic as its worst window, in training too. Weights
+are never negative. So no amount of clean text makes up for a toxic paragraph.
+
+Only the text is an input of a score, and a null text is scored as an empty one. Every row is scored, repeats and rows
+without an id included. Without a confirmed example, as from an empty table, every score is 0.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from homeward.llm.descent import descend, logit, sigmoid
-from homeward.llm.passages import Words, bucket, bundles, utf8
 from homeward.llm.rows import bounded_sample, texts_of
+from homeward.llm.text_terms import STRETCH_BYTES, TERM_BITS, terms_of
 from homeward.runtime.lineage import pin
 
 MAX_CONFIRMED = 3_000
 MAX_UNLABELLED = 12_000
-VOCABULARY_SIZE = 2_048
 
-TERM_BITS = 22
-STEM_BYTES = (4, 5, 6, 7)
 # A term joins the vocabulary only if it lifts the chance of toxicity this far from the prior towards certainty.
 MIN_LIFT = 0.4
-# As evidence for that, a term counts up to this many times in one passage.
+# As evidence for that, a term counts up to this many times in one document.
 MAX_SIGHTINGS = 3
-RIDGE = 0.2
-# Counts are divided by this power of the text's length, measured against a text of ordinary length.
-LENGTH_POWER, EXTRA_WORDS, ORDINARY_WORDS = 0.75, 100, 300
+RIDGE = 0.3
+# In a text that does not fill a window, terms count for more, by this power of its length with some bytes added.
+LENGTH_POWER, EXTRA_BYTES = 0.75, 600
+# Weights are multiples of this, so that their sums are exact in any order.
+WEIGHT_STEP = 2.0**-16
 
-_BLANK_PUNCTUATION = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256))
+_STRETCH_BITS = 24
 
 
 @dataclass(frozen=True)
@@ -51,21 +52,24 @@ class ToxicityModel:
 
     def score(self, text: Column | str) -> Column:
         """From 0 to 1; higher means more likely toxic."""
-        terms, weights, bias = self.terms, self.weights, self.bias
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
-            weight_of = np.zeros(1 << TERM_BITS, np.float32)
-            weight_of[terms] = weights
-            totals, words = np.zeros(len(texts)), np.zeros(len(texts))
-            for owners, found in _terms(texts, words):
-                found_weights = weight_of[found]
-                hits = np.flatnonzero(found_weights)
-                np.add.at(totals, owners[hits], found_weights[hits])
-            return pa.array(sigmoid(totals * _length_factor(words) + bias))
+            return pa.array(self.scores(texts))
 
         return toxicity(text)
 
+    def scores(self, texts: pa.Array) -> np.ndarray:
+        weight_of, is_known = np.zeros(1 << TERM_BITS, np.float32), np.zeros(1 << TERM_BITS, bool)
+        weight_of[self.terms], is_known[self.terms] = self.weights, True
+        hits = [np.zeros((3, 0), np.int64)]
+        for found in terms_of(texts):
+            known = np.flatnonzero(is_known[found.term])
+            hits.append([column[known] for column in found])
+        text, stretch, term = np.hstack(hits)
+        evidence = _Windows(text, stretch, len(texts)).pool(weight_of[term])[0]
+        return sigmoid(evidence * _length_factor(pc.binary_length(texts).fill_null(0).to_numpy()) + self.bias)
+
 
 def fit_toxicity(
     docs: DataFrame,
@@ -78,22 +82,25 @@ def fit_toxicity(
     """Fit on bounded samples of ``docs`` and of those among them whose ``doc_id`` is in ``confirmed``.
 
     ``prior`` is the share of ``docs`` that is toxic. The samples hold at most ``max_unlabelled`` and
-    ``max_confirmed`` whole documents. Spark picks the ``VOCABULARY_SIZE`` most telling terms in them, and only
-    the counts of those are gathered for the fit.
+    ``max_confirmed`` whole documents. Spark finds every telling term in them, and only the counts of those are
+    gathered for the fit.
     """
     if not 0 <= prior <= 1:
         raise ValueError("prior must lie between 0 and 1")
     positives = bounded_sample(confirmed.select("doc_id").dropna(), max_confirmed, seed)
     unlabelled = bounded_sample(docs.select("doc_id").dropna(), max_unlabelled, seed)
     roles = positives.withColumn("positive", F.lit(True)).union(unlabelled.withColumn("positive", F.lit(False)))
-    counted = texts_of(docs, roles).select("doc_id", _term_counts("text").alias("counted"))
-    examples = pin(counted.join(F.broadcast(roles), "doc_id").select("doc_id", "positive", "counted.*"))
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).alias("bytes")
+    counted = texts_of(docs, roles).select("doc_id", size, _term_counts("text").alias("counted"))
+    examples = pin(counted.join(F.broadcast(roles), "doc_id").select("doc_id", "positive", "bytes", "counted.*"))
 
     sizes = dict(examples.groupBy("positive").count().collect())
     if len(sizes) < 2 or prior in (0, 1):
         return ToxicityModel(np.zeros(0, int), np.zeros(0), np.inf if len(sizes) == 2 and prior else -np.inf)
-    terms, evidence = _vocabulary(examples, sizes[True], sizes[False], prior)
-    weights, bias = _minimise_risk(_Sample.gather(examples, terms), evidence, prior)
+    vocabulary = pin(_vocabulary(examples, sizes[True], sizes[False], prior))
+    terms, evidence = (column.to_numpy() for column in vocabulary.toArrow().sort_by("term").columns)
+    weights, bias = _minimise_risk(_Sample.gather(examples, vocabulary, terms), evidence, prior)
+    weights = np.round(weights / WEIGHT_STEP) * WEIGHT_STEP
     return ToxicityModel(terms[weights > 0], weights[weights > 0], bias)
 
 
@@ -109,100 +116,107 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     return docs.where(model.score("text") < threshold)
 
 
-def _terms(texts: pa.Array, word_counts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Every occurrence of a term with the number of its text, a bundle at a time. Fills in ``word_counts``."""
-    for owners, bundle in bundles(utf8(texts)):
-        words = Words([_folded(passage).translate(_BLANK_PUNCTUATION) for passage in bundle])
-        np.add.at(word_counts, owners, np.bincount(words.passage, minlength=len(bundle)))
-        owner = owners[words.passage]
-        texts_found, digests = [owner], [words.digest]
-        for size in STEM_BYTES:
-            longer = np.flatnonzero(words.length > size)
-            texts_found.append(owner[longer])
-            digests.append(words.stem(longer, size))
-        yield np.concatenate(texts_found), bucket(np.concatenate(digests), TERM_BITS)
+class _Windows:
+    """The two windows in which each of some occurrences lies, given its text and its stretch."""
 
+    def __init__(self, text: np.ndarray, stretch: np.ndarray, texts: int):
+        first = text << _STRETCH_BITS | stretch
+        windows, self._window = np.unique(np.append(first, first + 1), return_inverse=True)
+        self._text, self._texts = windows >> _STRETCH_BITS, texts
 
-def _folded(passage: bytes) -> bytes:
-    return passage.lower() if passage.isascii() else passage.decode(errors="replace").casefold().encode()
+    def pool(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The greatest sum of values in a window of each text, and the derivative of that by each value."""
+        sums, greatest = np.bincount(self._window, np.tile(values, 2)), np.zeros(self._texts)
+        np.maximum.at(greatest, self._text, sums)
+        is_worst = sums > greatest[self._text] - 1e-9
+        shares = is_worst / np.bincount(self._text, is_worst)[self._text]
+        return greatest, shares[self._window].reshape(2, -1).sum(axis=0)
 
 
-def _length_factor(words: np.ndarray) -> np.ndarray:
-    return (ORDINARY_WORDS / (words + EXTRA_WORDS)) ** LENGTH_POWER
+def _length_factor(sizes: np.ndarray) -> np.ndarray:
+    return np.maximum((2 * STRETCH_BYTES + EXTRA_BYTES) / (sizes + EXTRA_BYTES), 1) ** LENGTH_POWER
 
 
 def _term_counts(text: str) -> Column:
-    @F.arrow_udf("struct<words: long, terms: array<int>, counts: array<int>>")
+    """The distinct ``terms`` of each text, and for each the stretch of every one of its occurrences."""
+
+    @F.arrow_udf("struct<terms: array<int>, stretches: array<array<int>>>")
     def term_counts(texts: pa.Array) -> pa.Array:
-        words, keys, counts = np.zeros(len(texts), np.int64), [np.zeros(0, np.int64)], [np.zeros(0, np.int32)]
-        for owners, found in _terms(texts, words):
-            distinct, times = np.unique(owners << TERM_BITS | found, return_counts=True)
-            keys.append(distinct)
-            counts.append(times.astype(np.int32))
-        keys = np.concatenate(keys)
-        offsets = np.searchsorted(keys, np.arange(len(texts) + 1) << TERM_BITS)
-        terms = (keys & (1 << TERM_BITS) - 1).astype(np.int32)
-        lists = [pa.ListArray.from_arrays(offsets, values) for values in (terms, np.concatenate(counts))]
-        return pa.StructArray.from_arrays([words, *lists], ["words", "terms", "counts"])
+        keys = [(found.text << TERM_BITS | found.term) << _STRETCH_BITS | found.stretch for found in terms_of(texts)]
+        keys = np.sort(np.concatenate([np.zeros(0, np.int64), *keys]))
+        starts = np.flatnonzero(np.diff(keys >> _STRETCH_BITS, prepend=-1))
+        text, terms = np.divmod(keys[starts] >> _STRETCH_BITS, 1 << TERM_BITS)
+        stretches = pa.ListArray.from_arrays(np.append(starts, len(keys)), np.int32(keys % (1 << _STRETCH_BITS)))
+        offsets = np.searchsorted(text, np.arange(len(texts) + 1))
+        lists = [pa.ListArray.from_arrays(offsets, values) for values in (terms.astype(np.int32), stretches)]
+        return pa.StructArray.from_arrays(lists, ["terms", "stretches"])
 
     return term_counts(text)
 
 
-def _vocabulary(examples: DataFrame, positives: int, unlabelled: int, prior: float) -> tuple[np.ndarray, np.ndarray]:
-    """The terms that toxic examples hold most surprisingly often, in order, and that surprise as a log likelihood."""
+def _each_term(examples: DataFrame) -> DataFrame:
+    return examples.selectExpr("doc_id", "positive", "inline(arrays_zip(terms, stretches)) AS (term, stretches)")
+
+
+def _vocabulary(examples: DataFrame, positives: int, unlabelled: int, prior: float) -> DataFrame:
+    """``(term, surprise)``: all terms that toxic examples hold surprisingly often, with that as a log likelihood."""
     seen, expected = F.col("seen"), (F.col("elsewhere") + 2) * positives / unlabelled
     surprise = seen * F.log(seen / expected) - seen + expected
-    best = (
-        examples.selectExpr("positive", "inline(arrays_zip(terms, counts)) AS (term, times)")
+    sightings = f"least(size(stretches), {MAX_SIGHTINGS})"
+    return (
+        _each_term(examples)
         .groupBy("term")
         .agg(
             F.count_if("positive").alias("witnesses"),
-            F.expr(f"sum(IF(positive, least(times, {MAX_SIGHTINGS}), 0)) AS seen"),
-            F.expr(f"sum(IF(positive, 0, least(times, {MAX_SIGHTINGS}))) AS elsewhere"),
+            F.expr(f"sum(IF(positive, {sightings}, 0)) AS seen"),
+            F.expr(f"sum(IF(positive, 0, {sightings})) AS elsewhere"),
         )
         .where((F.col("witnesses") > 1) & (prior * seen / expected >= prior + MIN_LIFT * (1 - prior)))
         .select("term", surprise.alias("surprise"))
-        .orderBy(F.desc("surprise"), "term")
-        .take(VOCABULARY_SIZE)
     )
-    terms, evidence = np.array(sorted(best)).reshape(-1, 2).T
-    return terms.astype(int), evidence
 
 
 @dataclass(frozen=True)
 class _Sample:
-    """A sparse matrix of examples by vocabulary terms, and which examples are confirmed toxic."""
+    """Which examples are confirmed toxic, and every occurrence in them of a term, by its ``slot`` in the vocabulary."""
 
     positive: np.ndarray
+    length_factor: np.ndarray
     example: np.ndarray
+    stretch: np.ndarray
     slot: np.ndarray
-    value: np.ndarray
 
     @classmethod
-    def gather(cls, examples: DataFrame, terms: np.ndarray) -> _Sample:
-        listed = ", ".join(map(str, [-1, *terms]))
-        held = F.expr(f"filter(arrays_zip(terms, counts), entry -> entry.terms IN ({listed})) AS held")
-        table = examples.select("doc_id", "positive", "words", held).toArrow()
-        table = table.sort_by([("doc_id", "ascending"), ("positive", "ascending")])
-        lists = table["held"].combine_chunks()
-        example, entries = lists.value_parent_indices().to_numpy(), lists.flatten()
-        value = entries.field("counts").to_numpy() * _length_factor(table["words"].to_numpy())[example]
-        return cls(table["positive"].to_numpy(), example, np.searchsorted(terms, entries.field("terms")), value)
+    def gather(cls, examples: DataFrame, vocabulary: DataFrame, terms: np.ndarray) -> _Sample:
+        """The vocabulary can be broadcast, since there are only ``2 ** TERM_BITS`` terms."""
+        known = _each_term(examples).join(F.broadcast(vocabulary), "term", "left_semi")
+        held = known.selectExpr("doc_id", "positive", "explode(stretches)", "term")
+        doc_id, positive, stretch, term = _sorted_columns(held)
+        ids, is_positive, sizes = _sorted_columns(examples.select("doc_id", "positive", "bytes"))
+        # A document may be an example twice, first as unlabelled and then as confirmed.
+        example = np.where(positive, np.searchsorted(ids, doc_id, "right") - 1, np.searchsorted(ids, doc_id))
+        return cls(is_positive, _length_factor(sizes), example, stretch, np.searchsorted(terms, term))
+
+
+def _sorted_columns(rows: DataFrame) -> list[np.ndarray]:
+    return [column.to_numpy() for column in rows.toArrow().sort_by([(name, "ascending") for name in rows.columns])]
 
 
 def _minimise_risk(sample: _Sample, evidence: np.ndarray, prior: float) -> tuple[np.ndarray, float]:
     """Term weights and a bias that minimise the non-negative risk under the sigmoid loss."""
     # Terms with little evidence learn slowly and pay a higher penalty for the same weight.
     pace = np.sqrt(evidence / evidence.max(initial=1e-9))
-    value, unlabelled = sample.value * pace[sample.slot], (~sample.positive).sum()
+    value, unlabelled = sample.length_factor[sample.example] * pace[sample.slot], (~sample.positive).sum()
+    windows = _Windows(sample.example, sample.stretch, len(sample.positive))
     toxic_mass = prior * sample.positive / sample.positive.sum()
     clean_mass = ~sample.positive / unlabelled - toxic_mass
 
     def gradient(parameters: np.ndarray) -> np.ndarray:
-        scores = sigmoid(np.bincount(sample.example, value * parameters[sample.slot], len(toxic_mass)) + parameters[-1])
+        worst, shares = windows.pool(value * parameters[sample.slot])
+        scores = sigmoid(worst + parameters[-1])
         overfitted = clean_mass @ scores < 0
         pull = scores * (1 - scores) * (-clean_mass if overfitted else clean_mass - toxic_mass)
-        on_terms = np.bincount(sample.slot, value * pull[sample.example], len(pace))
+        on_terms = np.bincount(sample.slot, shares * value * pull[sample.example], len(pace))
         return np.append(on_terms + RIDGE / unlabelled * parameters[:-1], pull.sum())
 
     zeros = np.zeros(len(pace))

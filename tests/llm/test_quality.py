@@ -1,20 +1,39 @@
 from __future__ import annotations
 
+import math
 import random
+import re
 import zlib
+from bisect import bisect_left
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from homeward.llm import quality, queries
+from homeward.llm import passages, quality, queries
 from homeward.llm.corpus import LABELS, Corpus
-from homeward.llm.text_profile import profiles
+from homeward.llm.descent import descend
+from homeward.llm.text_profile import BYTE_CLASSES, FEATURES, WORD_LENGTHS, profiles
 from homeward.runtime.lineage import literal_table
 from tests.comparison import in_order, rows_of
 from tests.llm.corpora import documents, junk, labelled_corpus, odd_documents, odd_texts, prose, with_clashing_columns
 
 
+def plain_profile(text):
+    data = (text or "").encode()
+    words = re.findall(rb"[^\x00-\x20]+", data)
+    of_bytes = [sum(data.count(character.encode()) for character in held) for held in BYTE_CLASSES]
+    lengths = np.bincount([bisect_left(WORD_LENGTHS, len(word)) for word in words], minlength=8)
+    pairs = list(pairwise(words))
+    repeats = [sum(one == other for one, other in pairs), len(words) - len(set(words)), len(pairs) - len(set(pairs))]
+    digests = [int(digest) for some in passages.hashed_words(words, bytes(range(256))) for digest in some.digest]
+    hashed = np.bincount([digest >> 57 for digest in digests], minlength=128)
+    shares = [count / (len(data) + 40) for count in [*of_bytes, len(data) - sum(of_bytes)]]
+    shares += [count / (len(words) + 8) for count in [*lengths, *repeats, *hashed]]
+    return np.array([*shares, *map(math.sqrt, shares), math.log1p(len(words)) / 10])
+
+
 @pytest.fixture(scope="module")
 def ranker(spark, labelled_dir):
     return queries.quality_ranker(Corpus(spark, labelled_dir))
@@ -70,3 +89,35 @@ def test_features_cover_the_whole_text_and_ignore_its_neighbours():
     together = profiles(pa.array(texts))
     assert np.array_equal(together, np.vstack([profiles(pa.array([text], pa.string())) for text in texts]))
     assert np.isfinite(together).all() and not np.array_equal(together[-1], together[-3])
+
+
+@pytest.mark.parametrize(("passage_bytes", "bundle_bytes"), [(1 << 16, 1 << 18), (300, 2_000)])
+def test_features_equal_plain_counts_however_texts_are_cut(monkeypatch, passage_bytes, bundle_bytes):
+    monkeypatch.setattr(passages, "PASSAGE_BYTES", passage_bytes)
+    monkeypatch.setattr(passages, "BUNDLE_BYTES", bundle_bytes)
+    ten_copies = " ".join(f"word{n % 9_000}" for n in range(90_000))
+    texts = [*odd_texts(), ten_copies, junk(1), "beginning-one-ending! beginning-two-ending!"]
+    assert profiles(pa.array(texts)) == pytest.approx(np.array(list(map(plain_profile, texts))), abs=1e-6)
+
+
+def test_fit_equals_logistic_loss_on_explicit_differences(spark):
+    texts = [junk(n) if n < 10 else prose(n, 30 + n) for n in range(30)]
+    pairs = [(good, bad) for good in range(10, 30) for bad in range(good % 2, 10, 2)] + [(3, 12), (20, 21), (21, 20)]
+    features = np.array(list(map(plain_profile, texts)))
+    differences = [features[winner] - features[loser] for winner, loser in pairs]
+
+    def gradient(weights):
+        slopes = [-difference / (1 + math.exp(difference @ weights)) for difference in differences]
+        return np.mean(slopes, axis=0) + quality.RIDGE / len(texts) * weights
+
+    expected, docs = descend(gradient, np.zeros(FEATURES), rate=0.5), documents(spark, list(enumerate(texts)))
+    fitted = quality.fit_on_preferences(docs, literal_table(spark, pairs, "winner long, loser long"))
+    assert fitted.weights == pytest.approx(expected, abs=0.01)
+    strengths = [row[1] for row in rows_of(quality.score_quality(docs, fitted))]
+    assert strengths == pytest.approx(features @ expected, abs=0.01)
+
+
+def test_filtering_profiles_each_text_once(spark, ranker, monkeypatch):
+    profiled = spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(quality, "profiles", lambda texts: profiled.add(len(texts)) or profiles(texts))
+    assert quality.keep_good(documents(spark, labelled_corpus(70)[0]), ranker).count() == 60 and profiled.value == 70

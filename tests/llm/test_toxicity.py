@@ -1,12 +1,17 @@
 from __future__ import annotations
 
+import math
 import zlib
+from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from homeward.llm import queries, toxicity
+from homeward.llm import passages, queries, toxicity
 from homeward.llm.corpus import Corpus
+from homeward.llm.descent import descend, logit, sigmoid
+from homeward.llm.text_terms import terms_of
 from homeward.runtime.lineage import literal_table
 from tests.comparison import rows_of
 from tests.llm.corpora import (
@@ -14,12 +19,64 @@ from tests.llm.corpora import (
     insulting,
     labelled_corpus,
     odd_documents,
+    odd_texts,
     prose,
     with_clashing_columns,
     write_corpus,
 )
 
 
+def occurrences(text):
+    """The stretch and term of every occurrence in one text."""
+    return sorted(pair for found in terms_of(pa.array([text], pa.string())) for pair in zip(found.stretch, found.term))
+
+
+def plain_windows(text, vocabulary):
+    """A row of scaled term counts for each window that holds any, or else one of zeros."""
+    windows = defaultdict(Counter)
+    for stretch, term in occurrences(text):
+        for window in (stretch, stretch + 1) * (term in vocabulary):
+            windows[window][term] += 1
+    factor = max(1, 2_648 / (len(text.encode()) + 600)) ** 0.75
+    return factor * np.array([[counts[term] for term in vocabulary] for counts in windows.values() or [Counter()]])
+
+
+def plain_fit(toxic, unlabelled, prior, non_negative=True):
+    """Weights by term and the bias, from the three risks written out one by one."""
+    held = {text: Counter(term for _, term in occurrences(text)) for text in toxic + unlabelled}
+    surprise = {}
+    for term in sorted({term for text in toxic for term in held[text]}):
+        seen, elsewhere = (sum(min(held[text][term], 3) for text in texts) for texts in (toxic, unlabelled))
+        expected = (elsewhere + 2) * len(toxic) / len(unlabelled)
+        if sum(term in held[text] for text in toxic) > 1 and prior * seen / expected >= prior + 0.4 * (1 - prior):
+            surprise[term] = seen * math.log(seen / expected) - seen + expected
+    pace = np.sqrt(np.array(list(surprise.values())) / max(surprise.values()))
+    windows = {text: plain_windows(text, surprise) * pace for text in held}
+
+    def risk_as_clean(texts, parameters):
+        risk, slope = 0, 0
+        for text in texts:
+            sums = windows[text] @ parameters[:-1]
+            score, worst = sigmoid(sums.max() + parameters[-1]), windows[text][sums > sums.max() - 1e-9].mean(axis=0)
+            risk, slope = risk + score, slope + score * (1 - score) * np.append(worst, 1)
+        return risk / len(texts), slope / len(texts)
+
+    def gradient(parameters):
+        toxic_risk, toxic_slope = risk_as_clean(toxic, parameters)
+        mixed_risk, mixed_slope = risk_as_clean(unlabelled, parameters)
+        clean_slope, penalty = mixed_slope - prior * toxic_slope, toxicity.RIDGE / len(unlabelled) * parameters[:-1]
+        overfitted = non_negative and mixed_risk - prior * toxic_risk < 0
+        return (-clean_slope if overfitted else clean_slope - prior * toxic_slope) + np.append(penalty, 0)
+
+    fitted = descend(gradient, np.append(0 * pace, logit(prior)), 0.1, np.append(0 * pace, -np.inf))
+    return dict(zip(surprise, fitted[:-1] * pace)), fitted[-1]
+
+
+def fit_on_first(spark, texts, confirmed, prior):
+    ids = literal_table(spark, [(n,) for n in range(confirmed)], "doc_id long")
+    return toxicity.fit_toxicity(documents(spark, list(enumerate(texts))), ids, prior)
+
+
 @pytest.fixture(scope="module")
 def model(spark, labelled_dir):
     return queries.toxicity_model(Corpus(spark, labelled_dir))
@@ -53,7 +110,7 @@ def test_toxic_documents_among_the_unlabelled_are_found(spark):
 
 
 def test_odd_rows_are_scored_and_clean_ones_kept(spark, model):
-    toxic = [(None, insulting(prose(1), 1).upper()), (7, prose(2, 60_000) + " (zorkface), blurgh!" * 100)]
+    toxic = [(None, insulting(prose(1), 1).upper()), (7, prose(2, 60_000) + " (zorkface), blurgh!" * 2)]
     docs = with_clashing_columns(documents(spark, odd_documents() + toxic))
     scores = [row[0] for row in docs.select(model.score("text")).collect()]
     assert scores[0] == scores[1] and all(0 <= score <= 1 for score in scores) and min(scores[-2:]) > 0.9
@@ -71,3 +128,45 @@ def test_one_confirmed_example_teaches_no_terms(spark):
     docs = documents(spark, labelled_corpus(20)[0])
     fitted = toxicity.fit_toxicity(docs, literal_table(spark, [(9,)], "doc_id long"), prior=0.1)
     assert len(fitted.terms) == 0 and toxicity.drop_toxic(docs, fitted).count() == 20
+
+
+def test_fit_equals_a_plain_one_but_only_with_the_correction(spark):
+    texts = [insulting(prose(n, 150 * (1 + n % 4)), n) if n < 16 else prose(n, 150 * (1 + n % 4)) for n in range(48)]
+    fitted = fit_on_first(spark, texts, confirmed=8, prior=0.4)
+    weights, bias = plain_fit(texts[:8], texts, 0.4)
+    found = dict.fromkeys(weights, 0.0) | dict(zip(fitted.terms, fitted.weights))
+    assert found == pytest.approx(weights, abs=1e-3) and fitted.bias == pytest.approx(bias, abs=1e-3)
+    scores = [sigmoid((plain_windows(text, weights) @ list(weights.values())).max() + bias) for text in texts]
+    assert fitted.scores(pa.array(texts)) == pytest.approx(scores, abs=1e-3)
+    assert found != pytest.approx(plain_fit(texts[:8], texts, 0.4, non_negative=False)[0], abs=0.05)
+
+
+def test_one_toxic_paragraph_shows_anywhere_in_a_long_text(model):
+    clean, paragraph = prose(3, 20_000), insulting(prose(4, 60), 4)
+    texts = [f"{clean[:cut]} {paragraph} {clean[cut:]}" for cut in (0, 900, 65_400, len(clean))]
+    *toxic, without = model.scores(pa.array([*texts, clean]))
+    assert min(toxic) > 0.5 and without < queries.DECISION_SCORE
+
+
+def test_every_telling_term_reaches_the_fit(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "_minimise_risk", lambda sample, *_: (np.bincount(sample.slot), 0.0))
+    insults = " ".join(f"{n}x" for n in range(5_000))
+    fitted = fit_on_first(spark, [" ".join([insults] * 3)] * 2 + ["clean"] * 6, confirmed=2, prior=0.25)
+    assert set(fitted.terms) == {term for _, term in occurrences(insults)}
+
+
+def test_insults_are_found_in_text_without_spaces(spark, model):
+    # Random strings of Chinese characters, with two more of them as the made-up insult.
+    texts = ["".join(chr(0x4E00 + zlib.crc32(f"{n} {at}".encode()) % 300) for at in range(80)) for n in range(120)]
+    texts = [text[:n] + "\u9f98\u9f99" + text[n:] if n < 30 else text for n, text in enumerate(texts)]
+    scores = fit_on_first(spark, texts, confirmed=15, prior=0.25).scores(pa.array(texts))
+    assert np.array_equal(scores > 0.5, np.arange(120) < 30)
+    assert model.scores(pa.array([insulting(prose(5, 40), 5).replace(" ", "")]))[0] > 0.5
+
+
+def test_terms_do_not_depend_on_passages_and_cover_every_byte(monkeypatch):
+    texts = [*odd_texts()[:-2], prose(1, 3_000).upper(), "a" * 8 + "friend" + "z" * 8, "a" * 8 + "blurgh" + "z" * 8]
+    whole = list(map(occurrences, texts))
+    monkeypatch.setattr(passages, "PASSAGE_BYTES", 100)
+    monkeypatch.setattr(passages, "BUNDLE_BYTES", 700)
+    assert list(map(occurrences, texts)) == whole and whole[-1] != whole[-2]
