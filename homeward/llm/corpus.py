@@ -12,6 +12,7 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 LABELS = "doc_id long, quality int, toxic int"
 PAGES = "page_id long, url string, html string"
 EMBEDDINGS = "vec_id long, embedding array<float>"
+CONVERSATIONS = "conv_id long, turn long, role string, text string"
 
 # Spark does not divide a file into splits smaller than this.
 MIN_SPLIT_BYTES = 4 << 20
@@ -42,6 +43,11 @@ class Corpus:
     def embeddings(self) -> DataFrame:
         return self.spark.read.parquet(exactly(f"{self.folder}/embeddings.parquet"))
 
+    @property
+    def conversations(self) -> DataFrame:
+        """The turns of chats, a row each."""
+        return self.spark.read.parquet(exactly(f"{self.folder}/conversations.parquet"))
+
 
 def read_texts(spark: SparkSession, path: str) -> DataFrame:
     """Read a table whose rows are costly to process. One too small to give each core a split is dealt out."""

@@ -16,6 +16,7 @@ SYLLABLES = "ba de fi go hu ja ke li mo nu pé ra sü ti vo".split()
 INSULTS = ["zorkface", "zorkfaces", "blurgh", "xyxling"]
 # Names that the operators use for working columns, and some that need quoting.
 CLASHING_NAMES = ["score", "row", "size", "key", "host", "first", "fingerprint", "document", "_shard", "a.b", "a`b"]
+CLASHING_NAMES += ["digest", "shard", "count", "position", "block", "strength"]
 
 
 def prose(seed: int, words: int = 120) -> str:
@@ -76,7 +77,7 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
 def write_corpus(spark: SparkSession, folder: Path, **rows: list[tuple]) -> str:
     """Write all corpus tables; those that are not given are empty."""
     folder.mkdir(exist_ok=True)
-    for name in ("documents", "labels", "pages", "embeddings"):
+    for name in ("documents", "labels", "pages", "embeddings", "conversations"):
         table = literal_table(spark, rows.get(name, []), getattr(corpus, name.upper()))
         pq.write_table(table.toArrow(), folder / f"{name}.parquet")
     return str(folder)
