@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homeward.llm import licenses, main_text, mixing, pieces, quality, simhash, top_k, toxicity
+from homeward.llm import collocations, jaccard, licenses, main_text, mixing, pieces, quality, simhash, top_k, toxicity
 from homeward.llm.corpus import Corpus
 from homeward.llm.warc import MIN_REVISIT_BYTES, Archive
 from homeward.runtime.folders import scratch_folder
@@ -19,6 +21,7 @@ QUALITY_FOLD, TOXICITY_FOLD = (0, 5), (2, 4)
 MIX_WEIGHTS, MIX_VOLUME, MIX_EPOCHS = (5, 2, 1), 1.5, 2
 VECTOR_SCALE, QUERY_SPACING, NEIGHBOURS = 256, 50, 5
 WATCHED_PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
+PHRASES_PER_LANGUAGE = 2_000
 
 
 def in_fold(fold: int, folds: int) -> Column:
@@ -140,6 +143,45 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of five-word shingles, and the smallest id that links of 80% similarity lead to."""
+    return jaccard.similar_groups(Corpus(spark, data_dir).documents)
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's strongest phrases: how often they (a) and their parts (l, r) occur among all its words (n)."""
+    mined = collocations.mine_collocations(Corpus(spark, data_dir).documents)
+    return collocations.strongest(mined, PHRASES_PER_LANGUAGE).selectExpr(
+        "lang", "bigint(rank)", "phrase", "count AS a", "left_count AS l", "right_count AS r", "total AS n", "score"
+    )
+
+
+PHRASE_COLLOCATIONS_SQL = rf"""
+WITH pieces AS (
+  SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(unnest(regexp_split_to_array(
+    translate(text, '{string.ascii_uppercase}', '{string.ascii_lowercase}'),
+    '[.,;:!?\x0A-\x0D]')), '[^\x20\x09]+') AS words
+  FROM documents),
+totals AS (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang),
+occurrences AS (
+  SELECT lang, unnest([words[start : start + size - 1] FOR start IN range(1, len(words) - size + 2)]) AS words
+  FROM pieces, range(1, {collocations.MAX_WORDS} + 1) sizes(size)),
+frequent AS (SELECT lang, words, count(*) AS a FROM occurrences GROUP BY ALL HAVING a >= {collocations.MIN_COUNT}),
+weakest AS (
+  SELECT p.lang, array_to_string(p.words, ' ') AS phrase, p.a, head.a AS l, rest.a AS r, n,
+    (1000::HUGEINT * p.a * n // (head.a::HUGEINT * rest.a))::BIGINT AS score
+  FROM (SELECT *, unnest(range(1, len(words))) AS cut FROM frequent) p JOIN totals USING (lang)
+  JOIN frequent head ON head.lang = p.lang AND head.words = p.words[: cut]
+  JOIN frequent rest ON rest.lang = p.lang AND rest.words = p.words[cut + 1 :]
+  QUALIFY row_number() OVER (PARTITION BY p.lang, p.words ORDER BY score, cut) = 1)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+  phrase, a, l, r, n, score
+FROM weakest p WHERE NOT EXISTS (
+  FROM weakest longer WHERE longer.lang = p.lang AND longer.a = p.a AND longer.phrase <> p.phrase
+    AND contains(' ' || longer.phrase || ' ', ' ' || p.phrase || ' '))
+QUALIFY rank <= {PHRASES_PER_LANGUAGE}"""
+
+
 def _predictions(scores: DataFrame, held_out_fold: tuple[int, int]) -> DataFrame:
     predicted = (F.col("score") >= DECISION_SCORE).cast("int")
     return scores.select("doc_id", in_fold(*held_out_fold).alias("held_out"), "score", predicted.alias("predicted"))

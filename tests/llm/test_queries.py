@@ -17,8 +17,14 @@ QUERIES = [
     queries.page_texts,
     queries.archived_pages,
     queries.license_findings,
+    queries.similar_documents,
+    queries.phrase_collocations,
 ]
-STATEMENTS = {queries.nearest_vectors: queries.NEAREST_VECTORS_SQL, queries.archived_pages: queries.ARCHIVED_PAGES_SQL}
+STATEMENTS = {
+    queries.nearest_vectors: queries.NEAREST_VECTORS_SQL,
+    queries.archived_pages: queries.ARCHIVED_PAGES_SQL,
+    queries.phrase_collocations: queries.PHRASE_COLLOCATIONS_SQL,
+}
 
 
 @pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
@@ -28,8 +34,9 @@ def test_empty_tables_give_empty_results(spark, tmp_path, query):
 
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 def test_query_equals_its_statement(spark, data_dir, tmp_path, query):
-    tables = {name: sample_rows(data_dir, name) for name in ("pages", "embeddings")}
+    tables = {name: sample_rows(data_dir, name) for name in ("pages", "embeddings", "documents")}
     with_copies = {name: [*rows, (9000,), (9050, *rows[0][1:])] for name, rows in tables.items()}
+    with_copies["documents"] += [(9100, "One two three four five six; two three, É É É\n" * 120)]
     result = query(spark, write_corpus(spark, tmp_path, **with_copies))
     with duckdb.connect() as connection:
         for name in tables:
