@@ -1,75 +1,115 @@
 """Extract the article of each web page, using what the pages of a host agree on.
 
-A host's pages share a few templates. Each page votes for the tag-and-class path of its best container, the votes are
-counted per host, and the pages are extracted again at the winning paths. A short article is thus still found on a page
-where some unmarked boilerplate is longer. Votes cast with the same text count once, so boilerplate cannot win by
-standing on every page. Pages that have none of the winning paths use their own best container.
-
-Null and empty pages, and those with nothing but furniture, give an empty text. A page without a host in its URL gets
-no help from others. Every row is extracted, repeats included, and tied paths rank alphabetically. Pages of any size
-are read whole. An empty table gives an empty result, and other columns are ignored.
+A host's pages share templates. Each page votes for the tag-and-class path of its best container, the votes are counted
+per host, and each page is extracted again at that of its paths which has won most often where it occurs. A short
+article is thus still found on a page where some unmarked boilerplate is longer. The same count finds the furniture
+inside articles: suspect elements whose text stands at the same path in many of them. Pages with the same article count
+once, so boilerplate cannot win by standing on every page, and copies do not turn an article into furniture.
+
+Null and empty pages, and those with nothing but furniture, give an empty text. A page without a host in its URL, or
+without a winning path, uses its own best container, which also wins ties. Every row is extracted, repeats included.
+Pages of any size and depth are read whole, and a host may have any number of templates. An empty table gives an empty
+result, and other columns are ignored.
 """
 
 from __future__ import annotations
 
-import zlib
-
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from homeward.llm.page_containers import Containers
 from homeward.llm.passages import utf8
 from homeward.llm.rows import attach
+from homeward.runtime.lineage import frees_tables, store
+from homeward.runtime.skew import lookup
 
-MAX_WINNERS = 3
-# A path wins only with this many votes, and this share of the votes for the host's leading path.
-MIN_VOTES, MIN_SHARE = 2, 0.25
-
-
-def host_paths(pages: DataFrame) -> DataFrame:
-    """``(host, paths)``: the winning paths, best first, of each host whose pages ``(url, html)`` agree on any."""
-
-    @F.arrow_udf("struct<path: string, digest: long>")
-    def best_container(pages: pa.Array) -> pa.Array:
-        found = (Containers(html.decode(errors="replace")).extract([]) for html in utf8(pages))
-        ballots = [(path, zlib.crc32(text.encode()) if path else None) for text, path in found]
-        return pa.array(ballots, pa.struct({"path": pa.string(), "digest": pa.int64()}))
-
-    # Counting the digests leaves out abstentions without a filter, for which Spark would parse each page twice.
-    ballots = pages.select(_host("url").alias("host"), best_container("html").alias("vote")).select("host", "vote.*")
-    tally = ballots.groupBy("host", "path").agg(F.count_distinct("digest").alias("votes"))
-    ranking = Window.partitionBy("host").orderBy(F.desc("votes"), "path")
-    return (
-        tally.where(F.isnotnull("host") & (F.col("votes") >= MIN_VOTES))
-        .withColumn("place", F.row_number().over(ranking))
-        .where(F.col("place") <= MAX_WINNERS)
-        .groupBy("host")
-        .agg(F.array_sort(F.collect_list(F.struct("place", "votes", "path"))).alias("ranked"))
-        .selectExpr("host", f"filter(ranked, winner -> winner.votes >= {MIN_SHARE} * ranked[0].votes).path AS paths")
-    )
+# A path wins with this many votes, if they are this share of the articles on whose pages it occurs.
+MIN_VOTES, MIN_VOTE_SHARE = 2, 0.25
+# A suspect is furniture if it is in this many articles, and they are this share of those at their path.
+MIN_REPEATS, MIN_REPEAT_SHARE = 3, 0.5
+
+_KEYS = pa.list_(pa.int64())
+_BALLOT = pa.struct({"article": pa.int64(), "vote": pa.int64(), "paths": _KEYS, "suspects": _KEYS})
 
 
-def extract_main_text(pages: DataFrame, winners: DataFrame | None = None) -> DataFrame:
+def extract_main_text(pages: DataFrame, agreed: DataFrame | None = None) -> DataFrame:
     """``(page_id, url, text, path)`` per row, where ``path`` names the container that the text is from.
 
-    The text has a line per block, with character references decoded and white space squeezed. ``winners`` may be a
-    stored result of :func:`host_paths`, for instance from an earlier crawl.
+    The text has a line per block, with character references decoded and white space squeezed. ``agreed`` may be a
+    stored result of :func:`host_consensus`, for instance from an earlier crawl.
     """
 
     @F.arrow_udf("struct<text: string, path: string>")
-    def article(pages: pa.Array, winning_paths: pa.Array) -> pa.Array:
+    def article(pages: pa.Array, winners: pa.Array, furniture: pa.Array) -> pa.Array:
         extracted = (
-            Containers(html.decode(errors="replace")).extract(paths or [])
-            for html, paths in zip(utf8(pages), winning_paths.to_pylist())
+            Containers(html.decode(errors="replace")).extract(winner, repeated or ())
+            for html, winner, repeated in zip(utf8(pages), winners.to_pylist(), furniture.to_pylist())
         )
         return pa.array(extracted, pa.struct({"text": pa.string(), "path": pa.string()}), size=len(pages))
 
-    hosted = pages.select("page_id", "url", "html", _host("url").alias("host"))
-    advised = attach(hosted, (host_paths(pages) if winners is None else winners).select("host", "paths"), "host")
-    return advised.select("page_id", "url", article("html", "paths").alias("found")).select("page_id", "url", "found.*")
+    advised = attach(pages.select("page_id", "url", "html", _page()), _corrections(pages, agreed), "page")
+    found = article("html", "winner", "furniture").alias("found")
+    return advised.select("page_id", "url", found).select("page_id", "url", "found.*")
+
+
+@frees_tables
+def host_consensus(pages: DataFrame) -> DataFrame:
+    """``(host, key, is_path, articles, share)`` for the winning paths and the furniture of ``(url, html)``."""
+    return _tally(_ballots(pages))
+
+
+@frees_tables
+def _corrections(pages: DataFrame, agreed: DataFrame | None) -> DataFrame:
+    """``(page, winner, furniture)`` for just those pages that their host tells something new."""
+    ballots = _ballots(pages)
+    agreed = store(_tally(ballots)) if agreed is None else agreed
+    asked = ballots.select("page", "host", "vote", F.explode(F.concat("paths", "suspects")).alias("key"))
+    answers = lookup(asked, agreed, ["host", "key"]).groupBy("page", "vote")
+    advice = answers.agg(
+        F.expr("max(IF(is_path, (share, articles, key = vote, key), NULL)).key AS winner"),
+        F.expr("collect_set(IF(is_path, NULL, key)) AS furniture"),
+    )
+    return advice.where("winner <> vote OR size(furniture) > 0").drop("vote")
+
+
+def _ballots(pages: DataFrame) -> DataFrame:
+    @F.arrow_udf(from_arrow_type(_BALLOT))
+    def ballot(pages: pa.Array) -> pa.Array:
+        return pa.array([Containers(html.decode(errors="replace")).ballot() for html in utf8(pages)], _BALLOT)
+
+    hosted = pages.select(_host().alias("host"), _page(), "html").where("host IS NOT NULL")
+    # Abstentions are left out only after storing, since Spark would parse each page once more for a filter.
+    cast = store(hosted.select("host", "page", ballot("html").alias("ballot")).select("host", "page", "ballot.*"))
+    return cast.where("article IS NOT NULL")
+
+
+def _tally(ballots: DataFrame) -> DataFrame:
+    paths = store(
+        ballots.select("host", "article", "vote", F.explode("paths").alias("key"))
+        .groupBy("host", "key", "article")
+        .agg(F.expr("max(key = vote) AS won"))
+        .groupBy("host", "key")
+        .agg(F.expr("true AS is_path"), F.expr("count_if(won) AS articles"), F.expr("avg(int(won)) AS share"))
+        .where(F.col("articles") >= MIN_VOTES)
+    )
+    repeats = store(
+        ballots.select("host", "article", "vote", F.explode("suspects").alias("key"))
+        .groupBy("host", "vote", "key")
+        .agg(F.count_distinct("article").alias("articles"))
+        .where(F.col("articles") >= MIN_REPEATS)
+    )
+    furniture = lookup(repeats, paths.selectExpr("host", "key AS vote", "articles AS votes"), ["host", "vote"])
+    furniture = furniture.selectExpr("host", "key", "false AS is_path", "articles", "articles / votes AS share")
+    return paths.where(F.col("share") >= MIN_VOTE_SHARE).union(furniture.where(F.col("share") >= MIN_REPEAT_SHARE))
+
+
+def _page() -> Column:
+    """Rows with the same URL and markup get the same advice, and are known by this number."""
+    return F.xxhash64("url", "html").alias("page")
 
 
-def _host(url: str) -> Column:
-    host = F.regexp_extract(url, r"^\s*(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]/]*\]|[^/?#:\s]+)", 1)
+def _host() -> Column:
+    host = F.regexp_extract("url", r"^\s*(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]/]*\]|[^/?#:\s]+)", 1)
     return F.nullif(F.lower(host), F.lit(""))

@@ -1,146 +1,215 @@
-"""Scoring the containers of one page as the place of its article, and naming them by generalised paths."""
+"""Scoring the containers of one page as the place of its article, and telling the article from its furniture.
+
+A block earns its characters outside links for the containers around it. Names only lower that credit, since layouts
+wrap whole articles in elements called "sidebar-layout" or in a form. So nothing around the chosen container is ever
+dropped. Within it, an element goes if its tag or role says that it is furniture, or if its name says that and nothing
+else. One that is merely suspect goes only on further evidence: it is mostly links, or the host repeats its text.
+"""
 
 from __future__ import annotations
 
-import re
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Collection, Iterator
+from functools import reduce
+from itertools import accumulate
+from typing import NamedTuple
+
+from xxhash import xxh64_intdigest
 
+from homeward.llm.page_names import Naming, naming, path_step
 from homeward.llm.page_tree import HEADINGS, Element, PageTree, is_hidden
 
 CONTAINERS = frozenset("article body center div form main section td".split())
-# Tags, ARIA roles, and words in class names or ids, that mark the furniture around an article.
+# Tags and ARIA roles that declare furniture.
 FURNITURE_TAGS = frozenset("aside dialog footer header menu nav search".split())
 FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search toolbar".split()
 )
-FURNITURE_WORDS = frozenset(
-    "ad ads adsense advert adverts advertisement advertising banner breadcrumb breadcrumbs byline comment commentlist"
-    " comments consent cookie cookies copyright disclaimer discussion footer gdpr header login masthead menu modal nav"
-    " navbar navigation newsletter notice pager pagination popup promo recommended related replies reply respond share"
-    " sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
-)
 # A container gets this much of the credit that a container within it has earned.
 INHERITED = 0.85
-# A list or container with this many links, which make up this share of its text, is a menu.
+# Text counts this many times within an article element, under a hint, and in a named place or a form.
+ARTICLE_WEIGHT, HINT_WEIGHT, PLACE_WEIGHT = 4, 0.8, 0.05
+# With less prose than this, a named place is never taken for the article.
+MIN_PLACE_CHARS = 200
+# An element with this many links, which make up this share of its text, is a list of links. A table is none.
 MENU_LINKS, MENU_SHARE = 3, 0.7
-# A container with a longer path is known by the end of it.
-MAX_PATH_CHARS = 1_000
+# A box that has a name, but no telling one, is suspect from this length on. Shorter ones are often labels.
+MIN_BOX_CHARS = 40
 
-# Names such as "has-sidebar" or "tag-social" say something about an element, not what it is.
-_DESCRIBING = re.compile(r"(has|is|no|with|without|tag|category|author)[-_]", re.I)
-_NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_SERIAL_NUMBER = re.compile(r"\d\D*\d")
 
+class Ballot(NamedTuple):
+    """What a page tells its host, all by their keys.
 
-class Containers:
-    """The containers of a page with their scores. A block earns its characters outside links for those around it."""
+    Attributes:
+        article: Its text, as the page would extract it alone.
+        vote: The path of that text.
+        paths: Those of all its containers that have text.
+        suspects: The suspect elements within the article, each by its path and text.
+    """
+
+    article: int
+    vote: int
+    paths: list[int]
+    suspects: list[int]
 
+
+def path_key(path: str) -> int:
+    """The number by which a path of any length is known. It is built up step by step."""
+    return reduce(lambda parent, step: _key(step, parent), path.split(" "), 0)
+
+
+class Containers:
     def __init__(self, html: str):
-        self._tree = PageTree(html)
-        self._article: dict[Element | None, Element | None] = {None: None}
-        for element in self._tree.elements:
+        tree = PageTree(html)
+        self._elements, self._blocks = tree.elements, tree.blocks
+        self._steps, self._keys, self._article = {}, {None: 0}, {None: None}
+        for element in self._elements:
+            self._steps[element] = path_step(element.tag, element.attributes) if element.attributes else element.tag
+            self._keys[element] = _key(self._steps[element], self._keys[element.parent])
             self._article[element] = element if element.tag == "article" else self._article[element.parent]
-        self._furniture = self._find_furniture()
+        self._weights, self._suspects = self._judge()
         self._scores = self._score()
-        self._paths = {self._tree.elements[0]: "body"}
 
-    def extract(self, winning_paths: Sequence[str]) -> tuple[str, str | None]:
-        """The text at the first of the paths that has any, else at the page's own best, and the path used.
+    def extract(self, winning_path: int | None = None, repeated: Collection[int] = ()) -> tuple[str, str | None]:
+        """The text at the winning path if it has any, else at the page's own best, and the path used.
 
-        A page without text outside its furniture has no path.
+        ``repeated`` has the keys of the suspects that are furniture. A page without any other text has no path.
         """
         if not self._scores:
             return "", None
-        for path in winning_paths:
-            if found := [element for element in self._scores if self._path(element) == path]:
-                sections = _sections(max(found, key=self._scores.get), found)
-                return self._text(sections[0], sections[-1]), path
+        found = [element for element in self._scores if self._keys[element] == winning_path]
+        sections = self._sections(found) if found else [self._best()]
+        text, steps, element = self._text(sections, frozenset(repeated)), [], sections[0]
+        while element:
+            steps.append(self._steps[element])
+            element = element.parent
+        return text, " ".join(reversed(steps)) if text else None
+
+    def ballot(self) -> Ballot | None:
+        if not self._scores:
+            return None
         best = self._best()
-        return self._text(best, best), self._path(best)
-
-    def _path(self, element: Element) -> str:
-        if element not in self._paths:
-            self._paths[element] = f"{self._path(element.parent)} {_step(element)}"[-MAX_PATH_CHARS:]
-        return self._paths[element]
-
-    def _text(self, first: Element, last: Element) -> str:
-        blocks = self._tree.blocks[first.start : last.end]
-        return "\n".join(block.text for block in blocks if block.owner not in self._furniture)
+        # Every page has a body, so that path says nothing about a template.
+        paths = {self._keys[element] for element in self._scores if element.parent or element is best}
+        suspects = set(self._suspect_keys(self._within([best])).values())
+        return Ballot(_key(self._text([best], ())), self._keys[best], sorted(paths), sorted(suspects))
+
+    def _text(self, sections: list[Element], repeated: Collection[int]) -> str:
+        kept = self._within(sections)
+        if repeated:
+            kept = self._within(sections, {box for box, key in self._suspect_keys(kept).items() if key in repeated})
+        blocks = self._blocks[sections[0].start : sections[-1].end]
+        return "\n".join(block.text for block in blocks if block.owner in kept or block.owner is sections[0].parent)
+
+    def _within(self, sections: list[Element], dropped: Collection[Element] = ()) -> set[Element]:
+        """The sections, what lies between them, and all within those but for the furniture."""
+        kept, first, last = set(sections), sections[0], sections[-1]
+        for element in self._elements:
+            is_between = element.parent is first.parent and first.end <= element.start < last.start
+            if (is_between or element.parent in kept) and self._weights[element] >= HINT_WEIGHT:
+                if element not in dropped:
+                    kept.add(element)
+        return kept
+
+    def _suspect_keys(self, kept: set[Element]) -> dict[Element, int]:
+        """The suspects among the kept elements. One that holds most of their text is the article's body."""
+        if not (boxes := [box for box in self._suspects & kept if box.parent in kept]):
+            return {}
+        chars = list(accumulate((len(block.text) * (block.owner in kept) for block in self._blocks), initial=0))
+        sums = list(accumulate((_key(block.text) for block in self._blocks), initial=0))
+        lesser = (box for box in boxes if 0 < 2 * (chars[box.end] - chars[box.start]) <= chars[-1])
+        return {box: _key(str(sums[box.end] - sums[box.start]), self._keys[box]) for box in lesser}
+
+    def _sections(self, alike: list[Element]) -> list[Element]:
+        """Those of the containers with one path over which the best one's article is spread, in page order."""
+        best = max(alike, key=self._scores.get)
+        return [other for other in alike if other.parent is best.parent] if self._may_be_section(best) else [best]
+
+    def _may_be_section(self, element: Element) -> bool:
+        """An article is a whole, and a bare ``div`` or cell says nothing about what its siblings hold."""
+        return element.tag != "article" and self._steps[element] not in ("div", "td")
 
     def _best(self) -> Element:
         """The highest score, widened to the whole of which it is only the body or one section."""
         best = max(self._scores, key=self._scores.get)
-        if self._article[best]:
+        wholes = list(self._wholes(best))
+        if self._article[best] in wholes:
             return self._article[best]
-        if best.parent in self._scores:
-            for other in self._tree.elements:
-                if other.parent is best.parent and other is not best and other not in self._furniture:
+        if best.parent in self._scores and best.parent in wholes:
+            for other in self._elements:
+                if other.parent is best.parent and other is not best and self._weights[other] >= HINT_WEIGHT:
                     headline = other.tag in HEADINGS and other.start < best.start
-                    if headline or (_step(other) == _step(best) and _may_be_section(best)):
+                    if headline or (self._steps[other] == self._steps[best] and self._may_be_section(best)):
                         return best.parent
         return best
 
+    def _wholes(self, element: Element) -> Iterator[Element]:
+        """An element, and those around it whose text would include its own."""
+        yield element
+        while element.parent and self._weights[element] >= HINT_WEIGHT:
+            yield (element := element.parent)
+
     def _score(self) -> dict[Element, float]:
-        credit = Counter()
-        for block in self._tree.blocks:
-            if block.owner not in self._furniture:
-                credit[block.owner] += max(len(block.text) - block.link_chars, 1)
-        for element in reversed(self._tree.elements):
-            credit[element.parent] += credit[element] * (INHERITED if element.tag in CONTAINERS else 1)
-        return {e: credit[e] for e in self._tree.elements if e.tag in CONTAINERS and credit[e]}
-
-    def _find_furniture(self) -> set[Element]:
-        chars, link_chars, links, holds_core = Counter(), Counter(), Counter(), set()
-        for block in self._tree.blocks:
-            chars[block.owner] += len(block.text)
-            link_chars[block.owner] += block.link_chars
+        weight, credit = {None: 1}, Counter()
+        for element in self._elements:
+            weight[element] = min(weight[element.parent], self._weights[element])
+        # A page that marks its article outside all furniture has none elsewhere, even if that one is empty.
+        is_marked = any(element.tag in ("article", "main") and weight[element] == 1 for element in self._elements)
+        for block in self._blocks:
+            if weight[block.owner] >= (HINT_WEIGHT if is_marked else PLACE_WEIGHT):
+                bonus = ARTICLE_WEIGHT if self._article[block.owner] else 1
+                credit[block.owner] += bonus * weight[block.owner] * max(len(block.text) - block.link_chars, 1)
+        for element in reversed(self._elements):
+            if element in credit and self._weights[element] >= HINT_WEIGHT:
+                credit[element.parent] += credit[element] * (INHERITED if element.tag in CONTAINERS else 1)
+        return {element: credit[element] for element in self._elements if element.tag in CONTAINERS and credit[element]}
+
+    def _judge(self) -> tuple[dict[Element, float], set[Element]]:
+        """How much the text in each element counts on the element's own account, and which elements are suspect."""
+        chars = list(accumulate((len(block.text) for block in self._blocks), initial=0))
+        link_chars = list(accumulate((block.link_chars for block in self._blocks), initial=0))
+        links, holding = Counter(), {"main": set(), "h1": set(), "article": set()}
+        for block in self._blocks:
             links[block.owner] += block.links
-        for element in reversed(self._tree.elements):
-            for total in (chars, link_chars, links):
-                total[element.parent] = total.get(element.parent, 0) + total.get(element, 0)
-            if element.tag in ("main", "h1") or element in holds_core:
-                holds_core.update((element, element.parent))
-
-        furniture = set()
-        for element in self._tree.elements[1:]:
-            if element.parent in furniture or self._declared_furniture(element):
-                furniture.add(element)
-            elif element.tag != "p" and links[element] >= MENU_LINKS and element not in holds_core:
-                if link_chars[element] >= MENU_SHARE * chars[element]:
-                    furniture.add(element)
-            # A form or a name is only a hint: layouts also wrap the whole article in such elements.
-            wraps_article = element in holds_core and 3 * (chars[element] - link_chars[element]) > chars[None]
-            if element not in furniture and not wraps_article and self._hinted_furniture(element):
-                furniture.add(element)
-        return furniture
-
-    def _declared_furniture(self, element: Element) -> bool:
+        for element in reversed(self._elements):
+            if element.tag not in ("td", "th"):
+                links[element.parent] += links[element]
+            holder = element
+            while element.tag in holding and holder and holder not in holding[element.tag]:
+                holding[element.tag].add(holder)
+                holder = holder.parent
+
+        weights, suspects = {self._elements[0]: 1}, set()
+        for element in self._elements[1:]:
+            size, article = chars[element.end] - chars[element.start], self._article[element.parent]
+            prose = size - (link_chars[element.end] - link_chars[element.start])
+            mostly_links = prose <= (1 - MENU_SHARE) * size
+            is_list = element.tag != "p" and links[element] >= MENU_LINKS and mostly_links
+            # The id of a heading is usually made from its text.
+            attributes = element.attributes | {"id": ""} if element.tag in HEADINGS else element.attributes
+            name = max(naming(attributes) if attributes else Naming.NONE, Naming.PLACE * (element.tag == "form"))
+            has_main, has_article = element in holding["main"], element in holding["article"]
+            has_headline = element in holding["h1"] and (has_article or article or 3 * prose > chars[-1])
+            if self._is_declared_furniture(element) and not has_main:
+                weights[element] = 0
+            elif has_main or has_headline or (has_article and name < Naming.EXTRA and not is_list):
+                weights[element] = HINT_WEIGHT if name else 1
+            elif name == Naming.EXTRA or (name and mostly_links):
+                weights[element] = 0
+            elif name == Naming.PLACE:
+                weights[element] = PLACE_WEIGHT * (prose >= MIN_PLACE_CHARS or element.tag == "form")
+            elif is_list and not (article and article.start < element.start):
+                weights[element] = 0
+            else:
+                weights[element] = HINT_WEIGHT if name else 1
+                if name or is_list or (element.tag in CONTAINERS and attributes and size >= MIN_BOX_CHARS):
+                    suspects.add(element)
+        return weights, suspects
+
+    def _is_declared_furniture(self, element: Element) -> bool:
         by_tag = element.tag in FURNITURE_TAGS and not (element.tag == "header" and self._article[element])
         return by_tag or element.attributes.get("role") in FURNITURE_ROLES or is_hidden(element.attributes)
 
-    def _hinted_furniture(self, element: Element) -> bool:
-        if element.tag == "form" or not element.attributes:
-            return element.tag == "form"
-        # The id of a heading is usually made from its text.
-        names = element.attributes.get("class", "").split()
-        names += [] if element.tag in HEADINGS else [element.attributes.get("id", "")]
-        words = {word.lower() for name in names if not _DESCRIBING.match(name) for word in _NAME_WORDS.findall(name)}
-        return not FURNITURE_WORDS.isdisjoint(words - {"header"} if self._article[element] else words)
-
-
-def _sections(best: Element, alike: Sequence[Element]) -> list[Element]:
-    """Those of the containers with one path over which the article in ``best`` is spread, in page order."""
-    return [other for other in alike if other.parent is best.parent] if _may_be_section(best) else [best]
-
-
-def _may_be_section(element: Element) -> bool:
-    """An article is a whole, and a bare ``div`` or cell says nothing about what its siblings hold."""
-    return element.tag != "article" and _step(element) not in ("div", "td")
-
 
-def _step(element: Element) -> str:
-    """An element's tag and sorted classes, without those that vary from page to page."""
-    classes = element.attributes.get("class", "").lower().split()
-    lasting = {name for name in classes if not _DESCRIBING.match(name) and not _SERIAL_NUMBER.search(name)}
-    return ".".join([element.tag, *sorted(lasting)])
+def _key(text: str, seed: int = 0) -> int:
+    return xxh64_intdigest(text.encode(errors="replace"), seed) >> 1

@@ -1,22 +1,26 @@
-"""A forgiving reading of HTML as blocks of text within a tree of elements, in time linear in the page."""
+"""A forgiving reading of HTML as blocks of text within a tree of elements of any depth, in time linear in the page."""
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
 from typing import NamedTuple
 
-# Element kinds of the HTML standard, by the way in which they are parsed.
+from homeward.llm.page_names import names_advert
+
+# Element kinds of the HTML standard, by the way in which they are parsed. Any other element is inline.
 VOID = frozenset("area base br col embed frame hr img input link meta param source track wbr".split())
 RAW_TEXT = frozenset("iframe noembed noframes noscript script style textarea title".split())
-INLINE = frozenset(
-    "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr picture q rb rp rt ruby s samp"
-    " small source span strike strong sub sup time tt u var wbr".split()
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+BLOCKS = HEADINGS | frozenset(
+    "address article aside blockquote br caption center dd details dialog dir div dl dt fieldset figcaption figure"
+    " footer form header hgroup hr legend li main menu nav ol option p pre search section summary table tbody td tfoot"
+    " th thead tr ul".split()
 )
 # These hold no prose, but may stand in the middle of a sentence.
 EMBEDDED = frozenset("audio button canvas embed input link map meta object select svg template video".split())
-HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # The open elements that a start tag ends. Any block also ends a paragraph.
 ENDED_BY = {
     "li": {"li"},
@@ -28,8 +32,6 @@ ENDED_BY = {
     "option": {"option"},
     **dict.fromkeys(HEADINGS, HEADINGS),
 }
-# Deeper elements become siblings, as in a browser. Their text is kept.
-MAX_DEPTH = 256
 
 _MARKUP = re.compile(
     r"""<(/?)([a-zA-Z][^\s/>]*)((?:=\s*"[^"]*"|=\s*'[^']*'|[^>=]+|=)*)>?|<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?/][^>]*>?""",
@@ -44,13 +46,13 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
 @dataclass(eq=False)
 class Element:
-    """An element and the range of the page's blocks that lie within it."""
+    """A block-level element and the range of the page's blocks that lie within it."""
 
     tag: str
-    parent: Element | None = None
+    parent: Element | None = field(default=None, repr=False)
     attributes: dict[str, str] = field(default_factory=dict)
     start: int = 0
-    end: int | None = None
+    end: int = 0
 
 
 class Block(NamedTuple):
@@ -61,14 +63,14 @@ class Block(NamedTuple):
 
 
 class PageTree:
-    """The block-level ``elements`` of a page, parents first, and its visible ``blocks`` in page order."""
+    """The ``elements`` of a page, parents first, and its visible ``blocks`` in page order, without inline adverts."""
 
     def __init__(self, html: str):
         self.elements, self.blocks = [Element("body")], []
-        self._open = self.elements[:]
+        self._open, self._open_tags = self.elements[:], Counter()
         self._parts, self._link_chars, self._links, self._in_link = [], 0, 0, False
-        # The open tags from the outermost one whose content is not shown as text.
-        self._muted: list[str] = []
+        # The outermost open tag whose content is not text, and how many of each tag are open from there on.
+        self._muted_by, self._muted_tags = None, Counter()
         at = int(html.startswith("\ufeff"))
         while match := _MARKUP.search(html, at):
             if match.start() > at:
@@ -86,49 +88,55 @@ class PageTree:
                 self._start_tag(tag, attributes)
         self._add_text(html[at:])
         self._end_block()
+        while self._open:
+            self._close()
 
     def _add_text(self, text: str) -> None:
-        if not self._muted:
+        if not self._muted_by:
             self._parts.append(unescape(_OVERLONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
             self._link_chars += self._in_link and len(self._parts[-1].strip())
 
     def _start_tag(self, tag: str, written: str) -> None:
         attributes = {name.lower(): "".join(value) for name, *value in reversed(_ATTRIBUTE.findall(written))}
-        has_content = tag not in VOID and not (tag in EMBEDDED and written.endswith("/"))
-        if self._muted:
-            if has_content and not written.endswith("/") and len(self._muted) < MAX_DEPTH:
-                self._muted.append(tag)
-        elif tag in INLINE or tag in EMBEDDED:
-            if has_content and (tag in EMBEDDED or is_hidden(attributes)):
-                self._muted = [tag]
-            elif tag == "a":
-                self._in_link = "href" in attributes
-                self._links += self._in_link
-        else:
+        has_content = tag not in VOID and (tag in BLOCKS or not written.endswith("/"))
+        if tag == self._open[-1].tag == "p" and self._muted_by not in EMBEDDED:
+            self._muted_by = None
+        if self._muted_by:
+            self._muted_tags[tag] += has_content
+        elif tag in BLOCKS:
             self._end_block()
-            while self._open[-1].tag == "p" or self._open[-1].tag in ENDED_BY.get(tag, ()):
-                self._close(len(self._open) - 1)
+            while tag != "br" and (self._open[-1].tag == "p" or self._open[-1].tag in ENDED_BY.get(tag, ())):
+                self._close()
             if has_content:
-                self._close(MAX_DEPTH)
                 self._open.append(Element(tag, self._open[-1], attributes, len(self.blocks)))
+                self._open_tags[tag] += 1
                 self.elements.append(self._open[-1])
+        elif has_content and (tag in EMBEDDED or (attributes and (is_hidden(attributes) or names_advert(attributes)))):
+            self._muted_by, self._muted_tags = tag, Counter([tag])
+        elif tag == "a":
+            self._in_link = "href" in attributes
+            self._links += self._in_link
 
     def _end_tag(self, tag: str) -> None:
-        if tag in self._muted:
-            del self._muted[-1 - self._muted[::-1].index(tag) :]
+        if self._muted_by and self._muted_tags[tag]:
+            self._muted_tags[tag] -= 1
+            if not self._muted_tags[self._muted_by]:
+                self._muted_by = None
         elif tag == "a":
             self._in_link = False
-        elif tag not in INLINE and tag not in EMBEDDED:
-            depth = next((at for at in range(len(self._open) - 1, 0, -1) if self._open[at].tag == tag), None)
-            if depth or tag in ("p", "br"):
-                self._end_block()
-            if depth:
-                self._close(depth)
-                self._muted = []
-
-    def _close(self, depth: int) -> None:
-        while len(self._open) > depth:
-            self._open.pop().end = len(self.blocks)
+        elif self._open_tags.get(tag):
+            self._end_block()
+            while self._close() != tag:
+                pass
+            self._muted_by = None
+        elif tag in ("p", "br"):
+            self._end_block()
+
+    def _close(self) -> str:
+        element = self._open.pop()
+        element.end = len(self.blocks)
+        self._open_tags[element.tag] -= 1
+        return element.tag
 
     def _end_block(self) -> None:
         if self._parts:

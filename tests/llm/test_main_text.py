@@ -1,19 +1,21 @@
 from __future__ import annotations
 
 import html
+import random
 import re
 import time
+from collections import defaultdict
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from homeward.llm import queries, rows
+from homeward.llm import main_text, queries, rows
 from homeward.llm.corpus import PAGES
-from homeward.llm.main_text import extract_main_text, host_paths
-from homeward.llm.page_containers import Containers
+from homeward.llm.main_text import extract_main_text, host_consensus
+from homeward.llm.page_containers import Containers, path_key
 from homeward.runtime.lineage import literal_table
-from tests.comparison import in_order, plan_of, rows_of
+from tests.comparison import in_order, rows_of
 from tests.llm.corpora import prose, sample_rows, with_clashing_columns
 
 # All pages and hosts here are made up, and some are deliberately malformed.
@@ -44,42 +46,75 @@ CASES = {
     "<article><p>Kept<svg><title>no</title><path d='M0'/></svg> whole<script>never closed <p>no": "Kept whole",
     "<article><p><a href='/'>Only a link</a></p><p>&amp;lt; once</p></article>": "Only a link\n&lt; once",
     "<div>" * 5000 + "deep": "deep",
+    "<div>" * 300 + "<nav>Menu</nav><p>Deep</p><footer>End</footer>": "Deep",
+    "<div class='ad'>Buy now</div><div id='footer'>Imprint</div>": "",
+    f"<div class='sidebar'>{'Much to say. ' * 30}</div><article></article>": "",
+    "<article><p>One <span class='ad'>never closed<p>Two</article>": "One\nTwo",
 }
+READERS = "<div class='comments'><p>{0}<p>{0}<p>{0}</div>"
+NAMES = "<table><tr><td><a href='/a'>Ann Lee</a><td><a href='/b'>Bo Ray</a><td><a href='/c'>Cy Fox</a><td>7</table>"
+# Layouts whose names or shapes mislead, and the text of each around its story.
+LAYOUTS = {
+    "<div class='content sidebar-right'><article><h2>Title</h2><p>{0}": "Title\n{0}",
+    "<form id='aspnetForm'><div><article><h2>Title</h2><p>{0}</article></div></form><div>Imprint</div>": "Title\n{0}",
+    "<form><div><h2>Title</h2><p>{0}</div></form>": "Title\n{0}",
+    "<div class='sidebar'><h2>Title</h2><p>{0}</div>": "Title\n{0}",
+    "<article class='post comments-open'><h2>Title</h2><p>{0}": "Title\n{0}",
+    "<div class='sidebar-layout'><article><h1>Title</h1><p>{0}</article></div>" + READERS: "Title\n{0}",
+    "<div class='sidebar-layout'><article><h1>Title</h1><p>{0}</article>" + READERS: "Title\n{0}",
+    "<main><article><h1>Title</h1><div class='elementor-widget-container'><p>{0}": "Title\n{0}",
+    "<article><p>{0}<section id='social-impact'><h2>Impact</h2><p>{0}</section></article>": "{0}\nImpact\n{0}",
+    "<article><p>{0}<div class='scroll'>" + NAMES + "</div></article>": "{0}\nAnn Lee\nBo Ray\nCy Fox\n7",
+    "<article><p>{0} <span class='advert'>BUY NOW</span> End.</p></article>": "{0} End.",
+    "<article><p>one <x-tip>two</x-tip> three</p><p>{0}</article>": "one two three\n{0}",
+    "<article><pre>x = 1 <span class='comment'># one</span></pre><p>{0}</article>": "x = 1 # one\n{0}",
+    "<header>Never closed<main><p>{0}</main>": "{0}",
+}
+
+
+def story(seed: int, words: int = 200) -> str:
+    return " ".join(prose(seed, words).split())
+
+
+def extracted(spark, pages):
+    """The texts of ``(host, html)`` pages."""
+    table = literal_table(spark, [(n, f"http://{host}.example", page) for n, (host, page) in enumerate(pages)], PAGES)
+    return [row[2] for row in rows_of(extract_main_text(table))]
 
 
-def templated(number: int, story: str) -> str:
+def templated(number: int, text: str) -> str:
     blurb = "The same long blurb about this site stands on every page."
-    return f'<div class="x"><p>{blurb}</p></div><div class="y n{1000 + number}"><p>{story}</p></div>'
+    return f'<div class="x"><p>{blurb}</p></div><div class="y n{1000 + number}"><p>{text}</p></div>'
 
 
 @pytest.mark.parametrize("page", CASES, ids=range(len(CASES)))
 def test_single_pages(page):
-    assert Containers(page).extract([])[0] == CASES[page]
+    assert Containers(page).extract()[0] == CASES[page]
 
 
 @settings(max_examples=400, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.sampled_from(re.findall(r"<[^>]*>|&\S+;", FURNISHED) + [*"<>/\"'= a", "&#" + "9" * 5000])))
 def test_any_tag_soup_gives_trimmed_lines(parts):
     containers = Containers("".join(parts))
-    text, path = containers.extract([])
-    assert path == containers.extract([path])[1] and (path is None) == (text == "")
+    text, path = containers.extract()
+    assert path == containers.extract(path_key(path or ""))[1] and (path is None) == (text == "")
     assert all(line and line == " ".join(line.split()) for line in text.splitlines())
 
 
 @pytest.mark.parametrize("piece", ["<a ", "<a b='", '<a b="c> ', "<!--", "</b>", "<p><b>x", "<div>x", "<a = ", "<svg>"])
 def test_hostile_markup_takes_linear_time(piece):
     start = time.process_time()
-    Containers(piece * 40_000).extract(["body div"])
+    Containers(piece * 40_000).extract(path_key("body div"))
     assert time.process_time() - start < 10
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
 def test_host_consensus_overrules_a_page(spark, salted, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(rows, "MAX_BROADCAST_BYTES", broadcast_bytes)
-    stories = [" ".join(prose(n, 200).split()) for n in range(9)] + ["Brief."]
-    expected = [(n, f"https://News.example:80/{n}", story) for n, story in enumerate(stories)]
-    pages = [(n, url, templated(n, story)) for n, url, story in expected]
-    alone = Containers(pages[-1][2]).extract([])[0]
+    stories = [story(n) for n in range(9)] + ["Brief."]
+    expected = [(n, f"https://News.example:80/{n}", text) for n, text in enumerate(stories)]
+    pages = [(n, url, templated(n, text)) for n, url, text in expected]
+    alone = Containers(pages[-1][2]).extract()[0]
     assert "blurb" in alone
     for page_id, url, page, text in [
         (20, "//news.example/other", "<article>Another template</article>", "Another template"),
@@ -92,23 +127,79 @@ def test_host_consensus_overrules_a_page(spark, salted, monkeypatch, broadcast_b
         pages.append((page_id, url, page))
         expected.append((page_id, url, text))
     table = with_clashing_columns(literal_table(spark, pages, PAGES))
-    assert rows_of(host_paths(table)) == [("news.example", ["body div.y"])]
+    assert rows_of(host_consensus(table)) == [("news.example", path_key("body div.y"), True, 9, 0.9)]
     assert rows_of(extract_main_text(table).drop("path")) == in_order(expected)
 
 
-def test_boilerplate_that_is_longer_on_most_pages_does_not_win(spark):
-    stories = [" ".join(prose(n, 200).split()) for n in range(3)] + [f"Brief {n}." for n in range(30)]
-    pages = [(n, "http://news.example", templated(n, story)) for n, story in enumerate(stories)]
+def test_boilerplate_that_is_longer_on_most_pages_does_not_win(spark, monkeypatch):
+    parsed = spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(main_text, "Containers", lambda page: parsed.add(1) or Containers(page))
+    stories = [story(n) for n in range(3)] + [f"Brief {n}." for n in range(30)]
+    pages = [(n, "http://news.example", templated(n, text)) for n, text in enumerate(stories)]
     table = literal_table(spark, pages, PAGES)
     assert rows_of(extract_main_text(table).select("page_id", "text")) == list(enumerate(stories))
-    assert plan_of(host_paths(table)).count("ArrowEvalPython") == 1
+    assert parsed.value == 2 * len(pages)
+    later_crawl = extract_main_text(table.where("page_id = 20"), agreed=host_consensus(table))
+    assert rows_of(later_crawl.select("text")) == [(stories[20],)]
+
+
+@pytest.mark.parametrize("layout", LAYOUTS, ids=range(len(LAYOUTS)))
+def test_misleading_layouts_alone(layout):
+    assert Containers(layout.format(story(1))).extract()[0] == LAYOUTS[layout].format(story(1))
+
+
+def test_misleading_layouts_within_hosts(spark):
+    stories = [story(seed) for seed in range(4)]
+    cases = [(host, layout, text) for n, layout in enumerate(LAYOUTS) for host in (n, "all") for text in stories]
+    found = extracted(spark, [(host, layout.format(text)) for host, layout, text in cases])
+    assert found == [LAYOUTS[layout].format(text) for _, layout, text in cases]
+
+
+def test_every_template_of_a_host_gets_its_consensus_at_any_depth(spark):
+    texts = [[story(10 * layout + n) for n in range(2 + 20 * (layout == 0))] + ["Brief."] for layout in range(6)]
+    nests = [f"<div class='layout-{name}'>" + "<div class='nest'>" * 300 for name in "abcdef"]
+    pages = [("news", nest + templated(0, text)) for nest, some in zip(nests, texts) for text in some]
+    assert extracted(spark, pages) == sum(texts, [])
+
+
+def test_suspects_go_only_where_a_host_repeats_their_text(spark):
+    plea = "Readers like you keep this site alive, so please give today."
+    layout = "<article><h2>Method</h2><div class='text-widget'>{}</div><div class='text-widget'>Follow us</div>"
+    layout += f"<p>Serve hot.</p><div class='k7'><p>{plea}</p></div></article>"
+    pages = [("news", story(n)) for n in range(4)] + [("mirror", story(0))] * 4 + [("blog", story(n)) for n in (1, 2)]
+    clean, whole = "Method\n{}\nServe hot.", "Method\n{}\nFollow us\nServe hot.\n" + plea
+    found = extracted(spark, [(host, layout.format(text)) for host, text in pages])
+    assert found == [(clean if host == "news" else whole).format(text) for host, text in pages]
+
+
+def test_one_body_under_many_headlines_is_no_furniture(spark):
+    pages = [("wire", f"<article><h1>Take {n}</h1><div class='text-widget'>{story(0)}</div>") for n in range(5)]
+    assert extracted(spark, pages) == [f"Take {n}\n{story(0)}" for n in range(5)]
+
+
+def test_winners_equal_a_plain_vote(spark, salted):
+    draw, pages, voters, bearers = random.Random(0), [], defaultdict(set), defaultdict(set)
+    for n in range(400):
+        host, names = draw.choice("aaaabbcdefgh") + ".example", draw.sample("pqrstuvw", draw.randint(2, 6))
+        text, columns = story(draw.randrange(60), 80), [f"<div class='{name}'>Short.</div>" for name in names[1:]]
+        pages.append((n, f"http://{host}/", f"<div class='{names[0]}'>{text}</div>{''.join(columns)}"))
+        voters[host, path_key(f"body div.{names[0]}")].add(text)
+        for name in names:
+            bearers[host, path_key(f"body div.{name}")].add(text)
+    tally = [(*path, True, len(texts), len(texts) / len(bearers[path])) for path, texts in voters.items()]
+    winners = [row for row in tally if row[3] >= 2 and row[4] >= 0.25]
+    assert 20 < len(winners) < len(tally) - 10
+    assert rows_of(host_consensus(literal_table(spark, pages, PAGES))) == sorted(winners)
 
 
 def test_a_winning_path_gives_all_sections_of_one_article():
     sections = '<div class="y">One</div><h2>Two</h2><div class="ad">no</div><div class="y">Three, the longest</div>'
-    assert Containers(f"<div>no</div>{sections}<p>no").extract(["body div.y"])[0] == "One\nTwo\nThree, the longest"
+    assert Containers(f"<div>no</div>{sections}<p>no").extract(path_key("body div.y"))[0] == (
+        "One\nTwo\nThree, the longest"
+    )
     for tag in ("article", "div"):
-        assert Containers(f"<{tag}>no</{tag}><{tag}>The story</{tag}>").extract([f"body {tag}"])[0] == "The story"
+        page = f"<{tag}>no</{tag}><{tag}>The story</{tag}>"
+        assert Containers(page).extract(path_key(f"body {tag}"))[0] == "The story"
 
 
 def test_sample_pages_give_their_article_elements(spark, data_dir):
