@@ -1,4 +1,4 @@
-"""What one task of a top-k search does: index its documents in blocks, and search them block by block.
+"""One shard of a top-k index: its documents in blocks, which are searched block by block.
 
 A vector's components are its term weights. Documents are renumbered so that similar ones are neighbours, and each
 range of ``block_size`` forms a block with a forward index and the greatest and least weight of each term. Summed over
@@ -9,7 +9,9 @@ is below its k-th best score (Mallia, Suel and Tonellotto, "Faster Learned Spars
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import io
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
@@ -26,45 +28,65 @@ def exact_type(documents: np.ndarray, queries: np.ndarray) -> type:
     return np.float32 if largest < 2**24 else np.float64 if largest < 2**52 else np.int64
 
 
+@dataclass(frozen=True)
 class BlockIndex:
-    """An index of at least one document. ``scored_blocks`` counts the pairs of query and block that were scored."""
+    """At least one document, in the order of the blocks, and the ``borders`` and term bounds of those."""
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, block_size: int):
+    ids: np.ndarray
+    forward: np.ndarray
+    borders: np.ndarray
+    highest: np.ndarray
+    lowest: np.ndarray
+    least_id: np.ndarray
+
+    @classmethod
+    def build(cls, ids: np.ndarray, vectors: np.ndarray, block_size: int) -> BlockIndex:
         order = np.concatenate(list(_similar_ranges(vectors, np.argsort(ids, kind="stable"), block_size)))
-        self._ids, self._forward, self._block_size = ids[order], vectors[order], block_size
-        starts = np.arange(0, len(order), block_size)
-        self._highest = np.maximum.reduceat(self._forward, starts)
-        self._lowest = np.minimum.reduceat(self._forward, starts)
-        self._least_id = np.minimum.reduceat(self._ids, starts)
-        self.scored_blocks = 0
+        narrowest = np.min_scalar_type(min(int(vectors.min()), -1 - int(vectors.max())))
+        ids, forward, starts = ids[order], vectors[order].astype(narrowest), np.arange(0, len(order), block_size)
+        bounds = np.maximum.reduceat(forward, starts), np.minimum.reduceat(forward, starts)
+        return cls(ids, forward, np.append(starts, len(order)), *bounds, np.minimum.reduceat(ids, starts))
+
+    @classmethod
+    def from_row(cls, row: Mapping[str, bytes]) -> BlockIndex:
+        return cls(**{name: np.load(io.BytesIO(stored)) for name, stored in row.items()})
+
+    def to_row(self) -> dict[str, bytes]:
+        return {name: _saved(array) for name, array in vars(self).items()}
 
     @property
     def blocks(self) -> int:
-        return len(self._least_id)
-
-    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int, skip_own: bool) -> tuple[np.ndarray, ...]:
-        """The ids and scores of each query's best documents, best first, padded with ``NO_SCORE``."""
-        bounds = (queries.clip(min=0) @ self._highest.T + queries.clip(max=0) @ self._lowest.T).astype(np.int64)
+        return len(self.least_id)
+
+    def improve(self, queries: np.ndarray, best_ids: np.ndarray, best: np.ndarray) -> int:
+        """Merge the documents into each query's row of best ids and scores. Return how many blocks queries scored."""
+        width = self.forward.shape[1]
+        queries = np.pad(queries[:, :width], [(0, 0), (0, max(0, width - queries.shape[1]))])
+        kind = exact_type(np.vstack([self.highest, self.lowest]), queries)
+        queries, highest, lowest = (array.astype(kind) for array in (queries, self.highest, self.lowest))
+        bounds = (queries.clip(min=0) @ highest.T + queries.clip(max=0) @ lowest.T).astype(np.int64)
         agenda = np.argsort(-bounds, axis=1)
-        best_ids, best = np.zeros((len(queries), k), np.int64), np.full((len(queries), k), NO_SCORE)
-        searching, done = np.arange(len(queries)), 0
+        searching, done, scored = np.arange(len(queries)), 0, 0
         while done < self.blocks:
             searching = searching[bounds[searching, agenda[searching, done]] >= best[searching, -1]]
             wave = agenda[searching, done : max(FIRST_WAVE, done * WAVE_GROWTH)]
             done += wave.shape[1]
             wave_bounds = bounds[searching[:, None], wave]
-            hopeful = _beats(wave_bounds, self._least_id[wave], best[searching, -1:], best_ids[searching, -1:])
+            hopeful = _beats(wave_bounds, self.least_id[wave], best[searching, -1:], best_ids[searching, -1:])
             for block, due in _by_block(wave[hopeful], searching[hopeful.nonzero()[0]]):
-                rows = slice(block * self._block_size, (block + 1) * self._block_size)
-                scores = queries[due] @ self._forward[rows].T
-                self.scored_blocks += len(due)
-                contending = scores.max(axis=1) >= best[due, -1]
+                rows = slice(*self.borders[block : block + 2])
+                scores = queries[due] @ self.forward[rows].astype(kind).T
+                scored += len(due)
+                contending = scores.max(axis=1).astype(np.int64) >= best[due, -1]
                 if contending.any():
                     due, scores = due[contending], scores[contending].astype(np.int64)
-                    if skip_own:
-                        scores[query_ids[due, None] == self._ids[rows]] = NO_SCORE
-                    best_ids[due], best[due] = _merged(best_ids[due], best[due], self._ids[rows], scores)
-        return best_ids, best
+                    best_ids[due], best[due] = _merged(best_ids[due], best[due], self.ids[rows], scores)
+        return scored
+
+
+def _saved(array: np.ndarray) -> bytes:
+    np.save(stored := io.BytesIO(), array)
+    return stored.getvalue()
 
 
 def _beats(score: np.ndarray, document: np.ndarray, kth_score: np.ndarray, kth_document: np.ndarray) -> np.ndarray:

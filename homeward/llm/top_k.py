@@ -1,35 +1,38 @@
 """Exact top-k search by integer inner product, with block-at-a-time pruning.
 
-Documents are dealt to shards and queries to groups, both by the hash of their id, so copies of a vector are spread
-like any other rows. Each pair of a shard and a group is a *cell* of bounded size that one task searches with a
-:class:`~homeward.llm.block_index.BlockIndex`. Only ``k`` rows per query leave a cell. Nothing is broadcast.
-
-Rows with a null id, a null vector or a null component take no part. A shorter vector counts as padded with zeros.
-Repeated rows count once, and of different vectors under one id the least counts. Ties go to the smaller id. Without
-queries or documents the result is empty. Scores that may not fit into 64 bits raise an error.
+Documents are cut into *shards* of bounded size where they lie, and the :class:`~homeward.llm.block_index.BlockIndex`
+of each is built and stored once. Queries then go past the stored shards in batches of bounded size. A batch first
+visits a few shards, and the k-th score that it finds there lets all others skip blocks and hold back hits. However
+many queries there are, no document is shuffled again.
+
+Rows with a null id, a null vector or a null component take no part. Every other row is a candidate or a query of its
+own, repeats included. A shorter vector counts as padded with zeros. Ties go to the smaller id. Without queries or
+documents the result is empty. Scores that may not fit into 64 bits raise an error. Other columns are ignored.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from dataclasses import dataclass, fields
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from homeward.llm.block_index import NO_SCORE, BlockIndex, exact_type
-from homeward.runtime.lineage import pin
-from homeward.runtime.settings import MAX_PARTITIONS
+from homeward.llm.block_index import NO_SCORE, BlockIndex
+from homeward.runtime.folders import exactly
+from homeward.runtime.lineage import frees_tables, literal_table, save_table, store
 
 BLOCK_SIZE = 64
-# About this many components of documents, and as many of queries, are in one task's memory at a time.
-CELL_COMPONENTS = 1 << 21
-MIN_SHARD_ROWS = 1_024
+# A shard has about this many components, and so has a batch of queries, which is broadcast.
+SHARD_COMPONENTS = BATCH_COMPONENTS = 1 << 21
 BOUNDS_AT_ONCE = 1 << 20
 
-_HITS = pa.schema([(name, pa.int64()) for name in ("query_id", "vec_id", "score")])
+_SHARDS = ", ".join(f"{array.name} binary" for array in fields(BlockIndex))
+_HITS = "query long, query_id long, vec_id long, score long, own boolean"
 
 
 def quantise(embedding: Column | str, scale: float) -> Column:
@@ -41,73 +44,124 @@ def quantise(embedding: Column | str, scale: float) -> Column:
     return F.transform(embedding, component)
 
 
-def top_k(
-    queries: DataFrame,
-    documents: DataFrame,
-    k: int,
-    skip_own: bool = False,
-    block_size: int = BLOCK_SIZE,
-    cell_components: int = CELL_COMPONENTS,
-) -> DataFrame:
-    """``(query_id, rank, vec_id, score)`` for the ``k`` best documents of each query, or all if there are fewer.
-
-    Both tables have the columns ``vec_id`` and ``vector``, an array of integers. With ``skip_own`` a query does not
-    find the document of its own id. The last two arguments affect only speed and memory.
-    """
-    if k < 1 or block_size < 1:
-        raise ValueError("k and block_size must be at least 1")
-    queries, documents = _usable(queries), _usable(documents)
-    query_count, query_width = _extent(queries)
-    document_count, document_width = _extent(documents)
-    cell_rows = max(1, cell_components // max(query_width, document_width))
-    cores = documents.sparkSession.sparkContext.defaultParallelism
-    groups = max(1, math.ceil(query_count / cell_rows))
-    shards = max(1, math.ceil(document_count / cell_rows), min(cores // groups, document_count // MIN_SHARD_ROWS))
-
-    def dealt(rows: DataFrame, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
-        hashed = rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(own_count)))
-        return hashed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))))
-
-    def search_cell(cell: pa.Table) -> pa.Table:
-        return _search_cell(cell, k, skip_own, block_size)
-
-    tasks = min(shards * groups, MAX_PARTITIONS)
-    hits = (
-        dealt(documents.withColumn("asks", F.lit(False)), "shard", shards, "group", groups)
-        .unionByName(dealt(queries.withColumn("asks", F.lit(True)), "group", groups, "shard", shards))
-        .withColumn("task", ((F.col("shard") * groups + F.col("group")) % tasks).cast("int"))
-        .repartitionById(tasks, "task")
-        .groupBy("task", "shard", "group")
-        .applyInArrow(search_cell, "query_id long, vec_id long, score long")
-    )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+@frees_tables
+def top_k(queries: DataFrame, documents: DataFrame, k: int, skip_own: bool = False) -> DataFrame:
+    """:meth:`VectorIndex.search` on an index that lasts only as long as this call."""
+    return VectorIndex(store(_shards(documents, BLOCK_SIZE))).search(queries, k, skip_own)
+
+
+@dataclass(frozen=True)
+class VectorIndex:
+    """A stored table with a row per shard. Documents and queries have a ``vec_id`` and a ``vector`` of integers."""
+
+    shards: DataFrame
+
+    @classmethod
+    def build(cls, documents: DataFrame, path: str, block_size: int = BLOCK_SIZE) -> VectorIndex:
+        return cls(save_table(_shards(documents, block_size), path))
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> VectorIndex:
+        return cls(spark.read.parquet(exactly(path)))
+
+    @frees_tables
+    def search(self, queries: DataFrame, k: int, skip_own: bool = False) -> DataFrame:
+        """``(query_id, rank, vec_id, score)`` for the ``k`` best documents of each query, or all if there are fewer.
+
+        With ``skip_own`` the queries are rows of the documents, and each leaves out that one row.
+        """
+        if k < 1:
+            raise ValueError("k must be at least 1")
+        spark, wanted = queries.sparkSession, k + skip_own
+        queries = store(_usable(queries).withColumn("query", F.monotonically_increasing_id()))
+        count, width = queries.agg(F.count("*"), F.max(F.size("vector"))).first()
+        batches = math.ceil(count * max(width or 0, wanted) / BATCH_COMPONENTS)
+        # If all shards can be searched at the same time, none need wait for a first pass.
+        shards = self.shards.count()
+        stride = math.isqrt(shards) if shards > spark.sparkContext.defaultParallelism else 1
+        hits = literal_table(spark, [], _HITS)
+        for number in range(batches):
+            batch = queries.where(F.pmod(F.xxhash64("query"), F.lit(batches)) == number)
+            hits = hits.union(self._two_passes(batch, wanted, stride))
+        if skip_own:
+            own_so_far = F.count_if("own").over(_ranking().rowsBetween(Window.unboundedPreceding, 0))
+            hits = _first(hits, wanted).withColumn("own_so_far", own_so_far).where("NOT own OR own_so_far > 1")
+        return _first(hits, k).select("query_id", "rank", "vec_id", "score")
+
+    def _two_passes(self, batch: DataFrame, k: int, stride: int) -> DataFrame:
+        goes_first = F.col("shard") % stride == 0
+        hits = store(_first(_hits(self.shards.where(goes_first), batch.withColumn("beaten", F.lit(NO_SCORE)), k), k))
+        if stride == 1:
+            return hits.drop("rank")
+        beaten = hits.where(F.col("rank") == k).selectExpr("query", "score - 1 AS beaten")
+        informed = batch.join(beaten, "query", "left").fillna({"beaten": NO_SCORE})
+        return hits.drop("rank").union(store(_hits(self.shards.where(~goes_first), informed, k)))
+
+
+def _shards(documents: DataFrame, block_size: int) -> DataFrame:
+    if block_size < 1:
+        raise ValueError("block_size must be at least 1")
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _in_shards(batches):
+            index = BlockIndex.build(rows["vec_id"].to_numpy(), _matrix(rows["vector"]), block_size)
+            yield pa.RecordBatch.from_pylist([index.to_row()])
+
+    rows, cores = _usable(documents), documents.sparkSession.sparkContext.defaultParallelism
+    spread = rows.repartition(cores) if 0 < len(documents.inputFiles()) < cores else rows
+    return spread.mapInArrow(build, _SHARDS).withColumn("shard", F.xxhash64("ids"))
+
+
+def _in_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    waiting, width = [], 1
+    for batch in batches:
+        width = max(width, pc.max(batch["vector"].value_lengths()).as_py() or 0)
+        rows, limit = pa.Table.from_batches([*waiting, batch]), max(1, SHARD_COMPONENTS // width)
+        while len(rows) >= limit:
+            yield rows[:limit]
+            rows = rows[limit:]
+        waiting = rows.to_batches()
+    if sum(map(len, waiting)):
+        yield pa.Table.from_batches(waiting)
+
+
+def _hits(shards: DataFrame, batch: DataFrame, k: int) -> DataFrame:
+    """Each task's ``k`` best hits for every query of a bounded batch, as far as they score more than ``beaten``."""
+    shared = batch.sparkSession.sparkContext.broadcast(batch.toArrow())
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, ids, beaten = (shared.value[name].to_numpy() for name in ("query", "vec_id", "beaten"))
+        queries = _matrix(shared.value["vector"])
+        best_ids, best = np.zeros((len(ids), k), np.int64), np.repeat(beaten[:, None], k, axis=1)
+        for stored in (row for rows in batches for row in rows.to_struct_array()):
+            index = BlockIndex.from_row(stored.as_py())
+            at_once = max(1, BOUNDS_AT_ONCE // max(index.blocks, k))
+            for some in (slice(start, start + at_once) for start in range(0, len(ids), at_once)):
+                index.improve(queries[some], best_ids[some], best[some])
+        query, place = np.nonzero(best > beaten[:, None])
+        found, scores = best_ids[query, place], best[query, place]
+        own = (found == ids[query]) & (scores == (queries * queries).sum(axis=1)[query])
+        columns = {"query": keys[query], "query_id": ids[query], "vec_id": found, "score": scores, "own": own}
+        yield pa.record_batch(columns)
+
+    return shards.drop("shard").mapInArrow(search, _HITS)
+
+
+def _ranking() -> WindowSpec:
+    return Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
+
+
+def _first(hits: DataFrame, k: int) -> DataFrame:
+    return hits.withColumn("rank", F.row_number().over(_ranking())).where(F.col("rank") <= k)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
     typed = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-    whole = typed.where(F.isnotnull("vec_id") & F.forall("vector", F.isnotnull))
-    return pin(whole.groupBy("vec_id").agg(F.min("vector").alias("vector")))
-
-
-def _extent(rows: DataFrame) -> tuple[int, int]:
-    count, width = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
-    return count, width or 1
-
-
-def _search_cell(cell: pa.Table, k: int, skip_own: bool, block_size: int) -> pa.Table:
-    asks, ids = cell["asks"].to_numpy(), cell["vec_id"].to_numpy()
-    if asks.all() or not asks.any():
-        return _HITS.empty_table()
-    lengths = pc.list_value_length(cell["vector"]).to_numpy()
-    vectors = np.zeros((len(ids), max(1, lengths.max())), np.int64)
-    vectors[np.arange(vectors.shape[1]) < lengths[:, None]] = pc.list_flatten(cell["vector"]).to_numpy()
-    vectors = vectors.astype(exact_type(vectors[~asks], vectors[asks]))
-
-    index, hits = BlockIndex(ids[~asks], vectors[~asks], block_size), []
-    asking = np.flatnonzero(asks)
-    for chunk in np.array_split(asking, math.ceil(len(asking) * max(index.blocks, k) / BOUNDS_AT_ONCE)):
-        found, scores = index.search(ids[chunk], vectors[chunk], k, skip_own)
-        real = scores != NO_SCORE
-        hits.append(pa.table([ids[chunk][real.nonzero()[0]], found[real], scores[real]], schema=_HITS))
-    return pa.concat_tables(hits)
+    return typed.where(F.isnotnull("vec_id") & F.forall("vector", F.isnotnull))
+
+
+def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
+    lengths = pc.list_value_length(vectors).to_numpy()
+    matrix = np.zeros((len(lengths), lengths.max(initial=1)), np.int64)
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = pc.list_flatten(vectors).to_numpy()
+    return matrix

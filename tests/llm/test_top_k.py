@@ -7,23 +7,29 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from homeward.llm import queries
+from homeward.llm import queries, top_k
 from homeward.llm.block_index import NO_SCORE, BlockIndex, exact_type
-from homeward.llm.top_k import top_k
+from homeward.llm.top_k import VectorIndex
 from homeward.runtime.lineage import literal_table
-from tests.comparison import rows_of
+from tests.comparison import plan_of, rows_of
 from tests.llm.corpora import sample_rows, with_clashing_columns, write_corpus
 
 VECTORS = "vec_id long, vector array<long>"
 
 
-def plain_top_k(asking: dict, vectors: dict, k: int, skip_own: bool = True) -> list[tuple]:
+def plain_top_k(asking: list[tuple], rows: list[tuple], k: int, skip_own: bool = True) -> list[tuple]:
     found = []
-    for query_id, query in sorted(asking.items()):
-        others = (vec_id for vec_id in vectors if not (skip_own and vec_id == query_id))
-        ranked = sorted((-sum(a * b for a, b in zip(query, vectors[vec_id])), vec_id) for vec_id in others)
+    for query_id, query in asking:
+        others = list(rows)
+        if skip_own:
+            others.remove((query_id, query))
+        ranked = sorted((-sum(a * b for a, b in zip(query, vector)), vec_id) for vec_id, vector in others)
         found += [(query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(ranked[:k], 1)]
-    return found
+    return sorted(found)
+
+
+def nothing_found(count: int, k: int) -> tuple[np.ndarray, np.ndarray]:
+    return np.zeros((count, k), int), np.full((count, k), NO_SCORE)
 
 
 @settings(max_examples=150, deadline=None, derandomize=True, database=None)
@@ -32,24 +38,25 @@ def plain_top_k(asking: dict, vectors: dict, k: int, skip_own: bool = True) -> l
     scale=st.sampled_from([1, 10_001, 700_000_001]),
     k=st.integers(1, 7),
     block_size=st.integers(1, 5),
-    skip_own=st.booleans(),
+    shards=st.integers(1, 3),
 )
-def test_index_equals_scoring_everything(rows, scale, k, block_size, skip_own):
-    ids, vectors = np.arange(len(rows)) * 37 % 61 - 30, np.array(rows) * scale
-    typed = vectors.astype(exact_type(vectors, vectors))
-    best_ids, scores = BlockIndex(ids, typed, block_size).search(ids, typed, k, skip_own)
+def test_index_equals_scoring_everything(rows, scale, k, block_size, shards):
+    ids, vectors = np.arange(len(rows)) * 37 % 41 - 20, np.array(rows) * scale
+    best_ids, scores = nothing_found(len(rows), k)
+    for shard in np.array_split(np.arange(len(rows)), min(shards, len(rows))):
+        stored = BlockIndex.build(ids[shard], vectors[shard], block_size).to_row()
+        BlockIndex.from_row(stored).improve(vectors, best_ids, scores)
     found = [(ids[q], rank + 1, best_ids[q, rank], scores[q, rank]) for q, rank in np.argwhere(scores != NO_SCORE)]
-    by_id = dict(zip(ids.tolist(), vectors.tolist()))
-    assert sorted(found) == plain_top_k(by_id, by_id, k, skip_own)
+    named = list(zip(ids.tolist(), vectors.tolist()))
+    assert sorted(found) == plain_top_k(named, named, k, skip_own=False)
 
 
 @pytest.mark.parametrize("spread", [0, 3])
 def test_most_blocks_are_skipped_where_vectors_cluster(spread):
     draw = np.random.default_rng(0)
     vectors = (draw.normal(0, 50, (40, 32))[draw.integers(0, 40, 8000)] + draw.normal(0, spread, (8000, 32))).round()
-    index = BlockIndex(np.arange(8000), vectors, 16)
-    index.search(np.arange(100), vectors[:100], 5, True)
-    assert index.scored_blocks < 0.15 * 100 * index.blocks
+    index = BlockIndex.build(np.arange(8000), vectors, 16)
+    assert index.improve(vectors[:100], *nothing_found(100, 6)) < 0.15 * 100 * index.blocks
 
 
 def test_scores_beyond_64_bits_are_refused():
@@ -61,18 +68,31 @@ def test_query_equals_brute_force(spark, data_dir, tmp_path):
     sample = [row[:2] for row in sample_rows(data_dir, "embeddings")]
     usable = sample + [(5000 + 25 * n, sample[0][1]) for n in range(9)] + [(-50, [-0.001, 3.0]), (6000, [])]
     unusable = [(7000, None), (7050, [1.0, None]), (7100, [math.nan]), (7150, [9.0, -math.inf]), (None, [9.0] * 64)]
-    vectors = {vec_id: [math.floor(256 * x) for x in vector] for vec_id, vector in usable}
-    found = queries.nearest_vectors(spark, write_corpus(spark, tmp_path, embeddings=usable + unusable + usable[:3]))
-    assert rows_of(found) == plain_top_k({n: vector for n, vector in vectors.items() if n % 50 == 0}, vectors, 5)
-
-
-def test_many_cells_give_the_same_result(spark):
-    vectors = dict(enumerate(np.random.default_rng(1).integers(-3, 4, (300, 4)).tolist()))
-    table = with_clashing_columns(literal_table(spark, list(vectors.items()), VECTORS))
-    found = top_k(table, table, 3, block_size=4, cell_components=400)
+    usable += usable[:3] + [(-50, [9.0, 1.0])]
+    vectors = [(vec_id, [math.floor(256 * x) for x in vector]) for vec_id, vector in usable]
+    found = queries.nearest_vectors(spark, write_corpus(spark, tmp_path, embeddings=usable + unusable))
+    assert rows_of(found) == plain_top_k([row for row in vectors if row[0] % 50 == 0], vectors, 5)
+
+
+def test_many_batches_go_past_a_stored_index_that_is_never_shuffled(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(top_k, "SHARD_COMPONENTS", 24)
+    monkeypatch.setattr(top_k, "BATCH_COMPONENTS", 400)
+    passes, hits = [], top_k._hits
+    monkeypatch.setattr(top_k, "_hits", lambda *call: passes.append(hits(*call)) or passes[-1])
+    vectors = list(enumerate(np.random.default_rng(1).integers(-3, 4, (300, 4)).tolist()))
+    table = with_clashing_columns(literal_table(spark, vectors, VECTORS))
+    VectorIndex.build(table, str(tmp_path / "index"), block_size=2)
+    found = VectorIndex.open(spark, str(tmp_path / "index")).search(table, 3)
     assert rows_of(found) == plain_top_k(vectors, vectors, 3, skip_own=False)
+    assert len(passes) == 6 and not any("Exchange" in plan_of(searched) for searched in passes)
 
 
 def test_fewer_candidates_than_k(spark):
     table = literal_table(spark, [(1, [2]), (2, [-3])], VECTORS)
-    assert rows_of(top_k(table, table, 5, skip_own=True)) == [(1, 1, 2, -6), (2, 1, 1, -6)]
+    assert rows_of(top_k.top_k(table, table, 5, skip_own=True)) == [(1, 1, 2, -6), (2, 1, 1, -6)]
+
+
+def test_every_row_under_one_id_is_a_candidate(spark):
+    table = literal_table(spark, [(0, [1, 1]), (1, [1, 1]), (1, [9, 9]), (2, [3, 3])], VECTORS)
+    found = top_k.top_k(table.where("vec_id = 0"), table, 5, skip_own=True)
+    assert rows_of(found) == [(0, 1, 1, 18), (0, 2, 2, 6), (0, 3, 1, 2)]
