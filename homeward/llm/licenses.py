@@ -3,7 +3,8 @@
 A text is read as its words: runs of ASCII letters, digits and non-ASCII characters, with A to Z lower-cased. Only the
 rules whose keyword is among them are tried. Where matches overlap, the higher priority wins; at equal priority a match
 that lies within another is suppressed, so "CC BY-NC-SA" is not also reported by its beginning. Overlapping
-matches of one label count once.
+matches of one label count once. A rule may ask for a context, such as the tag before an SPDX expression; then only what
+its one capturing group matches is reported, and only that competes.
 
 Null and empty texts have no words and no detections. Texts of any length are scanned whole. :func:`scan` takes and
 returns a column, so repeated rows and the names of other columns make no difference.
@@ -52,13 +53,15 @@ class _Match(NamedTuple):
 
 def standard_signatures() -> list[Signature]:
     """The rules that come with the library, in order."""
-    rules, section = [], ()
+    rules, section, parts = [], (), {}
     for line in files(__package__).joinpath("license_signatures.txt").read_text("utf-8").splitlines():
         if line.startswith("["):
             kind, priority, confidence = line.strip("[]").split()
             section = (kind, int(priority), float(confidence))
+        elif line.startswith("@"):
+            name, parts[name] = line.split(maxsplit=1)
         elif line and not line.startswith("#"):
-            label, keywords, pattern = line.split(maxsplit=2)
+            label, keywords, pattern = re.sub("@[a-z]+", lambda name: parts[name[0]], line).split(maxsplit=2)
             rules.append(Signature(label, tuple(keywords.split("|")), pattern, *section))
     return rules
 
@@ -118,7 +121,8 @@ class _Scanner:
         at, words_before = 0, 0
         while found := self._compiled[order].search(spaced, at):
             start = words_before + spaced.count(b" ", at, found.start())
-            yield _Match(start, start + found[0].count(b" "), order, self._rules[order])
+            first = start + spaced.count(b" ", found.start() + 1, found.start(1)) if found.re.groups else start
+            yield _Match(first, start + found[0].count(b" "), order, self._rules[order])
             at, words_before = found.start() + 1, start + 1
 
 

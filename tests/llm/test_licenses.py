@@ -18,6 +18,10 @@ BSD_START = (
 CASES = {
     "Released under the MIT License.": ["mit"],
     "// SPDX-License-Identifier: MIT-0": ["mit-0"],
+    "SPDX-License-Identifier: MIT OR Apache-2.0": ["mit", "apache-2"],
+    "SPDX-License-Identifier: (GPL-2.0-or-later WITH Classpath-exception-2.0 OR Vim) AND Zlib": ["gpl-2", "zlib"],
+    "It is not licensed under the terms of the GNU General Public License version 3.": [],
+    "No longer available under the GNU GPL, but under the MIT License.": ["mit"],
     "This work is licensed under the GNU General Public License, version 3.": ["gpl-3"],
     "See the GNU General Public License for details.": ["gpl"],
     "GNU Lesser General Public License v2.1": ["lgpl-2.1"],
@@ -79,3 +83,29 @@ def test_detections_give_word_ranges(spark):
     docs = with_clashing_columns(documents(spark, [(1, "Text. (c) 2020, all rights reserved!")]))
     detection = {"label": "all-rights-reserved", "kind": "reservation", "confidence": 0.7, "start": 3, "end": 6}
     assert rows_of(docs.select(licenses.scan("text"))) == [({"n_words": 6, "detections": [detection]},)]
+
+
+def plain_scan(text):
+    """Try every rule at every word, and then hold every match against every other."""
+    words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.encode().lower().decode())
+    matches, spaced = [], " ".join(["", *words, ""])
+    for at, space in enumerate(re.finditer(" ", spaced)):
+        for order, rule in enumerate(RULES):
+            if found := re.compile(f"(?:{rule.pattern})(?= )").match(spaced, space.end()):
+                end = at + len(found[0].split())
+                matches.append((end - len(found[found.re.groups].split()), -end, order, rule))
+    matches.sort()
+
+    def beats(one, other):
+        (start, end, _, rule), (other_start, other_end, _, other_rule) = matches[one], matches[other]
+        covers = one < other and (end <= other_end or rule.label == other_rule.label)
+        return start < -other_end and other_start < -end and (rule.priority, covers) > (other_rule.priority, False)
+
+    kept = (match for at, match in enumerate(matches) if not any(beats(rival, at) for rival in range(len(matches))))
+    return [(rule.label, rule.kind, rule.confidence, start, -end) for start, end, _, rule in kept if rule.label != "-"]
+
+
+@settings(max_examples=60, deadline=None, derandomize=True, database=None)
+@given(st.lists(st.sampled_from([*CASES, "not licensed under", "SPDX-License-Identifier:", "ISC or"]), max_size=4))
+def test_scan_equals_trying_all_rules_without_the_prefilter(parts):
+    assert licenses._Scanner(RULES).scan(" ".join(parts).encode())[1] == plain_scan(" ".join(parts))
