@@ -40,6 +40,8 @@ _REPLACE_BAD_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), 0xFFFD)
 
 def read_model(path: str | None = None) -> bytes:
     """A model file, by default ``DEFAULT_MODEL`` in the folder ``TOKENIZER_DIR``. Executors need no copy of it."""
+    if not path and "TOKENIZER_DIR" not in os.environ:
+        raise ValueError(f"give the path of a model, or set TOKENIZER_DIR to the folder that holds {DEFAULT_MODEL}")
     serialized = Path(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)).read_bytes()
     PieceModel.parse(serialized)
     return serialized

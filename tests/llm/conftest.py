@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from tests.llm.corpora import labelled_corpus, write_corpus
@@ -11,3 +13,9 @@ def labelled_dir(spark, tmp_path_factory):
     docs, labels = labelled_corpus()
     useless = [(None, 1, 1), (3, None, None), (123_456, 0, 0), labels[8]]
     return write_corpus(spark, tmp_path_factory.mktemp("labelled"), documents=docs, labels=labels[:500] + useless)
+
+
+@pytest.fixture(scope="session")
+def tokenizer_files():
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("set TOKENIZER_DIR to the folder of the tokenizer files")

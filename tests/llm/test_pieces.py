@@ -44,6 +44,8 @@ MODELS = {
 
 @pytest.fixture(scope="module", params=MODELS)
 def codec(request):
+    if request.param == "published":
+        request.getfixturevalue("tokenizer_files")
     serialized = MODELS[request.param]()
     model, original = PieceModel.parse(serialized), SentencePieceProcessor(model_proto=serialized)
     return pieces._Encoder(model, 2, serialized), pieces._Decoder(model), original
@@ -90,7 +92,7 @@ def test_unusable_model_is_refused(serialized):
         PieceModel.parse(serialized)
 
 
-def test_sample_and_odd_rows_are_encoded_whole(spark, data_dir):
+def test_sample_and_odd_rows_are_encoded_whole(spark, data_dir, tokenizer_files):
     rows = sample_rows(data_dir, "documents") + odd_documents() + [(1, "a▁b")]
     original = SentencePieceProcessor(model_proto=pieces.read_model())
     expected = [(doc_id, None, None, None, 0) for doc_id, text, *_ in rows if text is None]
@@ -99,7 +101,7 @@ def test_sample_and_odd_rows_are_encoded_whole(spark, data_dir):
     assert rows_of(queries.encoded(with_clashing_columns(documents(spark, rows)))) == in_order(expected)
 
 
-def test_round_trip_through_spark_in_small_slices(spark, monkeypatch):
+def test_round_trip_through_spark_in_small_slices(spark, monkeypatch, tokenizer_files):
     monkeypatch.setattr(pieces, "BYTES_AT_ONCE", 10)
     monkeypatch.setattr(pieces, "IDS_AT_ONCE", 10)
     model, docs = pieces.read_model(), documents(spark, odd_documents())
@@ -107,3 +109,9 @@ def test_round_trip_through_spark_in_small_slices(spark, monkeypatch):
     assert rows_of(encoded.select("doc_id", pieces.decode("ids", model))) == rows_of(docs.select("doc_id", "text"))
     foreign = literal_table(spark, [([None, -1, 10**6],)], "ids array<int>")
     assert rows_of(foreign.select(pieces.decode("ids", model))) == [(" ⁇ " * 3,)]
+
+
+def test_missing_model_folder_is_explained(monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR", raising=False)
+    with pytest.raises(ValueError, match="set TOKENIZER_DIR"):
+        pieces.read_model()

@@ -28,7 +28,9 @@ STATEMENTS = {
 
 
 @pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
-def test_empty_tables_give_empty_results(spark, tmp_path, query):
+def test_empty_tables_give_empty_results(spark, tmp_path, request, query):
+    if query is queries.piece_ids:
+        request.getfixturevalue("tokenizer_files")
     assert rows_of(query(spark, write_corpus(spark, tmp_path))) == []
 
 
