@@ -18,7 +18,7 @@ from homeward.llm.phrase_counts import frequent_phrases
 from homeward.llm.rows import attach
 from homeward.llm.word_ids import number_words
 from homeward.runtime.lineage import frees_tables
-from homeward.runtime.numbering import first_ranks
+from homeward.runtime.numbering import running_totals
 from homeward.runtime.skew import lookup
 
 MIN_COUNT, MAX_WORDS = 100, 5
@@ -62,7 +62,8 @@ def mine_collocations(
 
 def strongest(collocations: DataFrame, limit: int) -> DataFrame:
     """Each language's first phrases by falling score, falling count and then bytes, with their ``rank`` from 1."""
-    return first_ranks(collocations, ["lang"], [F.desc("score"), F.desc("count"), "phrase"], limit)
+    ordered = collocations.withColumn("order", F.struct(-F.col("score"), -F.col("count"), "phrase"))
+    return running_totals(ordered, ["lang"], ["order"], rank=F.lit(1)).where(F.col("rank") <= limit).drop("order")
 
 
 def cut_score(count: Column, total: Column, left: Column, right: Column) -> Column:

@@ -1,15 +1,15 @@
-"""A corpus as sequences of word ids, for a vocabulary too large for any one machine.
+"""A corpus as sequences of word ids, for a vocabulary of any size.
 
 Each task cuts its texts into *shards* of one language, and numbers the distinct words of each shard. Only those
-dictionaries are added up and joined with the vocabulary, so a word has at most one row per shard however frequent it
-is, and nothing is broadcast.
+dictionaries are added up, so a word has at most one row per shard however frequent it is. The vocabulary is then
+measured. A small one is broadcast, and a large one is joined with the dictionaries.
 
 Only A to Z are lower-cased. Spaces and tabs separate words, and line ends and ``.,;:!?`` also end a *piece* of text.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -27,9 +27,11 @@ from homeward.runtime.numbering import running_totals
 
 UNKNOWN_LANGUAGE = "und"
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 24 << 20
+MAX_BROADCAST_BYTES = 48 << 20
 
 _PLAIN = bytes.maketrans(b"\t" + PIECE_ENDS, b" " + b"." * len(PIECE_ENDS)).lower()
+_SEQUENCES = "size long, ids binary"
 _SHARDS = pa.schema(
     {
         "lang": pa.string(),
@@ -69,6 +71,26 @@ def number_words(docs: DataFrame, min_count: int) -> NumberedCorpus:
     counted = shards.selectExpr("lang", "inline(arrays_zip(words, counts)) AS (word, count)").groupBy("lang", "word")
     frequent = counted.agg(F.sum("count").alias("count")).where(F.col("count") >= min_count)
     vocabulary = store(running_totals(store(frequent), [], ["lang", "word"], id=F.lit(1)))
+    words, size = vocabulary.agg(F.count("*"), F.expr("sum(octet_length(lang) + octet_length(word) + 16)")).first()
+    translate = _by_broadcast if (size or 0) <= MAX_BROADCAST_BYTES else _by_join
+    languages = shards.groupBy("lang").agg(F.sum("total").alias("total"))
+    length = shards.agg(F.sum("size")).first()[0] or 0
+    return NumberedCorpus(vocabulary, languages, store(translate(shards, vocabulary)), words.bit_length(), length)
+
+
+def _by_broadcast(shards: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    shared = shards.sparkSession.sparkContext.broadcast(vocabulary.select("lang", "word", "id").toArrow())
+
+    def translate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in (shard for batch in batches for shard in batch.to_struct_array()):
+            known = shared.value.filter(pc.equal(shared.value["lang"], shard["lang"]))
+            places = pc.index_in(known["word"], shard["words"].values)
+            yield _translated(shard, places.drop_null(), known["id"].filter(places.is_valid()))
+
+    return shards.select("size", "sequence", "lang", "words").mapInArrow(translate, _SEQUENCES)
+
+
+def _by_join(shards: DataFrame, vocabulary: DataFrame) -> DataFrame:
     translations = (
         shards.selectExpr("shard", "lang", "posexplode(words) AS (place, word)")
         .join(vocabulary, ["lang", "word"])
@@ -76,25 +98,24 @@ def number_words(docs: DataFrame, min_count: int) -> NumberedCorpus:
         .agg(F.collect_list(F.struct("place", "id")).alias("known"))
     )
 
-    @F.arrow_udf("binary")
-    def to_word_ids(sequences: pa.Array, sizes: pa.Array, known: pa.Array) -> pa.Array:
-        return pa.array(map(_translated, utf8(sequences), sizes.to_pylist(), known), pa.binary(), size=len(sizes))
+    def translate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in (shard for batch in batches for shard in batch.to_struct_array()):
+            yield _translated(shard, *shard["known"].values.flatten())
 
-    sequences = shards.join(translations, "shard").select("size", to_word_ids("sequence", "size", "known").alias("ids"))
-    languages = shards.groupBy("lang").agg(F.sum("total").alias("total"))
-    length = shards.agg(F.sum("size")).first()[0] or 0
-    return NumberedCorpus(vocabulary, languages, store(sequences), vocabulary.count().bit_length(), length)
+    return shards.join(translations, "shard").select("size", "sequence", "known").mapInArrow(translate, _SEQUENCES)
 
 
 def _cut_into_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    waiting, size = defaultdict(list), 0
+    """Whenever ``SHARD_BYTES`` are waiting, the language with the most of them goes."""
+    waiting, sizes, total = defaultdict(list), Counter(), 0
     for batch in batches:
         for lang, text in zip(batch["lang"].to_pylist(), utf8(batch["text"])):
-            waiting[lang].append(text.translate(_PLAIN).replace(b".", b" . ") + b" .")
-            size += len(waiting[lang][-1])
-            if size >= SHARD_BYTES:
-                yield from map(_shard, waiting, waiting.values())
-                waiting, size = defaultdict(list), 0
+            waiting[lang].append(spaced := text.translate(_PLAIN).replace(b".", b" . ") + b" .")
+            sizes[lang], total = sizes[lang] + len(spaced), total + len(spaced)
+            if total >= SHARD_BYTES:
+                fullest = max(sizes, key=sizes.get)
+                total -= sizes.pop(fullest)
+                yield _shard(fullest, waiting.pop(fullest))
     yield from map(_shard, waiting, waiting.values())
 
 
@@ -110,8 +131,9 @@ def _shard(lang: str, texts: list[bytes]) -> pa.RecordBatch:
     return pa.record_batch([[lang], [len(sequence)], [stored], [counts.sum()], *lists], schema=_SHARDS)
 
 
-def _translated(stored: bytes, size: int, known: pa.ListScalar) -> bytes:
-    sequence = widen(stored, size).view(np.int64)
-    ids = np.zeros(sequence.max() + 1, np.int64)
-    ids[known.values.field("place").to_numpy() + 1] = known.values.field("id").to_numpy()
-    return narrow(ids[sequence], int(ids.max()).bit_length())
+def _translated(shard: pa.StructScalar, places: pa.Array, ids: pa.Array) -> pa.RecordBatch:
+    """A shard's sequence in ids, given those of the words at some places of its dictionary."""
+    sequence = widen(shard["sequence"].as_py(), shard["size"].as_py()).view(np.int64)
+    id_at = np.zeros(sequence.max() + 1, np.int64)
+    id_at[places.to_numpy() + 1] = ids.to_numpy()
+    return pa.record_batch({"size": [len(sequence)], "ids": [narrow(id_at[sequence], int(id_at.max()).bit_length())]})

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from homeward.llm import phrase_counts, word_ids
 from homeward.llm.collocations import cut_score, mine_collocations, strongest
 from homeward.llm.quotient_filter import QuotientFilter, pack, unpack
-from homeward.runtime import numbering
 from tests.comparison import in_order, rows_of
 from tests.llm.corpora import documents, odd_documents, with_clashing_columns
 
@@ -80,15 +79,15 @@ def test_a_stored_key_and_its_count_take_less_room_than_the_key():
 
 
 def test_odd_rows_equal_plain_counting(spark):
-    rows = babble() + odd_documents()
+    rows = babble() + odd_documents() + [(1, "only rare words", "xx")]
     expected = in_order(plain_collocations(rows, min_count=5))
     assert {row[1].count(" ") for row in expected} == {1, 2, 3, 4}
     assert rows_of(mine_collocations(with_clashing_columns(documents(spark, rows)), min_count=5)) == expected
 
 
-def test_small_shards_several_merge_steps_and_a_coarse_sieve_change_nothing(spark, salted, monkeypatch):
+def test_a_joined_vocabulary_several_merge_steps_and_a_coarse_sieve_change_nothing(spark, salted, monkeypatch):
     monkeypatch.setattr(word_ids, "SHARD_BYTES", 3_000)
-    monkeypatch.setattr(numbering, "HEAT_FACTOR", 4)
+    monkeypatch.setattr(word_ids, "MAX_BROADCAST_BYTES", 0)
     for name, value in {"FILTER_WORDS": 900, "MAX_SPLIT_BITS": 2, "SIEVE_BITS": 9, "MIN_ID_BITS": 27}.items():
         monkeypatch.setattr(phrase_counts, name, value)
     expected = sorted(plain_collocations(babble(), 3, 3, 80), key=lambda row: (-row[6], -row[2], row[1].encode()))
