@@ -1,8 +1,7 @@
-"""Row numbers, sums and ranks within groups that are too large for a window, which sorts a group in one task."""
+"""Row numbers and running sums within groups that are too large for a window, which sorts a group in one task."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,9 +9,6 @@ from pyspark.sql import functions as F
 
 from homeward.runtime.lineage import pin
 
-# A heat of a ranking has about this many times as many rows as go on from it.
-HEAT_FACTOR = 32
-
 
 def number_in_order(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add ``position``, from 1 within each group by ``order``, and ``group_size``."""
@@ -68,19 +64,3 @@ def running_totals(rows: DataFrame, group: Sequence[str], order: Sequence[str],
     so_far = Window.partitionBy("_piece").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     totals = {name: F.sum(name).over(so_far) + F.col(f"_earlier.{name}") for name in amounts}
     return ranged.join(offsets, "_piece").withColumns(totals).drop("_piece", "_earlier")
-
-
-def first_ranks(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], limit: int) -> DataFrame:
-    """The first ``limit`` rows of each group by ``order``, with their ``rank`` from 1. The rows must be distinct.
-
-    Rows compete in heats, whose winners go on to fewer heats, so no task ranks more than a fixed number of one group.
-    """
-    rows = pin(rows)
-    heats = max(1, math.ceil(rows.count() / limit))
-    while True:
-        heats = math.ceil(heats / HEAT_FACTOR)
-        heat = Window.partitionBy(*group, F.pmod(F.xxhash64(F.lit(heats), *rows.columns), F.lit(heats)))
-        ranked = rows.withColumn("rank", F.row_number().over(heat.orderBy(*order))).where(F.col("rank") <= limit)
-        if heats == 1:
-            return ranked
-        rows = ranked.drop("rank")
