@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from homeward.operators import scenarios
 from homeward.operators.adjacency import explode_adjacency
 from homeward.operators.edges import road_edges
+from homeward.plans.edge_history import EdgeHistory
 from homeward.plans.upkeep import StoredAverages, StoredDistances, StoredEdges
 from homeward.queries.network import EXPLODE_ADJACENCY_SQL
 from homeward.queries.sql_parts import IS_FINITE, IS_ROAD, MERGED_EDGES, WITH_NETWORK, routes
 from homeward.runtime.folders import scratch_path
 from homeward.sources.tables import Tables
 
+HISTORY_LOADS = 3
+
 _COMPARED = f"""{routes("earlier", "roads")}, {routes("later", "changed")},
 compared AS (SELECT node, e.dist AS old_dist, l.dist AS new_dist FROM earlier e FULL JOIN later l USING (node))"""
 
@@ -29,6 +35,30 @@ def merge_edge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 MERGE_EDGE_CHANGES_SQL = f"WITH {MERGED_EDGES} SELECT * FROM merged"
 
 
+def edge_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every edge with its period of validity, stored as the feed arrives in loads of like size."""
+    tables = Tables(spark, data_dir)
+    history, changes = EdgeHistory(spark, scratch_path(spark, "history")), tables.edge_changes
+    history.build(tables.edges)
+    arrival, shares = F.unix_micros("arrived_at"), [load / HISTORY_LOADS for load in range(1, HISTORY_LOADS)]
+    borders = changes.agg(F.percentile_approx(arrival, shares)).first()[0] or []
+    for after, until in pairwise([-(2**63), *borders, 2**63 - 1]):
+        history.apply(changes.where((arrival > after) & (arrival <= until)))
+    return history.read()
+
+
+EDGE_VERSION_HISTORY_SQL = """
+WITH effective AS (
+  SELECT * FROM edge_changes WHERE op IN ('upsert', 'delete')
+  QUALIFY row_number() OVER (PARTITION BY edge_id, changed_at ORDER BY change_id DESC) = 1),
+earliest AS (SELECT edge_id, min(changed_at) AS changed_at, arg_min(op, changed_at) AS op FROM effective GROUP BY ALL)
+SELECT edge_id, change_id, src, dst, weight, changed_at AS valid_from,
+  lead(changed_at) OVER onward AS valid_to, lead(op) OVER onward AS ended_by
+FROM effective WINDOW onward AS (PARTITION BY edge_id ORDER BY changed_at) QUALIFY op = 'upsert'
+UNION ALL
+SELECT edge_id, NULL, src, dst, weight, NULL, changed_at, op FROM edges LEFT JOIN earliest USING (edge_id)"""
+
+
 def refresh_averages_after_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each node's stored edge count and mean length before and after the change feed."""
     tables = Tables(spark, data_dir)
