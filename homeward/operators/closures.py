@@ -5,22 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from homeward.functions.routes import second_node
+from homeward.operators.ancestry import NumberedTree
 from homeward.operators.edges import bare, links, reverse_edges, with_ends
 from homeward.operators.propagation import Network, advance
 from homeward.operators.rules import Rule
-from homeward.operators.search import shortest_paths
+from homeward.operators.search import WITH_NEXT_HOP, search
 from homeward.runtime.lineage import counting, frees_tables, store
 from homeward.runtime.skew import lookup
 
 MAX_ROUNDS_PER_BOUND = 12
 
-# Follows links forwards from an origin, for as long as the node's own route would still pass that origin.
+# Follows links forwards from an origin, for as long as the node's own route would still pass that origin. Nodes go by
+# their number in the tree of routes, so those are the ones from the origin up to its ``last``.
 _ESCAPE = Rule(
     cost={"extra": "extra + weight"},
-    detail={"upstream": "shared >= depth"},
-    keys=("origin", "depth", "bound"),
-    allow="upstream AND extra + weight < bound AND NOT (dst = origin AND on_route)",
+    keys=("origin", "last", "bound"),
+    allow="dst BETWEEN origin AND last AND extra + weight < bound AND NOT (dst = origin AND on_route)",
 )
 
 
@@ -32,29 +32,26 @@ def link_closure_detours(edges: DataFrame, target: int) -> DataFrame:
     to one whose own route is open. All origins are searched together, over what each link costs beyond the shortest
     way, and only while they can beat the best detour found so far.
     """
-    tree = shortest_paths(edges, target)
+    tree = NumberedTree.build(search(edges, target, WITH_NEXT_HOP)).nodes
     turns = with_ends(store(links(bare(edges))), tree).selectExpr(
-        "src",
-        "dst",
+        "src_number AS src",
+        "dst_number AS dst",
         "dst_dist + weight - src_dist AS weight",
-        "size(array_intersect(src_path, dst_path)) AS shared",
-        "get(src_path, 1) <=> dst AS on_route",
-    )
-    starts = tree.where(F.size("path") > 1)
-    labels = starts.selectExpr(
-        "node", "node AS origin", "size(path) AS depth", "double('inf') AS bound", "0D AS extra", "true AS upstream"
+        "src_next_hop <=> dst AS on_route",
     )
+    starts = tree.where("depth > 0").withColumnRenamed("number", "origin")
+    labels = starts.selectExpr("origin AS node", "origin", "last", "double('inf') AS bound", "0D AS extra")
     found, rounds, searching = labels.select("origin", "extra").limit(0), 1, True
     with Network(store(reverse_edges(turns))) as network:
         while searching:
             labels = advance(network, labels, _ESCAPE, rounds)
-            escaped = store(labels.where("NOT upstream").groupBy("origin").agg(F.min("extra").alias("best")))
+            outside = labels.where("node NOT BETWEEN origin AND last")
+            escaped = store(outside.groupBy("origin").agg(F.min("extra").alias("best")))
             bounded = lookup(labels, escaped, ["origin"], "left").withColumn("bound", F.least("bound", "best"))
             labels, counts = counting(bounded.where("extra < bound").drop("best"), active="active")
             labels, found = store(labels), found.union(escaped)
             rounds, searching = min(2 * rounds, MAX_ROUNDS_PER_BOUND), counts.get["active"]
-    extras = found.groupBy(F.col("origin").alias("node")).agg(F.min("extra").alias("extra"))
-    first_links = starts.select("node", second_node("path").alias("next_hop"), "dist")
-    return first_links.join(extras, "node", "left").selectExpr(
+    extras = found.groupBy("origin").agg(F.min("extra").alias("extra"))
+    return starts.join(extras, "origin", "left").selectExpr(
         "node", "next_hop", "dist", "dist + extra AS detour_dist", "extra"
     )

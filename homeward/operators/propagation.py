@@ -206,7 +206,7 @@ class _Labels:
         """Run some rounds as one job."""
         rule = self._rule
         worth_resting = self._moving_count >= max(MIN_RESTING_LABELS, self._resting_count / 2)
-        if worth_resting and self.active <= MAX_ACTIVE_SHARE * self._moving_count and not rule.prune:
+        if worth_resting and self.active <= MAX_ACTIVE_SHARE * self._moving_count and rule.may_rest:
             self._rest()
         with self._layout():
             labels = self._moving

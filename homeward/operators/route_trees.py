@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from homeward.functions.routes import second_node
-from homeward.operators.edges import bare, links, with_ends
+from homeward.operators.edges import bare, links
 from homeward.operators.propagation import Network, propagate
-from homeward.operators.rules import Rule
-from homeward.operators.search import FEWEST_EDGES, WITH_HOPS, search, single_node, start_labels
-from homeward.runtime.lineage import frees_tables, pin, store
+from homeward.operators.search import WITH_HOPS, single_node, start_labels
+from homeward.runtime.lineage import pin
 from homeward.runtime.skew import lookup
 
 COUNTING_TIES = replace(WITH_HOPS, summed={"route_count": "route_count", "next_hops": "1L"})
@@ -55,40 +54,3 @@ def tied_route_counts(edges: DataFrame, target: int) -> DataFrame:
     seed = start_labels(single_node(edges.sparkSession, target)).selectExpr("*", "1D AS route_count", "0L AS next_hops")
     with Network(pin(links(bare(edges)))) as network:
         return propagate(network, seed, COUNTING_TIES)
-
-
-@frees_tables
-def unavoidable_nodes(edges: DataFrame, target: int) -> DataFrame:
-    """``(node, gateway, unavoidable_count)``: the nodes that lie on every route to the target.
-
-    Only the nodes on one route can lie on all, so the candidates are a node's ancestors in a tree of
-    routes with the fewest edges. They are named by ``level``, 1 for the target. An edge to another
-    branch bypasses the ancestors below the fork. The ones from the fork upward are shared, and are
-    bypassed if the edge's end bypasses them, which is a reachability search for each level.
-    """
-    tree = search(edges, target, FEWEST_EDGES).select("node", "path")
-    forks = store(
-        with_ends(bare(edges).drop("weight"), tree).selectExpr(
-            "src",
-            "dst",
-            "size(src_path) - 1 AS ancestors",
-            "least(size(array_intersect(src_path, dst_path)), size(src_path) - 1) AS shared",
-        )
-    )
-    direct = pin(
-        forks.where("shared < ancestors")
-        .groupBy(F.col("src").alias("node"), "ancestors")
-        .agg(F.min("shared").alias("shared"))
-        .selectExpr("node", "explode(sequence(shared + 1, ancestors)) AS level", "true AS bypassed")
-    )
-    rule = Rule(cost={"bypassed": "bypassed"}, keys=("level",), allow="level <= shared")
-    with Network(forks.where("shared > 1").drop("ancestors")) as network:
-        bypassed = propagate(network, direct, rule)
-    return (
-        tree.select("node", F.posexplode(F.reverse("path")).alias("below", "ancestor"))
-        .where("ancestor <> node")
-        .withColumn("level", F.col("below") + 1)
-        .join(bypassed, ["node", "level"], "left_anti")
-        .groupBy("node")
-        .agg(F.max_by("ancestor", "level").alias("gateway"), F.count("*").cast("int").alias("unavoidable_count"))
-    )

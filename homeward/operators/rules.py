@@ -53,6 +53,11 @@ class Rule:
         """The columns that identify a label."""
         return ["node", *self.keys]
 
+    @property
+    def may_rest(self) -> bool:
+        """Whether a search can go on with its active labels alone, and hold them against the others afterwards."""
+        return not self.prune
+
     @property
     def values(self) -> dict[str, str]:
         return {**self.cost, **self.detail, **self.summed, **self.records}
@@ -132,3 +137,22 @@ class Rule:
                 least.append(first[f"{cost}_round"].alias(f"{cost}_round"))
             least.append(F.max("round").alias("round"))
         return self.held(old).union(cheaper).groupBy(*self.identity).agg(*least, F.max("active").alias("active"))
+
+
+class BitRule(Rule):
+    """A rule whose one cost is a set of bits. A label takes up every bit that it is offered."""
+
+    def choose(self, labels: DataFrame, offers: DataFrame) -> DataFrame:
+        [bits] = self.cost
+        grew = F.expr(f"NOT (bit_or({bits}) <=> bit_or(IF(active, NULL, {bits}))) AS active")
+        return self.held(labels).union(offers).groupBy(*self.identity).agg(F.bit_or(bits).alias(bits), grew)
+
+    def cheaper(self, labels: DataFrame, old_costs: DataFrame) -> DataFrame:
+        [bits] = self.cost
+        with_new_bits = labels.join(old_costs, self.identity, "left").where(f"{bits} & ~coalesce(old_{bits}, 0) <> 0")
+        return with_new_bits.select(*self.columns)
+
+    def overlay(self, old: DataFrame, cheaper: DataFrame) -> DataFrame:
+        [bits] = self.cost
+        both = self.held(old).union(cheaper).groupBy(*self.identity)
+        return both.agg(F.bit_or(bits).alias(bits), F.max("active").alias("active"))

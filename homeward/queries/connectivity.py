@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from homeward.operators import backbone, closures, components, route_trees
+from homeward.operators import backbone, closures, components, gateways, pagerank
 from homeward.operators.edges import finite_edges, road_edges
 from homeward.plans.regional_edges import RegionalEdges
 from homeward.queries.sql_parts import WITH_NETWORK
@@ -57,7 +57,7 @@ FROM road_nodes ANTI JOIN reaching USING (node)"""
 def unavoidable_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each node, the first junction that every route to the main target must pass."""
     tables = Tables(spark, data_dir)
-    return route_trees.unavoidable_nodes(road_edges(tables.edges), tables.main_target())
+    return gateways.unavoidable_nodes(road_edges(tables.edges), tables.main_target())
 
 
 def spanning_backbone(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,3 +76,8 @@ def partition_network(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = RegionalEdges(spark, scratch_path(spark, "regions"))
     stored.build(road_edges(Tables(spark, data_dir).edges))
     return stored.nodes()
+
+
+def node_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a random walk visits each node, against an average of 1: a ranking that needs no target."""
+    return pagerank.node_pagerank(road_edges(Tables(spark, data_dir).edges))

@@ -3,7 +3,7 @@ from __future__ import annotations
 import pytest
 
 from homeward.operators.components import negative_cycle_nodes, strong_components, weak_components
-from homeward.operators.route_trees import unavoidable_nodes
+from homeward.operators.gateways import unavoidable_nodes
 from tests import brute_force
 from tests.comparison import rows_of
 from tests.networks import edge_table, parse, random_network
