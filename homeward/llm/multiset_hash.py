@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from homeward.llm.successors import with_successors
 from homeward.runtime.skew import lookup
 
 LANES = 64
@@ -52,6 +53,36 @@ def delete(held: Column | str, removed: Column | str) -> Column:
     return F.zip_with(held, removed, lambda left, right: _reduced(left - right))
 
 
+def replace_ending(held: Column | str, text: Column | str, kept: Column, ending: Column, lanes: int = LANES) -> Column:
+    """The fingerprint after all but the first ``kept`` characters of the text gave way to another ``ending``.
+
+    Only the paragraphs from the cut onward are hashed: the old ones are deleted, and the new ones inserted.
+    """
+    stub = F.substring_index(F.left(text, kept), "\n", -1)
+    old, new = (fingerprint(F.concat(stub, rest), lanes) for rest in (F.substr(text, kept + 1), ending))
+    return insert(delete(held, old), new)
+
+
+def compare_revisions(docs: DataFrame, kept: Column, ending: Column) -> DataFrame:
+    """Fingerprint each document and a revision of it, and hold their likeness against that of the next document.
+
+    The revision has the first ``kept`` characters and then the ``ending``. Both are expressions of the ``text`` and
+    ``next_text`` of :mod:`~homeward.llm.successors`. Every row of ``(doc_id, text)`` gives one of ``(doc_id, text,
+    revision, fingerprint, revised_fingerprint, near_revision, near_next)``, also if its id is null or repeated.
+    """
+    paired = with_successors(docs, fingerprint=fingerprint("text")).withColumns({"kept": kept, "ending": ending})
+    revised = replace_ending("fingerprint", "text", F.col("kept"), F.col("ending"))
+    return paired.withColumn("revised_fingerprint", revised).select(
+        "doc_id",
+        "text",
+        F.expr("left(text, kept) || ending AS revision"),
+        "fingerprint",
+        "revised_fingerprint",
+        likeness("fingerprint", "revised_fingerprint").alias("near_revision"),
+        likeness("fingerprint", "next_fingerprint").alias("near_next"),
+    )
+
+
 def apply_edits(fingerprints: DataFrame, edits: DataFrame, lanes: int = LANES) -> DataFrame:
     """Bring ``(doc_id, fingerprint)`` up to date from edits ``(doc_id, inserted, deleted)`` that hold paragraphs.
 
