@@ -4,9 +4,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from homeward.llm.rows import attach
 from homeward.runtime.folders import Folder, exactly
+from homeward.runtime.numbering import number_as_read, running_totals
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 LABELS = "doc_id long, quality int, toxic int"
@@ -53,3 +57,20 @@ def read_texts(spark: SparkSession, path: str) -> DataFrame:
     """Read a table whose rows are costly to process. One too small to give each core a split is dealt out."""
     rows, cores = spark.read.parquet(exactly(path)), spark.sparkContext.defaultParallelism
     return rows.repartition(cores) if Folder(spark, path).size() < cores * MIN_SPLIT_BYTES else rows
+
+
+def numbered_as_stored(rows: DataFrame, *columns: str) -> DataFrame:
+    """Some columns and each row's ``position``, from 1.
+
+    In a Parquet table that is its place when the files are read in name order, however Spark has split or dealt them.
+    Other rows are numbered as they lie in their partitions.
+    """
+    try:
+        origin = rows.metadataColumn("_metadata")
+        located = rows.select(*columns, origin["file_path"].alias("_file"), origin["row_index"].alias("_row"))
+    except AnalysisException:
+        numbered = number_as_read(rows.select(*columns, F.spark_partition_id().alias("_part")), [], ["_part"])
+        return numbered.select(*columns, "position")
+    files = located.groupBy("_file").agg((F.max("_row") + 1).alias("_rows"))
+    ends = running_totals(files, [], ["_file"], _end=F.col("_rows"))
+    return attach(located, ends, "_file").select(*columns, F.expr("_end - _rows + _row + 1 AS position"))

@@ -22,9 +22,13 @@ from pyspark.sql import functions as F
 from homeward.llm.rows import column, row_key
 from homeward.runtime.lineage import pin
 from homeward.runtime.numbering import running_totals
-from homeward.runtime.skew import KeySpread
+from homeward.runtime.settings import MAX_PARTITIONS
+from homeward.runtime.skew import KeySpread, lookup
 
 WORD = r"[^\x20\x09-\x0D]+"
+# A schedule of up to this many rows, each of a fixed size, is broadcast. Texts are then shuffled only to be sorted.
+MAX_BROADCAST_PLACES = 500_000
+RANGE_WORDS = 20_000_000
 
 # Adds a ``weight`` to a table that has one row per ``source``.
 Weighting = Callable[[DataFrame], DataFrame]
@@ -78,10 +82,21 @@ class Mix:
         epoch apart. ``position`` names a column for each row's place in the mix.
         """
         whole = F.struct(*map(column, self.docs.columns)).alias("document")
-        distinct = self.docs.select(row_key(self.docs).alias("row"), whole).dropDuplicates(["row"])
-        taken = KeySpread.measure(self.entries, ["row"]).join(self.schedule.select("row", "position"), distinct)
+        rows = self.docs.select(row_key(self.docs).alias("row"), whole)
+        places = pin(self.schedule.select("row", "position", "size"))
+        if not self.entries.groupBy("row").count().where("count > 1").isEmpty():
+            rows = rows.dropDuplicates(["row"])
+        count, words = places.agg(F.count("*"), F.sum("size")).first()
+        if count <= MAX_BROADCAST_PLACES:
+            taken = rows.join(F.broadcast(places), "row")
+        else:
+            taken = lookup(places, rows, ["row"])
+        # Positions have no gaps, so the ranges of the sort are known without a sample.
+        least_ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        ranges = min(max(least_ranges, (words or 0) // RANGE_WORDS), MAX_PARTITIONS)
+        ranged = taken.repartitionById(ranges, F.expr(f"int((position - 1) * {ranges} DIV {max(count, 1)})"))
         document = F.col("document").withField(position, F.col("position")) if position else F.col("document")
-        return taken.orderBy("position").select(document.alias("document")).select("document.*")
+        return ranged.sortWithinPartitions("position").select(document.alias("document")).select("document.*")
 
 
 def plan_mix(docs: DataFrame, weighting: Weighting, volume: float = 1.0, max_epochs: int = 1, seed: int = 0) -> Mix:
@@ -115,7 +130,8 @@ def plan_mix(docs: DataFrame, weighting: Weighting, volume: float = 1.0, max_epo
     served = running_totals(queued, ["queue"], ["epoch", *tie_break], served=F.col("size"))
     timed = pin(served.selectExpr("served / target AS finish", "size", "epoch", *tie_break))
     merged = running_totals(timed, [], ["finish", "epoch", *tie_break], spent=F.col("size"), position=F.lit(1))
-    return Mix(docs, entries, merged.where(F.col("spent") <= budget).select("entry", "row", "epoch", "position"))
+    schedule = merged.where(F.col("spent") <= budget).select("entry", "row", "epoch", "position", "size")
+    return Mix(docs, entries, schedule)
 
 
 def word_count(text: Column | str) -> Column:

@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homeward.llm import collocations, jaccard, licenses, main_text, mixing, pieces, quality, simhash, top_k, toxicity
-from homeward.llm.corpus import Corpus
+from homeward.llm.corpus import Corpus, numbered_as_stored
 from homeward.llm.warc import MIN_REVISIT_BYTES, Archive
 from homeward.runtime.folders import scratch_folder
 from homeward.runtime.lineage import pin
-from homeward.runtime.skew import lookup
+from homeward.runtime.skew import KeySpread, lookup
 
 # A classifier predicts label 1 from this score on.
 DECISION_SCORE = 0.3
@@ -74,13 +74,13 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 NEAREST_VECTORS_SQL = f"""
-WITH vectors AS (
-  SELECT vec_id, [floor({VECTOR_SCALE} * x::DOUBLE) FOR x IN embedding] AS vector FROM embeddings
-  WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)),
+WITH vectors AS MATERIALIZED (
+  SELECT row_number() OVER () AS place, vec_id, [floor({VECTOR_SCALE} * x::DOUBLE) FOR x IN embedding] AS vector
+  FROM embeddings WHERE vec_id IS NOT NULL AND len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)),
 scored AS (
-  SELECT q.vec_id AS query_id, d.vec_id, list_dot_product(q.vector, d.vector)::BIGINT AS score
-  FROM vectors q JOIN vectors d ON q.vec_id <> d.vec_id WHERE q.vec_id % {QUERY_SPACING} = 0)
-SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank, vec_id, score
+  SELECT q.place, q.vec_id AS query_id, d.vec_id, list_dot_product(q.vector, d.vector)::BIGINT AS score
+  FROM vectors q JOIN vectors d ON q.place <> d.place WHERE q.vec_id % {QUERY_SPACING} = 0)
+SELECT query_id, (row_number() OVER (PARTITION BY place ORDER BY score DESC, vec_id))::INT AS rank, vec_id, score
 FROM scored QUALIFY rank <= {NEIGHBOURS}"""
 
 
@@ -89,10 +89,22 @@ def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded(Corpus(spark, data_dir).documents)
 
 
-def encoded(docs: DataFrame, model_path: str | None = None) -> DataFrame:
-    """``(doc_id, ids, parity, round_trip, n_tokens)`` for every row of ``docs``."""
-    checked = docs.select("doc_id", pieces.encode_verified("text", pieces.read_model(model_path)).alias("checked"))
-    return checked.select("doc_id", "checked.*").withColumn("n_tokens", F.coalesce(F.array_size("ids"), F.lit(0)))
+def encoded(docs: DataFrame, model_path: str | None = None, *carried: str) -> DataFrame:
+    """``(doc_id, ids, parity, round_trip, n_tokens)`` and the ``carried`` columns for every row of ``docs``."""
+    checked = pieces.encode_verified("text", pieces.read_model(model_path)).alias("checked")
+    n_tokens = F.coalesce(F.array_size("checked.ids"), F.lit(0)).alias("n_tokens")
+    return docs.select("doc_id", checked, *carried).select("doc_id", "checked.*", n_tokens, *carried)
+
+
+def encoded_mix(docs: DataFrame, model_path: str | None = None) -> DataFrame:
+    """``(doc_id, ids, parity, round_trip, n_tokens, position)`` for every row, with its place in the table ``docs``.
+
+    The repeats of a document are brought together and encoded once. Those of a hot id are split into several lots.
+    """
+    numbered = KeySpread.measure(docs, ["doc_id"]).scatter(numbered_as_stored(docs, "doc_id", "text"))
+    repeats = numbered.groupBy(F.md5("text"), *numbered.drop("text", "position").columns)
+    distinct = repeats.agg(F.first("text").alias("text"), F.collect_list("position").alias("positions"))
+    return encoded(distinct, model_path, "positions").withColumn("position", F.explode("positions")).drop("positions")
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,7 +164,7 @@ def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each language's strongest phrases: how often they (a) and their parts (l, r) occur among all its words (n)."""
     mined = collocations.mine_collocations(Corpus(spark, data_dir).documents)
     return collocations.strongest(mined, PHRASES_PER_LANGUAGE).selectExpr(
-        "lang", "bigint(rank)", "phrase", "count AS a", "left_count AS l", "right_count AS r", "total AS n", "score"
+        "lang", "rank", "phrase", "count AS a", "left_count AS l", "right_count AS r", "total AS n", "score"
     )
 
 

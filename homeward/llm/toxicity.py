@@ -5,9 +5,9 @@ on unlabelled text less ``prior`` times that on toxic text. A model that overfit
 is then pushed back (Kiryo, Niu, du Plessis and Sugiyama, "Positive-Unlabeled Learning with Non-Negative Risk
 Estimator", 2017).
 
-A *window* is two neighbouring stretches of :mod:`~homeward.llm.text_terms`, so windows overlap and cover the whole text.
-The evidence of a window is linear in its terms, and a text is as toxic as its worst window, in training too. Weights
-are never negative. So no amount of clean text makes up for a toxic paragraph.
+A *window* is two neighbouring stretches of :mod:`~homeward.llm.text_terms`, so windows overlap and cover the whole
+text. The evidence of a window is linear in its terms, and a text is as toxic as its worst window, in training too.
+Weights are never negative. So no amount of clean text makes up for a toxic paragraph.
 
 Only the text is an input of a score, and a null text is scored as an empty one. Every row is scored, repeats and rows
 without an id included. Without a confirmed example, as from an empty table, every score is 0.

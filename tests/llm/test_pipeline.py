@@ -2,17 +2,48 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
-from homeward.llm import pieces
+from homeward.llm import corpus, pieces, queries
+from homeward.llm.passages import utf8
 from homeward.runtime.lineage import save_table
-from tests.comparison import rows_of
-from tests.llm.corpora import documents, labelled_corpus, odd_documents, with_clashing_columns, write_corpus
+from tests.comparison import in_order, rows_of
+from tests.llm.corpora import (
+    documents,
+    insulting,
+    junk,
+    labelled_corpus,
+    odd_documents,
+    prose,
+    with_clashing_columns,
+    write_corpus,
+)
 
+pytestmark = pytest.mark.usefixtures("tokenizer_files")
 
-def test_only_clean_first_copies_are_encoded(spark, tmp_path):
+JUNK, TOXIC = (1, junk(0), "en", "site1", 0), (2, insulting(prose(2), 2), "en", "site1", 0)
+ODD_ROWS = [*odd_documents(), JUNK, TOXIC]
+
+
+@pytest.fixture
+def kept_by(spark, labelled_dir, tmp_path):
+    """The odd rows that a stage returns, once it is seen to have left their columns as they were."""
+
+    def run(stage):
+        docs = with_clashing_columns(documents(spark, ODD_ROWS))
+        result = save_table(stage(spark, docs, labelled_dir), str(tmp_path / "kept"))
+        assert result.dtypes == docs.dtypes
+        return rows_of(result.select(docs.columns[:5]))
+
+    return run
+
+
+def test_only_clean_first_copies_are_encoded_with_their_places_in_the_mix(spark, tmp_path, monkeypatch):
+    mixes, plan = [], queries.training_mix
+    monkeypatch.setattr(queries, "training_mix", lambda docs: mixes.append(plan(docs)) or mixes[0])
     docs, labels = labelled_corpus()
     copies = [(1000 + doc_id, text.replace(" ", "  ", 1), *rest) for doc_id, text, *rest in docs[:100]]
     found = rows_of(corpus_pipeline.run(spark, write_corpus(spark, tmp_path, documents=docs + copies, labels=labels)))
@@ -22,14 +53,50 @@ def test_only_clean_first_copies_are_encoded(spark, tmp_path):
     original = SentencePieceProcessor(model_proto=pieces.read_model())
     texts = {doc_id: text for doc_id, text, *_ in docs + copies}
     assert all(original.decode(ids) == texts[doc_id] for doc_id, ids, *_ in found)
+    assert sorted((row[-1], row[0]) for row in found) == rows_of(mixes[0].schedule.select("position", "row.doc_id"))
+
+
+def test_quality_keeps_odd_prose_and_drops_junk(kept_by):
+    kept, prose_rows = kept_by(corpus_pipeline.keep_good_quality), [row for row in ODD_ROWS if ". " in (row[1] or "")]
+    assert Counter(prose_rows) - Counter([JUNK]) <= Counter(kept) <= Counter(ODD_ROWS) - Counter([JUNK])
+    assert sum(not row[1] for row in kept) in (0, 3)
+
+
+def test_toxicity_keeps_all_odd_rows_but_the_toxic_one(kept_by):
+    assert kept_by(corpus_pipeline.drop_toxic) == in_order(ODD_ROWS[:-1])
+
+
+def test_one_of_the_wordless_rows_and_one_of_the_repeats_stay(kept_by):
+    assert kept_by(corpus_pipeline.drop_near_duplicates) == in_order(
+        {row for row in ODD_ROWS if (row[1] or "").strip() or row[0] == 9000}
+    )
+
+
+def test_odd_rows_are_mixed_as_often_as_planned(spark, kept_by):
+    usage = rows_of(queries.training_mix(documents(spark, ODD_ROWS)).usage().select("doc_id", "source", "repeats"))
+    mixed = kept_by(corpus_pipeline.mix_sources)
+    assert set(mixed) <= set(ODD_ROWS) and 9100 in {row[0] for row in mixed}
+    assert Counter((row[0], row[3]) for row in mixed) == Counter(row[:2] for row in usage for _ in range(row[2]))
+
+
+def test_every_odd_row_is_encoded_in_its_place(spark, salted, labelled_dir):
+    rows, original = ODD_ROWS + [JUNK] * 20, SentencePieceProcessor(model_proto=pieces.read_model())
+    tokens = corpus_pipeline.encode_pieces(spark, with_clashing_columns(documents(spark, rows)), labelled_dir)
+    expected = [(at, row[0], None if row[1] is None else original.encode(row[1])) for at, row in enumerate(rows, 1)]
+    assert rows_of(tokens.select("position", "doc_id", "ids")) == expected
 
 
-@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES, ids=[name for name, _ in corpus_pipeline.STAGES])
-def test_each_stage_takes_odd_rows(spark, labelled_dir, tmp_path, name, stage):
-    docs = with_clashing_columns(documents(spark, odd_documents()))
-    result = save_table(stage(spark, docs, labelled_dir), str(tmp_path / name))
-    assert name == "encoding" or result.dtypes == docs.dtypes
-    assert 9100 in {row.doc_id for row in result.select("doc_id").collect()}
+@pytest.mark.parametrize("split_bytes", [0, 1 << 30])
+def test_repeats_are_encoded_once_and_keep_their_places_at_any_size(spark, tmp_path, monkeypatch, split_bytes):
+    encoded = spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(pieces, "utf8", lambda texts: encoded.add(len(texts)) or utf8(texts))
+    monkeypatch.setattr(corpus, "MIN_SPLIT_BYTES", split_bytes)
+    rows = [(n * 7 % 100, prose(n * 7 % 100, 20)) for n in range(160)]
+    for number, (start, end) in enumerate([(0, 10), (10, 120), (120, 160)]):
+        pq.write_table(documents(spark, rows[start:end]).toArrow(), tmp_path / f"part-{number}.parquet", 25)
+    tokens = corpus_pipeline.encode_pieces(spark, corpus.read_texts(spark, str(tmp_path)), str(tmp_path))
+    assert sorted((row[-1], row[0]) for row in rows_of(tokens)) == [(at, row[0]) for at, row in enumerate(rows, 1)]
+    assert encoded.value == 100
 
 
 def test_empty_corpus_gives_no_tokens(spark, tmp_path):
