@@ -37,8 +37,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``(doc_id, ids, parity, round_trip, n_tokens)`` for every row, repeats included. Empty texts have no ids."""
-    return queries.encoded(docs)
+    """``(doc_id, ids, parity, round_trip, n_tokens, position)`` for every row. Empty texts have no ids.
+
+    ``position`` is the row's place in ``docs``, and so in the mix. A repeated document is encoded once.
+    """
+    return queries.encoded_mix(docs)
 
 
 STAGES = [
