@@ -27,12 +27,16 @@ FURNITURE_ROLES = frozenset(
 )
 # A container gets this much of the credit that a container within it has earned.
 INHERITED = 0.85
-# Text counts this many times within an article element, under a hint, and in a named place or a form.
-ARTICLE_WEIGHT, HINT_WEIGHT, PLACE_WEIGHT = 4, 0.8, 0.05
+# Text counts this much under a hint, in a named place or a form, and in a named extra that has an article element.
+HINT_WEIGHT, PLACE_WEIGHT, EXTRA_WEIGHT = 0.8, 0.05, 0.005
+# Within an article element a score counts this many times, and as many times more if it has the page's one headline.
+ARTICLE_FACTOR = 4
 # With less prose than this, a named place is never taken for the article.
 MIN_PLACE_CHARS = 200
 # An element with this many links, which make up this share of its text, is a list of links. A table is none.
 MENU_LINKS, MENU_SHARE = 3, 0.7
+# In an article element, such a list is a menu if it comes first, or comes last and has labels of at most this length.
+MENU_LABEL_CHARS = 12
 # A box that has a name, but no telling one, is suspect from this length on. Shorter ones are often labels.
 MIN_BOX_CHARS = 40
 
@@ -156,13 +160,17 @@ class Containers:
         # A page that marks its article outside all furniture has none elsewhere, even if that one is empty.
         is_marked = any(element.tag in ("article", "main") and weight[element] == 1 for element in self._elements)
         for block in self._blocks:
-            if weight[block.owner] >= (HINT_WEIGHT if is_marked else PLACE_WEIGHT):
-                bonus = ARTICLE_WEIGHT if self._article[block.owner] else 1
-                credit[block.owner] += bonus * weight[block.owner] * max(len(block.text) - block.link_chars, 1)
+            if weight[block.owner] >= HINT_WEIGHT or not is_marked:
+                credit[block.owner] += weight[block.owner] * max(len(block.text) - block.link_chars, 1)
         for element in reversed(self._elements):
             if element in credit and self._weights[element] >= HINT_WEIGHT:
                 credit[element.parent] += credit[element] * (INHERITED if element.tag in CONTAINERS else 1)
-        return {element: credit[element] for element in self._elements if element.tag in CONTAINERS and credit[element]}
+        headlined = [self._article[element] for element in self._elements if element.tag == "h1" and weight[element]]
+        return {
+            element: credit[element] * ARTICLE_FACTOR ** (1 + (headlined == [article]) if article else 0)
+            for element, article in self._article.items()
+            if element and element.tag in CONTAINERS and credit[element]
+        }
 
     def _judge(self) -> tuple[dict[Element, float], set[Element]]:
         """How much the text in each element counts on the element's own account, and which elements are suspect."""
@@ -187,19 +195,21 @@ class Containers:
             is_list = element.tag != "p" and links[element] >= MENU_LINKS and mostly_links
             # The id of a heading is usually made from its text.
             attributes = element.attributes | {"id": ""} if element.tag in HEADINGS else element.attributes
-            name = max(naming(attributes) if attributes else Naming.NONE, Naming.PLACE * (element.tag == "form"))
+            name = Naming.PLACE if element.tag == "form" else Naming.NONE
+            if attributes:
+                name = max(name, naming(attributes, in_content=bool(article) or element.tag not in CONTAINERS))
             has_main, has_article = element in holding["main"], element in holding["article"]
             has_headline = element in holding["h1"] and (has_article or article or 3 * prose > chars[-1])
             if self._is_declared_furniture(element) and not has_main:
                 weights[element] = 0
             elif has_main or has_headline or (has_article and name < Naming.EXTRA and not is_list):
                 weights[element] = HINT_WEIGHT if name else 1
-            elif name == Naming.EXTRA or (name and mostly_links):
+            elif (name and mostly_links) or (is_list and _is_menu(element, article, size / links[element])):
                 weights[element] = 0
+            elif name == Naming.EXTRA:
+                weights[element] = EXTRA_WEIGHT * has_article
             elif name == Naming.PLACE:
                 weights[element] = PLACE_WEIGHT * (prose >= MIN_PLACE_CHARS or element.tag == "form")
-            elif is_list and not (article and article.start < element.start):
-                weights[element] = 0
             else:
                 weights[element] = HINT_WEIGHT if name else 1
                 if name or is_list or (element.tag in CONTAINERS and attributes and size >= MIN_BOX_CHARS):
@@ -211,5 +221,9 @@ class Containers:
         return by_tag or element.attributes.get("role") in FURNITURE_ROLES or is_hidden(element.attributes)
 
 
+def _is_menu(links: Element, article: Element | None, label_chars: float) -> bool:
+    return not article or links.start == article.start or (links.end == article.end and label_chars <= MENU_LABEL_CHARS)
+
+
 def _key(text: str, seed: int = 0) -> int:
     return xxh64_intdigest(text.encode(errors="replace"), seed) >> 1

@@ -18,8 +18,8 @@ PLACE_WORDS = frozenset(
 VAGUE_WORDS = frozenset("cookies discussion sharing social widget".split())
 # These leave the meaning of a name as it is, as in "ad-slot" or "related-posts".
 NEUTRAL_WORDS = frozenset(
-    "area article articles bar block bottom box buttons container form global inline item links list main page panel"
-    " post posts primary section site slot stories thread top unit wrap wrapper".split()
+    "area article articles bar block body bottom box buttons container form global inline item links list main page"
+    " panel post posts primary section site slot stories text thread top unit wrap wrapper".split()
 )
 CONTENT_NAMES = frozenset("article content entry main post story".split())
 
@@ -27,6 +27,7 @@ CONTENT_NAMES = frozenset("article content entry main post story".split())
 _DESCRIBING = re.compile(r"(has|is|no|with|without|tag|category|author)[-_]", re.I)
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _SERIAL_NUMBER = re.compile(r"\d\D*\d")
+_HEADED = CONTENT_NAMES - {"main"} | {"section"}
 _FURNITURE_WORDS = EXTRA_WORDS | PLACE_WORDS | VAGUE_WORDS
 
 
@@ -36,8 +37,11 @@ class Naming(IntEnum):
     NONE, HINT, PLACE, EXTRA = range(4)
 
 
-def naming(attributes: dict[str, str]) -> Naming:
-    found = max(map(_naming, _names(attributes)), default=Naming.NONE)
+def naming(attributes: dict[str, str], in_content: bool) -> Naming:
+    """The header of a site is furniture, but not one ``in_content`` or that of an article or section."""
+    found = Naming.NONE
+    for words in _names(attributes):
+        found = max(found, _naming(words - {"header"} if in_content or words & _HEADED else words))
     return found if CONTENT_NAMES.isdisjoint(attributes.get("class", "").lower().split()) else min(found, Naming.HINT)
 
 

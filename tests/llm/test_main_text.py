@@ -69,6 +69,10 @@ LAYOUTS = {
     "<article><p>one <x-tip>two</x-tip> three</p><p>{0}</article>": "one two three\n{0}",
     "<article><pre>x = 1 <span class='comment'># one</span></pre><p>{0}</article>": "x = 1 # one\n{0}",
     "<header>Never closed<main><p>{0}</main>": "{0}",
+    "<article><h1>Title</h1><p>{0}</article>" + READERS.replace("comments", "unnamed"): "Title\n{0}",
+    "<div class='notice'><article><h2>Title</h2><p>{0}</article></div>": "Title\n{0}",
+    "<article><div class='header'><h2><a href='/'>Title</a></h2></div><p>{0}<div class='comment-body'>No": "Title\n{0}",
+    "<article><p>{0}<ul><li><a href='/'>Home</a><li><a href='/a'>About</a><li><a href='/b'>Blog</a></ul>": "{0}",
 }
 
 
