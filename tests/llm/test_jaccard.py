@@ -121,3 +121,8 @@ def test_large_groups_and_shared_templates_are_not_compared_pair_by_pair(spark,
     groups = rows_of(similar_groups(documents(spark, list(enumerate(near_copies + filled_templates)))))
     assert [row[2] for row in groups] == [0] * 600 + list(range(600, 1_200))
     assert sum(compared) < 3 * 600
+
+
+def test_texts_without_words_stay_alone(spark):
+    groups = similar_groups(documents(spark, [(1, None), (2, ""), (3, " \n"), (None, "")]))
+    assert rows_of(groups.drop("first_copy")) == [(None, 0, None), (1, 0, 1), (2, 0, 2), (3, 0, 3)]
