@@ -15,6 +15,7 @@ without an id included. Without a confirmed example, as from an empty table, eve
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -40,6 +41,7 @@ RIDGE = 0.3
 LENGTH_POWER, EXTRA_BYTES = 0.75, 600
 # Weights are multiples of this, so that their sums are exact in any order.
 WEIGHT_STEP = 2.0**-16
+TEXTS_AT_ONCE = 128
 
 _STRETCH_BITS = 24
 
@@ -60,14 +62,8 @@ class ToxicityModel:
         return toxicity(text)
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        weight_of, is_known = np.zeros(1 << TERM_BITS, np.float32), np.zeros(1 << TERM_BITS, bool)
-        weight_of[self.terms], is_known[self.terms] = self.weights, True
-        hits = [np.zeros((3, 0), np.int64)]
-        for found in terms_of(texts):
-            known = np.flatnonzero(is_known[found.term])
-            hits.append([column[known] for column in found])
-        text, stretch, term = np.hstack(hits)
-        evidence = _Windows(text, stretch, len(texts)).pool(weight_of[term])[0]
+        text, stretch, slot = _occurrences(texts, self.terms)
+        evidence = _Windows(text, stretch, len(texts)).pool(self.weights[slot])[0]
         return sigmoid(evidence * _length_factor(pc.binary_length(texts).fill_null(0).to_numpy()) + self.bias)
 
 
@@ -90,16 +86,13 @@ def fit_toxicity(
     positives = bounded_sample(confirmed.select("doc_id").dropna(), max_confirmed, seed)
     unlabelled = bounded_sample(docs.select("doc_id").dropna(), max_unlabelled, seed)
     roles = positives.withColumn("positive", F.lit(True)).union(unlabelled.withColumn("positive", F.lit(False)))
-    size = F.coalesce(F.octet_length("text"), F.lit(0)).alias("bytes")
-    counted = texts_of(docs, roles).select("doc_id", size, _term_counts("text").alias("counted"))
-    examples = pin(counted.join(F.broadcast(roles), "doc_id").select("doc_id", "positive", "bytes", "counted.*"))
+    examples = pin(texts_of(docs, roles).join(F.broadcast(roles), "doc_id"))
 
     sizes = dict(examples.groupBy("positive").count().collect())
     if len(sizes) < 2 or prior in (0, 1):
         return ToxicityModel(np.zeros(0, int), np.zeros(0), np.inf if len(sizes) == 2 and prior else -np.inf)
-    vocabulary = pin(_vocabulary(examples, sizes[True], sizes[False], prior))
-    terms, evidence = (column.to_numpy() for column in vocabulary.toArrow().sort_by("term").columns)
-    weights, bias = _minimise_risk(_Sample.gather(examples, vocabulary, terms), evidence, prior)
+    terms, evidence = _sorted_columns(_vocabulary(examples, sizes[True], sizes[False], prior))
+    weights, bias = _minimise_risk(_Sample.gather(examples, terms), evidence, prior)
     weights = np.round(weights / WEIGHT_STEP) * WEIGHT_STEP
     return ToxicityModel(terms[weights > 0], weights[weights > 0], bias)
 
@@ -137,34 +130,43 @@ def _length_factor(sizes: np.ndarray) -> np.ndarray:
     return np.maximum((2 * STRETCH_BYTES + EXTRA_BYTES) / (sizes + EXTRA_BYTES), 1) ** LENGTH_POWER
 
 
+def _occurrences(texts: pa.Array, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text and stretch of every occurrence of the sorted ``terms``, and the term's *slot* among them."""
+    is_wanted, hits = np.zeros(1 << TERM_BITS, bool), [np.zeros((3, 0), np.int64)]
+    is_wanted[terms] = True
+    for found in terms_of(texts):
+        wanted = np.flatnonzero(is_wanted[found.term])
+        hits.append([column[wanted] for column in found])
+    text, stretch, term = np.hstack(hits)
+    return text, stretch, np.searchsorted(terms, term)
+
+
 def _term_counts(text: str) -> Column:
-    """The distinct ``terms`` of each text, and for each the stretch of every one of its occurrences."""
-
-    @F.arrow_udf("struct<terms: array<int>, stretches: array<array<int>>>")
-    def term_counts(texts: pa.Array) -> pa.Array:
-        keys = [(found.text << TERM_BITS | found.term) << _STRETCH_BITS | found.stretch for found in terms_of(texts)]
-        keys = np.sort(np.concatenate([np.zeros(0, np.int64), *keys]))
-        starts = np.flatnonzero(np.diff(keys >> _STRETCH_BITS, prepend=-1))
-        text, terms = np.divmod(keys[starts] >> _STRETCH_BITS, 1 << TERM_BITS)
-        stretches = pa.ListArray.from_arrays(np.append(starts, len(keys)), np.int32(keys % (1 << _STRETCH_BITS)))
-        offsets = np.searchsorted(text, np.arange(len(texts) + 1))
-        lists = [pa.ListArray.from_arrays(offsets, values) for values in (terms.astype(np.int32), stretches)]
-        return pa.StructArray.from_arrays(lists, ["terms", "stretches"])
+    @F.arrow_udf("struct<terms: array<int>, counts: array<int>>")
+    def term_counts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in (some.slice(at, TEXTS_AT_ONCE) for some in batches for at in range(0, len(some), TEXTS_AT_ONCE)):
+            keys = [np.zeros(0, np.int64), *(found.text << TERM_BITS | found.term for found in terms_of(texts))]
+            keys, counts = np.unique(np.concatenate(keys), return_counts=True)
+            yield _per_text(keys >> TERM_BITS, len(texts), terms=keys % (1 << TERM_BITS), counts=counts)
 
     return term_counts(text)
 
 
-def _each_term(examples: DataFrame) -> DataFrame:
-    return examples.selectExpr("doc_id", "positive", "inline(arrays_zip(terms, stretches)) AS (term, stretches)")
+def _per_text(text: np.ndarray, texts: int, **columns: np.ndarray) -> pa.Array:
+    """A struct of lists for each text, from arrays whose entries belong to the texts named in ``text``."""
+    order, offsets = np.argsort(text, kind="stable"), np.append(0, np.bincount(text, minlength=texts).cumsum())
+    lists = [pa.ListArray.from_arrays(offsets, values[order].astype(np.int32)) for values in columns.values()]
+    return pa.StructArray.from_arrays(lists, list(columns))
 
 
 def _vocabulary(examples: DataFrame, positives: int, unlabelled: int, prior: float) -> DataFrame:
     """``(term, surprise)``: all terms that toxic examples hold surprisingly often, with that as a log likelihood."""
     seen, expected = F.col("seen"), (F.col("elsewhere") + 2) * positives / unlabelled
     surprise = seen * F.log(seen / expected) - seen + expected
-    sightings = f"least(size(stretches), {MAX_SIGHTINGS})"
+    sightings = f"least(times, {MAX_SIGHTINGS})"
     return (
-        _each_term(examples)
+        examples.select("positive", _term_counts("text").alias("held"))
+        .selectExpr("positive", "inline(arrays_zip(held.terms, held.counts)) AS (term, times)")
         .groupBy("term")
         .agg(
             F.count_if("positive").alias("witnesses"),
@@ -187,15 +189,20 @@ class _Sample:
     slot: np.ndarray
 
     @classmethod
-    def gather(cls, examples: DataFrame, vocabulary: DataFrame, terms: np.ndarray) -> _Sample:
-        """The vocabulary can be broadcast, since there are only ``2 ** TERM_BITS`` terms."""
-        known = _each_term(examples).join(F.broadcast(vocabulary), "term", "left_semi")
-        held = known.selectExpr("doc_id", "positive", "explode(stretches)", "term")
-        doc_id, positive, stretch, term = _sorted_columns(held)
-        ids, is_positive, sizes = _sorted_columns(examples.select("doc_id", "positive", "bytes"))
+    def gather(cls, examples: DataFrame, terms: np.ndarray) -> _Sample:
+        @F.arrow_udf("struct<stretches: array<int>, slots: array<int>>")
+        def known_terms(texts: pa.Array) -> pa.Array:
+            text, stretch, slot = _occurrences(texts, terms)
+            return _per_text(text, len(texts), stretches=stretch, slots=slot)
+
+        held = examples.withColumn("held", known_terms("text"))
+        each = held.selectExpr("doc_id", "positive", "inline(arrays_zip(held.stretches, held.slots))")
+        doc_id, positive, stretch, slot = _sorted_columns(each)
+        sized = examples.selectExpr("doc_id", "positive", "coalesce(octet_length(text), 0) AS bytes")
+        ids, is_positive, sizes = _sorted_columns(sized)
         # A document may be an example twice, first as unlabelled and then as confirmed.
         example = np.where(positive, np.searchsorted(ids, doc_id, "right") - 1, np.searchsorted(ids, doc_id))
-        return cls(is_positive, _length_factor(sizes), example, stretch, np.searchsorted(terms, term))
+        return cls(is_positive, _length_factor(sizes), example, stretch, slot)
 
 
 def _sorted_columns(rows: DataFrame) -> list[np.ndarray]:
