@@ -22,6 +22,7 @@ MIX_WEIGHTS, MIX_VOLUME, MIX_EPOCHS = (5, 2, 1), 1.5, 2
 VECTOR_SCALE, QUERY_SPACING, NEIGHBOURS = 256, 50, 5
 WATCHED_PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 PHRASES_PER_LANGUAGE = 2_000
+MIN_ROWS_TO_ENCODE = 8_000
 
 
 def in_fold(fold: int, folds: int) -> Column:
@@ -104,7 +105,10 @@ def encoded_mix(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     numbered = KeySpread.measure(docs, ["doc_id"]).scatter(numbered_as_stored(docs, "doc_id", "text"))
     repeats = numbered.groupBy(F.md5("text"), *numbered.drop("text", "position").columns)
     distinct = repeats.agg(F.first("text").alias("text"), F.collect_list("position").alias("positions"))
-    return encoded(distinct, model_path, "positions").withColumn("position", F.explode("positions")).drop("positions")
+    # Every task loads the model, so none should have only a few rows.
+    tasks = max(docs.sparkSession.sparkContext.defaultParallelism, docs.count() // MIN_ROWS_TO_ENCODE)
+    tokens = encoded(distinct.coalesce(tasks), model_path, "positions")
+    return tokens.withColumn("position", F.explode("positions")).drop("positions")
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
