@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from homeward.operators.edges import bare, links, nodes, reverse_edges
@@ -28,6 +28,9 @@ class _Walking(Rule):
     negligible_share: float = 0.0
     may_rest = False
 
+    def combine(self, offers: GroupedData) -> DataFrame:
+        return offers.agg(F.sum("unsent").alias("unsent")).withColumn("visits", F.col("unsent"))
+
     def choose(self, labels: DataFrame, offers: DataFrame) -> DataFrame:
         held = labels.withColumn("unsent", F.expr("IF(active, 0D, unsent)"))
         summed = held.union(offers).groupBy("node").agg(*[F.sum(name).alias(name) for name in self.cost])
