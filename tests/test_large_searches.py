@@ -14,7 +14,7 @@ from homeward.operators.route_trees import tied_route_counts
 from homeward.runtime.folders import shared_root
 from tests import brute_force
 from tests.comparison import rows_of
-from tests.networks import edge_table, node_table, street_grid
+from tests.networks import edge_table, node_table, random_network, street_grid
 
 
 @pytest.fixture
@@ -89,3 +89,15 @@ def test_large_searches_that_prune_or_add_up_agree_with_small_ones(spark, reques
     request.getfixturevalue("large")
     assert rows_of(backup_targets(edges, targets, 2)) == nearest
     assert dict(rows_of(node_pagerank(edges, 0.2))) == pytest.approx(scores)
+
+
+def test_next_hops_take_one_shuffled_row_per_edge_for_all_targets(spark, large):
+    edges, targets = random_network(2, nodes=12, edges=90), range(8)
+    table, listed = edge_table(spark, edges), node_table(spark, targets)
+    trees, shuffled = rows_shuffled(spark, lambda: side_by_side.route_trees(table, listed))
+    assert rows_of(trees) == sorted(
+        (node, target, dist, [*path, None][1])
+        for target in targets
+        for node, (dist, path) in brute_force.routes_by_round(edges, target)[-1].items()
+    )
+    assert max(shuffled) <= len(edges)
