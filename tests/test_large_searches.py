@@ -7,11 +7,13 @@ import uuid
 
 import pytest
 
+from homeward.learning import embeddings
 from homeward.operators import propagation, search, side_by_side
 from homeward.operators.catchments import backup_targets
 from homeward.operators.pagerank import node_pagerank
 from homeward.operators.route_trees import tied_route_counts
 from homeward.runtime.folders import shared_root
+from homeward.runtime.lineage import store
 from tests import brute_force
 from tests.comparison import rows_of
 from tests.networks import edge_table, node_table, random_network, street_grid
@@ -101,3 +103,17 @@ def test_next_hops_take_one_shuffled_row_per_edge_for_all_targets(spark, large):
         for node, (dist, path) in brute_force.routes_by_round(edges, target)[-1].items()
     )
     assert max(shuffled) <= len(edges)
+
+
+def test_embeddings_carry_only_held_out_distances_beyond_the_fit(spark, monkeypatch):
+    stored = []
+
+    def recording(rows):
+        stored.append(rows.columns)
+        return store(rows)
+
+    monkeypatch.setattr(embeddings, "store", recording)
+    learned = embeddings.learn_distance_embeddings(edge_table(spark, street_grid(3)), node_table(spark, [0]), 2, 1)
+    assert learned.output.count() == 9
+    assert learned.evaluation.first().held_out_rows == 2 * 8 * embeddings.HELD_OUT_ANCHORS
+    assert sum("distances" in columns for columns in stored) == 1
