@@ -7,13 +7,16 @@ import uuid
 
 import pytest
 
+from homeward import NegativeCycleError
 from homeward.learning import embeddings
 from homeward.operators import propagation, search, side_by_side
 from homeward.operators.catchments import backup_targets
 from homeward.operators.pagerank import node_pagerank
 from homeward.operators.route_trees import tied_route_counts
+from homeward.plans.route_reports import write_missing_reports
 from homeward.runtime.folders import shared_root
-from homeward.runtime.lineage import store
+from homeward.runtime.lineage import store, working_tables
+from homeward.sources.reports import parse_report, read_reports
 from tests import brute_force
 from tests.comparison import rows_of
 from tests.networks import edge_table, node_table, random_network, street_grid
@@ -117,3 +120,34 @@ def test_embeddings_carry_only_held_out_distances_beyond_the_fit(spark, monkeypa
     assert learned.output.count() == 9
     assert learned.evaluation.first().held_out_rows == 2 * 8 * embeddings.HELD_OUT_ANCHORS
     assert sum("distances" in columns for columns in stored) == 1
+
+
+def test_reports_send_routes_only_over_links_of_shortest_routes(spark, tmp_path):
+    edges = [(src, dst, 1.0 + (src * dst) % 3) for src in range(30) for dst in range(30)] + [(40, 3, -2.0)]
+    table, targets = edge_table(spark, edges), node_table(spark, range(4))
+    with working_tables():
+        links = rows_of(side_by_side.links_of_best_routes(table, targets))
+    best = {target: brute_force.routes_by_round(edges, target)[-1] for target in range(4)}
+    assert links == sorted(
+        (src, dst, weight, target)
+        for target, routes in best.items()
+        for src, dst, weight in edges
+        if routes[dst][0] + weight == routes[src][0]
+    )
+    write_missing_reports(table, targets, str(tmp_path))
+    assert rows_of(parse_report(read_reports(spark, str(tmp_path)))) == sorted(
+        (target, node, dist, "->".join(map(str, path)))
+        for target, routes in best.items()
+        for node, (dist, path) in routes.items()
+    )
+
+
+def test_routes_to_each_target_keep_a_tie_that_rounding_makes(spark):
+    edges = edge_table(spark, [(1, 0, 0.30000000000000004), (1, 2, 0.15), (2, 0, 0.15), (3, 1, 1000.0)])
+    found = side_by_side.routes_to_each(edges, node_table(spark, [0]))
+    assert rows_of(found.select("node", "path")) == [(0, [0]), (1, [1, 2, 0]), (2, [2, 0]), (3, [3, 1, 0])]
+
+
+def test_routes_to_each_target_fail_on_a_negative_cycle_that_reaches_one(spark):
+    with pytest.raises(NegativeCycleError):
+        side_by_side.routes_to_each(edge_table(spark, "1 0 1; 1 2 -2; 2 1 1; 8 9 1"), node_table(spark, [0, 9]))
