@@ -11,11 +11,12 @@ from homeward import NegativeCycleError
 from homeward.learning import embeddings
 from homeward.operators import propagation, search, side_by_side
 from homeward.operators.catchments import backup_targets
+from homeward.operators.flows import link_loads
 from homeward.operators.pagerank import node_pagerank
 from homeward.operators.route_trees import tied_route_counts
 from homeward.plans.route_reports import write_missing_reports
 from homeward.runtime.folders import shared_root
-from homeward.runtime.lineage import store, working_tables
+from homeward.runtime.lineage import literal_table, store, working_tables
 from homeward.sources.reports import parse_report, read_reports
 from tests import brute_force
 from tests.comparison import rows_of
@@ -151,3 +152,11 @@ def test_routes_to_each_target_keep_a_tie_that_rounding_makes(spark):
 def test_routes_to_each_target_fail_on_a_negative_cycle_that_reaches_one(spark):
     with pytest.raises(NegativeCycleError):
         side_by_side.routes_to_each(edge_table(spark, "1 0 1; 1 2 -2; 2 1 1; 8 9 1"), node_table(spark, [0, 9]))
+
+
+def test_moving_traffic_frees_its_shuffle_files(spark):
+    held, hops = shuffles_held(spark), [(node + 1, 0, node) for node in range(10)]
+    tree = literal_table(spark, hops, "node long, target long, next_hop long")
+    loads = link_loads(tree, literal_table(spark, [(10, 0, 3)], "node long, target long, load long"))
+    assert len(shuffles_held(spark) - held) <= 3
+    assert rows_of(loads) == [(node + 1, node, 0, 3) for node in range(10)]
