@@ -9,7 +9,7 @@ import pytest
 
 from homeward import NegativeCycleError
 from homeward.learning import embeddings
-from homeward.operators import propagation, search, side_by_side
+from homeward.operators import betweenness, propagation, search, side_by_side
 from homeward.operators.catchments import backup_targets
 from homeward.operators.flows import link_loads
 from homeward.operators.pagerank import node_pagerank
@@ -160,3 +160,12 @@ def test_moving_traffic_frees_its_shuffle_files(spark):
     loads = link_loads(tree, literal_table(spark, [(10, 0, 3)], "node long, target long, load long"))
     assert len(shuffles_held(spark) - held) <= 3
     assert rows_of(loads) == [(node + 1, node, 0, 3) for node in range(10)]
+
+
+def test_groups_of_pivots_leave_only_their_totals_behind(spark, monkeypatch):
+    monkeypatch.setattr(betweenness, "PIVOTS_PER_GROUP", 2)
+    before = kept_on_disk(spark)
+    with working_tables():
+        shares = betweenness.approx_betweenness(edge_table(spark, "0 1 1; 1 2 1"))
+        assert [share for _, share, _ in rows_of(shares)] == pytest.approx([0, 1 / 6, 0])
+        assert [name.partition("-")[0] for name in kept_on_disk(spark) - before] == ["table"] * 3
