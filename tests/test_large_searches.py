@@ -11,6 +11,7 @@ from homeward import NegativeCycleError
 from homeward.learning import embeddings
 from homeward.operators import betweenness, propagation, search, side_by_side
 from homeward.operators.catchments import backup_targets
+from homeward.operators.congestion import congested_link_flows
 from homeward.operators.flows import link_loads
 from homeward.operators.pagerank import node_pagerank
 from homeward.operators.route_trees import tied_route_counts
@@ -20,7 +21,7 @@ from homeward.runtime.lineage import literal_table, store, working_tables
 from homeward.sources.reports import parse_report, read_reports
 from tests import brute_force
 from tests.comparison import rows_of
-from tests.networks import edge_table, node_table, random_network, street_grid
+from tests.networks import edge_table, node_table, random_network, request_table, street_grid
 
 
 @pytest.fixture
@@ -169,3 +170,11 @@ def test_groups_of_pivots_leave_only_their_totals_behind(spark, monkeypatch):
         shares = betweenness.approx_betweenness(edge_table(spark, "0 1 1; 1 2 1"))
         assert [share for _, share, _ in rows_of(shares)] == pytest.approx([0, 1 / 6, 0])
         assert [name.partition("-")[0] for name in kept_on_disk(spark) - before] == ["table"] * 3
+
+
+def test_searches_for_an_equilibrium_leave_no_checkpoints_behind(spark):
+    edges, before = edge_table(spark, "2 1 1; 1 0 1"), kept_on_disk(spark)
+    with working_tables():
+        flows = congested_link_flows(edges, node_table(spark, [0]), request_table(spark, [(2, 0), (1, 0)]))
+        assert rows_of(flows.select("src", "dst", "load")) == [(1, 0, 2.0), (2, 1, 1.0)]
+        assert all(name.startswith("table-") for name in kept_on_disk(spark) - before)
