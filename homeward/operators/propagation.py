@@ -39,6 +39,8 @@ MAX_ACTIVE_SHARE = 0.2
 LOCAL_CROSSINGS = 200
 # From this many crossings on, shuffling every label in every round costs more than a job per round.
 LARGE_CROSSINGS = 500_000
+# A task that lays out edges holds each of them twice, in a hash table and in a sort.
+MAX_EDGES_PER_TASK = 1_000_000
 
 LOOP_SETTINGS = {
     # Adaptive execution would hide how checkpoints are partitioned, and so shuffle them again.
@@ -81,7 +83,8 @@ class Network:
         self._loop_session = twin_session(self.spark, LOOP_SETTINGS)
         self._spread = KeySpread.measure(edges, ["dst", *matching])
         crossings = self._spread.rows * searches + LOCAL_CROSSINGS * local_searches
-        self._partitions = partitions_for(self.spark, crossings)
+        for_layout = partitions_for(self.spark, self._spread.rows, MAX_EDGES_PER_TASK)
+        self._partitions = max(for_layout, partitions_for(self.spark, crossings))
         self.may_crowd = local_searches > hot_key_rows(self.spark)
         self.is_large = crossings >= LARGE_CROSSINGS
         edges, spread = self.adopt(edges), self._spread

@@ -28,10 +28,10 @@ def hot_key_rows(spark: SparkSession, table_rows: int = 0) -> int:
     return int(configured) if configured else max(MIN_HOT_KEY_ROWS, table_rows // partitions_for(spark, table_rows))
 
 
-def partitions_for(spark: SparkSession, rows: int) -> int:
+def partitions_for(spark: SparkSession, rows: int, per_task: int = MAX_ROWS_PER_TASK) -> int:
     """A partition count that keeps all cores busy, without tasks that are trivial or too large."""
     worth_starting = min(spark.sparkContext.defaultParallelism, math.ceil(rows / MIN_ROWS_PER_TASK))
-    return max(2, worth_starting, min(MAX_PARTITIONS, math.ceil(rows / MAX_ROWS_PER_TASK)))
+    return max(2, worth_starting, min(MAX_PARTITIONS, math.ceil(rows / per_task)))
 
 
 def twin_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:

@@ -178,3 +178,12 @@ def test_searches_for_an_equilibrium_leave_no_checkpoints_behind(spark):
         flows = congested_link_flows(edges, node_table(spark, [0]), request_table(spark, [(2, 0), (1, 0)]))
         assert rows_of(flows.select("src", "dst", "load")) == [(1, 0, 2.0), (2, 1, 1.0)]
         assert all(name.startswith("table-") for name in kept_on_disk(spark) - before)
+
+
+def test_edges_per_task_stay_bounded_as_the_network_grows(spark, monkeypatch):
+    monkeypatch.setattr(propagation, "MAX_EDGES_PER_TASK", 10_000, raising=False)
+    for size in (50_000, 150_000):
+        with propagation.Network(spark.range(size).selectExpr("id + 1 AS src", "id AS dst")) as network:
+            tasks = rows_of(network.edges.selectExpr("spark_partition_id() AS task").groupBy("task").count())
+        assert sum(edges for _, edges in tasks) == size
+        assert max(edges for _, edges in tasks) < 20_000
