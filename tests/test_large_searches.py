@@ -187,3 +187,10 @@ def test_edges_per_task_stay_bounded_as_the_network_grows(spark, monkeypatch):
             tasks = rows_of(network.edges.selectExpr("spark_partition_id() AS task").groupBy("task").count())
         assert sum(edges for _, edges in tasks) == size
         assert max(edges for _, edges in tasks) < 20_000
+
+
+@pytest.mark.parametrize("max_columns", [1, 24])
+def test_distances_can_be_returned_for_the_wanted_nodes_alone(spark, monkeypatch, max_columns):
+    monkeypatch.setattr(side_by_side, "MAX_COLUMNS", max_columns)
+    edges, wanted = edge_table(spark, "3 2 1; 2 1 2; 1 0 4"), node_table(spark, [3, 3, 7, None])
+    assert rows_of(side_by_side.distances_to_each(edges, node_table(spark, [0, 1]), wanted)) == [(3, 0, 7), (3, 1, 3)]
