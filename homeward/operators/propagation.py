@@ -233,8 +233,8 @@ class _Labels:
         if worth_resting and self.active <= MAX_ACTIVE_SHARE * self._moving_count and rule.may_rest:
             self._rest()
         many_move = self._network.is_large and (self._resting is None or self.active >= MIN_RESTING_LABELS)
-        # A shuffle compresses routes, while a cache would hold them at their full size.
-        in_place = many_move and "path" not in rule.detail
+        # A shuffle compresses routes, while a cache would hold them at their full size. A single round needs no cache.
+        in_place = many_move and (rounds == 1 or "path" not in rule.detail)
         with self._layout(), ExitStack() as cache:
             labels = self._moving
             for done in range(rounds):

@@ -194,3 +194,13 @@ def test_distances_can_be_returned_for_the_wanted_nodes_alone(spark, monkeypatch
     monkeypatch.setattr(side_by_side, "MAX_COLUMNS", max_columns)
     edges, wanted = edge_table(spark, "3 2 1; 2 1 2; 1 0 4"), node_table(spark, [3, 3, 7, None])
     assert rows_of(side_by_side.distances_to_each(edges, node_table(spark, [0, 1]), wanted)) == [(3, 0, 7), (3, 1, 3)]
+
+
+def test_search_that_keeps_every_round_shuffles_only_new_routes(spark, large):
+    edges = [(node, 0, 1.0) for node in range(100, 400)] + [(node + 1, node, 1.0) for node in range(6)]
+    seed = search.start_labels(node_table(spark, [0]))
+    with propagation.Network(edge_table(spark, edges)) as network:
+        rounds = propagation.passes(network, seed, search.WITH_ROUTE, rounds_per_pass=1)
+        (*_, last), shuffled = rows_shuffled(spark, lambda: list(rounds))
+    assert rows_of(last.final_labels()) == brute_force.best_routes(edges, 0)
+    assert len(edges) < sum(shuffled) < 3 * len(edges)
