@@ -71,6 +71,14 @@ def test_short_gaps_stay_local_in_a_second_component_and_beside_a_hub(spark, mos
     assert most_labels() < 100
 
 
+def test_side_that_has_come_far_does_not_flood_the_roads_that_branch_there(spark, most_labels):
+    branches = [((node - 1) // 4, node, 10.0) for node in range(1, 5_461)]
+    edges = branches + [(-1, 0, 1_000.0), (0, -2, 500.0), (-2, -3, 500.0), (-3, -4, 500.0)]
+    found = routes_between(edge_table(spark, edges), pair_table(spark, [(-1, -4)]))
+    assert rows_of(found) == [(-1, -4, 2_500.0, [-1, 0, -2, -3, -4])]
+    assert most_labels() < 500
+
+
 def test_pairs_against_a_one_way_bridge_are_given_up_early(spark, most_labels):
     town = street_grid(14, weights=(10.0,))
     edges = edge_table(spark, town + shifted(town, 1_000) + [(1_000, 0, 10.0)])
