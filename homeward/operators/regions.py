@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from homeward.operators.components import weak_components
 from homeward.operators.edges import bare, both_ways, links
 from homeward.operators.propagation import Network, propagate
 from homeward.operators.search import WITH_WALK, start_labels
-from homeward.runtime.lineage import frees_tables, pin, store, working_tables
+from homeward.runtime.lineage import frees_tables, store
 from homeward.runtime.numbering import number_in_order
 from homeward.runtime.skew import KeySpread
 
@@ -17,6 +19,8 @@ REGIONS = 16
 # A region may hold this many percent more nodes than an equal share.
 SLACK_PERCENT = 10
 
+_OUTSIDE = "coalesce(aggregate(around, -around[region], (sum, part) -> sum + part), 0L)"
+
 
 @frees_tables
 def partition_network(edges: DataFrame, regions: int = REGIONS, slack_percent: int = SLACK_PERCENT) -> DataFrame:
@@ -25,6 +29,8 @@ def partition_network(edges: DataFrame, regions: int = REGIONS, slack_percent: i
     Nodes are lined up so that every branch of a tree of shortest routes is one stretch, and the line is cut into equal
     parts. If lining them up by id cuts fewer links, that is the start instead. Nodes then move to regions that hold
     more of their neighbours, until no single move within the size limit would lower the number of cut links.
+
+    Neighbours are counted once. After that only the nodes that have moved, or lie beside one that has, are rewritten.
     """
     members = store(weak_components(edges))
     neighbours, count = store(links(both_ways(bare(edges)))), members.count()
@@ -33,24 +39,44 @@ def partition_network(edges: DataFrame, regions: int = REGIONS, slack_percent: i
 
     def with_neighbours(placed: DataFrame) -> DataFrame:
         """Add ``around``: how many of the node's neighbours each region holds."""
-        counts = F.array(*[F.count_if(F.col("region") == region) for region in range(regions)]).alias("around")
-        around = heads.join(neighbours, placed.toDF("dst", "region")).groupBy(F.col("src").alias("node")).agg(counts)
-        outside = F.expr("coalesce(aggregate(around, -around[region], (sum, part) -> sum + part), 0L)")
-        return pin(placed.join(around, "node", "left").withColumn("outside_neighbours", outside))
+        seen = heads.join(neighbours, placed.toDF("dst", "region")).selectExpr("src AS node", "region", "1L AS amount")
+        return store(placed.join(_tallied(seen, regions), "node", "left"))
 
     with Network(neighbours) as network:
         branches = propagate(network, start_labels(members.where("node = component")), WITH_WALK)
     lines = [branches.selectExpr("node", "reverse(path) AS place"), members.selectExpr("node", "node AS place")]
     starts = [with_neighbours(store(_equal_parts(line, regions))) for line in lines]
-    state = min(starts, key=lambda start: start.agg(F.sum("outside_neighbours")).first()[0] or 0)
+    start = min(starts, key=lambda start: start.agg(F.sum(F.expr(_OUTSIDE))).first()[0] or 0)
+    restless, changed = store(start.where("array_max(around) > around[region]")), start.limit(0)
+    sizes = Counter(dict(start.groupBy("region").count().collect()))
     while True:
-        with working_tables():
-            sizes = dict(state.groupBy("region").count().collect())
-            moves = _moves(state, neighbours, heads, [limit - sizes.get(region, 0) for region in range(regions)])
-            if moves is None:
-                return state.drop("around")
-            moved = state.join(moves, "node", "left").selectExpr("node", "coalesce(to, region) AS region")
-            state = with_neighbours(moved)
+        room = [limit - sizes[region] for region in range(regions)]
+        moves = _moves(_updated(restless, changed), neighbours, heads, room)
+        if moves is None:
+            return _updated(start, changed).selectExpr("node", "region", f"{_OUTSIDE} AS outside_neighbours")
+        shifts = moves.selectExpr("node AS dst", "stack(2, region, -1L, to, 1L) AS (region, amount)")
+        sizes.update(dict(shifts.groupBy("region").sum("amount").collect()))
+        seen = heads.join(neighbours, shifts).selectExpr("src AS node", "region", "amount")
+        news = _tallied(seen, regions).toDF("node", "gained").join(moves.select("node", "to"), "node", "full")
+        changed = store(_with_news(start, changed, store(news)))
+
+
+def _tallied(amounts: DataFrame, regions: int) -> DataFrame:
+    """``(node, around)``: the sum of each node's ``amount`` in every ``region``, as an array that is never shuffled."""
+    sums = amounts.groupBy("node", "region").agg(F.sum("amount").alias("amount")).repartition("node")
+    around = F.array(*[F.expr(f"sum(IF(region = {region}, amount, 0L))") for region in range(regions)])
+    return sums.groupBy("node").agg(around.alias("around"))
+
+
+def _updated(state: DataFrame, changed: DataFrame) -> DataFrame:
+    return state.join(changed, "node", "left_anti").unionByName(changed)
+
+
+def _with_news(start: DataFrame, changed: DataFrame, news: DataFrame) -> DataFrame:
+    """All nodes touched so far, now that some have gone ``to`` another region or ``gained`` and lost neighbours."""
+    touched = _updated(start.join(news, "node", "left_semi"), changed).join(news, "node", "left")
+    around = "coalesce(zip_with(around, gained, (before, more) -> before + more), around) AS around"
+    return touched.selectExpr("node", "coalesce(to, region) AS region", around)
 
 
 def _equal_parts(line: DataFrame, regions: int) -> DataFrame:
@@ -59,13 +85,14 @@ def _equal_parts(line: DataFrame, regions: int) -> DataFrame:
 
 
 def _moves(state: DataFrame, neighbours: DataFrame, heads: KeySpread, room: list[int]) -> DataFrame | None:
-    """``(node, to)`` for moves that fit into the ``room`` of each region, or None if no move would gain anything.
+    """``(node, region, to)`` for moves that fit into the ``room`` of each region, or None if none would gain anything.
 
     No two neighbours move at once, so every move keeps its gain and the cut falls.
     """
     options = [f"(around[{to}] - around[region] AS gain, {to} AS to)" for to, free in enumerate(room) if free > 0]
-    best = state.selectExpr("node", f"array_max(array({', '.join([*options, '(0L AS gain, 0 AS to)'])})) AS best")
-    wishes = store(best.where("best.gain > 0").selectExpr("node", "best.to", "(-best.gain, xxhash64(node)) AS rank"))
+    best = state.selectExpr("*", f"array_max(array({', '.join([*options, '(0L AS gain, 0 AS to)'])})) AS best")
+    rank = "(-best.gain, xxhash64(node)) AS rank"
+    wishes = store(best.where("best.gain > 0").selectExpr("node", "region", "best.to", rank))
     if wishes.isEmpty():
         return None
     beside_wishes = heads.join(neighbours, wishes.selectExpr("node AS dst", "rank"))
@@ -74,4 +101,4 @@ def _moves(state: DataFrame, neighbours: DataFrame, heads: KeySpread, room: list
     if any(count > room[to] for to, count in unopposed.groupBy("to").count().collect()):
         queued = number_in_order(unopposed, ["to"], ["rank"])
         unopposed = store(queued.where(F.col("position") <= F.lit(room)[F.col("to")]))
-    return unopposed.select("node", "to")
+    return unopposed.select("node", "region", "to")

@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 
+from homeward.operators import regions
 from homeward.operators.backbone import spanning_backbone
 from homeward.operators.closures import link_closure_detours
 from homeward.operators.gaps import fill_trip_gaps
@@ -40,6 +41,20 @@ def test_regions_are_small_and_no_single_move_cuts_fewer_links(spark, tmp_path,
     assert "PartitionFilters: [isnotnull(dst_region" in plan_of(one_region)
 
 
+def test_sweeps_look_only_at_nodes_near_a_move(spark, monkeypatch):
+    looked_at, moves = [], regions._moves
+
+    def watched(state, *arguments):
+        looked_at.append(state.count())
+        return moves(state, *arguments)
+
+    monkeypatch.setattr(regions, "_moves", watched)
+    stars = [(node, 0, 1.0) for node in range(1, 99)] + [(node, 100, 1.0) for node in (99, *range(101, 200))]
+    found = rows_of(partition_network(edge_table(spark, stars), regions=2))
+    assert found == [(node, int(node >= 99), 0) for node in range(200)]
+    assert looked_at == [1, 2]
+
+
 def test_network_without_edges(spark):
     def mended_trips(edges):
         trips = literal_table(edges.sparkSession, [(1, [4, 5])], "trip_id long, route array<long>")
