@@ -4,23 +4,35 @@ A walker follows one of its node's links with the chance ``damping``. Otherwise,
 node. Since all jumps land alike, visits are in proportion to those of one walk from each node that ends at its first
 jump. Each node holds the ``visits`` found so far, and the part of them that it has yet to pass on. It passes that on
 only while it matters, so settled parts of the network fall silent.
+
+What is unsent always accounts for the whole error, and may be negative. So two savings cost no accuracy. A node sends
+a round amount, which compresses well, and keeps the difference. And after each pass all nodes go a little further in
+the direction that it took them (Kamvar et al., "Extrapolation Methods for Accelerating PageRank Computations", 2003).
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from homeward.operators.edges import bare, links, nodes, reverse_edges
-from homeward.operators.propagation import Network, passes
+from homeward.operators.propagation import ROUNDS_PER_PASS, Network, passes
 from homeward.operators.rules import Rule
-from homeward.runtime.lineage import frees_tables, store
-from homeward.runtime.skew import lookup
+from homeward.operators.side_by_side import WIDE_ROW
+from homeward.runtime.lineage import discard, frees_tables, store
 
 DAMPING, TOLERANCE = 0.85, 0.001
+SENT_BITS = 5
+
+# What goes over each of a node's links, rounded to its leading bits (Dekker, "A Floating-Point Technique", 1971).
+_SCALED = f"unsent * chance * {2 ** (53 - SENT_BITS) + 1}D"
+_SENT = f"({_SCALED} - ({_SCALED} - unsent * chance))"
+_AMOUNTS = ("visits", "unsent")
+# Offers add nothing to these: the chance of taking any one of the node's links, and its amounts before the pass.
+_CARRIED = ("chance", "earlier_visits", "earlier_unsent")
 
 
 @dataclass(frozen=True)
@@ -29,12 +41,15 @@ class _Walking(Rule):
     may_rest = False
 
     def combine(self, offers: GroupedData) -> DataFrame:
-        return offers.agg(F.sum("unsent").alias("unsent")).withColumn("visits", F.col("unsent"))
+        nothing = dict.fromkeys(_CARRIED, F.lit(0.0))
+        return offers.agg(F.sum("unsent").alias("unsent")).withColumns({"visits": F.col("unsent"), **nothing})
 
     def choose(self, labels: DataFrame, offers: DataFrame) -> DataFrame:
-        held = labels.withColumn("unsent", F.expr("IF(active, 0D, unsent)"))
-        summed = held.union(offers).groupBy("node").agg(*[F.sum(name).alias(name) for name in self.cost])
-        return summed.withColumn("active", F.col("unsent") > self.negligible_share * F.col("visits"))
+        held = labels.withColumn("unsent", F.expr(f"IF(active, unsent - {_SENT} / chance, unsent)"))
+        return self.judged(held.union(offers).groupBy("node").agg(*[F.sum(name).alias(name) for name in self.cost]))
+
+    def judged(self, labels: DataFrame) -> DataFrame:
+        return labels.withColumn("active", F.abs("unsent") > self.negligible_share * F.col("visits"))
 
 
 @frees_tables
@@ -48,12 +63,39 @@ def node_pagerank(
     if not 0 < damping < 1 or tolerance <= 0:
         raise ValueError("damping must lie strictly between 0 and 1, and the tolerance must be positive")
     roads, everywhere = store(links(bare(edges)).drop("weight")), store(nodes(bare(edges)))
-    chances = lookup(roads, roads.groupBy("src").agg((damping / F.count("*")).alias("chance")), ["src"])
+    exits = everywhere.join(roads.groupBy(F.col("src").alias("node")).count(), "node", "left").fillna({"count": 1})
+    chances = store(exits.select("node", (damping / F.col("count")).alias("chance")))
     # What is left unsent would add at most its share to a node in each step, and has died away after this many.
     steps = math.log(max(everywhere.count(), 1) / (1 - damping), 1 / damping) + 1 + 1 / (1 - damping)
-    offers = dict.fromkeys(["visits", "unsent"], "unsent * chance")
-    rule = _Walking(cost=offers, negligible_share=tolerance / (1 + tolerance) / steps)
-    with Network(store(reverse_edges(chances))) as network:
-        *_, last = passes(network, everywhere.selectExpr("node", "1D AS visits", "1D AS unsent"), rule, max_rounds)
-    visited = last.final_labels()
+    offers = dict.fromkeys(_AMOUNTS, _SENT) | dict.fromkeys(_CARRIED, "0D")
+    # A node's visits and their mean may err in opposite directions, so each gets half of the tolerance.
+    rule = _Walking(cost=offers, negligible_share=tolerance / 2 / (1 + tolerance) / steps)
+    with Network(reverse_edges(roads), searches=WIDE_ROW) as network:
+        visited = _walk(network, chances.selectExpr("*", "1D AS visits", "1D AS unsent"), rule, damping, max_rounds)
     return visited.select("node", (F.col("visits") / (visited.agg(F.avg("visits")).first()[0] or 1)).alias("score"))
+
+
+def _walk(network: Network, labels: DataFrame, rule: _Walking, damping: float, max_rounds: int | None) -> DataFrame:
+    """The labels once nothing that matters is unsent."""
+    # A pass leaves at most this share of all that is unsent. Even a leap the wrong way gives up only part of that gain.
+    left = damping**ROUNDS_PER_PASS
+    longest_leap, done, previous = 0.8 * (1 - left) / (1 + left), 0, None
+    while True:
+        rounds = ROUNDS_PER_PASS if max_rounds is None else min(ROUNDS_PER_PASS, max_rounds - done)
+        labels = labels.withColumns({f"earlier_{name}": F.col(name) for name in _AMOUNTS})
+        *_, last = passes(network, labels, rule, rounds)
+        if previous:
+            discard(previous.labels)
+        done, previous = done + rounds, last
+        if not last.active or done == max_rounds:
+            return replace(last, rounds=done).final_labels()
+        labels = rule.judged(_extrapolated(last.labels, longest_leap))
+
+
+def _extrapolated(labels: DataFrame, longest_leap: float) -> DataFrame:
+    """Repeat that share of the last pass which leaves the least unsent per visit, by least squares."""
+    change, scale = F.col("unsent") - F.col("earlier_unsent"), F.greatest("visits", F.lit(1.0)) ** 2
+    best = labels.agg(F.try_divide(F.sum(-F.col("unsent") * change / scale), F.sum(change * change / scale))).first()[0]
+    # Rounded, so that the order of summation does not change the course of a rerun.
+    leap = max(-longest_leap, min(longest_leap, round(best or 0.0, 2)))
+    return labels.withColumns({name: F.expr(f"{name} + {leap}D * ({name} - earlier_{name})") for name in _AMOUNTS})

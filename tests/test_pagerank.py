@@ -29,3 +29,10 @@ def test_unconverged_scores_are_refused(spark):
 
 def test_network_without_edges_has_no_scores(spark):
     assert rows_of(node_pagerank(edge_table(spark, []))) == []
+
+
+def test_two_way_streets_settle_in_few_rounds(spark):
+    edges = [edge for node in range(1, 9) for edge in ((0, node, 1.0), (node, 0, 1.0))]
+    centre = (1 + 0.85 * 8) / 1.85
+    exact = {0: centre} | dict.fromkeys(range(1, 9), (9 - centre) / 8)
+    assert dict(rows_of(node_pagerank(edge_table(spark, edges), max_rounds=48))) == pytest.approx(exact, rel=0.001)
