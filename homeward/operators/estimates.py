@@ -5,17 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from homeward.operators.edges import bare
+from homeward.operators.edges import bare, reverse_edges
 from homeward.operators.propagation import Network, propagate
 from homeward.operators.rules import Rule
 from homeward.operators.search import DISTANCE, single_node, start_labels
 from homeward.operators.side_by_side import round_trip_distances
-from homeward.runtime.lineage import frees_tables, store
-from homeward.runtime.skew import KeySpread
+from homeward.runtime.lineage import LoopCheckpoints, release_shuffles
+from homeward.runtime.settings import in_session
 
 TOLERANCE = 0.1
 # Sketches have 2^11 registers, which gives a standard error of about 2%. Small sets are nearly exact.
 SKETCH_BITS = 11
+# A sketch takes about as much room as this many plain labels.
+SKETCH_ROW = 16
 
 
 def approx_shortest_distances(edges: DataFrame, target: int, tolerance: float = TOLERANCE) -> DataFrame:
@@ -35,22 +37,27 @@ def approx_shortest_distances(edges: DataFrame, target: int, tolerance: float =
         return propagate(network, seed, rule).selectExpr("node", "dist AS approx_dist")
 
 
-@frees_tables
 def approx_reach_counts(edges: DataFrame, max_hops: int = 4) -> DataFrame:
     """``(node, approx_reach)``: about how many nodes, itself included, reach a node in ``max_hops`` edges.
 
     Each node holds a HyperLogLog sketch of fixed size and merges those of its predecessors once per hop
-    (Boldi, Rosa and Vigna, "HyperANF", 2011).
+    (Boldi, Rosa and Vigna, "HyperANF", 2011). Links and sketches stay where they are, in tasks that are small enough to
+    merge in memory. Only what is passed on is shuffled.
     """
     if max_hops < 1:
         raise ValueError("max_hops must be at least 1")
-    pairs = store(bare(edges).selectExpr("stack(3, src, dst, src, src, dst, dst) AS (src, node)").distinct())
-    tails = KeySpread.measure(pairs, ["src"])
-    sketches = pairs.groupBy("node").agg(F.hll_sketch_agg("src", SKETCH_BITS).alias("sketch"))
-    for _ in range(max_hops - 1):
-        passed_on = tails.join(pairs, sketches.withColumnRenamed("node", "src").hint("merge"))
-        sketches = passed_on.groupBy("node").agg(F.hll_union_agg("sketch").alias("sketch"))
-    return sketches.select("node", F.hll_sketch_estimate("sketch").alias("approx_reach"))
+    checkpoints, forward = LoopCheckpoints(), reverse_edges(bare(edges).drop("weight").dropna())
+    with Network(forward, searches=SKETCH_ROW) as network, network.fixed_layout():
+        members = network.edges.selectExpr("stack(3, dst, src, src, src, dst, dst) AS (member, node)")
+        merged = members.groupBy("node").agg(F.hll_sketch_agg("member", SKETCH_BITS).alias("sketch"))
+        for _ in range(max_hops - 1):
+            sketches = checkpoints.pin(merged)
+            release_shuffles(merged)
+            passed_on = network.entering(sketches).selectExpr("src AS node", "sketch")
+            met = sketches.join(passed_on.groupBy("node").agg(F.hll_union_agg("sketch").alias("more")), "node", "left")
+            merged = met.select("node", F.coalesce(F.hll_union("sketch", "more"), "sketch").alias("sketch"))
+        counts = checkpoints.pin(merged.select("node", F.hll_sketch_estimate("sketch").alias("approx_reach")))
+    return in_session(edges.sparkSession, counts)
 
 
 def approx_diameter(edges: DataFrame, target: int) -> DataFrame:

@@ -12,6 +12,7 @@ from homeward.learning import embeddings
 from homeward.operators import betweenness, propagation, search, side_by_side
 from homeward.operators.catchments import backup_targets
 from homeward.operators.congestion import congested_link_flows
+from homeward.operators.estimates import approx_reach_counts
 from homeward.operators.flows import link_loads
 from homeward.operators.pagerank import node_pagerank
 from homeward.operators.route_trees import tied_route_counts
@@ -98,6 +99,13 @@ def test_large_searches_that_prune_or_add_up_agree_with_small_ones(spark, reques
     assert dict(rows_of(node_pagerank(edges, 0.2))) == pytest.approx(scores)
 
 
+def test_sketches_stay_in_place_beside_a_hub(spark, salted):
+    edges = [(node, node + 1, 1.0) for node in range(300)] + [(-1, -node, 1.0) for node in range(2, 8)]
+    found, shuffled = rows_shuffled(spark, lambda: approx_reach_counts(edge_table(spark, edges)).collect())
+    assert dict(found) == {node: min(node + 1, 5) for node in range(301)} | {-1: 1} | dict.fromkeys(range(-7, -1), 2)
+    assert len(edges) < sum(shuffled) < 8 * len(edges)
+
+
 def test_next_hops_take_one_shuffled_row_per_edge_for_all_targets(spark, large):
     edges, targets = random_network(2, nodes=12, edges=90), range(8)
     table, listed = edge_table(spark, edges), node_table(spark, targets)
