@@ -3,7 +3,8 @@
 A few searches that each cover most of the network share their rows: a node has one column of distances
 per search, so an edge is crossed once for all of them (Then et al., "The More the Merrier: Efficient
 Multi-Source Graph Traversal", 2014). Beyond ``MAX_COLUMNS`` searches, each gets rows of its own.
-Either way every search is complete, so the result is the same.
+Plain searches for a few targets in a large network run in :mod:`~homeward.operators.blocks`.
+Each way every search is complete, so the result is the same.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from homeward.operators.blocks import BlockSearch, one_row_per_target
 from homeward.operators.cycles import CycleSearch
 from homeward.operators.edges import bare, both_ways
 from homeward.operators.propagation import ROUNDS_PER_PASS, Network, passes, propagate
@@ -64,17 +66,13 @@ def distances_by(
     If ``stamped``, ``hops`` follows: the fewest edges of a route of that length. If there is a table of ``wanted``
     nodes, only their rows are returned.
     """
-
-    def kept(labels: DataFrame) -> DataFrame:
-        return labels if wanted is None else labels.join(wanted.select("node").distinct(), "node", "left_semi")
-
     columns = _columns_for(key, seeds)
     if not columns:
         offered = offer("dist", key)
         in_rows = Rule(cost={"dist": offered}, keys=(*further_keys, key), allow=f"({offered}) IS NOT NULL")
-        labels = kept(propagate(network, seeds, replace(in_rows, stamped=stamped)))
+        labels = _among(propagate(network, seeds, replace(in_rows, stamped=stamped)), wanted)
         return labels.drop("round").withColumnRenamed("dist_round", "hops")
-    labels = kept(distance_columns(columns, key, network, seeds, further_keys, offer, stamped))
+    labels = _among(distance_columns(columns, key, network, seeds, further_keys, offer, stamped), wanted)
     cell, names = ("{0}, {0}_round", "dist, hops") if stamped else ("{0}", "dist")
     key_type = dict(seeds.dtypes)[key]
     cells = ", ".join(f"CAST({value} AS {key_type}), {cell.format(name)}" for name, value in columns.items())
@@ -90,8 +88,15 @@ def in_each_direction(seeds: DataFrame) -> DataFrame:
     return seeds.selectExpr("*", "explode(array(false, true)) AS flipped")
 
 
+def few_targets(targets: DataFrame) -> list[int]:
+    """Each ``node`` of ``targets`` once, or none if they are too many to be searched side by side."""
+    return list(_columns_for("target", start_labels(targets.select("node"))).values())
+
+
 def distances_to_each(edges: DataFrame, targets: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
     """``(node, target, dist)`` for each ``node`` of ``targets`` and every node, or ``wanted`` one, that reaches it."""
+    if (listed := few_targets(targets)) and (blocks := BlockSearch.prepare(edges)):
+        return one_row_per_target(_among(blocks.distances(listed), wanted))
     with Network(bare(edges), searches=WIDE_ROW) as network:
         return distances_by("target", network, start_labels(targets), wanted=wanted)
 
@@ -102,13 +107,27 @@ def distances_and_hops(network: Network, targets: DataFrame) -> DataFrame:
     return labels.withColumn("hops", F.col("hops").cast("int"))
 
 
-def route_trees(edges: DataFrame, targets: DataFrame, keep: Callable[[DataFrame], DataFrame] = pin) -> DataFrame:
+def route_trees(
+    edges: DataFrame, targets: DataFrame, keep: Callable[[DataFrame], DataFrame] = pin, in_order: bool = False
+) -> DataFrame:
     """``(node, target, dist, next_hop)``: where each node's best route to each target goes first.
 
     The search carries only numbers. Afterwards each node picks, of the neighbours that give it its distance, the one
     with the fewest hops and then the smallest id. So every route continues as the route of its next hop, also where
-    rounding would let a slightly longer one tie. ``keep`` writes the result down and reads it back.
+    rounding would let a slightly longer one tie. ``keep`` writes the result down and reads it back. If ``in_order``,
+    the rows that it gets are sorted by node.
     """
+    if (listed := few_targets(targets)) and (blocks := BlockSearch.prepare(edges)):
+        nodes = blocks.with_next_hops(listed, settled=True)
+        trees = keep(one_row_per_target(nodes.orderBy("node") if in_order else nodes, "next_hop"))
+        discard(nodes)
+        return trees
+    if in_order:
+        return keep(_joined_route_trees(edges, targets, pin).orderBy("node"))
+    return _joined_route_trees(edges, targets, keep)
+
+
+def _joined_route_trees(edges: DataFrame, targets: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
     with Network(bare(edges), searches=WIDE_ROW) as network:
         seeds = start_labels(targets)
         roots = seeds.select("node", "target", "dist", "next_hop")
@@ -181,6 +200,10 @@ def round_trip_distances(edges: DataFrame, target: int) -> DataFrame:
     return distances.selectExpr("node", "outbound", "inbound", "outbound + inbound AS round_trip")
 
 
+def _among(labels: DataFrame, wanted: DataFrame | None) -> DataFrame:
+    return labels if wanted is None else labels.join(wanted.select("node").distinct(), "node", "left_semi")
+
+
 def _columns_for(key: str, seeds: DataFrame) -> dict[str, int]:
     """A column name for each value of ``key``, or none if there are too many to share a row."""
     values = sorted(row[0] for row in seeds.select(key).distinct().take(MAX_COLUMNS + 1))

@@ -10,6 +10,7 @@ from functools import wraps
 from typing import ParamSpec, TypeVar
 
 import pyarrow as pa
+from pyspark import RDD
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -52,8 +53,18 @@ def release_shuffles(rows: DataFrame) -> None:
 
 def discard(pinned: DataFrame) -> None:
     """Remove the checkpoint that a step made for itself. ``pinned`` may be a projection of it."""
-    spark, checkpoint = pinned.sparkSession, pinned._jdf.logicalPlan().collectLeaves().head()
-    path = spark._jvm.org.apache.hadoop.fs.Path(checkpoint.rdd().getCheckpointFile().get())
+    checkpoint = pinned._jdf.logicalPlan().collectLeaves().head()
+    _remove_checkpoint(pinned.sparkSession, checkpoint.rdd().getCheckpointFile().get())
+
+
+def discard_rdd(spark: SparkSession, checkpointed: RDD) -> None:
+    """Remove the checkpoint that a step asked for, if it came to be written."""
+    if folder := checkpointed.getCheckpointFile():
+        _remove_checkpoint(spark, folder)
+
+
+def _remove_checkpoint(spark: SparkSession, folder: str) -> None:
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 

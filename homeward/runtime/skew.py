@@ -23,6 +23,8 @@ MIN_SHARDS = 16
 MAX_HOT_KEYS = 2_000
 MAX_SHARDS = 100_000
 MAX_LISTED_KEYS = 1_000
+# A Bloom filter has a 64-bit word for every few keys, up to a size that is safe to broadcast.
+KEYS_PER_WORD, MAX_FILTER_WORDS = 4, 750_000
 
 
 @dataclass(frozen=True)
@@ -97,6 +99,20 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     return KeySpread.measure(rows, on).join(rows, table, how)
 
 
+def likely_matches(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that agree with a row of the stored table ``keys`` in all its columns, and a few others.
+
+    A Bloom filter thins ``rows`` out where they are read, so that the exact join which follows shuffles few of them.
+    The columns must have the same types in both tables.
+    """
+    words = min(MAX_FILTER_WORDS, keys.count() // KEYS_PER_WORD + 1)
+    hashed = f"xxhash64({', '.join(keys.columns)})"
+    word = F.expr(f"shiftrightunsigned({hashed}, 18) % {words}")
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (0, 6, 12))
+    present = keys.groupBy(word.alias("_word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    return rows.join(F.broadcast(present), (word == F.col("_word")) & F.expr(f"({bits}) & ~_bits = 0"), "left_semi")
+
+
 def with_keys(rows: DataFrame, name: str, keys: DataFrame) -> DataFrame:
     """The rows whose integer column ``name`` holds a value of the one-column table ``keys``."""
     return split_by_keys(rows, name, keys)[0]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from homeward.functions.clock import SECOND_MICROS, hour_start
 from homeward.operators.side_by_side import route_trees
 from homeward.runtime.lineage import frees_tables, store
-from homeward.runtime.skew import lookup, with_keys
+from homeward.runtime.skew import likely_matches, lookup, with_keys
 from homeward.sources.tables import ROUTE_REQUESTS
 from homeward.sources.versioned import MergedTable, VersionedTable
 from homeward.streaming.job import StreamJob, first_arrivals
@@ -34,7 +34,12 @@ class RouteAnswers(StreamJob):
 
         It is sorted by origin across its files, so that a batch can skip all but the pages of its own origins.
         """
-        self._routes.write(route_trees(edges, targets).withColumnRenamed("node", "origin").orderBy("origin"))
+
+        def keep(trees: DataFrame) -> DataFrame:
+            self._routes.write(trees.withColumnRenamed("node", "origin"))
+            return self._routes.read()
+
+        route_trees(edges, targets, keep, in_order=True)
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         if not self._routes.versions():
@@ -44,7 +49,8 @@ class RouteAnswers(StreamJob):
     @frees_tables
     def store_batch(self, rows: DataFrame, batch: int) -> None:
         asked, pair = store(rows), ["origin", "target"]
-        replies = lookup(asked, with_keys(self._routes.read(), "origin", asked.select("origin")), pair, "left")
+        routes = likely_matches(self._routes.read(), asked.select(*[F.col(end).cast("long") for end in pair]))
+        replies = lookup(asked, with_keys(routes, "origin", asked.select("origin")), pair, "left")
         self._replies.upsert(replies.selectExpr("*", "IF(dist IS NULL, 'unanswered', 'answers') AS part"), batch)
 
     def read(self) -> DataFrame:
