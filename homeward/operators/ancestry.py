@@ -3,6 +3,7 @@
 Nodes are numbered in depth-first order, so the nodes whose routes pass a node form an interval. *Jumps* lead from each
 node to its ancestors 1, 2, 4 and so on steps away. Everything here takes a few joins per jump, and so a number that
 grows only with the logarithm of the tree's depth (Wyllie, "The Complexity of Parallel Computations", 1979).
+Only a large, shallow tree is numbered level by level, which sends each number once instead of once per jump.
 """
 
 from __future__ import annotations
@@ -12,10 +13,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from homeward.operators.blocks import BlockSearch
 from homeward.runtime.lineage import store
 from homeward.runtime.numbering import running_totals
 from homeward.runtime.skew import KeySpread
 
+MAX_SHALLOW_JUMPS = 8
+
 
 @dataclass(frozen=True)
 class NumberedTree:
@@ -46,10 +50,16 @@ class NumberedTree:
 
         sized = store(tree.join(sizes, "node"))
         siblings = running_totals(sized.where("next_hop IS NOT NULL"), ["next_hop"], ["node"], so_far=F.col("size"))
-        places = store(siblings.selectExpr("node", "1L AS depth", "so_far - size + 1 AS number"))
-        for jump, spread in zip(jumps, spreads):
-            above = spread.join(jump, places.withColumnRenamed("node", "ancestor")).drop("ancestor")
-            places = store(_summed(places.unionByName(above)))
+        # A node's number is its distance to the root over these links.
+        steps = store(siblings.selectExpr("node AS src", "next_hop AS dst", "so_far - size + 1 AS weight"))
+        if len(jumps) <= MAX_SHALLOW_JUMPS and (blocks := BlockSearch.prepare(steps)):
+            reached = blocks.with_hops([sized.where("next_hop IS NULL").first().node])
+            places = reached.selectExpr("node", "bigint(labels[0].hops) AS depth", "bigint(labels[0].dist) AS number")
+        else:
+            places = steps.selectExpr("src AS node", "1L AS depth", "weight AS number")
+            for jump, spread in zip(jumps, spreads):
+                above = spread.join(jump, places.withColumnRenamed("node", "ancestor")).drop("ancestor")
+                places = store(_summed(places.unionByName(above)))
         numbered = sized.join(places, "node", "left").fillna(0, ["depth", "number"])
         return cls(store(numbered.withColumn("last", F.expr("number + size - 1")).drop("size")), jumps)
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from homeward.operators.ancestry import NumberedTree
+from homeward.operators.block_tasks import cheapest_escapes
 from homeward.operators.edges import bare, links, reverse_edges, with_ends
 from homeward.operators.propagation import Network, advance
 from homeward.operators.rules import Rule
@@ -14,6 +15,7 @@ from homeward.runtime.lineage import counting, frees_tables, store
 from homeward.runtime.skew import lookup
 
 MAX_ROUNDS_PER_BOUND = 12
+NUMBERS_PER_BLOCK = 2**15
 
 # Follows links forwards from an origin, for as long as the node's own route would still pass that origin. Nodes go by
 # their number in the tree of routes, so those are the ones from the origin up to its ``last``.
@@ -31,6 +33,9 @@ def link_closure_detours(edges: DataFrame, target: int) -> DataFrame:
     The last two are null if no route remains. A detour wanders among the nodes *upstream* of its origin until it comes
     to one whose own route is open. All origins are searched together, over what each link costs beyond the shortest
     way, and only while they can beat the best detour found so far.
+
+    The nodes upstream of an origin have consecutive numbers. For nearly all origins they lie in one block of numbers,
+    so that one shuffle brings together all that their searches need. The other origins are searched by joins.
     """
     tree = NumberedTree.build(search(edges, target, WITH_NEXT_HOP)).nodes
     turns = with_ends(store(links(bare(edges))), tree).selectExpr(
@@ -39,10 +44,30 @@ def link_closure_detours(edges: DataFrame, target: int) -> DataFrame:
         "dst_dist + weight - src_dist AS weight",
         "src_next_hop <=> dst AS on_route",
     )
-    starts = tree.where("depth > 0").withColumnRenamed("number", "origin")
+    turns, starts = store(turns), tree.where("depth > 0").withColumnRenamed("number", "origin")
+    is_local = F.expr(f"origin DIV {NUMBERS_PER_BLOCK} = last DIV {NUMBERS_PER_BLOCK}")
+    extras = _escapes_within_blocks(turns, starts.where(is_local))
+    if not starts.where(~is_local).isEmpty():
+        extras = extras.union(_escapes_by_joins(turns, starts.where(~is_local)))
+    return starts.join(extras, "origin", "left").selectExpr(
+        "node", "next_hop", "dist", "dist + extra AS detour_dist", "extra"
+    )
+
+
+def _escapes_within_blocks(turns: DataFrame, starts: DataFrame) -> DataFrame:
+    """Any turn out of the block ends a search, so only a node's cheapest is needed, however many leave a hub."""
+    size = NUMBERS_PER_BLOCK
+    ends = turns.withColumn("dst", F.expr(f"IF(src DIV {size} = dst DIV {size}, dst, -1)"))
+    cheapest = ends.groupBy("src", "dst", "on_route").agg(F.min("weight").alias("weight"))
+    origins = starts.selectExpr("origin", "last", f"origin DIV {size} AS block").groupBy("block")
+    blocks = origins.cogroup(cheapest.selectExpr("*", f"src DIV {size} AS block").groupBy("block"))
+    return blocks.applyInArrow(cheapest_escapes, "origin long, extra double")
+
+
+def _escapes_by_joins(turns: DataFrame, starts: DataFrame) -> DataFrame:
     labels = starts.selectExpr("origin AS node", "origin", "last", "double('inf') AS bound", "0D AS extra")
     found, rounds, searching = labels.select("origin", "extra").limit(0), 1, True
-    with Network(store(reverse_edges(turns))) as network:
+    with Network(reverse_edges(turns)) as network:
         while searching:
             labels = advance(network, labels, _ESCAPE, rounds)
             outside = labels.where("node NOT BETWEEN origin AND last")
@@ -51,7 +76,4 @@ def link_closure_detours(edges: DataFrame, target: int) -> DataFrame:
             labels, counts = counting(bounded.where("extra < bound").drop("best"), active="active")
             labels, found = store(labels), found.union(escaped)
             rounds, searching = min(2 * rounds, MAX_ROUNDS_PER_BOUND), counts.get["active"]
-    extras = found.groupBy("origin").agg(F.min("extra").alias("extra"))
-    return starts.join(extras, "origin", "left").selectExpr(
-        "node", "next_hop", "dist", "dist + extra AS detour_dist", "extra"
-    )
+    return found.groupBy("origin").agg(F.min("extra").alias("extra"))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homeward.errors import NegativeCycleError
+from homeward.operators.blocks import BlockSearch
 from homeward.operators.cycles import CycleSearch
 from homeward.operators.edges import bare, reverse_edges
 from homeward.operators.propagation import ROUNDS_PER_PASS, Network, Progress, advance, passes, propagate
@@ -79,6 +80,9 @@ def checked_passes(
 
 def search(edges: DataFrame, target: int, rule: Rule, max_rounds: int | None = None) -> DataFrame:
     """The final label under ``rule`` of every node that reaches ``target``."""
+    if rule == WITH_NEXT_HOP and max_rounds is None and (blocks := BlockSearch.prepare(edges)):
+        nodes = blocks.with_next_hops([target])
+        return nodes.selectExpr("node", "labels[0].dist AS dist", "labels[0].next_hop AS next_hop")
     with Network(bare(edges), signed=True) as network:
         *_, last = checked_passes(network, start_labels(single_node(edges.sparkSession, target)), rule, max_rounds)
     return last.final_labels()

@@ -5,6 +5,7 @@ import os
 import pytest
 
 from homeward import build_session
+from homeward.operators import blocks
 from homeward.runtime.settings import HOT_KEY_ROWS, overriding
 
 pytest.register_assert_rewrite("tests.comparison")
@@ -40,3 +41,10 @@ def salted(spark):
     """Treat every key with more than a few rows as hot."""
     with overriding(spark, {HOT_KEY_ROWS: "4"}):
         yield
+
+
+@pytest.fixture
+def in_blocks(monkeypatch):
+    """Search even the smallest network in blocks, with frequent checkpoints."""
+    monkeypatch.setattr(blocks, "MIN_EDGES", 0)
+    monkeypatch.setattr(blocks, "ROUNDS_PER_CHECKPOINT", 3)
