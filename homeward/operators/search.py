@@ -22,6 +22,7 @@ from homeward.operators.cycles import CycleSearch
 from homeward.operators.edges import bare, reverse_edges
 from homeward.operators.propagation import ROUNDS_PER_PASS, Network, Progress, advance, passes, propagate
 from homeward.operators.rules import Rule
+from homeward.operators.splicing import spliced_routes
 from homeward.runtime.lineage import literal_table
 
 DISTANCE = Rule(cost={"dist": "dist + weight"})
@@ -80,9 +81,12 @@ def checked_passes(
 
 def search(edges: DataFrame, target: int, rule: Rule, max_rounds: int | None = None) -> DataFrame:
     """The final label under ``rule`` of every node that reaches ``target``."""
-    if rule == WITH_NEXT_HOP and max_rounds is None and (blocks := BlockSearch.prepare(edges)):
-        nodes = blocks.with_next_hops([target])
-        return nodes.selectExpr("node", "labels[0].dist AS dist", "labels[0].next_hop AS next_hop")
+    if rule in (WITH_NEXT_HOP, WITH_ROUTE) and max_rounds is None and (blocks := BlockSearch.prepare(edges)):
+        if rule == WITH_NEXT_HOP:
+            nodes = blocks.with_next_hops([target])
+            return nodes.selectExpr("node", "labels[0].dist AS dist", "labels[0].next_hop AS next_hop")
+        if (routes := spliced_routes(blocks, target)) is not None:
+            return routes
     with Network(bare(edges), signed=True) as network:
         *_, last = checked_passes(network, start_labels(single_node(edges.sparkSession, target)), rule, max_rounds)
     return last.final_labels()
