@@ -10,15 +10,20 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from homeward.operators.block_tasks import least_depths
 from homeward.operators.blocks import BlockSearch
 from homeward.runtime.lineage import store
 from homeward.runtime.numbering import running_totals
 from homeward.runtime.skew import KeySpread
 
 MAX_SHALLOW_JUMPS = 8
+DEPTHS_PER_BLOCK = 2**15
+# Very many spans may start in one block, such as a hub's, so its spans are dealt to tasks of about this many.
+SPANS_PER_TASK = 250_000
 
 
 @dataclass(frozen=True)
@@ -63,6 +68,25 @@ class NumberedTree:
         numbered = sized.join(places, "node", "left").fillna(0, ["depth", "number"])
         return cls(store(numbered.withColumn("last", F.expr("number + size - 1")).drop("size")), jumps)
 
+    def fork_depths(self, spans: DataFrame) -> DataFrame:
+        """``(node, fork)`` for a stored ``(node, low, high)``: the depth at which the routes of those numbers have met.
+
+        ``low`` must be below ``high``. The shallowest node after ``low``, up to ``high``, is then a child of the fork
+        (Bender and Farach-Colton, "The LCA Problem Revisited", 2000). Only a span's first and last block are visited.
+        """
+        size = DEPTHS_PER_BLOCK
+        depths = self.nodes.selectExpr("number", "depth", f"number DIV {size} AS block")
+        by_block = np.array([depth for _, depth in sorted(depths.groupBy("block").min("depth").collect())], np.int64)
+        starts = f"array_distinct(array(low + 1, greatest(low + 1, high - high % {size})))"
+        ranges = spans.selectExpr("node", f"explode({starts}) AS start", "high AS end")
+        ranges = ranges.withColumn("block", F.expr(f"start DIV {size}"))
+        lanes = F.broadcast(store(ranges.groupBy("block").agg(F.expr(f"count(*) DIV {SPANS_PER_TASK} + 1 AS lanes"))))
+        dealt = ranges.join(lanes, "block").withColumn("lane", F.pmod(F.xxhash64("node"), "lanes")).drop("lanes")
+        copied = depths.join(lanes, "block").selectExpr(*depths.columns, "explode(sequence(0, lanes - 1)) AS lane")
+        both = dealt.groupBy("block", "lane").cogroup(copied.groupBy("block", "lane"))
+        least = both.applyInArrow(lambda asked, own: least_depths(size, by_block, asked, own), "node long, least long")
+        return least.groupBy("node").agg((F.min("least") - 1).alias("fork"))
+
     def nearest_ancestors(self, rows: DataFrame, condition: str) -> DataFrame:
         """Add to each row the nearest ancestor of its ``node`` that meets a SQL condition, as the struct ``above``.
 

@@ -13,25 +13,25 @@ from pyspark.sql import functions as F
 from homeward.operators.ancestry import NumberedTree
 from homeward.operators.edges import bare, with_ends
 from homeward.operators.propagation import Network, propagate
-from homeward.operators.rules import BitRule, Rule
-from homeward.operators.search import WITH_HOPS, WITH_NEXT_HOP, search
+from homeward.operators.rules import BitRule
+from homeward.operators.search import WITH_NEXT_HOP, search
 from homeward.runtime.lineage import frees_tables, store
 
 
 @frees_tables
 def unavoidable_nodes(edges: DataFrame, target: int) -> DataFrame:
     """``(node, gateway, unavoidable_count)``: the first of the nodes that no route avoids, and their number."""
-    tree = NumberedTree.build(search(edges, target, Rule(cost=WITH_HOPS.detail, detail=WITH_NEXT_HOP.detail)))
+    tree = NumberedTree.build(search(edges.withColumn("weight", F.lit(1.0)), target, WITH_NEXT_HOP))
     turns = with_ends(bare(edges).drop("weight"), tree.nodes.select("node", "depth", "number"))
-    turns = store(turns.select("src", "dst", "src_depth", "dst_number"))
+    turns = store(turns.select("src", "dst", "src_depth", "src_number", "dst_number"))
     exits = turns.groupBy(F.col("src").alias("node"), F.col("src_depth").alias("depth"))
-    spans = exits.agg(F.min("dst_number").alias("low"), F.max("dst_number").alias("high"))
-    forks = tree.nearest_ancestors(spans, "above.number <= low AND high <= above.last")
-    below_fork = f"{_bits_below('depth')} & ~{_bits_below('above.depth + 1')}"
+    spans = store(exits.agg(F.min("dst_number").alias("low"), F.expr("max(greatest(src_number, dst_number)) AS high")))
+    forks = spans.join(tree.fork_depths(spans.where("depth > 0")), "node")
+    below_fork = f"{_bits_below('depth')} & ~{_bits_below('fork + 1')}"
     direct = store(_each_word(forks).selectExpr("node", "word", f"{below_fork} AS bypassed").where("bypassed <> 0"))
 
     shared = f"bypassed & {_bits_below('src_depth')}"
-    with Network(turns.drop("dst_number")) as network:
+    with Network(turns.drop("src_number", "dst_number")) as network:
         bypassed = propagate(network, direct, BitRule({"bypassed": shared}, keys=("word",), allow=f"{shared} <> 0"))
     counted = store(
         _each_word(tree.nodes.where("depth > 0"))
