@@ -67,3 +67,10 @@ def test_weak_components_run_in_bounded_tasks_and_leave_the_session_as_it_was(sp
     found, largest = largest_task(spark, job)
     assert found == [(node, 0, SPOKES + 1) for node in range(SPOKES + 1)]
     assert largest.rows < 3 * PER_TASK
+
+
+def test_strong_components_run_in_bounded_tasks(spark, star):
+    edges = star.union(star.where("src <= 2").selectExpr("-edge_id", "dst", "src", "weight"))
+    found, largest = largest_task(spark, lambda: components.strong_components(edges))
+    assert found == [(node, 0, 3) if node <= 2 else (node, node, 1) for node in range(SPOKES + 1)]
+    assert largest.rows < 3 * PER_TASK
