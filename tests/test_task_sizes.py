@@ -74,3 +74,9 @@ def test_strong_components_run_in_bounded_tasks(spark, star):
     found, largest = largest_task(spark, lambda: components.strong_components(edges))
     assert found == [(node, 0, 3) if node <= 2 else (node, node, 1) for node in range(SPOKES + 1)]
     assert largest.rows < 3 * PER_TASK
+
+
+def test_unreachable_nodes_run_in_bounded_tasks(spark, star):
+    found, largest = largest_task(spark, lambda: components.unreachable_nodes(star, 1))
+    assert found == [(node, "one_way", node == 0) for node in range(SPOKES + 1) if node != 1]
+    assert largest.rows < 3 * PER_TASK
