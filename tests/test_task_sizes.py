@@ -80,3 +80,10 @@ def test_unreachable_nodes_run_in_bounded_tasks(spark, star):
     found, largest = largest_task(spark, lambda: components.unreachable_nodes(star, 1))
     assert found == [(node, "one_way", node == 0) for node in range(SPOKES + 1) if node != 1]
     assert largest.rows < 3 * PER_TASK
+
+
+def test_negative_cycle_nodes_run_in_bounded_tasks(spark, star):
+    edges = star.union(star.selectExpr("-edge_id", "dst", "src", "IF(src = 1, -2D, 5D)"))
+    found, largest = largest_task(spark, lambda: components.negative_cycle_nodes(edges))
+    assert found == [(node, 0) for node in range(SPOKES + 1)]
+    assert largest.rows < 3 * PER_TASK
