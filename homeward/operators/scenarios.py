@@ -16,6 +16,7 @@ from homeward.operators.propagation import Network
 from homeward.operators.search import start_labels
 from homeward.operators.side_by_side import distances_by
 from homeward.runtime.lineage import frees_tables, literal_table, pin, store
+from homeward.runtime.sizing import bounds_tasks
 from homeward.runtime.skew import lookup
 
 BEFORE, AFTER = 0, 1
@@ -35,6 +36,7 @@ def versioned_distances(edges: DataFrame, versions: DataFrame, target: int) -> D
         return distances_by("version", network, seeds, offer=offer)
 
 
+@bounds_tasks
 @frees_tables
 def weekly_distance_history(edges: DataFrame, changes: DataFrame, target: int) -> DataFrame:
     """``(week_start, node, dist)`` at the end of each UTC week, Monday to Sunday, that has a change.

@@ -7,7 +7,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from homeward.operators import components, propagation
+from homeward.operators import components, propagation, scenarios
 from homeward.runtime import settings, sizing
 from tests.comparison import rows_of
 
@@ -87,3 +87,17 @@ def test_negative_cycle_nodes_run_in_bounded_tasks(spark, star):
     found, largest = largest_task(spark, lambda: components.negative_cycle_nodes(edges))
     assert found == [(node, 0) for node in range(SPOKES + 1)]
     assert largest.rows < 3 * PER_TASK
+
+
+def test_weekly_distance_history_runs_in_bounded_tasks(spark, star):
+    changes = star.selectExpr(
+        "edge_id AS change_id", "edge_id", "'upsert' AS op", "src", "dst", "2D AS weight",
+        "timestamp_seconds(edge_id % 2 * 7 * 86400) AS changed_at",
+    )
+    found, largest = largest_task(spark, lambda: scenarios.weekly_distance_history(star, changes, 0))
+    assert [(str(week), node, dist) for week, node, dist in found] == [
+        (week, node, 0.0 if node == 0 else odd if node % 2 else 2.0)
+        for week, odd in (("1969-12-29", 1.0), ("1970-01-05", 2.0))
+        for node in range(SPOKES + 1)
+    ]
+    assert largest.rows < 3 * PER_TASK
