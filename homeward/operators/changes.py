@@ -15,7 +15,7 @@ from homeward.operators.ripples import improved_labels
 from homeward.operators.rules import Rule
 from homeward.operators.search import WITH_NEXT_HOP
 from homeward.runtime.lineage import frees_tables, store
-from homeward.runtime.skew import lookup, split_by_keys, with_keys
+from homeward.runtime.skew import KeySpread, likely_matches, lookup, split_by_keys, split_by_likely_match, with_keys
 
 EDGE_VALUES = ("src", "dst", "weight")
 # A revision is the state of one edge after a change. A deleted edge keeps a row without values, so
@@ -52,8 +52,10 @@ def merge_revisions(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """Merge a feed into a table of revisions. Rows of untouched edges stay as they are, repeats included."""
     revised = stored.where("change_id IS NOT NULL").unionByName(revisions(changes))
     winners = store(latest_revisions(revised))
-    untouched = lookup(stored.where("change_id IS NULL"), winners.select("edge_id"), ["edge_id"], "left_anti")
-    return untouched.unionByName(winners)
+    original, ids = stored.where("change_id IS NULL"), winners.select("edge_id")
+    doubtful, untouched = split_by_likely_match(original, ids)
+    cleared = KeySpread.measure(original, ["edge_id"]).join(doubtful, ids, "left_anti")
+    return cleared.unionByName(untouched).unionByName(winners)
 
 
 def live_edges(stored: DataFrame) -> DataFrame:
@@ -69,7 +71,8 @@ def apply_changes(edges: DataFrame, changes: DataFrame) -> DataFrame:
 def changed_links(edges: DataFrame, changes: DataFrame) -> DataFrame:
     """The distinct ``(src, dst)`` of the rows that a feed removes from ``edges`` or may add."""
     revised = revisions(changes)
-    replaced = with_keys(edges, "edge_id", revised.select("edge_id"))
+    ids = revised.select("edge_id")
+    replaced = with_keys(likely_matches(edges, ids), "edge_id", ids)
     return replaced.select("src", "dst").union(revised.select("src", "dst")).dropna().distinct()
 
 

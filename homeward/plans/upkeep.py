@@ -19,9 +19,10 @@ from homeward.operators.changes import (
     repair_distances,
     unrevised,
 )
-from homeward.operators.edges import finite_edges, road_edges
+from homeward.operators.edges import bare, finite_edges, road_edges
 from homeward.operators.search import WITH_NEXT_HOP, search
 from homeward.runtime.lineage import frees_tables, store
+from homeward.runtime.sizing import bounds_tasks
 from homeward.sources.versioned import VersionedTable
 
 # Once this share of the links has changed most routes are in doubt, and a new search is the cheaper repair.
@@ -74,6 +75,7 @@ class StoredDistances:
     def build(self, edges: DataFrame, target: int) -> None:
         self._table.write(search(road_edges(edges), target, WITH_NEXT_HOP))
 
+    @bounds_tasks
     @frees_tables
     def repair(self, edges: DataFrame, changes: DataFrame) -> None:
         """Make the distances those of ``edges`` after ``changes``."""
@@ -82,7 +84,7 @@ class StoredDistances:
         if changed.count() <= max(FEW_CHANGES, MAX_REPAIRED_SHARE * edges.count()):
             self._table.write(repair_distances(before, current, changed))
         else:
-            self.build(store(current), before.where("next_hop IS NULL").first().node)
+            self.build(store(bare(current)), before.where("next_hop IS NULL").first().node)
 
     def read(self) -> DataFrame:
         """``(node, dist, next_hop)``; later repairs do not affect the returned rows."""

@@ -104,14 +104,21 @@ def likely_matches(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that agree with a row of the stored table ``keys`` in all its columns, and a few others.
 
     A Bloom filter thins ``rows`` out where they are read, so that the exact join which follows shuffles few of them.
-    The columns must have the same types in both tables.
     """
+    return split_by_likely_match(rows, keys)[0]
+
+
+def split_by_likely_match(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of :func:`likely_matches`, and the others, which are sure to have no match."""
+    # Equal values of different types have different hashes.
+    keys = keys.select(*[F.col(name).try_cast(rows.schema[name].dataType).alias(name) for name in keys.columns])
     words = min(MAX_FILTER_WORDS, keys.count() // KEYS_PER_WORD + 1)
     hashed = f"xxhash64({', '.join(keys.columns)})"
     word = F.expr(f"shiftrightunsigned({hashed}, 18) % {words}")
     bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (0, 6, 12))
-    present = keys.groupBy(word.alias("_word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
-    return rows.join(F.broadcast(present), (word == F.col("_word")) & F.expr(f"({bits}) & ~_bits = 0"), "left_semi")
+    present = F.broadcast(keys.groupBy(word.alias("_word")).agg(F.expr(f"bit_or({bits}) AS _bits")))
+    is_likely = (word == F.col("_word")) & F.expr(f"({bits}) & ~_bits = 0")
+    return rows.join(present, is_likely, "left_semi"), rows.join(present, is_likely, "left_anti")
 
 
 def with_keys(rows: DataFrame, name: str, keys: DataFrame) -> DataFrame:
